@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from itertools import chain, count
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +24,16 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Append `.1`, `.2` and so on until Spark, which ignores case, can tell all names apart."""
+    chosen: dict[str, str] = {}
+    for name in names:
+        candidates = chain([name], (f"{name}.{number}" for number in count(1)))
+        free = next(candidate for candidate in candidates if candidate.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())
+
+
 def require_columns(df: DataFrame, names: Iterable[str], table: str = "The table") -> None:
     """Raise `ValueError`, listing the names that `df` lacks."""
     missing = [name for name in names if name not in df.columns]

@@ -8,12 +8,13 @@ of each other: a row's place in a sample says nothing about its fold.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The chance that a Poisson(1) count is larger is below the resolution of a 53-bit draw.
-LARGEST_DRAW_COUNT = 18
+# Fewer than one Poisson(1) count in ten billion is larger.
+LARGEST_DRAW_COUNT = 12
 
 
 def random_key(row_id: Column, seed: int, purpose: str) -> Column:
@@ -31,16 +32,21 @@ def fold_number(row_id: Column, folds: int, seed: int) -> Column:
     return (F.pmod(random_key(row_id, seed, "fold"), F.lit(folds)) + 1).cast("int")
 
 
-def draw_count(row_id: Column, resample_no: Column, seed: int) -> Column:
-    """How often the row is in a bootstrap resample.
+def draw_counts(row_id: Column, resamples: int, seed: int) -> Column:
+    """An array of how often the row is in each bootstrap resample.
 
     In n draws with replacement from n rows, that count tends to Poisson(1). Drawing it directly
     needs neither n nor any contact between tasks (Oza and Russell 2001).
     """
-    draw = uniform(F.xxhash64(random_key(row_id, seed, "bootstrap"), resample_no.cast("int")))
-    chance_so_far = math.exp(-1)
-    count = F.when(draw <= chance_so_far, 0)
-    for times in range(1, LARGEST_DRAW_COUNT):
-        chance_so_far += math.exp(-1) / math.factorial(times)
-        count = count.when(draw <= chance_so_far, times)
+    copies = F.array_repeat(random_key(row_id, seed, "bootstrap"), resamples)
+    keys = F.transform(copies, lambda key, resample_no: F.xxhash64(key, resample_no))
+    return F.transform(keys, _poisson_count)
+
+
+def _poisson_count(key: Column) -> Column:
+    chances = [math.exp(-1) / math.factorial(times) for times in range(LARGEST_DRAW_COUNT)]
+    first_bound, *bounds = [int(chance * 2**64) - 2**63 for chance in accumulate(chances)]
+    count = F.when(key < first_bound, 0)
+    for times, bound in enumerate(bounds, start=1):
+        count = count.when(key < bound, times)
     return count.otherwise(LARGEST_DRAW_COUNT)

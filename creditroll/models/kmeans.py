@@ -11,7 +11,7 @@ one-hot points are tied all the time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -19,13 +19,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.frames import column, columns, constant
+from creditroll.frames import column, columns, constant, local_frame
 from creditroll.functions.indicators import level_number
 from creditroll.functions.randomness import uniform
 from creditroll.operators.cleaning import complete_rows
 from creditroll.operators.encoding import Levels, fit_levels, slots
 from creditroll.operators.ranking import top_rows_per_group
-from creditroll.scratch import materialize_for_passes
+from creditroll.scratch import materialize
 
 # Squared distances this close to the least count as tied; the lowest-numbered centre wins.
 TIED_DISTANCE = 1e-9
@@ -43,29 +43,23 @@ def _slot_columns(levels: Levels) -> dict[str, Column]:
     return found
 
 
-def _with_nearest(df: DataFrame, slot_names: Iterable[str], table: Column, k: int) -> DataFrame:
-    """Add `cluster_id` and `squared_distance`, given `k` centres as a `Centres.distance_table`."""
-    row_slots = [F.col(name) for name in slot_names]
-    distances = [
-        sum((centre[slot] for slot in row_slots), F.element_at(centre, -1))
-        for centre in (table[index] for index in range(k))
-    ]
-    names = [f"_distance_{index}" for index in range(k)]
-    tied_up_to = F.array_min(F.array(*names)).cast("double") + TIED_DISTANCE
-    choices = [
-        F.when(
-            F.col(name) <= F.col("_tied_up_to"),
-            F.struct(F.lit(number).alias("cluster_id"), F.col(name).alias("squared_distance")),
-        )
-        for number, name in enumerate(names, start=1)
-    ]
-    no_centre = F.lit(None).cast("struct<cluster_id: int, squared_distance: double>")
+def _with_nearest(df: DataFrame, slot_names: Sequence[str], k: int) -> DataFrame:
+    """Add `cluster_id` and `squared_distance`, given `k` centres in the column `_distance_table`.
+
+    The expressions are text because every iteration builds them, and text takes one JVM call.
+    """
+    distances, choices = {}, []
+    for index in range(k):
+        name, centre = f"_distance_{index}", f"_distance_table[{index}]"
+        terms = [f"element_at({centre}, -1)", *[f"{centre}[{slot}]" for slot in slot_names]]
+        distances[name] = f"{' + '.join(terms)} AS {name}"
+        choices.append(f"if({name} <= _least + {TIED_DISTANCE}, {index + 1}, NULL)")
+    least = f"array_min(array({', '.join(distances)}))::DOUBLE AS _least"
+    cluster_id = f"coalesce({', '.join([*choices, 'NULL::INT'])})"
     # A generator keeps a later filter on `cluster_id` from copying the distances into itself.
-    return (
-        df.withColumns(dict(zip(names, distances, strict=True)))
-        .withColumn("_tied_up_to", tied_up_to)
-        .select(*columns(df.columns), F.inline(F.array(F.coalesce(*choices, no_centre))))
-    )
+    nearest = f"inline(array(struct({cluster_id} AS cluster_id, _least AS squared_distance)))"
+    measured = df.selectExpr("*", *distances.values()).selectExpr("*", least)
+    return measured.selectExpr("*", nearest).drop("_distance_table", "_least", *distances)
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,8 +83,8 @@ class Centres:
         """
         row_slots = _slot_columns(self.levels)
         table = constant(self.distance_table(), "array<array<double>>")
-        encoded = df.withColumns(row_slots)
-        return _with_nearest(encoded, row_slots, table, len(self.coordinates)).drop(*row_slots)
+        encoded = df.withColumns({**row_slots, "_distance_table": table})
+        return _with_nearest(encoded, list(row_slots), len(self.coordinates)).drop(*row_slots)
 
 
 @dataclass(frozen=True, eq=False)
@@ -138,11 +132,11 @@ class Points:
             .groupBy(*columns(names))
             .agg(F.count("*").alias("_n"), F.min(column(row_id)).alias("_first_row_id"))
         )
-        stored = materialize_for_passes(combinations, POINTS_PER_TASK)
+        stored = materialize(combinations)
         self.levels = fit_levels(stored, names)
         row_slots = _slot_columns(self.levels)
         self._slot_names = list(row_slots)
-        self._table = stored.withColumns(row_slots)
+        self._table = stored.coalesce(stored.count() // POINTS_PER_TASK + 1).withColumns(row_slots)
 
     def first(self, k: int) -> Centres:
         """Centres at the first `k` distinct points in row order, or at all if there are fewer."""
@@ -157,11 +151,8 @@ class Points:
 
         The draw keeps the smallest exponential keys (Efraimidis and Spirakis 2006).
         """
-        start = F.explode(F.sequence(F.lit(0), F.lit(starts - 1)))
         draw = uniform(F.xxhash64(F.lit(seed), "_start", *columns(self.levels)))
-        entries = self._table.withColumn("_start", start).withColumn(
-            "_key", -F.log(draw) / F.col("_n")
-        )
+        entries = self._once_per_start(starts).withColumn("_key", -F.log(draw) / F.col("_n"))
         drawn = top_rows_per_group(entries, ["_start"], ["_key", *self._slot_names], k, "_place")
         rows = sorted(drawn.select("_start", "_place", *self._slot_names).collect())
         if len(rows) < k * starts:
@@ -171,6 +162,9 @@ class Points:
             )
         return [self._at([row[2:] for row in rows[i : i + k]]) for i in range(0, len(rows), k)]
 
+    def _once_per_start(self, starts: int) -> DataFrame:
+        return self._table.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+
     def _leading(self, order: Sequence[Column | str], k: int) -> Centres:
         return self._at(self._table.orderBy(*order).limit(k).select(*self._slot_names).collect())
 
@@ -205,15 +199,19 @@ class Points:
     def _assign(self, starts: Sequence[Centres], iteration: int) -> list[Clustering]:
         """One iteration. It collects a count per start, cluster and slot: the size of the model."""
         k, width = starts[0].coordinates.shape
-        tables = constant([start.distance_table() for start in starts], "array<array<array<double>>>")
-        entries = self._table.select("*", F.posexplode(tables).alias("_start", "_table"))
+        tables = local_frame(
+            self._table.sparkSession,
+            enumerate(start.distance_table() for start in starts),
+            "_start int, _distance_table array<array<double>>",
+        )
+        entries = self._once_per_start(len(starts)).join(F.broadcast(tables), "_start")
         counts = (
-            _with_nearest(entries, self._slot_names, F.col("_table"), k)
+            _with_nearest(entries, self._slot_names, k)
             .withColumn("_slot", F.explode(F.array(*self._slot_names)))
             .groupBy("_start", "cluster_id", "_slot")
             .agg(F.sum("_n"), F.min("_first_row_id"))
         )
-        start, cluster, slot, n, first = np.array(counts.collect(), dtype=np.int64).reshape(-1, 5).T
+        start, cluster, slot, n, first = [values.to_numpy() for values in counts.toArrow()]
         level_counts = np.zeros((len(starts), k, width), dtype=np.int64)
         level_counts[start, cluster - 1, slot - 1] = n
         first_row_ids = np.full((len(starts), k), np.iinfo(np.int64).max)

@@ -1,8 +1,8 @@
 """The Spark side of tree fitting: score every test of many nodes of many trees in one pass.
 
-Rows are read once and reduced to cells, one per tree and combination of predictor values. A pass
-joins the cells to the regions of the nodes being searched, sums a histogram per node and predictor
-and picks each node's best test, after Panda et al. (2009). One row per node is collected.
+The rows are read once and reduced to cells, one per tree and combination of predictor values. A
+pass joins the cells to the regions of the nodes being searched, sums a histogram per node and
+predictor, and collects the best test of each histogram, after Panda et al. (2009).
 
 MLlib's tree is not used: it takes thresholds from a sample, cannot prune, and needs a separate
 run over the rows for each resample.
@@ -11,32 +11,62 @@ run over the rows for each resample.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditroll.frames import column, constant, local_frame
+from creditroll.frames import column, columns, constant, local_frame
 from creditroll.functions.arithmetic import ROUNDING_SLACK
 from creditroll.functions.indicators import level_number
-from creditroll.models.tree import ROOT, Node, Split
-from creditroll.operators.cleaning import complete_rows, first_per_key
+from creditroll.models.tree import Node, Split
+from creditroll.operators.cleaning import complete_rows
 from creditroll.operators.encoding import fit_levels
-from creditroll.scratch import materialize_for_passes
+from creditroll.scratch import materialize
 
-# The target is summed in whole billionths, so that sums are exact and every run grows one tree.
-UNITS = 10**9
-
-# The tree on all rows. Trees on resamples are numbered from 1.
+# The number of the tree on all rows. Trees on resamples are numbered from 1.
 ALL_ROWS = 0
 
 CELLS_PER_TASK = 25_000
 
 Path = Sequence[tuple[Split, bool]]
 
+# `tests` has a row per node, predictor and allowed test. A category's test passes the rows with
+# one value, and a number's test the rows up to it. As text, it takes one JVM call per pass.
+_TESTS = """
+    WITH histograms AS (
+        SELECT node_no, node_n, node_total, predictor, value, predictor >= :categories AS is_number,
+            sum(n) AS n, sum(total) AS total, sum(squares) AS squares,
+            sum(cell_squares) AS cell_squares
+        FROM {cells} LATERAL VIEW posexplode(codes) AS predictor, value
+        GROUP BY node_no, node_n, node_total, predictor, value),
+    passing AS (
+        SELECT node_no, node_n, node_total, predictor, value, is_number,
+            if(is_number, (value + lead(value) OVER upto) / 2, NULL) AS threshold,
+            if(is_number, sum(n) OVER upto, n) AS n,
+            if(is_number, sum(total) OVER upto, total) AS total,
+            if(is_number, sum(squares) OVER upto, squares) AS squares,
+            if(is_number, sum(cell_squares) OVER upto, cell_squares) AS cell_squares
+        FROM histograms WINDOW upto AS (PARTITION BY node_no, predictor ORDER BY value)),
+    tests AS (
+        SELECT *,
+            pow(total::DECIMAL(19, 0) * node_n - node_total::DECIMAL(19, 0) * n, 2)
+                / node_n / n / (node_n - n) AS gain
+        FROM passing WHERE (is_number OR value > 1) AND least(n, node_n - n) >= :leaf)
+"""
+
+_BEST_TEST_PER_PREDICTOR = f"""{_TESTS},
+    compared AS (SELECT *, max(gain) OVER (PARTITION BY node_no, predictor) AS best FROM tests)
+    SELECT node_no, predictor, min(value) AS value, min(threshold) AS threshold,
+        min_by(n, value) AS n, min_by(total, value) AS total, min_by(squares, value) AS squares,
+        min_by(cell_squares, value) AS cell_squares
+    FROM compared WHERE gain > best * (1 - {ROUNDING_SLACK})
+    GROUP BY node_no, predictor
+"""
+
 
 @dataclass(frozen=True)
 class TreeSpec:
@@ -59,149 +89,168 @@ class TreeSpec:
 
 
 class Resamples(NamedTuple):
-    """`count` training sets. `weight` maps a set's number to how often a row is in it."""
+    """`count` training sets. The array `draws` says how often a row is in each."""
 
     count: int
-    weight: Callable[[Column], Column]
-
-
-NO_RESAMPLES = Resamples(0, lambda number: F.lit(1))
+    draws: Column
 
 
 class Sums(NamedTuple):
-    """Sums over rows, in `UNITS`. `cell_squares` squares each row's cell mean in its place."""
+    """Sums of the target over rows. `cell_squares` squares each row's cell mean in its place."""
 
     n: int
-    total: int
-    squares: int
+    total: Fraction
+    squares: Fraction
     cell_squares: float
 
     def without(self, part: Sums) -> Sums:
         return Sums(*[whole - share for whole, share in zip(self, part, strict=True)])
 
+    def squared_error(self) -> Fraction:
+        return self.squares - self.total**2 / self.n
+
     def to_node(self) -> Node:
-        error = Fraction(self.squares * self.n - self.total**2, self.n * UNITS**2)
-        return Node(self.n, self.total / (self.n * UNITS), error)
+        return Node(self.n, float(self.total / self.n), self.squared_error())
 
     def removable_error(self) -> float:
         """No subtree removes more than the error between cells. Rounding is allowed for."""
-        return (self.cell_squares * (1 + 1e-9) - self.total**2 / self.n) / UNITS**2
+        return self.cell_squares * (1 + 1e-9) - self.total**2 / self.n
 
 
-class Finding(NamedTuple):
-    """A searched node. `split` is None if no allowed test lowers its error."""
+class OpenNode(NamedTuple):
+    """A node to be searched: its tree, the tests above it and the sums of its rows."""
 
     tree_no: int
-    node_id: int
-    whole: Sums
+    path: Path
+    sums: Sums
+
+
+class Finding(NamedTuple):
+    """A test, with the sums of the rows that pass it and of those that fail it."""
+
+    split: Split
     passing: Sums
-    split: Split | None
+    failing: Sums
+
+    def remaining_error(self) -> Fraction:
+        return self.passing.squared_error() + self.failing.squared_error()
 
 
 class SplitSearch:
-    """The cells of the tree on all rows and of one tree per resample, ready to be searched."""
+    """The cells of the tree on all complete rows and of one tree per resample.
+
+    `roots` holds the sums of each tree that has any rows.
+    """
 
-    def __init__(self, df: DataFrame, spec: TreeSpec, resamples: Resamples = NO_RESAMPLES):
+    def __init__(self, df: DataFrame, spec: TreeSpec, resamples: Resamples | None = None):
         self.spec = spec
-        self.resamples = resamples
-        rows = complete_rows(df, [spec.target, *spec.predictors])
-        self._levels = fit_levels(rows, spec.categories) if spec.categories else {}
-        self._codes = [f"_code_{index}" for index in range(len(spec.predictors))]
+        self.n_trees = 1 + (resamples.count if resamples else 0)
+        outcomes = materialize(_count_outcomes(df, spec, resamples))
+        self._levels = fit_levels(outcomes, spec.categories) if spec.categories else {}
+        self._scale = _whole_number_scale(outcomes)
+
         codes = [level_number(column(name), self._levels[name]) for name in spec.categories]
-        codes += [column(name).cast("double") for name in spec.numbers]
-        self._rows = rows.withColumns(dict(zip(self._codes, codes, strict=True)))
-        self._cells = materialize_for_passes(self._sum_cells(), CELLS_PER_TASK)
-
-    def best_splits(self, nodes: Iterable[tuple[int, int, Path]]) -> list[Finding]:
-        """Search nodes, given as `(tree_no, node_id, path)`. One without rows gives no finding."""
-        gain = F.col("gain")
-        best_gain = F.max(gain).over(Window.partitionBy("tree_no", "node_id"))
-        tests = self._score_tests(nodes).withColumn(
-            "is_best", gain >= best_gain * (1 - ROUNDING_SLACK)
-        )
-        order = [F.col("is_best").desc_nulls_last(), "predictor", "value"]
-        return [
-            Finding(
-                row.tree_no,
-                row.node_id,
-                _to_sums(row.whole),
-                _to_sums(row.passing),
-                self._to_split(row) if row.gain else None,
-            )
-            for row in first_per_key(tests, ["tree_no", "node_id"], order).collect()
-        ]
+        codes = F.array(*codes, *columns(spec.numbers)).cast("array<double>").alias("codes")
+        self._outcomes = outcomes.select(codes, "_target", "_drawn", "_held_out")
+        cells = materialize(self._sum_cells())
+        sums = [F.sum(name).alias(name) for name in Sums._fields]
+        trees = cells.groupBy("tree_no").agg(F.count("*").alias("cells"), *sums).collect()
+        self.roots = {tree.tree_no: self._to_sums(tree) for tree in trees}
+        self._cells = cells.coalesce(sum(tree.cells for tree in trees) // CELLS_PER_TASK + 1)
+
+    def best_splits(self, nodes: Sequence[OpenNode]) -> list[Finding | None]:
+        """For each node the allowed test that lowers its error most, or None if none does."""
+        findings = [[] for _ in nodes]
+        for test in sorted(self._search(_BEST_TEST_PER_PREDICTOR, nodes).collect()):
+            passing = self._to_sums(test)
+            failing = nodes[test.node_no].sums.without(passing)
+            findings[test.node_no].append(Finding(self._to_split(test), passing, failing))
+        return [min(found, key=Finding.remaining_error, default=None) for found in findings]
 
     def first_splits(self) -> DataFrame:
         """Every allowed test on all rows, with the share of the squared error that it removes."""
-        tests = self._score_tests([(ALL_ROWS, ROOT, [])]).filter(F.col("gain").isNotNull())
-        roots = self.best_splits([(ALL_ROWS, ROOT, [])])
-        root_error = float(roots[0].whole.to_node().squared_error) if roots else 0.0
-        predictor, whole, passing = F.col("predictor"), F.col("whole"), F.col("passing")
-        levels = constant([self._levels[name] for name in self.spec.categories], "array<array<string>>")
-        level = F.when(~self._is_number(), levels[predictor][F.col("value").cast("int") - 1])
-        n_fail = whole.n - passing.n
+        root = self.roots.get(ALL_ROWS)
+        root_error = root.squared_error() * self._scale**2 if root else 0
+        tests = self._search(f"{_TESTS} FROM tests", [OpenNode(ALL_ROWS, [], root)] if root else [])
+
+        predictor, scale = F.col("predictor"), float(self._scale)
+        levels = constant(list(self._levels.values()), "array<array<string>>")
+        level = F.when(~F.col("is_number"), levels[predictor][F.col("value").cast("int") - 1])
+        n_pass, total_pass = F.col("n"), F.col("total")
+        n_fail, total_fail = F.col("node_n") - n_pass, F.col("node_total") - total_pass
         return tests.select(
             constant(self.spec.predictors, "array<string>")[predictor].alias("split_column"),
             level.alias("split_level"),
             F.col("threshold").alias("split_threshold"),
-            passing.n.alias("n_pass"),
-            (passing.total.cast("double") / passing.n / UNITS).alias("mean_pass"),
+            n_pass.alias("n_pass"),
+            (total_pass / scale / n_pass).alias("mean_pass"),
             n_fail.alias("n_fail"),
-            ((whole.total - passing.total).cast("double") / n_fail / UNITS).alias("mean_fail"),
-            F.try_divide("gain", F.lit(root_error)).alias("gain"),
+            (total_fail / scale / n_fail).alias("mean_fail"),
+            F.try_divide("gain", F.lit(float(root_error))).alias("gain"),
         )
 
     def held_out_predictions(self, leaves: Iterable[tuple[int, int, float, Path]]) -> DataFrame:
-        """Predict the rows that each resample left out, for all resamples in one pass.
+        """Predict the rows that each resample left out, without reading them again.
 
-        Leaves are given as `(tree_no, candidate_no, prediction, path)`; the first three are added
-        to each row that reaches the leaf.
+        Leaves are given as `(tree_no, candidate_no, prediction, path)`. Returns the first three
+        with each `actual` value that reaches the leaf and its number of rows, `n`.
         """
-        held_out = self._weighted_rows().filter(F.col("_weight") == 0)
-        return self._join_regions(held_out, leaves, "candidate_no int, prediction double")
-
-    def _weighted_rows(self) -> DataFrame:
-        tree_no = F.col("tree_no")
-        trees = F.sequence(F.lit(ALL_ROWS), F.lit(self.resamples.count))
-        weight = F.when(tree_no == ALL_ROWS, 1).otherwise(self.resamples.weight(tree_no))
-        return self._rows.withColumn("tree_no", F.explode(trees)).withColumn("_weight", weight)
+        held_out = self._outcomes.select(
+            "codes",
+            F.col("_target").alias("actual"),
+            F.posexplode("_held_out").alias("tree_no", "n"),
+        )
+        labels = "candidate_no int, prediction double"
+        return self._join_regions(held_out.filter(F.col("n") > 0), leaves, labels)
 
     def _sum_cells(self) -> DataFrame:
-        weight = F.col("_weight")
-        units = F.rint(column(self.spec.target) * float(UNITS)).cast("long")
-        weighted_units = (units * weight).cast("decimal(19,0)")
+        n, target = F.col("n"), F.rint(F.col("_target") * float(self._scale)).cast("long")
+        codes = [F.col("codes")[index] for index in range(len(self.spec.predictors))]
         return (
-            self._weighted_rows()
-            .filter(weight > 0)
-            .groupBy("tree_no", *self._codes)
+            self._outcomes.select("codes", "_target", F.posexplode("_drawn").alias("tree_no", "n"))
+            .filter(n > 0)
+            .groupBy("tree_no", *codes)
             .agg(
-                F.sum(weight).alias("n"),
-                F.sum(weighted_units).alias("total"),
-                F.sum(weighted_units * units).alias("squares"),
+                F.array(*codes).alias("codes"),
+                F.sum(n).alias("n"),
+                F.sum(n * target).alias("total"),
+                F.sum(n * target * target).alias("squares"),
+                (F.sum(n * target) ** 2 / F.sum(n)).alias("cell_squares"),
             )
-            .withColumn("cell_squares", F.col("total").cast("double") ** 2 / F.col("n"))
+            .select("tree_no", "codes", *Sums._fields)
         )
 
+    def _search(self, statement: str, nodes: Sequence[OpenNode]) -> DataFrame:
+        labelled = [
+            (tree_no, node_no, sums.n, int(sums.total * self._scale), path)
+            for node_no, (tree_no, path, sums) in enumerate(nodes)
+        ]
+        labels = "node_no int, node_n bigint, node_total bigint"
+        cells = self._join_regions(self._cells, labelled, labels)
+        settings = {"categories": len(self._levels), "leaf": max(self.spec.least_rows_per_leaf, 1)}
+        return cells.sparkSession.sql(statement, args=settings, cells=cells)
+
     def _join_regions(self, df: DataFrame, nodes: Iterable[tuple], labels: str) -> DataFrame:
         """Join rows to the nodes whose region holds them.
 
         A node is `(tree_no, *labels, path)`. Its region says which levels and which interval of
         numbers its path allows. Being data, regions leave the plan the same from pass to pass.
         """
-        fields, inside = [f"_tree_no int, {labels}"], [F.col("tree_no") == F.col("_tree_no")]
-        for name, code in zip(self.spec.predictors, self._codes, strict=True):
-            allowed = F.col(f"_allowed{code}")
+        fields, inside = ["region_tree_no int", labels], ["tree_no = region_tree_no"]
+        for index, name in enumerate(self.spec.predictors):
+            allowed, code = f"allowed_{index}", f"codes[{index}]"
             if name in self._levels:
-                fields.append(f"_allowed{code} array<boolean>")
-                inside.append(allowed[F.col(code) - 1])
+                fields.append(f"{allowed} array<boolean>")
+                inside.append(f"{allowed}[int({code}) - 1]")
             else:
-                fields.append(f"_allowed{code} array<double>")
-                inside.append((allowed[0] <= F.col(code)) & (F.col(code) < allowed[1]))
+                fields.append(f"{allowed} array<double>")
+                inside.append(f"{allowed}[0] <= {code} AND {code} < {allowed}[1]")
         rows = [
             (*node, *[self._allowed(name, path) for name in self.spec.predictors])
             for *node, path in nodes
         ]
-        return df.join(F.broadcast(local_frame(df.sparkSession, rows, ", ".join(fields))), inside)
+        regions = local_frame(df.sparkSession, rows, ", ".join(fields))
+        return df.join(F.broadcast(regions), F.expr(" AND ".join(inside)))
 
     def _allowed(self, name: str, path: Path) -> list:
         tests = [(split, passed) for split, passed in path if split.column == name]
@@ -215,46 +264,40 @@ class SplitSearch:
             min((split.threshold for split, passed in tests if passed), default=math.inf),
         ]
 
-    def _score_tests(self, nodes: Iterable[tuple[int, int, Path]]) -> DataFrame:
-        """A row per node, predictor and value; `gain` is null where that is no allowed test."""
-        values = F.array(*[F.col(code).cast("double") for code in self._codes])
-        histograms = (
-            self._join_regions(self._cells, nodes, "node_id bigint")
-            .select("tree_no", "node_id", F.posexplode(values).alias("predictor", "value"), *Sums._fields)
-            .groupBy("tree_no", "node_id", "predictor", "value")
-            .agg(*[F.sum(name).alias(name) for name in Sums._fields])
-        )
-
-        node = Window.partitionBy("tree_no", "node_id")
-        by_value = Window.partitionBy("tree_no", "node_id", "predictor").orderBy("value")
-        is_first_predictor, is_number = F.col("predictor") == 0, self._is_number()
-        whole = _each_sum(lambda own: F.sum(F.when(is_first_predictor, own)).over(node))
-        passing = _each_sum(lambda own: F.when(is_number, F.sum(own).over(by_value)).otherwise(own))
-        midpoint = (F.col("value") + F.lead("value").over(by_value)) / 2
-        tests = histograms.withColumn("whole", whole).withColumns(
-            {"passing": passing, "threshold": F.when(is_number, midpoint)}
+    def _to_sums(self, scaled: Row) -> Sums:
+        scale = self._scale
+        return Sums(
+            scaled.n, scaled.total / scale, scaled.squares / scale**2, scaled.cell_squares / scale**2
         )
 
-        n, n_pass = F.col("whole.n"), F.col("passing.n")
-        contrast = (F.col("passing.total") * n - F.col("whole.total") * n_pass).cast("double")
-        gain = (contrast / UNITS) ** 2 / n / n_pass / (n - n_pass)
-        has_test = is_number | (F.col("value") > 1)
-        is_large_enough = F.least(n_pass, n - n_pass) >= self.spec.least_rows_per_leaf
-        return tests.withColumn("gain", F.when(has_test & is_large_enough, gain))
-
-    def _is_number(self) -> Column:
-        return F.col("predictor") >= len(self.spec.categories)
-
-    def _to_split(self, test) -> Split:
+    def _to_split(self, test: Row) -> Split:
         name = self.spec.predictors[test.predictor]
         if name in self._levels:
             return Split(name, level=self._levels[name][int(test.value) - 1])
         return Split(name, threshold=test.threshold)
 
 
-def _each_sum(compute: Callable[[Column], Column]) -> Column:
-    return F.struct(*[compute(F.col(name)).alias(name) for name in Sums._fields])
+def _count_outcomes(df: DataFrame, spec: TreeSpec, resamples: Resamples | None) -> DataFrame:
+    """Per combination of predictors and target, how many rows each tree has and leaves out."""
+    rows = complete_rows(df, [spec.target, *spec.predictors])
+    drawn, held_out = ["count(*)"], ["0"]
+    if resamples:
+        rows = rows.withColumn("_draws", resamples.draws)
+        drawn += [f"sum(_draws[{index}])" for index in range(resamples.count)]
+        held_out += [f"count_if(_draws[{index}] = 0)" for index in range(resamples.count)]
+    return rows.groupBy(*columns(spec.predictors), column(spec.target).alias("_target")).agg(
+        F.array(*map(F.expr, drawn)).alias("_drawn"),
+        F.array(*map(F.expr, held_out)).alias("_held_out"),
+    )
+
 
+def _whole_number_scale(outcomes: DataFrame) -> Fraction:
+    """The largest power of ten by which the target can be scaled and its squares summed in 64 bits.
 
-def _to_sums(row) -> Sums:
-    return Sums(row.n, int(row.total), int(row.squares), row.cell_squares)
+    Whole-number sums are exact, so every run grows the same tree. Ratings up to 10 keep five
+    decimals in a million rows, and still one in a hundred trillion.
+    """
+    rows, largest = outcomes.agg(F.sum(F.array_max("_drawn")), F.max(F.abs("_target"))).first()
+    if not largest:
+        return Fraction(1)
+    return Fraction(10) ** math.floor(math.log10(2**31 / math.sqrt(rows) / float(largest)))

@@ -11,40 +11,40 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from creditroll.models.split_search import ALL_ROWS, Finding, SplitSearch, Sums, TreeSpec
+from creditroll.models.split_search import ALL_ROWS, Finding, OpenNode, SplitSearch, Sums, TreeSpec
 from creditroll.models.tree import ROOT, Complexity, Node, RegressionTree, children
 
 DEFAULT_CP = 0.01
 
-# Bounds what a pass broadcasts and collects. A wider level takes several passes.
+# Bounds what a pass broadcasts and collects. Further leaves wait for the next pass.
 NODES_PER_PASS = 4096
 
 
 class _GrowingTree:
-    """A tree under construction, with a bound on what each unsearched leaf could still remove."""
+    """A tree under construction. It remembers the leaves that may split but are not searched."""
 
-    def __init__(self, spec: TreeSpec):
-        self._spec = spec
+    def __init__(self, search: SplitSearch, tree_no: int):
+        self._spec = search.spec
+        self._tree_no = tree_no
         self._nodes: dict[int, Node] = {}
-        self._unsearched: dict[int, float] = {}
+        self._unsearched: dict[int, Sums] = {}
         self.tree = RegressionTree(self._nodes)
+        if tree_no in search.roots:
+            self._add_leaf(ROOT, search.roots[tree_no])
 
-    def record(self, finding: Finding) -> None:
-        node_id, node = finding.node_id, finding.whole.to_node()
-        self._unsearched.pop(node_id, None)
-        if finding.split is None or not self._may_split(node_id, finding.whole):
-            self._nodes[node_id] = node
-            return
-        self._nodes[node_id] = replace(node, split=finding.split)
-        sides = finding.passing, finding.whole.without(finding.passing)
-        for child, sums in zip(children(node_id), sides, strict=True):
-            self._nodes[child] = sums.to_node()
-            if self._may_split(child, sums) and self._nodes[child].squared_error:
-                self._unsearched[child] = sums.removable_error()
-
-    def _may_split(self, node_id: int, sums: Sums) -> bool:
-        depth = node_id.bit_length() - 1
-        return sums.n >= self._spec.least_rows_to_split and depth < self._spec.greatest_depth
+    def take_for_search(self, node_id: int) -> OpenNode:
+        return OpenNode(self._tree_no, self.tree.path_to(node_id), self._unsearched.pop(node_id))
+
+    def split(self, node_id: int, finding: Finding) -> None:
+        self._nodes[node_id] = replace(self._nodes[node_id], split=finding.split)
+        for child, sums in zip(children(node_id), (finding.passing, finding.failing), strict=True):
+            self._add_leaf(child, sums)
+
+    def _add_leaf(self, node_id: int, sums: Sums) -> None:
+        self._nodes[node_id] = sums.to_node()
+        is_shallow = node_id.bit_length() <= self._spec.greatest_depth
+        if is_shallow and sums.n >= self._spec.least_rows_to_split and sums.squared_error():
+            self._unsearched[node_id] = sums
 
     def leaves_worth_searching(self, cp: Complexity) -> list[int]:
         """The unsearched leaves that can still change the tree pruned at `cp` or above.
@@ -58,7 +58,8 @@ class _GrowingTree:
 
         def best_case(node_id: int) -> tuple[float, list[int]]:
             if self._nodes[node_id].split is None:
-                saving, leaves = self._unsearched.get(node_id, 0.0) - cost, [node_id]
+                sums = self._unsearched.get(node_id)
+                saving, leaves = (sums.removable_error() if sums else 0.0) - cost, [node_id]
             else:
                 (pass_saving, passing), (fail_saving, failing) = map(best_case, children(node_id))
                 saving = float(self.tree.gain(node_id)) - cost + pass_saving + fail_saving
@@ -75,23 +76,19 @@ def grow_trees(
 
     `least_cp` tells from the all-rows tree so far the least cp at which the trees will be pruned.
     """
-    growing = [_GrowingTree(search.spec) for _ in range(search.resamples.count + 1)]
-    waiting = [(tree_no, ROOT) for tree_no in range(len(growing))]
-    while waiting:
-        nodes = [
-            (tree_no, node_id, growing[tree_no].tree.path_to(node_id))
-            for tree_no, node_id in waiting
-        ]
-        for start in range(0, len(nodes), NODES_PER_PASS):
-            for finding in search.best_splits(nodes[start : start + NODES_PER_PASS]):
-                growing[finding.tree_no].record(finding)
-        cp = least_cp(growing[ALL_ROWS].tree)
-        waiting = [
-            (tree_no, node_id)
-            for tree_no, tree in enumerate(growing)
-            for node_id in tree.leaves_worth_searching(cp)
+    forest = [_GrowingTree(search, tree_no) for tree_no in range(search.n_trees)]
+    while True:
+        cp = least_cp(forest[ALL_ROWS].tree)
+        leaves = [
+            (growing, node_id) for growing in forest for node_id in growing.leaves_worth_searching(cp)
         ]
-    return [tree.tree for tree in growing]
+        if not leaves:
+            return [growing.tree for growing in forest]
+        batch = leaves[:NODES_PER_PASS]
+        findings = search.best_splits([growing.take_for_search(leaf) for growing, leaf in batch])
+        for (growing, leaf), finding in zip(batch, findings, strict=True):
+            if finding:
+                growing.split(leaf, finding)
 
 
 def fit_tree(df: DataFrame, spec: TreeSpec, cp: Complexity = DEFAULT_CP) -> RegressionTree:

@@ -1,7 +1,7 @@
 """Choosing a tree's complexity by its error on rows that it was not fitted on.
 
-All resamples share their passes: one over the rows to sum cells, one per level over the cells,
-and one more over the rows to measure every candidate on every resample.
+All resamples and candidates share their passes: one over the rows, one over the cells for each
+level of the trees, and one that measures the errors.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditroll.frames import column, local_frame
-from creditroll.functions.randomness import draw_count, fold_number
+from creditroll.functions.randomness import draw_counts, fold_number
 from creditroll.models.split_search import Resamples, SplitSearch, TreeSpec
 from creditroll.models.tree import Complexity, RegressionTree
 from creditroll.models.tree_growth import grow_trees
@@ -65,7 +66,7 @@ def tune_by_bootstrap(
     def largest_complexities(tree: RegressionTree) -> list[Complexity]:
         return [subtree.cp for subtree in tree.pruning_path()[:candidates]] or [0]
 
-    draws = Resamples(resamples, lambda number: draw_count(column(row_id), number, seed))
+    draws = Resamples(resamples, draw_counts(column(row_id), resamples, seed))
     return _tune(SplitSearch(df, spec, draws), largest_complexities)
 
 
@@ -79,8 +80,9 @@ def tune_by_cross_validation(
 ) -> TunedTree:
     """Compare the complexities of a fixed grid by k-fold cross-validation."""
     fold = fold_number(column(row_id), folds, seed)
-    other_folds = Resamples(folds, lambda number: (fold != number).cast("int"))
-    return _tune(SplitSearch(df, spec, other_folds), lambda tree: sorted(set(grid), reverse=True))
+    draws = F.array(*[(fold != number).cast("int") for number in range(1, folds + 1)])
+    search = SplitSearch(df, spec, Resamples(folds, draws))
+    return _tune(search, lambda tree: sorted(set(grid), reverse=True))
 
 
 def _tune(
@@ -95,7 +97,8 @@ def _tune(
         for leaf_id, leaf in tree.pruned(cp).leaves.items()
     ]
     predictions = search.held_out_predictions(leaves)
-    errors = error_metrics(predictions, search.spec.target, by=["candidate_no", "tree_no"]).collect()
+    keys = ["candidate_no", "tree_no"]
+    errors = error_metrics(predictions, "actual", by=keys, weight="n").collect()
 
     def mean_error(candidate_no: int, metric: str) -> float | None:
         values = [row[metric] for row in errors if row.candidate_no == candidate_no]

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditroll.frames import column, columns, local_frame, require_columns
-from creditroll.functions.labels import numbered_repeats, regular_name
+from creditroll.frames import column, columns, distinct_names, local_frame, require_columns
+from creditroll.functions.labels import regular_name
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -73,5 +73,5 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def with_regular_column_names(df: DataFrame) -> DataFrame:
     """Rename every column to its `regular_name`, numbering names that then repeat."""
     names = local_frame(df.sparkSession, enumerate(df.columns), "position int, name string")
-    renamed = names.select("position", numbered_repeats(regular_name(F.col("name")), "position"))
-    return df.toDF(*[name for _, name in sorted(renamed.collect())])
+    regular = sorted(names.select("position", regular_name(F.col("name"))).collect())
+    return df.toDF(*distinct_names(name for _, name in regular))

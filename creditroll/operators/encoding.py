@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.frames import column, columns, constant, local_frame
+from creditroll.frames import column, columns, constant, distinct_names, local_frame
 from creditroll.functions.indicators import largest_level, one_hot
 from creditroll.functions.labels import lumped, numbered_repeats, regular_name
 from creditroll.operators.cleaning import drop_columns
@@ -127,4 +127,5 @@ def with_decoded_columns(df: DataFrame, levels: Levels) -> DataFrame:
 
 
 def _indicator_names(spark: SparkSession, levels: Levels) -> list[str]:
-    return [row.indicator_name for row in sorted(indicator_table(spark, levels).collect())]
+    labels = sorted(indicator_table(spark, levels).collect())
+    return distinct_names(label.indicator_name for label in labels)

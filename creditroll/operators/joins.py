@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -76,18 +76,21 @@ def balanced_join(
     if hot.isEmpty():
         return null_safe_join(left, right.hint("merge"), keys, how)
 
-    def with_salts(side: DataFrame) -> DataFrame:
+    def spread(side: DataFrame, salt: Column) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*columns(keys)))
-        return hashed.join(F.broadcast(hot), "_key_hash", "left").fillna({"_salts": 1})
-
-    def spread(side: DataFrame) -> DataFrame:
-        return side.drop("_key_hash", "_salts").repartition(tasks, *columns(keys), "_salt")
-
-    own_salt = F.pmod(F.hash(*columns(left.columns)), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted = spread(with_salts(left).withColumn("_salt", own_salt))
-    copied = spread(with_salts(right).withColumn("_salt", every_salt))
-    return null_safe_join(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        salted = hashed.join(F.broadcast(hot), "_key_hash", "left").withColumn("_salt", salt)
+        piece = F.xxhash64("_key_hash", "_salt").alias("_piece")
+        return salted.select(*columns(side.columns), piece).repartition(tasks, "_piece")
+
+    key, salts = F.struct(*columns(keys)), F.coalesce("_salts", F.lit(1))
+    left = spread(left, F.pmod(F.hash(*columns(left.columns)), salts))
+    right = spread(right, F.explode(F.sequence(F.lit(0), salts - 1)))
+    right = right.withColumns({"_right_key": key, "_right_piece": F.col("_piece")})
+    # Were this an equality, Spark would shuffle again on the keys and merge the small partitions.
+    has_same_key = key.between(F.col("_right_key"), F.col("_right_key"))
+    matches = (F.col("_piece") == F.col("_right_piece")) & has_same_key
+    joined = left.join(right.drop(*keys, "_piece").hint("merge"), matches, how)
+    return joined.drop("_piece", "_right_piece", "_right_key")
 
 
 def _hot_keys(

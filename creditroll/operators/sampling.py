@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.frames import column, columns
-from creditroll.functions.randomness import draw_count, fold_number, random_key
+from creditroll.functions.randomness import draw_counts, fold_number, random_key
 from creditroll.scratch import materialize
 
 SEED = 42
@@ -69,8 +69,7 @@ def with_bootstrap_draws(
     df: DataFrame, resamples: int = 25, seed: int = SEED, row_id: str = "row_id"
 ) -> DataFrame:
     """Add `draws`, how often the row is in each resample, and `n_out_of_bag`, its zeros."""
-    numbers = F.sequence(F.lit(1), F.lit(resamples))
-    draws = F.transform(numbers, lambda number: draw_count(column(row_id), number, seed))
+    draws = draw_counts(column(row_id), resamples, seed)
     out_of_bag = resamples - F.size(F.array_remove("draws", 0))
     return df.withColumn("draws", draws).withColumn("n_out_of_bag", out_of_bag)
 

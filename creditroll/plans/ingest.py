@@ -13,6 +13,7 @@ A file is loaded once; later runs pick up only files with new names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditroll.schema import CREDIT_SCHEMA
@@ -50,8 +51,14 @@ class Ingest:
     def _register_new_files(self, records: DataFrame) -> None:
         files = check_headers(records, self.schema)
         if self.files.commits():
-            known = self.files.everything().select("file_name")
-            files = materialize(files.join(known, "file_name", "left_anti"))
+            known = self.files.everything().select("file_name", F.col("header_id").alias("known_id"))
+            compared = materialize(files.join(known, "file_name", "left"))
+            if moved := compared.filter(F.col("header_id") != F.col("known_id")).first():
+                raise ValueError(
+                    f"The records of {moved.file_name} have other ids than when it was loaded. "
+                    "New files must come after the loaded ones, which must not change."
+                )
+            files = compared.filter(F.col("known_id").isNull()).drop("known_id")
             if files.isEmpty():
                 return
         self.files.commit(files)

@@ -48,9 +48,8 @@ def vocabularies_of(credits: DataFrame) -> Levels:
 
 
 def usable_rows(model_credits: DataFrame) -> DataFrame:
-    """The rows that lack nothing, except perhaps a title."""
-    required = [name for name in MODEL_EXTRACT_SCHEMA.names if name != "title"]
-    return complete_rows(model_credits, required)
+    """The complete rows. Language, person and role are required too, though they predict nothing."""
+    return complete_rows(model_credits, MODEL_EXTRACT_SCHEMA.names)
 
 
 def rating_features(model_credits: DataFrame, vocabularies: Levels) -> DataFrame:

@@ -5,7 +5,7 @@ from creditroll.schema import CREDIT_COLUMNS
 CREDIT_LIST = ", ".join(CREDIT_COLUMNS)
 
 _WITHOUT_NAN = """REPLACE (
-        nullif(rating, 'NaN'::DOUBLE) AS rating, nullif(runtime, 'NaN'::DOUBLE) AS runtime)"""
+        if(isnan(rating), NULL, rating) AS rating, if(isnan(runtime), NULL, runtime) AS runtime)"""
 
 CREDIT_ROWS = f"credit_rows AS (SELECT * {_WITHOUT_NAN} FROM credits)"
 

@@ -154,8 +154,7 @@ def rating_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tuned_rating_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of the tree behind `rating_model_report`: the rules that each `leaf_id` of
-    `rating_predictions` stands for."""
+    """The nodes of the tuned tree: the rules behind each `leaf_id` of `rating_predictions`."""
     training = rating_model.train_rating_model(*_extracts(spark, data_dir))
     return rating_model.node_table(spark, training.model.tree)
 

@@ -31,9 +31,9 @@ CREDIT_COLUMNS = tuple(CREDIT_SCHEMA.names)
 # `row_id` is a row's position in its extract: unique, never null, lower comes first.
 EXTRACT_SCHEMA = StructType([StructField("row_id", LongType()), *CREDIT_SCHEMA])
 
-# The second extract, on which the rating model trains.
+# What the rating model needs of the second extract, on which it trains.
 MODEL_EXTRACT_SCHEMA = StructType(
-    [field for field in EXTRACT_SCHEMA if field.name not in ("runtime", "contains_genre")]
+    [field for field in EXTRACT_SCHEMA if field.name not in ("title", "runtime", "contains_genre")]
 )
 
 # Credits delivered after the extract. Messages with the same `feed_id` are copies.

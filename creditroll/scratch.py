@@ -37,9 +37,3 @@ def materialize(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
-
-
-def materialize_for_passes(df: DataFrame, rows_per_task: int) -> DataFrame:
-    """Checkpoint the input of an iterative fit, in no more partitions than its size needs."""
-    stored = materialize(df)
-    return stored.coalesce(stored.count() // rows_per_task + 1)

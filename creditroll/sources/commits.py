@@ -29,8 +29,8 @@ class Table:
         pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commit-*/_SUCCESS")
         file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
         markers = file_system.globStatus(pattern) or []
-        folders = [marker.getPath().getParent().toString() for marker in markers]
-        numbered = sorted((int(folder.rsplit("-", 2)[1]), folder) for folder in folders)
+        names = [marker.getPath().getParent().getName() for marker in markers]
+        numbered = sorted((int(name.split("-")[1]), f"{self.path}/{name}") for name in names)
         return {number: folder for number, folder in numbered if before is None or number < before}
 
     def next_number(self) -> int:

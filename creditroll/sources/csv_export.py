@@ -19,6 +19,7 @@ CSV_OPTIONS = {
     "header": True,
     "nullValue": MISSING_TEXT,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from creditroll.frames import column, columns, constant
 from creditroll.functions.csv_fields import field_text, raw_fields, text_or_null, typed_value
@@ -18,6 +18,11 @@ from creditroll.operators.joins import lookup_join
 from creditroll.scratch import materialize
 
 
+def header_of(field: StructField) -> str:
+    """The CSV header of a field: its `header` metadata, or else its name."""
+    return field.metadata.get("header", field.name)
+
+
 def file_headers(records: DataFrame) -> DataFrame:
     """`file_name, header_id, headers` for each file."""
     return first_per_key(records, ["file_name"], ["line_id"]).select(
@@ -28,11 +33,8 @@ def file_headers(records: DataFrame) -> DataFrame:
 
 
 def check_headers(records: DataFrame, schema: StructType) -> DataFrame:
-    """`file_headers`, with `is_accepted` for files that have the schema's headers in its order.
-
-    A field's header is its `header` metadata, or else its name.
-    """
-    expected = [field.metadata.get("header", field.name) for field in schema]
+    """`file_headers`, with `is_accepted` for files that have the schema's headers in its order."""
+    expected = [header_of(field) for field in schema]
     is_accepted = F.col("headers") == constant(expected, "array<string>")
     return file_headers(records).withColumn("is_accepted", is_accepted)
 
