@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditroll.models.tree_tuning import tune_by_bootstrap, tune_by_cross_validation
-from creditroll.operators.sampling import SEED, sample_fraction
+from creditroll.operators.sampling import SEED
 from creditroll.plans import rating_model, segments
-from creditroll.plans.catalogue import distinct_credits, film_table
+from creditroll.plans.catalogue import SAMPLED_SHARE, film_table, sample_credits
 from creditroll.plans.deliveries import merge_deliveries
 from creditroll.plans.ingest import Ingest
-from creditroll.plans.report import EXPORTED_SHARE, write_reports
+from creditroll.plans.report import write_reports
 from creditroll.queries.index import all_queries
 from creditroll.schema import EXTRACT_SCHEMA, FEED_SCHEMA, MODEL_EXTRACT_SCHEMA, RECORD_SCHEMA
 from creditroll.session import build_session
@@ -68,8 +68,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sample(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export an exact, repeatable sample of the distinct credits as CSV."""
-    distinct = distinct_credits(_extract(spark, args.credits))
-    print(export_csv(sample_fraction(distinct, args.fraction, args.seed), args.out))
+    drawn = sample_credits(_extract(spark, args.credits), args.fraction, args.seed)
+    print(export_csv(drawn, args.out))
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--records", help="a Parquet table with one row per CSV record")
 
     sub = extract_command(sample, "folder of the export")
-    sub.add_argument("--fraction", type=float, default=EXPORTED_SHARE)
+    sub.add_argument("--fraction", type=float, default=SAMPLED_SHARE)
     sub.add_argument("--seed", type=int, default=SEED)
 
     sub = extract_command(train, "folder of the model")

@@ -14,8 +14,12 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegerType, Lo
 
 from creditroll.functions.labels import MISSING_TEXT
 
-# Possessive quantifiers keep matching linear and free of recursion, however long a field is.
-FIELD_PATTERN = r'([ \t]*+"(?:[^"]++|"")*+"[ \t]*+|[^,]*+),'
+# A field and its comma; the group is the field without its quotes. Possessive quantifiers keep
+# matching linear and free of recursion, however long a field is.
+_INSIDE_QUOTES = r'(?<=")(?:[^"]++|"")*+(?=")'
+_WITHOUT_QUOTES = r'(?<!")[^,]*+'
+FIELD_PATTERN = rf'[ \t]*+"?({_INSIDE_QUOTES}|{_WITHOUT_QUOTES})"?[ \t]*+,'
+
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -24,17 +28,12 @@ TRUE_TEXTS = ("T", "TRUE", "True", "true")
 FALSE_TEXTS = ("F", "FALSE", "False", "false")
 
 
-def raw_fields(record: Column) -> Column:
-    """The record's fields as they are written, quotes and padding included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN))
-
-
-def field_text(raw: Column) -> Column:
-    """A raw field without its quotes and without spaces or tabs around it."""
-    padding = F.lit(" \t")
-    text = F.btrim(raw, padding)
-    inside = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.when(text.like('"%"'), F.btrim(inside, padding)).otherwise(text)
+def record_fields(record: Column) -> Column:
+    """The record's fields, without their quotes and without spaces or tabs around them."""
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN))
+    unquoted = F.transform(matched, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    fields = F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    return F.transform(fields, lambda field: F.btrim(field, F.lit(" \t")))
 
 
 def text_or_null(text: Column) -> Column:

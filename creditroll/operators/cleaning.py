@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditroll.frames import column, columns, distinct_names, local_frame, require_columns
+from creditroll.functions.fingerprints import fingerprint
 from creditroll.functions.labels import regular_name
 
 
@@ -24,6 +25,19 @@ def distinct_rows(df: DataFrame, row_id: str = "row_id") -> DataFrame:
     return firsts.select(*columns(df.columns))
 
 
+def distinct_rows_narrowed(
+    df: DataFrame, selected: Sequence[Column | str], row_id: str = "row_id"
+) -> DataFrame:
+    """`distinct_rows(df).select(row_id, *selected)`, with a fraction of the shuffle.
+
+    Finding repeats takes every column, so Spark cannot prune any. Here rows are told apart by
+    their `fingerprint`, and only that and the selection are shuffled.
+    """
+    values = columns(name for name in df.columns if name != row_id)
+    narrow = df.select(column(row_id), *selected, *fingerprint(values))
+    return distinct_rows(narrow, row_id).select(*columns(narrow.columns[: 1 + len(selected)]))
+
+
 def first_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("row_id",)
 ) -> DataFrame:
@@ -33,7 +47,8 @@ def first_per_key(
     per key at most and a hot key costs no more than a rare one. Unlike `min_by` on a struct, it
     also lets unused columns be pruned from the scan.
     """
-    window = Window.partitionBy(*columns(keys)).orderBy(*order)
+    # Sorting by a hash first spares most comparisons of long keys.
+    window = Window.partitionBy(F.xxhash64(*columns(keys)), *columns(keys)).orderBy(*order)
     numbered = df.withColumn("_arrival", F.row_number().over(window))
     return numbered.filter(F.col("_arrival") == 1).drop("_arrival")
 

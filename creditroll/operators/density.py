@@ -16,7 +16,7 @@ from creditroll.frames import column, columns
 from creditroll.operators.cleaning import complete_rows
 from creditroll.operators.joins import lookup_join
 from creditroll.operators.statistics import frequencies, summarise_frequencies
-from creditroll.scratch import materialize
+from creditroll.scratch import materialize, write_scratch
 
 GRID_POINTS = 512
 SMALLEST_DENSITY = 1e-12
@@ -53,7 +53,7 @@ def binned_density(df: DataFrame, name: str, points: int = GRID_POINTS) -> DataF
     each bin, a small fraction of that bandwidth wide, by their mean.
     """
     value = F.col("value")
-    values = materialize(
+    values = write_scratch(
         complete_rows(df, [name]).select(column(name).cast("double").alias("value"))
     )
     quartiles = F.percentile_approx(value, [0.25, 0.75], 1000)

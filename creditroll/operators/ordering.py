@@ -2,7 +2,7 @@
 
 A window puts each of its partitions into one task. These operators cut the order into ranges,
 work on the ranges in parallel and add what the other ranges hold. Range bounds come from a
-sample, so the ranges are checkpointed before they are read twice.
+sample, so the ranges are stored before they are read twice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditroll.frames import column, columns, constant
 from creditroll.operators.joins import lookup_join, null_safe_join
-from creditroll.scratch import materialize
+from creditroll.scratch import materialize, write_scratch
 
 # Up to this many rows, a plain window is quicker than cutting the rows into ranges.
 WINDOW_ROWS = 50_000
@@ -30,7 +30,7 @@ def sort_order(*keys: str) -> list[Column]:
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "place") -> DataFrame:
     """Number all rows from 1, without gaps. `order` must leave no ties."""
-    ranged = materialize(
+    ranged = write_scratch(
         df.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
@@ -60,7 +60,7 @@ def with_running_totals(
     if stored.count() <= window_rows:
         return stored.withColumns(_window_totals(amounts, order, by))
 
-    ranged = materialize(
+    ranged = write_scratch(
         stored.repartitionByRange(*columns(by), *order).withColumn("_range", F.spark_partition_id())
     )
     piece = [*by, "_range"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from creditroll.frames import column, columns, local_frame
 from creditroll.functions.labels import MISSING_TEXT
+from creditroll.operators.cleaning import distinct_rows_narrowed
+from creditroll.operators.joins import null_safe_join, possible_matches
 from creditroll.operators.ordering import with_position
+from creditroll.scratch import materialize
 
 
 def _row_per_column(df: DataFrame, aggregates: Mapping[str, Column], name: str) -> DataFrame:
@@ -24,11 +28,10 @@ def null_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return _row_per_column(df, missing, "n_missing")
 
 
-def distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """`column_name, n_distinct` for each named column: exact, with null as one value.
+def _stacked_values(df: DataFrame, names: Sequence[str]) -> Column:
+    """Generates a row per named column: its `position`, and its value in the slot for its type.
 
-    Values are stacked into one column per data type. Several `count_distinct` calls would shuffle
-    every value in a row as wide as the table.
+    Several `count_distinct` calls would shuffle every value in a row with a slot per column.
     """
     types = dict(df.dtypes)
     kinds = sorted({types[name] for name in names})
@@ -42,17 +45,28 @@ def distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
         )
         for position, name in enumerate(names)
     ]
-    values = df.select(F.inline(F.array(*entries))).distinct()
+    return F.inline(F.array(*entries))
+
+
+def distinct_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """`column_name, n_distinct` for each named column: exact, with null as one value."""
+    values = df.select(_stacked_values(df, names)).distinct()
     counts = {name: F.count_if(F.col("position") == index) for index, name in enumerate(names)}
     return _row_per_column(values, counts, "n_distinct")
 
 
-def glance(df: DataFrame, row_id: str = "row_id", leading: int = 5) -> DataFrame:
-    """Each column's position and type, the row count and, as text, the first few values."""
-    n_rows = df.agg(F.count(column(row_id))).scalar()
-    head = df.orderBy(column(row_id)).limit(leading).withColumn("_n_rows", n_rows).collect()
+def glance(
+    df: DataFrame, among: DataFrame | None = None, row_id: str = "row_id", leading: int = 5
+) -> DataFrame:
+    """Each column's position and type, the row count and, as text, the first few values.
+
+    With `among`, only the rows whose ids it lists are described.
+    """
+    ids = (df if among is None else among).select(column(row_id).alias("id"))
+    firsts = ids.orderBy("id").limit(leading).agg(F.collect_list("id"))
+    first_ids, total = firsts.withColumn("total", ids.agg(F.count("id")).scalar()).first()
+    head = sorted(df.filter(column(row_id).isin(first_ids)).collect(), key=itemgetter(row_id))
     described = [(name, data_type) for name, data_type in df.dtypes if name != row_id]
-    total = head[0]["_n_rows"] if head else 0
     return local_frame(
         df.sparkSession,
         [
@@ -96,15 +110,23 @@ def key_conflicts(
 ) -> DataFrame:
     """The keys whose rows hold more than one non-null value of an attribute.
 
-    `attributes` maps each column to the name of its count of distinct values. Rows are first
-    reduced to their distinct variants, which is all that the distinct counts have to expand.
+    Returns the key, `first_row_id`, its number of distinct rows `n_rows`, and each attribute's
+    number of values under the name that `attributes` gives it. Telling whole rows apart is the
+    costly part, so it is done last and, where possible, for the conflicting keys only.
     """
-    variants = df.groupBy(*columns([key, *attributes])).agg(
-        F.min(column(row_id)).alias("first_row_id"), F.count("*").alias("n_rows")
+    variants = df.select(*columns([key, *attributes])).distinct()
+    values = variants.select(column(key), _stacked_values(df, list(attributes))).distinct()
+    has_value = F.greatest(F.lit(False), *map(F.isnotnull, values.columns[2:]))
+    counts = values.filter(has_value).groupBy(column(key)).agg(
+        *[
+            F.count_if(F.col("position") == position).alias(name)
+            for position, name in enumerate(attributes.values())
+        ]
     )
-    counted = variants.groupBy(column(key)).agg(
-        F.min("first_row_id").alias("first_row_id"),
-        F.sum("n_rows").alias("n_rows"),
-        *[F.count_distinct(column(name)).alias(count) for name, count in attributes.items()],
+    conflicts = materialize(counts.filter(F.array_max(F.array(*columns(attributes.values()))) > 1))
+
+    rows = distinct_rows_narrowed(possible_matches(df, conflicts, [key]), [column(key)], row_id)
+    sizes = rows.groupBy(column(key)).agg(
+        F.min(column(row_id)).alias("first_row_id"), F.count("*").alias("n_rows")
     )
-    return counted.filter(F.array_max(F.array(*columns(attributes.values()))) > 1)
+    return null_safe_join(sizes, conflicts, [key])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditroll.frames import column, columns
 from creditroll.functions.randomness import draw_counts, fold_number, random_key
-from creditroll.scratch import materialize
+from creditroll.scratch import write_scratch
 
 SEED = 42
 TRAIN, TEST = "train", "test"
@@ -27,24 +27,25 @@ SORTED_KEYS = 10_000
 
 
 def sample_fraction(
-    df: DataFrame, fraction: float, seed: int = SEED, row_id: str = "row_id"
+    df: DataFrame,
+    fraction: float,
+    seed: int = SEED,
+    among: DataFrame | None = None,
+    row_id: str = "row_id",
 ) -> DataFrame:
     """Exactly `n * fraction` rows, rounded half to even, drawn uniformly without replacement.
 
-    `df` is computed once: all ids are stored, but whole rows only for twice the fraction of keys.
-    A small table can have too few of those, and is then read again.
+    `df` is read twice, first for its ids. If the rows to draw from are a costly subset of a table,
+    pass the table as `df` and the subset as `among`: that is then computed once, for its ids alone.
     """
     _require_share(fraction)
     key = random_key(column(row_id), seed, "sample")
-    stored_up_to = min(int(2 * fraction * 2**64), 2**64 - 1) - 2**63
-    row = F.when(key <= stored_up_to, F.struct(*columns(df.columns)))
-    stored = materialize(df.select(column(row_id), row.alias("_row")))
-    cut = _largest_drawn_key(stored, key, lambda n: round(n * fraction))
-    if cut is None:
-        return df.limit(0)
-    if cut > stored_up_to:
-        return df.filter(key <= cut)
-    return stored.filter(key <= cut).select("_row.*")
+    ids = write_scratch((df if among is None else among).select(column(row_id)))
+    is_drawn = key <= F.lit(_largest_drawn_key(ids, key, lambda n: round(n * fraction)))
+    if among is None:
+        return df.filter(is_drawn)
+    drawn = df.filter(is_drawn).join(ids.filter(is_drawn), row_id, "left_semi")
+    return drawn.select(*columns(df.columns))
 
 
 def with_split(
@@ -53,7 +54,7 @@ def with_split(
     """Add `split_name`: `train` for exactly `floor(n * train_share)` random rows, else `test`."""
     _require_share(train_share)
     key = random_key(column(row_id), seed, "split")
-    ids = materialize(df.select(column(row_id)))
+    ids = write_scratch(df.select(column(row_id)))
     cut = _largest_drawn_key(ids, key, lambda n: math.floor(n * train_share))
     return df.withColumn("split_name", F.when(key <= F.lit(cut), TRAIN).otherwise(TEST))
 

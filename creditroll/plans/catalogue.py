@@ -3,7 +3,8 @@
 A row of `credits` is a credit, not a film. Each analysis names the view that it takes:
 
 - `credits`: the extract as it is;
-- `distinct`: the result of `distinct_credits`, in which a film weighs as much as it has credits;
+- `distinct`: the result of `distinct_credits`, or of `distinct_credit_values` for the columns that
+  the analysis uses; in it a film weighs as much as it has credits;
 - `films`: the result of `film_table`.
 
 Filtering before and after choosing a film's first row gives different answers, so an analysis
@@ -12,9 +13,12 @@ that has to filter first takes `credits`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from creditroll.operators.cleaning import distinct_rows, first_per_key
+from creditroll.operators.cleaning import distinct_rows, distinct_rows_narrowed, first_per_key
+from creditroll.operators.sampling import SEED, sample_fraction
+
+SAMPLED_SHARE = 0.01
 
 
 def distinct_credits(credits: DataFrame) -> DataFrame:
@@ -22,6 +26,18 @@ def distinct_credits(credits: DataFrame) -> DataFrame:
     return distinct_rows(credits)
 
 
+def distinct_credit_values(credits: DataFrame, *selected: Column | str) -> DataFrame:
+    """`row_id` and a few columns of `distinct_credits`, for far less than the cost of all."""
+    return distinct_rows_narrowed(credits, selected)
+
+
+def sample_credits(
+    credits: DataFrame, fraction: float = SAMPLED_SHARE, seed: int = SEED
+) -> DataFrame:
+    """An exact, repeatable share of the distinct credits."""
+    return sample_fraction(credits, fraction, seed, among=distinct_credit_values(credits))
+
+
 def film_table(credits: DataFrame) -> DataFrame:
     """Each title's first whole row. Repeats cannot change it, so they need not be removed first."""
     return first_per_key(credits, ["title"])

@@ -75,7 +75,7 @@ def country_share_by_decade(films: DataFrame, countries: int = 10) -> DataFrame:
     return with_share(totals, ["decade_label"], "films", "film_share")
 
 
-def title_conflicts(distinct: DataFrame) -> DataFrame:
+def title_conflicts(credits: DataFrame) -> DataFrame:
     """The titles whose credits disagree about the film, so that its first row loses something."""
     attributes = {
         "release_year": "n_years",
@@ -83,4 +83,4 @@ def title_conflicts(distinct: DataFrame) -> DataFrame:
         "genre": "n_genres",
         "company": "n_companies",
     }
-    return key_conflicts(distinct, "title", attributes)
+    return key_conflicts(credits, "title", attributes)

@@ -29,7 +29,7 @@ from creditroll.operators.encoding import (
 from creditroll.operators.joins import lookup_join
 from creditroll.operators.metrics import error_metrics, with_errors
 from creditroll.operators.sampling import SEED, TRAIN, with_split
-from creditroll.plans.catalogue import distinct_credits
+from creditroll.plans.catalogue import distinct_credit_values
 from creditroll.schema import EXTRACT_SCHEMA, MODEL_EXTRACT_SCHEMA
 from creditroll.sources.commits import Table
 
@@ -44,7 +44,7 @@ def vocabulary_table(distinct: DataFrame) -> DataFrame:
 
 def vocabularies_of(credits: DataFrame) -> Levels:
     """The values of `vocabulary_table`, by column."""
-    return fit_vocabularies(distinct_credits(credits), VOCABULARY_SIZES)
+    return fit_vocabularies(distinct_credit_values(credits, *SPEC.categories), VOCABULARY_SIZES)
 
 
 def usable_rows(model_credits: DataFrame) -> DataFrame:

@@ -14,14 +14,12 @@ from creditroll.frames import local_frame
 from creditroll.operators.profiling import glance
 from creditroll.operators.sampling import sample_fraction
 from creditroll.plans import profiles, rankings, runtimes, trends
-from creditroll.plans.catalogue import distinct_credits, film_table
+from creditroll.plans.catalogue import SAMPLED_SHARE, distinct_credits, film_table
 from creditroll.plans.ingest import Ingest
 from creditroll.schema import EXTRACT_SCHEMA
 from creditroll.sources.commits import Table
 from creditroll.sources.csv_export import CsvTable
 
-EXPORTED_SHARE = 0.01
-
 # A report ends in small stages that leave a cluster idle, so several run at a time.
 CONCURRENT_REPORTS = 6
 
@@ -47,7 +45,7 @@ REPORTS = {
     "rating_runtime_trend": Report("films", runtimes.rating_runtime_trend),
     "rating_runtime_corr": Report("films", runtimes.rating_runtime_corr),
     "sample_export": Report(
-        "distinct_credits", partial(sample_fraction, fraction=EXPORTED_SHARE), as_csv=True
+        "distinct_credits", partial(sample_fraction, fraction=SAMPLED_SHARE), as_csv=True
     ),
     "missing_by_year": Report("distinct_credits", profiles.missing_by_year),
     "rows_per_year": Report("distinct_credits", profiles.rows_per_year),

@@ -11,6 +11,7 @@ from creditroll.operators.density import binned_density
 from creditroll.operators.sampling import SEED, sample_fraction
 from creditroll.operators.smoothing import local_regression, penalised_spline
 from creditroll.operators.statistics import correlation_matrix
+from creditroll.plans.catalogue import SAMPLED_SHARE, film_table
 
 GENRE = "Drama"
 
@@ -63,10 +64,11 @@ class RuntimeSample(NamedTuple):
 
 
 def rating_runtime_sample(
-    films: DataFrame, genre: str = GENRE, fraction: float = 0.01, seed: int = SEED
+    credits: DataFrame, genre: str = GENRE, fraction: float = SAMPLED_SHARE, seed: int = SEED
 ) -> RuntimeSample:
     """Draw an exact share of one genre's films, whether or not they can be plotted."""
-    drawn = sample_fraction(_of_genre(films, genre), fraction, seed)
+    films = _of_genre(film_table(credits), genre)
+    drawn = sample_fraction(_of_genre(credits, genre), fraction, seed, among=films)
     return RuntimeSample(drawn.withColumn("is_point", F.coalesce(_is_point(), F.lit(False))))
 
 

@@ -21,9 +21,9 @@ from creditroll.operators.joins import balanced_join
 from creditroll.operators.ordering import sort_order
 from creditroll.operators.profiling import distinct_counts
 from creditroll.operators.ranking import group_means, top_rows_per_group, with_place, with_share
-from creditroll.plans.catalogue import distinct_credits
+from creditroll.plans.catalogue import distinct_credit_values
 from creditroll.plans.rankings import DIRECTOR
-from creditroll.scratch import materialize
+from creditroll.scratch import write_scratch
 from creditroll.sources.commits import Table
 
 CATEGORIES = ("country", "genre", "director_name")
@@ -65,8 +65,8 @@ class SegmentInput:
     def of(
         cls, credits: DataFrame, extra_columns: Sequence[str] = (), first_year: int = FIRST_YEAR
     ) -> SegmentInput:
-        distinct = distinct_credits(director_credits(credits, first_year))
-        unlumped = materialize(distinct.select("row_id", *FEATURES, *extra_columns))
+        directed = director_credits(credits, first_year)
+        unlumped = write_scratch(distinct_credit_values(directed, *FEATURES, *extra_columns))
         return cls(unlumped, fit_vocabularies(unlumped, VOCABULARY_SIZES))
 
     @property

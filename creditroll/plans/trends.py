@@ -13,7 +13,7 @@ from creditroll.operators.joins import lookup_join
 from creditroll.operators.ordering import with_position
 from creditroll.operators.ranking import group_means, with_change
 from creditroll.plans.catalogue import film_table
-from creditroll.scratch import materialize
+from creditroll.scratch import write_scratch
 
 # The five genres whose ratings are followed over time.
 LEADING_GENRES = ("Drama", "Documentary", "Comedy", "Action", "Crime")
@@ -81,7 +81,7 @@ def low_rated_titles(
 
 def rating_drop_titles(films: DataFrame, first_year: int = 2016, last_year: int = 2020) -> DataFrame:
     """The below-average films of the year in which each genre's mean rating fell most sharply."""
-    rated = materialize(
+    rated = write_scratch(
         _dated_and_rated(films).select("row_id", "title", "genre", "release_year", "rating")
     )
     change = F.col("percent_change")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditroll.operators.sampling import sample_fraction
-from creditroll.plans.catalogue import distinct_credits
+from creditroll.plans.catalogue import sample_credits
 from creditroll.plans.ingest import ingest_extract
-from creditroll.plans.report import EXPORTED_SHARE, write_reports
+from creditroll.plans.report import write_reports
 from creditroll.queries.common_sql import CREDIT_ROWS, numbered_repeats, regular_name
 from creditroll.schema import CREDIT_SCHEMA, EXTRACT_SCHEMA
 from creditroll.scratch import scratch_folder
@@ -132,8 +131,7 @@ def catalogue_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export an exact, repeatable 1% of the distinct credits as CSV, and read the export back."""
     path = scratch_folder(spark, "sample")
-    distinct = distinct_credits(read_credits(spark, data_dir))
-    export_csv(sample_fraction(distinct, EXPORTED_SHARE), path)
+    export_csv(sample_credits(read_credits(spark, data_dir)), path)
     return read_csv_export(spark, path, EXTRACT_SCHEMA)
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.operators import sketches
 from creditroll.operators.profiling import distinct_counts, glance
 from creditroll.plans import profiles
+from creditroll.plans.catalogue import distinct_credit_values
 from creditroll.plans.rankings import DIRECTOR
-from creditroll.queries.catalogue import distinct_credits, film_table
+from creditroll.queries.catalogue import film_table
 from creditroll.queries.common_sql import CREDIT_ROWS, DECADE_LABEL, DISTINCT_CREDITS, FILMS, lumped
 from creditroll.schema import CREDIT_COLUMNS, CREDIT_SCHEMA
 from creditroll.sources.tables import read_credits
@@ -49,9 +50,14 @@ def _density_curves(group: str) -> str:
     curves AS (SELECT * REPLACE (if(density < 1e-12, 0, density) AS density) FROM sums)"""
 
 
+def _distinct(spark: SparkSession, data_dir: str, *selected: Column | str) -> DataFrame:
+    return distinct_credit_values(read_credits(spark, data_dir), *selected)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values in each column of the distinct credits."""
-    return profiles.null_profile(distinct_credits(spark, data_dir))
+    true_or_null = [F.when(F.isnotnull(name), True).alias(name) for name in CREDIT_COLUMNS]
+    return profiles.null_profile(_distinct(spark, data_dir, *true_or_null))
 
 
 NULL_PROFILE_SQL = f"WITH {DISTINCT_CREDITS}" + _for_each_column("""
@@ -61,7 +67,8 @@ NULL_PROFILE_SQL = f"WITH {DISTINCT_CREDITS}" + _for_each_column("""
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct credits at a glance: each column's position, type and first five values."""
-    return glance(distinct_credits(spark, data_dir))
+    credits = read_credits(spark, data_dir)
+    return glance(credits, among=distinct_credit_values(credits))
 
 
 SCHEMA_PROFILE_SQL = f"WITH {DISTINCT_CREDITS}" + _for_each_column("""
@@ -85,7 +92,7 @@ CARDINALITY_PROFILE_SQL = f"WITH {CREDIT_ROWS}" + _for_each_column("""
 
 def rows_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct credits of each release year, busiest year first."""
-    return profiles.rows_per_year(distinct_credits(spark, data_dir))
+    return profiles.rows_per_year(_distinct(spark, data_dir, "release_year"))
 
 
 ROWS_PER_YEAR_SQL = f"""
@@ -98,7 +105,8 @@ ROWS_PER_YEAR_SQL = f"""
 
 def missing_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release years whose credits lack both genre flag and country, worst year first."""
-    return profiles.missing_by_year(distinct_credits(spark, data_dir))
+    distinct = _distinct(spark, data_dir, "release_year", "contains_genre", "country")
+    return profiles.missing_by_year(distinct)
 
 
 MISSING_BY_YEAR_SQL = f"""
@@ -111,7 +119,7 @@ MISSING_BY_YEAR_SQL = f"""
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, exact median, standard deviation and range of the distinct credits' ratings."""
-    return profiles.rating_summary(distinct_credits(spark, data_dir))
+    return profiles.rating_summary(_distinct(spark, data_dir, "rating"))
 
 
 RATING_SUMMARY_SQL = f"WITH {DISTINCT_CREDITS} SELECT {_RATING_STATISTICS} FROM distinct_credits"
@@ -132,7 +140,7 @@ GENRE_DECADE_SUMMARY_SQL = f"""
 
 def rating_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the distinct credits' ratings, as a smooth curve of 512 points."""
-    return profiles.rating_density(distinct_credits(spark, data_dir))
+    return profiles.rating_density(_distinct(spark, data_dir, "rating"))
 
 
 RATING_DENSITY_SQL = f"WITH {_density_curves('0')} SELECT * EXCLUDE (curve) FROM curves"
@@ -140,7 +148,7 @@ RATING_DENSITY_SQL = f"WITH {_density_curves('0')} SELECT * EXCLUDE (curve) FROM
 
 def rating_density_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rating density curve per genre, all on the same range."""
-    return profiles.rating_density(distinct_credits(spark, data_dir), by=["genre"])
+    return profiles.rating_density(_distinct(spark, data_dir, "genre", "rating"), by=["genre"])
 
 
 RATING_DENSITY_BY_GENRE_SQL = f"""
@@ -166,7 +174,7 @@ COUNTRY_SHARE_BY_DECADE_SQL = f"""
 
 def title_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the title as film key: the titles whose credits disagree about the film."""
-    return profiles.title_conflicts(distinct_credits(spark, data_dir))
+    return profiles.title_conflicts(read_credits(spark, data_dir))
 
 
 TITLE_CONFLICTS_SQL = f"""
@@ -187,7 +195,7 @@ def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_genre_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of rating and runtime over each genre's distinct credits."""
-    distinct = distinct_credits(spark, data_dir)
+    distinct = _distinct(spark, data_dir, "genre", "rating", "runtime")
     return sketches.approx_quartiles(distinct, ["rating", "runtime"], ["genre"])
 
 

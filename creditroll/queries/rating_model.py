@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from creditroll.models.tree_tuning import tune_by_bootstrap, tune_by_cross_validation
 from creditroll.operators.sampling import TEST, with_bootstrap_draws, with_folds, with_split
 from creditroll.plans import rating_model
+from creditroll.plans.catalogue import distinct_credit_values
 from creditroll.plans.rating_model import SPEC, RatingModel
-from creditroll.queries.catalogue import distinct_credits, film_table
+from creditroll.queries.catalogue import film_table
 from creditroll.queries.common_sql import DISTINCT_CREDITS, lumped
 from creditroll.scratch import scratch_folder
 from creditroll.sources.tables import read_credits, read_model_credits
@@ -33,7 +34,8 @@ def _extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def model_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest genres, companies and countries: the categories that the model keeps."""
-    return rating_model.vocabulary_table(distinct_credits(spark, data_dir))
+    distinct = distinct_credit_values(read_credits(spark, data_dir), *SPEC.categories)
+    return rating_model.vocabulary_table(distinct)
 
 
 MODEL_VOCABULARIES_SQL = f"""
@@ -174,14 +176,17 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_error_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of `rating_tree` on the whole main extract, per lumped country."""
-    model = rating_model.fit_rating_model(*_extracts(spark, data_dir))
-    return rating_model.errors_by_country(distinct_credits(spark, data_dir), model)
+    credits, model_credits = _extracts(spark, data_dir)
+    model = rating_model.fit_rating_model(credits, model_credits)
+    distinct = distinct_credit_values(credits, "rating", *SPEC.predictors)
+    return rating_model.errors_by_country(distinct, model)
 
 
 def baseline_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of predicting plain means, overall or by one category: yardsticks for the tree."""
-    distinct = distinct_credits(spark, data_dir)
-    return rating_model.baseline_errors(distinct, read_model_credits(spark, data_dir))
+    credits, model_credits = _extracts(spark, data_dir)
+    distinct = distinct_credit_values(credits, "rating", *SPEC.categories)
+    return rating_model.baseline_errors(distinct, model_credits)
 
 
 BASELINE_ERROR_METRICS_SQL = f"WITH {DISTINCT_CREDITS}" + " UNION ALL ".join(

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.plans import runtimes
-from creditroll.queries.catalogue import distinct_credits, film_table
+from creditroll.plans.catalogue import distinct_credit_values
+from creditroll.queries.catalogue import film_table
 from creditroll.queries.common_sql import FILMS
+from creditroll.sources.tables import read_credits
 
 _CORRELATION = "CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS correlation"
 
@@ -58,14 +60,15 @@ def rating_runtime_spline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_runtime_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact, repeatable 1% of the Drama films, as points for runtime against rating."""
-    return runtimes.rating_runtime_sample(film_table(spark, data_dir)).films
+    return runtimes.rating_runtime_sample(read_credits(spark, data_dir)).films
 
 
 def rating_runtime_sample_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend curve to draw through the points of `rating_runtime_sample`."""
-    return runtimes.rating_runtime_sample(film_table(spark, data_dir)).trend()
+    return runtimes.rating_runtime_sample(read_credits(spark, data_dir)).trend()
 
 
 def approx_runtime_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of runtimes under 500 minutes, by a method fit for continuous columns."""
-    return runtimes.approx_runtime_density(distinct_credits(spark, data_dir))
+    distinct = distinct_credit_values(read_credits(spark, data_dir), "runtime")
+    return runtimes.approx_runtime_density(distinct)

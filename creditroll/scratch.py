@@ -32,8 +32,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a reliable checkpoint, for a result that is read several times."""
+    """Compute `df` once into a reliable checkpoint: for a summary that is read several times."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def write_scratch(df: DataFrame) -> DataFrame:
+    """Compute `df` once into Parquet in the shared folder: for rows that are read several times.
+
+    It takes longer to set up than a checkpoint, but is smaller and is read column by column.
+    """
+    folder = scratch_folder(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

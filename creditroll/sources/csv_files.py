@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 from creditroll.frames import distinct_names
 from creditroll.operators.joins import lookup_join
 from creditroll.operators.ordering import with_position, with_running_totals
-from creditroll.scratch import materialize
+from creditroll.scratch import materialize, write_scratch
 from creditroll.sources.csv_records import (
     check_headers,
     column_names,
@@ -43,13 +43,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.array_join(in_order["text"], "\n").alias("text"))
     )
     records = whole.select(*rejoined.columns).unionByName(rejoined)
-    line_text = F.regexp_replace("text", r"\r\z", "").alias("line_text")
-    return materialize(records.select("line_id", "file_name", line_text))
+    line_text = F.rtrim("text", F.lit("\r")).alias("line_text")
+    return write_scratch(records.select("line_id", "file_name", line_text))
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """`line_no, file_name, text`. Only the line counts of the files' splits are shuffled."""
-    lines = materialize(
+    lines = write_scratch(
         spark.read.text(str(path), lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -68,7 +68,8 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
     """`line_no, line_id` for every line of a record that has several."""
-    odd = lines.filter(F.regexp_count("text", F.lit('"')) % 2 == 1).select("line_no", "file_name")
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    odd = materialize(lines.filter(quotes % 2 == 1).select("line_no", "file_name"))
     spans = (
         with_position(odd, ["line_no"])
         .groupBy("file_name", F.ceil(F.col("place") / 2))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from creditroll.frames import column, columns, constant
-from creditroll.functions.csv_fields import field_text, raw_fields, text_or_null, typed_value
+from creditroll.functions.csv_fields import record_fields, text_or_null, typed_value
 from creditroll.functions.labels import numbered_repeats, regular_name
 from creditroll.operators.cleaning import first_per_key
 from creditroll.operators.joins import lookup_join
@@ -28,7 +28,7 @@ def file_headers(records: DataFrame) -> DataFrame:
     return first_per_key(records, ["file_name"], ["line_id"]).select(
         "file_name",
         F.col("line_id").alias("header_id"),
-        F.transform(raw_fields(F.col("line_text")), field_text).alias("headers"),
+        record_fields(F.col("line_text")).alias("headers"),
     )
 
 
@@ -43,7 +43,7 @@ def _data_records(records: DataFrame, files: DataFrame) -> DataFrame:
     """The non-empty records after the header of each listed file, split into `_fields`."""
     joined = lookup_join(records.filter(F.col("line_text") != ""), files, ["file_name"])
     data = joined.filter(F.col("line_id") != F.col("header_id"))
-    return data.withColumn("_fields", raw_fields(F.col("line_text")))
+    return data.withColumn("_fields", record_fields(F.col("line_text")))
 
 
 def _problem(kind: str, column_no: int, found: Column) -> Column:
@@ -61,23 +61,18 @@ def parse_records(records: DataFrame, files: DataFrame, schema: StructType) -> D
     `file_name` and `problems`. No record is dropped: an absent or unreadable field is null.
     """
     accepted = files.filter("is_accepted").select("file_name", "header_id")
-    names = [f"_text_{index}" for index in range(len(schema))]
-    texts = _data_records(records, accepted).withColumns(
-        {name: field_text(F.get("_fields", index)) for index, name in enumerate(names)}
-    )
-
     width = F.size("_fields")
     values, problems = {}, [F.when(width != len(schema), _problem("field_count", 0, width))]
-    for column_no, (field, name) in enumerate(zip(schema, names, strict=True), start=1):
-        text = text_or_null(F.col(name))
+    for column_no, field in enumerate(schema, start=1):
+        text = text_or_null(F.get("_fields", column_no - 1))
         values[field.name] = typed_value(text, field.dataType)
         if not isinstance(field.dataType, StringType):
             kind = "bad_boolean" if isinstance(field.dataType, BooleanType) else "bad_number"
             is_unreadable = text.isNotNull() & column(field.name).isNull()
             problems.append(F.when(is_unreadable, _problem(kind, column_no, text)))
 
-    typed = texts.withColumns(values).withColumn("problems", F.array_compact(F.array(*problems)))
-    return typed.select(
+    typed = _data_records(records, accepted).withColumns(values)
+    return typed.withColumn("problems", F.array_compact(F.array(*problems))).select(
         F.col("line_id").alias("row_id"),
         *columns(schema.names),
         (F.size("problems") > 0).alias("has_problem"),
@@ -127,17 +122,13 @@ def column_types(records: DataFrame) -> DataFrame:
     files = materialize(file_headers(records))
     widths = files.select("file_name", "header_id", F.size("headers").alias("width"))
     fields = _data_records(records, widths).select(
-        "file_name", F.posexplode(F.slice("_fields", 1, F.col("width"))).alias("position", "raw")
+        "file_name", F.posexplode(F.slice("_fields", 1, F.col("width"))).alias("position", "text")
     )
     text = text_or_null(F.col("text"))
-    counts = (
-        fields.withColumn("text", field_text(F.col("raw")))
-        .groupBy("file_name", (F.col("position") + 1).alias("column_no"))
-        .agg(
-            F.count(text).alias("n_values"),
-            F.count(typed_value(text, BooleanType())).alias("n_booleans"),
-            F.count(typed_value(text, DoubleType())).alias("n_numbers"),
-        )
+    counts = fields.groupBy("file_name", (F.col("position") + 1).alias("column_no")).agg(
+        F.count(text).alias("n_values"),
+        F.count(typed_value(text, BooleanType())).alias("n_booleans"),
+        F.count(typed_value(text, DoubleType())).alias("n_numbers"),
     )
     data_type = (
         F.when(F.col("n_booleans") == F.col("n_values"), "boolean")

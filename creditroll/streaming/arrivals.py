@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.frames import columns
+from creditroll.functions.fingerprints import fingerprint
 from creditroll.operators.metrics import with_errors
 from creditroll.plans.profiles import lacks_flag_and_country
 from creditroll.plans.rating_model import RatingModel
@@ -98,11 +99,12 @@ class RowsPerYear(RunningCounts):
     """Per release year, the distinct credits and those of them without genre flag and country."""
 
     def rows(self, feed: DataFrame) -> DataFrame:
-        return feed.select(*CREDIT_COLUMNS)
+        is_missing = lacks_flag_and_country().alias("is_missing")
+        return feed.select("release_year", is_missing, *fingerprint(columns(CREDIT_COLUMNS)))
 
     def counts(self, new_rows: DataFrame) -> DataFrame:
         return new_rows.groupBy("release_year").agg(
-            F.count("*").alias("n_rows"), F.count_if(lacks_flag_and_country()).alias("n_missing")
+            F.count("*").alias("n_rows"), F.count_if("is_missing").alias("n_missing")
         )
 
 

@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import pytest
 
@@ -15,6 +16,16 @@ def test_distinct_rows_keep_the_first_id_and_are_idempotent(spark):
     assert_same_rows(cleaning.distinct_rows(distinct), distinct)
 
 
+def test_fingerprints_tell_apart_rows_that_differ_in_where_nulls_and_text_fall(spark):
+    texts, numbers = [None, "", "a", "aa"], [None, 0.0, -0.0, 1.0]
+    values = list(product(texts, texts, numbers, numbers)) * 2
+    rows = [(row_id, *row) for row_id, row in enumerate(values)]
+    df = local_frame(spark, rows, "row_id long, a string, b string, x double, y double")
+    narrowed = cleaning.distinct_rows_narrowed(df, ["a"])
+    assert_same_rows(narrowed, cleaning.distinct_rows(df).select("row_id", "a"))
+    assert cleaning.distinct_rows_narrowed(df, []).count() == 4 * 4 * 3 * 3
+
+
 def test_filtering_before_and_after_choosing_first_rows_differs(spark):
     rows = [(1, "X", "actor"), (2, "X", "director"), (3, "Y", "director")]
     df = local_frame(spark, rows, "row_id long, title string, role string")

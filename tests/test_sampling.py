@@ -49,6 +49,13 @@ def test_a_sample_is_whole_even_if_all_keys_are_large(spark):
     assert len(set(drawn) - {None}) == round(df.count() * 0.1)
 
 
+def test_drawing_among_a_subset_equals_drawing_from_it(spark):
+    table = ids(spark, 1000).selectExpr("row_id % 3 AS x", "row_id")
+    subset = table.filter("x = 0")
+    drawn = sampling.sample_fraction(table, 0.1, among=subset)
+    assert_same_rows(drawn, sampling.sample_fraction(subset, 0.1))
+
+
 @pytest.mark.parametrize(
     "draw",
     [
