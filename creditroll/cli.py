@@ -141,7 +141,8 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     for run in (ingest, report):
-        source = command(run, "folder to write or resume").add_mutually_exclusive_group(required=True)
+        sub = command(run, "folder to write or resume")
+        source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--csv", help="a CSV file, a folder of them or a pattern")
         source.add_argument("--records", help="a Parquet table with one row per CSV record")
 

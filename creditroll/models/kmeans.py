@@ -186,8 +186,8 @@ class Points:
         for iteration in range(1, iterations + 1):
             if not moving:
                 break
-            assigned = zip(list(moving), self._assign(list(moving.values()), iteration), strict=True)
-            moving = {}
+            clusterings = self._assign(list(moving.values()), iteration)
+            assigned, moving = zip(moving, clusterings, strict=True), {}
             for start, clustering in assigned:
                 if start in outcomes and not allow_empty and not clustering.sizes.all():
                     continue

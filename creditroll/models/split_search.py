@@ -264,11 +264,9 @@ class SplitSearch:
             min((split.threshold for split, passed in tests if passed), default=math.inf),
         ]
 
-    def _to_sums(self, scaled: Row) -> Sums:
-        scale = self._scale
-        return Sums(
-            scaled.n, scaled.total / scale, scaled.squares / scale**2, scaled.cell_squares / scale**2
-        )
+    def _to_sums(self, row: Row) -> Sums:
+        unit, square = self._scale, self._scale**2
+        return Sums(row.n, row.total / unit, row.squares / square, row.cell_squares / square)
 
     def _to_split(self, test: Row) -> Split:
         name = self.spec.predictors[test.predictor]

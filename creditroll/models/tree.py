@@ -155,8 +155,9 @@ class RegressionTree:
 
     def to_rows(self) -> list[tuple]:
         """One row of `NODE_SCHEMA` per node."""
+        no_split = (None, None, None)
         return [
-            (node_id, node.n_rows, node.mean, float(node.squared_error), *(node.split or [None] * 3))
+            (node_id, node.n_rows, node.mean, float(node.squared_error), *(node.split or no_split))
             for node_id, node in sorted(self.nodes.items())
         ]
 

@@ -80,7 +80,7 @@ def grow_trees(
     while True:
         cp = least_cp(forest[ALL_ROWS].tree)
         leaves = [
-            (growing, node_id) for growing in forest for node_id in growing.leaves_worth_searching(cp)
+            (growing, leaf) for growing in forest for leaf in growing.leaves_worth_searching(cp)
         ]
         if not leaves:
             return [growing.tree for growing in forest]

@@ -6,7 +6,6 @@ level of the trees, and one that measures the errors.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from statistics import fmean
@@ -108,5 +107,6 @@ def _tune(
         Candidate(cp, mean_error(number, "rmse"), mean_error(number, "mae"))
         for number, cp in enumerate(complexities)
     ]
-    best = min(candidates, key=lambda candidate: math.inf if candidate.rmse is None else candidate.rmse)
+    measured = [candidate for candidate in candidates if candidate.rmse is not None]
+    best = min(measured, key=lambda candidate: candidate.rmse, default=candidates[0])
     return TunedTree(candidates, best.cp, full_tree.pruned(best.cp))

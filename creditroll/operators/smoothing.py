@@ -21,6 +21,11 @@ from creditroll.scratch import materialize
 
 GRID_POINTS = 80
 BAND_STANDARD_ERRORS = 1.96
+SPAN = 0.75
+KNOTS = 10
+
+# From this many points there is enough evidence to choose the smoothness from the data.
+LEAST_POINTS_FOR_SPLINE = 1000
 
 # A local quadratic is determined only if three distinct x weigh more than this.
 SMALLEST_WEIGHT = 1e-9
@@ -82,15 +87,26 @@ def _gram_matrix(power_sums: list[float]) -> np.ndarray:
     return np.asarray(power_sums)[np.add.outer(powers, powers)]
 
 
+def smooth_trend(df: DataFrame, x: str, y: str, grid_points: int = GRID_POINTS) -> DataFrame:
+    """`local_regression` for fewer than `LEAST_POINTS_FOR_SPLINE`, or else `penalised_spline`."""
+    points = _Points.of(df, x, y, grid_points)
+    if points.n < LEAST_POINTS_FOR_SPLINE:
+        return _local_regression(points)
+    return _penalised_spline(points)
+
+
 def local_regression(
-    df: DataFrame, x: str, y: str, span: float = 0.75, grid_points: int = GRID_POINTS
+    df: DataFrame, x: str, y: str, span: float = SPAN, grid_points: int = GRID_POINTS
 ) -> DataFrame:
     """Local quadratic regression with tricube weights (Cleveland 1979).
 
     Each grid point is fitted to the `span` share of the points nearest to it. Returns
     `point_no, grid_value, fit, band_low, band_high`, and no rows without points.
     """
-    points = _Points.of(df, x, y, grid_points)
+    return _local_regression(_Points.of(df, x, y, grid_points), span)
+
+
+def _local_regression(points: _Points, span: float = SPAN) -> DataFrame:
     fit = np.full(len(points.grid), np.nan)
     coefficient_norm = fit.copy()
     for row in _local_moments(points, min(math.floor(span * points.n), points.n)):
@@ -146,14 +162,17 @@ def _residual_sd(points: _Points, fit: np.ndarray) -> float:
 
 
 def penalised_spline(
-    df: DataFrame, x: str, y: str, knots: int = 10, grid_points: int = GRID_POINTS
+    df: DataFrame, x: str, y: str, knots: int = KNOTS, grid_points: int = GRID_POINTS
 ) -> DataFrame:
     """A cubic regression spline whose smoothness is chosen by REML (Wood 2017, 5.3.1 and 6.2).
 
     Knots are spread evenly over the distinct x. Returns the columns of `local_regression`; the fit
     is null with fewer than three distinct x.
     """
-    points = _Points.of(df, x, y, grid_points)
+    return _penalised_spline(_Points.of(df, x, y, grid_points), knots)
+
+
+def _penalised_spline(points: _Points, knots: int = KNOTS) -> DataFrame:
     if points.distinct < 3:
         undefined = np.full(len(points.grid), np.nan)
         return points.curve(undefined, undefined)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,8 @@ def split_into_deliveries(feed: DataFrame, most: int = DELIVERIES_PER_RUN) -> li
         return []
     days = (last - first).days + 1
     length = math.ceil(days / most)
-    return [
-        feed.filter((received >= _midnight(first, day)) & (received < _midnight(first, day + length)))
-        for day in range(0, days, length)
-    ]
+    bounds = [_midnight(first, day) for day in range(0, days + length, length)]
+    return [feed.filter((received >= start) & (received < end)) for start, end in pairwise(bounds)]
 
 
 def _midnight(date: datetime.date, days_later: int = 0) -> Column:
@@ -86,10 +85,9 @@ class CreditStore:
 
     def merge_feed(self, feed: DataFrame, deliveries: int = DELIVERIES_PER_RUN) -> None:
         """Merge the feed from the last day that added a credit, which may have been incomplete."""
-        merged = [number for number in self._credits.commits() if number > 0]
-        if merged:
-            last_day = self._credits.read(*merged).agg(F.to_date(F.max("received_at"))).first()[0]
-            if last_day:
+        if self._credits.has(1):
+            merged = self._credits.everything(after=0)
+            if last_day := merged.agg(F.to_date(F.max("received_at"))).first()[0]:
                 feed = feed.filter(F.col("received_at") >= _midnight(last_day))
         for delivery in split_into_deliveries(feed, deliveries):
             self.merge(delivery)

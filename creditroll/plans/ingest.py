@@ -4,7 +4,7 @@ An ingest folder holds three tables, to which each load adds one commit with the
 
 - `files`: every file seen, with its headers and whether it was accepted or set aside;
 - `rows`: the typed records of the accepted files;
-- `problems`: every wrong header, wrong field count and unreadable number.
+- `problems`: every wrong header, wrong field count and unreadable number, with its raw record.
 
 `files` is written first and fixes what a load covers, so a restart finishes exactly that load.
 A file is loaded once; later runs pick up only files with new names.
@@ -32,7 +32,7 @@ class Ingest:
         self.problems = Table(spark, f"{folder}/problems")
 
     def load(self, records: DataFrame) -> int:
-        """Load the files that are new, finish any stopped load, and return the last load's number."""
+        """Load the new files, finish any stopped load, and return the last load's number."""
         self._register_new_files(records)
         numbers = list(self.files.commits())
         finished = self.problems.commits()
@@ -46,12 +46,12 @@ class Ingest:
 
     def credits(self) -> DataFrame:
         """All loaded rows: `row_id`, the schema's columns and `has_problem`."""
-        return self.rows.everything().drop("file_name", "problems")
+        return self.rows.everything().drop("flaws")
 
     def _register_new_files(self, records: DataFrame) -> None:
         files = check_headers(records, self.schema)
         if self.files.commits():
-            known = self.files.everything().select("file_name", F.col("header_id").alias("known_id"))
+            known = self.files.everything().selectExpr("file_name", "header_id AS known_id")
             compared = materialize(files.join(known, "file_name", "left"))
             if moved := compared.filter(F.col("header_id") != F.col("known_id")).first():
                 raise ValueError(

@@ -6,6 +6,7 @@ by identity, so one film's credits can fall on both sides and the test error is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,9 @@ from creditroll.sources.commits import Table
 SPEC = TreeSpec("rating", categories=("country", "genre", "company"), numbers=("release_year",))
 VOCABULARY_SIZES = dict.fromkeys(SPEC.categories, 10)
 
+# `tune_by_bootstrap` or `tune_by_cross_validation`.
+Tuner = Callable[..., TunedTree]
+
 
 def vocabulary_table(distinct: DataFrame) -> DataFrame:
     """The countries, genres and companies that the model tells apart, with their credit counts."""
@@ -48,7 +52,7 @@ def vocabularies_of(credits: DataFrame) -> Levels:
 
 
 def usable_rows(model_credits: DataFrame) -> DataFrame:
-    """The complete rows. Language, person and role are required too, though they predict nothing."""
+    """The complete rows. Language, person and role are required, though they predict nothing."""
     return complete_rows(model_credits, MODEL_EXTRACT_SCHEMA.names)
 
 
@@ -81,7 +85,8 @@ def pruning_table(
     spark: SparkSession, tree: RegressionTree, least_cp: Complexity = DEFAULT_CP
 ) -> DataFrame:
     """The nested subtrees of a tree fitted at `least_cp`, with the least cp that gives each."""
-    steps = [(n_splits, float(cp), float(error)) for n_splits, cp, error in tree.pruning_path(least_cp)]
+    path = tree.pruning_path(least_cp)
+    steps = [(n_splits, float(cp), float(error)) for n_splits, cp, error in path]
     return local_frame(spark, steps, "n_splits int, cp double, relative_error double")
 
 
@@ -114,7 +119,18 @@ def fit_rating_model(
 ) -> RatingModel:
     """The model on all usable rows, at a fixed complexity."""
     vocabularies = vocabularies_of(credits)
-    return RatingModel(vocabularies, fit_tree(rating_features(model_credits, vocabularies), SPEC, cp))
+    tree = fit_tree(rating_features(model_credits, vocabularies), SPEC, cp)
+    return RatingModel(vocabularies, tree)
+
+
+def tune_rating_model(
+    credits: DataFrame, model_credits: DataFrame, model_path: str, tune: Tuner = tune_by_bootstrap
+) -> TunedTree:
+    """Tune on all usable rows, holding none back for a test, and save the chosen tree."""
+    vocabularies = vocabularies_of(credits)
+    tuning = tune(rating_features(model_credits, vocabularies), SPEC)
+    RatingModel(vocabularies, tuning.tree).save(credits.sparkSession, model_path)
+    return tuning
 
 
 @dataclass(frozen=True)
@@ -143,12 +159,12 @@ def train_rating_model(
     model_path: str | None = None,
     train_share: float = 0.7,
     seed: int = SEED,
-    tune=tune_by_bootstrap,
+    tune: Tuner = tune_by_bootstrap,
 ) -> Training:
     """Prepare features, split them, and tune and fit a tree on the training rows alone.
 
     With `model_path` the model is saved there and loaded again, so that the reported errors are
-    those of the model that other jobs will use. `tune` can also be `tune_by_cross_validation`.
+    those of the model that other jobs will use.
     """
     require_columns(credits, EXTRACT_SCHEMA.names, "The main extract")
     require_columns(model_credits, MODEL_EXTRACT_SCHEMA.names, "The model extract")
@@ -180,7 +196,7 @@ def baseline_errors(distinct: DataFrame, model_credits: DataFrame) -> DataFrame:
 
     def rating_counts(rows: DataFrame) -> DataFrame:
         rated = complete_rows(rows, ["rating"]).withColumn("overall", F.lit(""))
-        stacked = complete_rows(rated.unpivot(["rating"], baselines, "baseline", "level"), ["level"])
+        stacked = rated.unpivot(["rating"], baselines, "baseline", "level").dropna()
         return stacked.groupBy("baseline", "level", "rating").agg(F.count("*").alias("n"))
 
     mean = stable_sum(F.col("rating") * F.col("n")) / F.sum("n")

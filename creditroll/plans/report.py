@@ -89,7 +89,7 @@ def write_reports(
 
     def write(name: str) -> tuple[str, int]:
         report, table = REPORTS[name], report_table(spark, out_dir, name)
-        if load_no not in table.commits():
+        if not table.has(load_no):
             table.commit(report.compute(inputs[report.reads]), load_no)
         return name, table.read(load_no).count()
 

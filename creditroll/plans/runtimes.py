@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from creditroll.operators.sampling import SEED, sample_fraction
 from creditroll.operators.smoothing import local_regression, penalised_spline
 from creditroll.operators.statistics import correlation_matrix
 from creditroll.plans.catalogue import SAMPLED_SHARE, film_table
+from creditroll.sources.commits import Table
 
 GENRE = "Drama"
 
@@ -27,7 +28,10 @@ def _of_genre(films: DataFrame, genre: str) -> DataFrame:
     return films.filter(F.col("genre") == genre).select("row_id", "title", "rating", "runtime")
 
 
-def _trend(films: DataFrame, smoother=local_regression) -> DataFrame:
+def runtime_curve(
+    films: DataFrame, smoother: Callable[[DataFrame, str, str], DataFrame] = local_regression
+) -> DataFrame:
+    """Runtime against rating, smoothed over the given films without the outliers."""
     curve = smoother(films.filter(_is_point()), "rating", "runtime")
     return curve.withColumnRenamed("grid_value", "grid_rating")
 
@@ -45,31 +49,29 @@ def genre_corr_matrix(films: DataFrame) -> DataFrame:
 
 def rating_runtime_trend(films: DataFrame, genre: str = GENRE) -> DataFrame:
     """Runtime against rating in one genre, smoothed by local quadratic regression."""
-    return _trend(_of_genre(films, genre))
+    return runtime_curve(_of_genre(films, genre))
 
 
 def rating_runtime_spline(films: DataFrame, genre: str = GENRE) -> DataFrame:
     """Runtime against rating in one genre, smoothed by a spline that tunes its own smoothness."""
-    return _trend(_of_genre(films, genre), penalised_spline)
-
-
-class RuntimeSample(NamedTuple):
-    """Drawn films for a scatter plot. `is_point` marks those that can be plotted."""
-
-    films: DataFrame
-
-    def trend(self) -> DataFrame:
-        """The curve of `rating_runtime_trend` through the points."""
-        return _trend(self.films)
+    return runtime_curve(_of_genre(films, genre), penalised_spline)
 
 
 def rating_runtime_sample(
     credits: DataFrame, genre: str = GENRE, fraction: float = SAMPLED_SHARE, seed: int = SEED
-) -> RuntimeSample:
-    """Draw an exact share of one genre's films, whether or not they can be plotted."""
+) -> DataFrame:
+    """An exact share of one genre's films. `is_point` marks those that can be plotted."""
     films = _of_genre(film_table(credits), genre)
     drawn = sample_fraction(_of_genre(credits, genre), fraction, seed, among=films)
-    return RuntimeSample(drawn.withColumn("is_point", F.coalesce(_is_point(), F.lit(False))))
+    return drawn.withColumn("is_point", F.coalesce(_is_point(), F.lit(False)))
+
+
+def write_runtime_sample(credits: DataFrame, out_dir: str, genre: str = GENRE) -> DataFrame:
+    """Write the tables of a scatter plot, `films` and their `trend`, and return the films."""
+    films = Table(credits.sparkSession, f"{out_dir}/films")
+    films.commit(rating_runtime_sample(credits, genre))
+    Table(credits.sparkSession, f"{out_dir}/trend").commit(runtime_curve(films.latest()))
+    return films.latest()
 
 
 def approx_runtime_density(distinct: DataFrame) -> DataFrame:

@@ -103,9 +103,9 @@ class Segmentation:
         """The share of each segment's rows that have each level."""
         sizes, means = self.fit.best.sizes.tolist(), self.fit.best.means
         rows = [
-            (number, *slot, share, sizes[index])
+            (number, *slot, float(share), sizes[index])
             for number, index in self._numbered()
-            for slot, share in zip(slots(means.levels), means.coordinates[index].tolist(), strict=True)
+            for slot, share in zip(slots(means.levels), means.coordinates[index], strict=True)
         ]
         return self._frame(
             rows,
@@ -115,9 +115,9 @@ class Segmentation:
 
     def starts(self) -> DataFrame:
         """How each random start ended, and which one was kept."""
-        best = self.fit.best
+        best, total_ss = self.fit.best, float(self.fit.best.total_ss)
         rows = [
-            (number, start.iterations, float(sum(start.within_ss)), float(best.total_ss), start is best)
+            (number, start.iterations, float(sum(start.within_ss)), total_ss, start is best)
             for number, start in enumerate(self.fit.starts, start=1)
         ]
         return self._frame(
@@ -130,11 +130,11 @@ class Segmentation:
         The features are no key: m equal rows give m * m matches, which `join_fanout` counts
         without making them. For one label per credit use `labelled`.
         """
-        named = self.fit.label(drop_rows_with_value(self.source.features, OTHER, CATEGORIES))
-        matches = named.select(F.col("row_id").alias("match_row_id"), *FEATURES, "cluster_id")
-        # Only rows that lumping leaves as they are can match, so the others are not shuffled.
-        candidates = drop_rows_with_value(self.source.features, OTHER, CATEGORIES)
-        joined = balanced_join(candidates.select("row_id", *FEATURES), matches, FEATURES)
+        # Only rows that lumping leaves as they are can match, so both sides are these rows.
+        named = drop_rows_with_value(self.source.features, OTHER, CATEGORIES)
+        named = named.select("row_id", *FEATURES)
+        matches = self.fit.label(named).withColumnRenamed("row_id", "match_row_id")
+        joined = balanced_join(named, matches, FEATURES)
         return joined.select("row_id", "match_row_id", *FEATURES, "cluster_id")
 
     def _numbered(self) -> enumerate[int]:

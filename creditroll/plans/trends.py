@@ -24,8 +24,8 @@ def _yearly_means(films: DataFrame, name: str) -> DataFrame:
 
 
 def _yearly_changes(films: DataFrame) -> DataFrame:
-    changes = with_change(_yearly_means(films, "exact_mean"), ["genre"], "release_year", "exact_mean")
-    return changes.select(
+    means = _yearly_means(films, "exact_mean")
+    return with_change(means, ["genre"], "release_year", "exact_mean").select(
         "genre",
         "release_year",
         "films",
@@ -79,7 +79,9 @@ def low_rated_titles(
     return ranked.drop("row_id")
 
 
-def rating_drop_titles(films: DataFrame, first_year: int = 2016, last_year: int = 2020) -> DataFrame:
+def rating_drop_titles(
+    films: DataFrame, first_year: int = 2016, last_year: int = 2020
+) -> DataFrame:
     """The below-average films of the year in which each genre's mean rating fell most sharply."""
     rated = write_scratch(
         _dated_and_rated(films).select("row_id", "title", "genre", "release_year", "rating")

@@ -1,10 +1,11 @@
-"""The catalogue's base tables, their upkeep from deliveries, and orders and codes for their rows."""
+"""The base tables, their upkeep from deliveries, and orders and codes for their rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditroll.operators.joins import complement, lookup_join
 from creditroll.operators.ordering import sort_order, with_level_codes, with_position
 from creditroll.operators.profiling import values_by_first_appearance
 from creditroll.plans import catalogue
@@ -44,6 +45,20 @@ def distinct_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_CREDITS_SQL = f"WITH {DISTINCT_CREDITS} SELECT * FROM distinct_credits"
 
 
+def repeated_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that `distinct_credits` removes, to report back to the extract's supplier."""
+    credits = read_credits(spark, data_dir)
+    ids = complement(credits.select("row_id"), catalogue.distinct_credit_values(credits))
+    return lookup_join(credits, ids, ["row_id"])
+
+
+REPEATED_CREDITS_SQL = f"""
+    WITH {CREDIT_ROWS}
+    SELECT * FROM credit_rows
+    QUALIFY row_number() OVER (PARTITION BY {CREDIT_LIST} ORDER BY row_id) > 1
+"""
+
+
 def film_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per film: each title's first whole row."""
     return catalogue.film_table(read_credits(spark, data_dir))

@@ -12,7 +12,8 @@ CREDIT_ROWS = f"credit_rows AS (SELECT * {_WITHOUT_NAN} FROM credits)"
 FEED_ROWS = f"feed_rows AS (SELECT DISTINCT * {_WITHOUT_NAN} FROM credit_feed)"
 
 DISTINCT_CREDITS = f"""{CREDIT_ROWS},
-    distinct_credits AS (SELECT min(row_id) AS row_id, {CREDIT_LIST} FROM credit_rows GROUP BY ALL)"""
+    distinct_credits AS (
+        SELECT min(row_id) AS row_id, {CREDIT_LIST} FROM credit_rows GROUP BY ALL)"""
 
 FIRST_ROW_OF_TITLE = "QUALIFY row_number() OVER (PARTITION BY title ORDER BY row_id) = 1"
 

@@ -19,7 +19,17 @@ from creditroll.queries import (
     trends,
 )
 
-TOPICS = (extracts, catalogue, profiles, rankings, trends, runtimes, rating_model, segments, streams)
+TOPICS = (
+    extracts,
+    catalogue,
+    profiles,
+    rankings,
+    trends,
+    runtimes,
+    rating_model,
+    segments,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

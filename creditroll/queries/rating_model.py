@@ -9,7 +9,7 @@ from creditroll.models.tree_tuning import tune_by_bootstrap, tune_by_cross_valid
 from creditroll.operators.sampling import TEST, with_bootstrap_draws, with_folds, with_split
 from creditroll.plans import rating_model
 from creditroll.plans.catalogue import distinct_credit_values
-from creditroll.plans.rating_model import SPEC, RatingModel
+from creditroll.plans.rating_model import SPEC, RatingModel, Tuner
 from creditroll.queries.catalogue import film_table
 from creditroll.queries.common_sql import DISTINCT_CREDITS, lumped
 from creditroll.scratch import scratch_folder
@@ -32,6 +32,12 @@ def _extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_credits(spark, data_dir), read_model_credits(spark, data_dir)
 
 
+def _candidates(spark: SparkSession, data_dir: str, tune: Tuner) -> DataFrame:
+    path = scratch_folder(spark, "rating-model")
+    tuning = rating_model.tune_rating_model(*_extracts(spark, data_dir), path, tune)
+    return tuning.candidate_table(spark)
+
+
 def model_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest genres, companies and countries: the categories that the model keeps."""
     distinct = distinct_credit_values(read_credits(spark, data_dir), *SPEC.categories)
@@ -141,12 +147,12 @@ def rating_tree_pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_tree_tune_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three complexities taken from the data, compared by out-of-bag error over 25 resamples."""
-    return tune_by_bootstrap(rating_features(spark, data_dir), SPEC).candidate_table(spark)
+    return _candidates(spark, data_dir, tune_by_bootstrap)
 
 
 def rating_tree_tune_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complexities 0.1, 0.05 and 0.01, compared by five-fold cross-validation."""
-    return tune_by_cross_validation(rating_features(spark, data_dir), SPEC).candidate_table(spark)
+    return _candidates(spark, data_dir, tune_by_cross_validation)
 
 
 def rating_model_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditroll.operators.smoothing import smooth_trend
 from creditroll.plans import runtimes
 from creditroll.plans.catalogue import distinct_credit_values
 from creditroll.queries.catalogue import film_table
 from creditroll.queries.common_sql import FILMS
+from creditroll.scratch import scratch_folder
 from creditroll.sources.tables import read_credits
 
 _CORRELATION = "CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS correlation"
@@ -18,7 +20,8 @@ def _pairs(names: list[str]) -> str:
     cells = [f"{{col_a: '{a}', col_b: '{b}', a: {a}, b: {b}}}" for a in names for b in names]
     complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
     return f"""pairs AS (
-        SELECT genre, unnest([{", ".join(cells)}], recursive := true) FROM films WHERE {complete})"""
+        SELECT genre, unnest([{", ".join(cells)}], recursive := true)
+        FROM films WHERE {complete})"""
 
 
 def rating_runtime_corr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +62,15 @@ def rating_runtime_spline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_runtime_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An exact, repeatable 1% of the Drama films, as points for runtime against rating."""
-    return runtimes.rating_runtime_sample(read_credits(spark, data_dir)).films
+    """An exact, repeatable 1% of the Drama films, written with the trend curve of their points."""
+    out_dir = scratch_folder(spark, "runtime-sample")
+    return runtimes.write_runtime_sample(read_credits(spark, data_dir), out_dir)
 
 
 def rating_runtime_sample_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend curve to draw through the points of `rating_runtime_sample`."""
-    return runtimes.rating_runtime_sample(read_credits(spark, data_dir)).trend()
+    """The curve through `rating_runtime_sample`: local regression, or a spline for many points."""
+    drawn = runtimes.rating_runtime_sample(read_credits(spark, data_dir))
+    return runtimes.runtime_curve(drawn, smooth_trend)
 
 
 def approx_runtime_density(spark: SparkSession, data_dir: str) -> DataFrame:

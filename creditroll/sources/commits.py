@@ -9,6 +9,7 @@ where each adds rows. A table has one writer at a time.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -24,14 +25,13 @@ class Table:
         self.path = str(path).rstrip("/")
         self.schema = schema
 
-    def commits(self, before: int | None = None) -> dict[int, str]:
+    def commits(self) -> dict[int, str]:
         """The folder of each complete commit by its number, in ascending order."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commit-*/_SUCCESS")
-        file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        markers = file_system.globStatus(pattern) or []
-        names = [marker.getPath().getParent().getName() for marker in markers]
-        numbered = sorted((int(name.split("-")[1]), f"{self.path}/{name}") for name in names)
-        return {number: folder for number, folder in numbered if before is None or number < before}
+        return self._find("*")
+
+    def has(self, number: int) -> bool:
+        """Whether commit `number` is complete. Unlike `commits`, this visits no other commit."""
+        return bool(self._find(f"{number:08d}"))
 
     def next_number(self) -> int:
         return max(self.commits(), default=-1) + 1
@@ -43,7 +43,7 @@ class Table:
         """
         if number is None:
             number = self.next_number()
-        elif folder := self.commits().get(number):
+        elif folder := self._find(f"{number:08d}").get(number):
             return folder
         folder = f"{self.path}/commit-{number:08d}-{uuid.uuid4().hex[:8]}"
         writer = self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -51,18 +51,25 @@ class Table:
         self.schema = self.schema or df.schema
         return folder
 
-    def read(self, *numbers: int) -> DataFrame:
-        """The rows of the commits with these numbers."""
-        commits = self.commits()
-        return self._read_folders([commits[number] for number in numbers])
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest commit, or of the newest with a number below `before`."""
-        return self._read_folders(list(self.commits(before).values())[-1:])
-
-    def everything(self, before: int | None = None) -> DataFrame:
-        """The rows of all commits, or of all with a number below `before`."""
-        return self._read_folders(list(self.commits(before).values()))
+    def read(self, number: int) -> DataFrame:
+        """The rows of one commit."""
+        return self._read_folders(list(self._find(f"{number:08d}").values()))
+
+    def latest(self) -> DataFrame:
+        """The rows of the newest commit."""
+        return self._read_folders(list(self.commits().values())[-1:])
+
+    def everything(self, after: float = -math.inf, before: float = math.inf) -> DataFrame:
+        """The rows of all commits, or of those whose numbers lie strictly between two bounds."""
+        commits = self.commits().items()
+        return self._read_folders([folder for number, folder in commits if after < number < before])
+
+    def _find(self, numbers: str) -> dict[int, str]:
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        pattern = hadoop_path(f"{self.path}/commit-{numbers}-*/_SUCCESS")
+        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        names = sorted(marker.getPath().getParent().getName() for marker in markers or [])
+        return {int(name.split("-")[1]): f"{self.path}/{name}" for name in names}
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

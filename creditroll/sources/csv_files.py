@@ -94,7 +94,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     headers = [row.header_text for row in header]
     if schema is None:
         types = _inferred_types(records)
-        wanted = {row.column_no - 1: StructField(row.clean_name, types[row.column_no]) for row in header}
+        fields = [StructField(row.clean_name, types[row.column_no]) for row in header]
+        wanted = dict(enumerate(fields))
     elif missing := [header_of(field) for field in schema if header_of(field) not in headers]:
         raise ValueError(f"{path} lacks the headers: {', '.join(missing)}")
     else:
@@ -108,8 +109,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     files = materialize(check_headers(records, layout))
     if differing := files.filter(~F.col("is_accepted")).first():
         raise ValueError(f"{differing.file_name} has another header than the first file")
-    rows = parse_records(records, files, layout).select("row_id", *[layout.names[i] for i in wanted])
-    return rows.toDF(*distinct_names(["row_id", *[field.name for field in wanted.values()]]))
+    names = {"row_id": "row_id"} | {f"field_{at}": field.name for at, field in wanted.items()}
+    rows = parse_records(records, files, layout).select(*names)
+    return rows.toDF(*distinct_names(names.values()))
 
 
 def _inferred_types(records: DataFrame) -> dict:

@@ -24,10 +24,11 @@ def header_of(field: StructField) -> str:
 
 
 def file_headers(records: DataFrame) -> DataFrame:
-    """`file_name, header_id, headers` for each file."""
+    """`file_name, header_id, line_text, headers`: each file's first record and its fields."""
     return first_per_key(records, ["file_name"], ["line_id"]).select(
         "file_name",
         F.col("line_id").alias("header_id"),
+        "line_text",
         record_fields(F.col("line_text")).alias("headers"),
     )
 
@@ -57,8 +58,8 @@ def _problem(kind: str, column_no: int, found: Column) -> Column:
 def parse_records(records: DataFrame, files: DataFrame, schema: StructType) -> DataFrame:
     """Read the data records of the accepted `files` by position, with a declared schema.
 
-    Returns `row_id`, the schema's columns, `has_problem`, and for `record_problems` the columns
-    `file_name` and `problems`. No record is dropped: an absent or unreadable field is null.
+    Returns `row_id`, the schema's columns, `has_problem`, and `flaws`, which is null for a sound
+    record and is read by `record_problems`. No record is dropped: a bad or absent field is null.
     """
     accepted = files.filter("is_accepted").select("file_name", "header_id")
     width = F.size("_fields")
@@ -72,12 +73,12 @@ def parse_records(records: DataFrame, files: DataFrame, schema: StructType) -> D
             problems.append(F.when(is_unreadable, _problem(kind, column_no, text)))
 
     typed = _data_records(records, accepted).withColumns(values)
+    has_problem = F.size("problems") > 0
     return typed.withColumn("problems", F.array_compact(F.array(*problems))).select(
         F.col("line_id").alias("row_id"),
         *columns(schema.names),
-        (F.size("problems") > 0).alias("has_problem"),
-        "file_name",
-        "problems",
+        has_problem.alias("has_problem"),
+        F.when(has_problem, F.struct("file_name", "line_text", "problems")).alias("flaws"),
     )
 
 
@@ -86,21 +87,25 @@ def record_problems(parsed: DataFrame, files: DataFrame) -> DataFrame:
     of_headers = files.filter(~F.col("is_accepted")).select(
         F.col("header_id").alias("line_id"),
         "file_name",
+        "line_text",
         _problem("header", 0, F.size("headers")).alias("found"),
     )
     # A plain explode would make Spark test for problems, and so parse each record, twice.
     of_records = parsed.select(
-        F.col("row_id").alias("line_id"), "file_name", F.explode_outer("problems").alias("found")
+        F.col("row_id").alias("line_id"),
+        "flaws.file_name",
+        "flaws.line_text",
+        F.explode_outer("flaws.problems").alias("found"),
     ).filter(F.col("found").isNotNull())
     return of_records.unionByName(of_headers).select(
-        "line_id", "found.column_no", "file_name", "found.problem", "found.found_text"
+        "line_id", "found.column_no", "file_name", "found.problem", "found.found_text", "line_text"
     )
 
 
 def find_problems(records: DataFrame, schema: StructType) -> DataFrame:
     """Validate records against a schema without loading them; see `record_problems`."""
     files = materialize(check_headers(records, schema))
-    return record_problems(parse_records(records, files, schema), files)
+    return record_problems(parse_records(records, files, schema), files).drop("line_text")
 
 
 def _header_fields(files: DataFrame) -> DataFrame:

@@ -26,12 +26,12 @@ class KeyedTable:
 
     def current(self) -> DataFrame:
         """The newest row of every key. The first commit, usually the largest, is only filtered."""
-        first, *later = list(self.versions.commits()) or [None]
-        if not later:
+        numbers = list(self.versions.commits())
+        if len(numbers) < 2:
             return self.versions.latest().drop("upsert_no")
-        changes = self.versions.read(*later)
+        first, changes = self.versions.read(numbers[0]), self.versions.everything(after=numbers[0])
         changed_keys = changes.select(*columns(self.keys))
-        unchanged = null_safe_join(self.versions.read(first), changed_keys, self.keys, "left_anti")
+        unchanged = null_safe_join(first, changed_keys, self.keys, "left_anti")
         return unchanged.drop("upsert_no").unionByName(self._newest(changes))
 
     def replaced_by(self, rows: DataFrame, number: int) -> DataFrame:

@@ -87,7 +87,7 @@ class RunningCounts(FirstArrivals):
         counts = self.counts(new_rows)
         if batch_no > 0:
             key, *names = counts.columns
-            both = counts.unionByName(self.table.latest(before=batch_no))
+            both = counts.unionByName(self.table.read(batch_no - 1))
             counts = both.groupBy(key).agg(*[F.sum(name).alias(name) for name in names])
         self.table.commit(counts, batch_no)
 

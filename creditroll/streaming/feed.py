@@ -91,7 +91,7 @@ class FeedJob(ABC):
         return self.result()
 
     def _run_batch(self, changes: DataFrame, batch_no: int) -> None:
-        if batch_no in self.table.commits():
+        if self.table.has(batch_no):
             # A repeated batch has to be read to its end all the same, or its state is not saved.
             changes.write.format("noop").mode("append").save()
         else:

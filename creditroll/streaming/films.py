@@ -54,7 +54,7 @@ class TopGenresPerYear(FilmTable):
         entries = _entries(changes, 1)
         if batch_no > 0:
             replaced = _entries(self.films.replaced_by(changes, batch_no), -1)
-            entries = entries.unionByName(replaced).unionByName(self.totals.latest(before=batch_no))
+            entries = entries.unionByName(replaced).unionByName(self.totals.read(batch_no - 1))
         totals = entries.groupBy("release_year", "genre").agg(
             F.sum("rating_sum").alias("rating_sum"), F.sum("films").alias("films")
         )

@@ -162,7 +162,7 @@ def local_coefficients(x, at, span=0.75):
 
 
 def mixed_model_spline(x, y, grid, n_knots=10):
-    """A shrinking natural spline from truncated powers, tuned by the likelihood of n - 1 contrasts."""
+    """A shrinking natural spline from truncated powers, tuned by the likelihood of contrasts."""
     knots = np.quantile(np.unique(x), np.linspace(0, 1, n_knots))
 
     def natural_basis(at):

@@ -56,10 +56,11 @@ def credit(row_id, **values):
 def message(feed_id, received_day, exported_day=0, **values):
     """A feed message. Days count from `FIRST_DAY` and can have fractions."""
     row = credit(feed_id, **values)
+    exported_at = None if exported_day is None else FIRST_DAY + datetime.timedelta(exported_day)
     return {
         "feed_id": row.pop("row_id"),
         "received_at": FIRST_DAY + datetime.timedelta(received_day),
-        "exported_at": None if exported_day is None else FIRST_DAY + datetime.timedelta(exported_day),
+        "exported_at": exported_at,
         **row,
     }
 

@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+from pyspark.sql import functions as F
 
 TABLES = ("credits", "model_credits", "extract_lines", "credit_feed")
 
@@ -28,7 +29,7 @@ def _sorted_tuples(rows):
     tuples = [tuple(row.values() if isinstance(row, dict) else row) for row in rows]
 
     def key(row):
-        """Doubles decide last, so that rounding noise cannot put two results in different orders."""
+        """Doubles decide last, so that rounding noise does not change the order."""
         others = [(0,) if v is None or isinstance(v, float) else (1, v) for v in row]
         return others, [round(v, 6) if isinstance(v, float) else math.inf for v in row]
 
@@ -54,5 +55,9 @@ def assert_binomial(count, n, p):
     assert abs(count - n * p) <= 5 * math.sqrt(n * p * (1 - p)) + 1, f"{count} of {n} at {p}"
 
 
+def largest_partition(df):
+    return max(size for _, size in df.groupBy(F.spark_partition_id()).count().collect())
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()

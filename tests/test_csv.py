@@ -21,7 +21,8 @@ numbers = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False))
 @given(st.lists(st.tuples(texts, numbers, texts), min_size=60))
 @example([(text, 0.1 + 0.2, text) for text in [*ODD_TEXTS, "\r", "a\rb", '""', "\0", "\ufeffa"]])
 def test_an_export_reads_back_unchanged(spark, tmp_path_factory, rows):
-    df, path = local_frame(spark, rows, "a string, x double, b string"), tmp_path_factory.mktemp("csv")
+    df = local_frame(spark, rows, "a string, x double, b string")
+    path = tmp_path_factory.mktemp("csv")
     export_csv(df, path)
     expected = [tuple(None if value in ("", "NA") else value for value in row) for row in rows]
     read_back = [tuple(row) for row in read_csv_export(spark, path, df.schema).collect()]
@@ -49,7 +50,7 @@ def tiny_splits(spark):
 
 
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
-def test_files_keep_their_order_though_splits_cut_records(spark, tmp_path, tiny_splits, line_ending):
+def test_order_is_kept_though_splits_cut_records(spark, tmp_path, tiny_splits, line_ending):
     titles = ["plain", 'one\n"two"\n\nfour, five', "a\r\nb", 'quoted "once"']
     rows = [(number, titles[number % 4]) for number in range(90)]
     for name, part in (("b.csv", rows[30:]), ("a.csv", rows[:30])):

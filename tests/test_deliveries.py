@@ -40,9 +40,9 @@ def test_other_groupings_of_days_and_repeated_deliveries_change_nothing(
     assert_is_current(store, awkward_dir)
 
 
-@pytest.mark.parametrize("table_name, writes_before", [("credits", 0), ("credits", 2), ("films", 1)])
-def test_a_restart_loses_and_doubles_nothing(inputs, awkward_dir, tmp_path, table_name, writes_before):
-    with stopped_while_writing(table_name, writes_before):
+@pytest.mark.parametrize("table_name, writes", [("credits", 0), ("credits", 2), ("films", 1)])
+def test_a_restart_loses_and_doubles_nothing(inputs, awkward_dir, tmp_path, table_name, writes):
+    with stopped_while_writing(table_name, writes):
         merge_deliveries(*inputs, tmp_path).update_films()
     assert_is_current(merge_deliveries(*inputs, tmp_path), awkward_dir)
 

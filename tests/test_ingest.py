@@ -11,21 +11,23 @@ from tests.support.stops import complete_commits, stopped_while_writing
 
 def assert_holds_the_whole_extract(ingest, data_dir):
     assert_same_rows(ingest.credits(), sql_rows(extracts.EXTRACT_INGEST_SQL, data_dir))
-    assert_same_rows(ingest.problems.everything(), sql_rows(extracts.EXTRACT_PROBLEMS_SQL, data_dir))
+    problems = ingest.problems.everything().drop("line_text")
+    assert_same_rows(problems, sql_rows(extracts.EXTRACT_PROBLEMS_SQL, data_dir))
 
 
 def test_a_flawed_record_is_loaded_and_reported_and_a_foreign_file_is_set_aside(spark, tmp_path):
     # The flaws are made up for the test.
-    lines = records(good=[HEADER, '" A, ""B"" ",199?,7.5'], foreign=["x,y", "1,2"])
+    flawed = '" A, ""B"" ",199?,7.5'
+    lines = records(good=[HEADER, flawed], foreign=["x,y", "1,2"])
     ingest = Ingest(spark, tmp_path)
     ingest.load(frame(spark, lines, RECORD_SCHEMA))
     assert_same_rows(ingest.credits(), [(6, 'A, "B"', None, 7.5, *[None] * 8, True)])
     assert_same_rows(
         ingest.problems.everything(),
         [
-            (6, 0, "good", "field_count", "3"),
-            (6, 2, "good", "bad_number", "199?"),
-            (9, 0, "foreign", "header", "2"),
+            (6, 0, "good", "field_count", "3", flawed),
+            (6, 2, "good", "bad_number", "199?", flawed),
+            (9, 0, "foreign", "header", "2", "x,y"),
         ],
     )
     files = ingest.files.everything().select("file_name", "is_accepted")

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from creditroll.frames import local_frame
 from creditroll.operators import joins
-from tests.support.compare import assert_same_rows, physical_plan
+from tests.support.compare import assert_same_rows, largest_partition, physical_plan
 
 
 @pytest.fixture
@@ -32,8 +32,7 @@ def test_a_hot_many_to_many_key_is_spread_over_tasks(spark):
 
     pairs = [(None, x, y) for x in range(300) for y in range(300)]
     assert_same_rows(joined, pairs + [(x, x, x) for x in range(300, 900)])
-    per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) < len(pairs) / 3
+    assert largest_partition(joined) < len(pairs) / 3
 
 
 def test_a_balanced_left_join_keeps_a_hot_key_without_a_match(sides):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditroll.frames import local_frame
 from creditroll.operators import ordering
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, largest_partition
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -29,7 +29,7 @@ def test_positions_follow_a_stable_sort_with_nulls_last(spark, values):
 def test_numbering_splits_a_hot_sort_key_over_tasks(spark):
     numbered = ordering.with_position(spark.range(8000).withColumn("key", F.lit(1)), ["key", "id"])
     assert numbered.filter("place <> id + 1").isEmpty()
-    assert max(size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()) < 2000
+    assert largest_partition(numbered) < 2000
 
 
 @pytest.mark.parametrize("window_rows", [0, ordering.WINDOW_ROWS])

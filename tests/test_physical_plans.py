@@ -9,6 +9,7 @@ from creditroll.operators.joins import possible_matches
 from creditroll.plans import profiles, rankings
 from creditroll.plans.catalogue import distinct_credit_values, distinct_credits, film_table
 from creditroll.queries.index import all_queries
+from creditroll.scratch import materialize
 from creditroll.sources.tables import read_credits
 from tests.support.catalogues import credit
 from tests.support.compare import physical_plan
@@ -25,7 +26,8 @@ def plan_of(spark, small_dir):
 
 def test_a_film_analysis_reads_only_its_columns(plan_of):
     read_schema = re.search(r"ReadSchema: struct<(.*)>", plan_of("top_genres_per_year"))[1]
-    assert re.findall(r"(\w+):", read_schema) == ["row_id", "title", "release_year", "rating", "genre"]
+    names = re.findall(r"(\w+):", read_schema)
+    assert names == ["row_id", "title", "release_year", "rating", "genre"]
 
 
 @pytest.mark.parametrize(
@@ -41,6 +43,10 @@ def test_filters_reach_the_scan(plan_of, name, predicate):
     assert predicate in plan_of(name)
 
 
+def test_validation_splits_each_record_once(plan_of):
+    assert plan_of("extract_problems").count("regexp_extract_all") == 1
+
+
 def test_narrowing_a_stored_table_does_not_shuffle_it(spark, small_dir):
     stored = read_credits(spark, small_dir)
     narrowed = possible_matches(stored, stored.filter("genre = 'Crime'"), ["title"])
@@ -62,8 +68,9 @@ def shuffled_rows(df):
 
 
 def copies_of_one_credit(spark):
-    values = {name: F.lit(value) for name, value in credit(0).items()}
-    return spark.range(ROWS, numPartitions=4).withColumns(values | {"row_id": F.col("id")}).drop("id")
+    """Stored, so that the optimizer cannot see that the columns are constant."""
+    values = {name: F.lit(value) for name, value in credit(0).items() if name != "row_id"}
+    return materialize(spark.range(0, ROWS, numPartitions=4).toDF("row_id").withColumns(values))
 
 
 @pytest.mark.parametrize(

@@ -70,7 +70,8 @@ def test_equal_means_give_no_growth(spark):
 def test_of_equally_sharp_drops_the_earliest_is_the_worst(spark):
     ratings = {2015: [8.1], 2016: [2.6, 2.8], 2017: [0.8, 1.0], 2018: [0.2, 0.4], 2019: [0.0, 0.2]}
     films = films_of(spark, {("Crime", year): values for year, values in ratings.items()})
-    assert_same_rows(trends.rating_drop_titles(films).select("release_year", "rating"), [(2016, 2.6)])
+    behind_the_drop = trends.rating_drop_titles(films)
+    assert_same_rows(behind_the_drop.select("release_year", "rating"), [(2016, 2.6)])
 
 
 def test_genres_whose_mean_scores_tie_are_ordered_by_name(spark):

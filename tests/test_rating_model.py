@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditroll.models.tree import Node, RegressionTree
-from creditroll.plans.rating_model import SPEC, RatingModel, train_rating_model
+from creditroll.plans.rating_model import SPEC, RatingModel, train_rating_model, tune_rating_model
 from creditroll.queries import rating_model, streams
 from creditroll.queries.catalogue import DISTINCT_CREDITS_SQL, FILM_TABLE_SQL
 from creditroll.queries.common_sql import FEED_ROWS
@@ -127,6 +127,13 @@ def test_a_newer_model_replaces_an_older_one(spark, tmp_path):
     assert RatingModel.load(spark, str(tmp_path)) == model
 
 
+def test_tuning_saves_the_chosen_tree_on_all_rows(spark, tmp_path):
+    rows = frame(spark, [credit(i, genre="AB"[i % 2], rating=1.0 + i % 2) for i in range(60)])
+    tuning = tune_rating_model(rows, rows, tmp_path)
+    saved = RatingModel.load(spark, tmp_path).tree
+    assert saved == tuning.tree and [leaf.n_rows for leaf in saved.leaves.values()] == [30, 30]
+
+
 @pytest.mark.parametrize("name", ["rating_tree_tune_bootstrap", "rating_tree_tune_cv"])
 def test_tuning_marks_the_candidate_with_the_least_error(spark, small_dir, name):
     rows = sorted(getattr(rating_model, name)(spark, small_dir).collect())

@@ -30,6 +30,10 @@ def test_a_resumed_run_writes_what_the_single_queries_return(spark, medium_dir,
 def test_empty_reports_are_written_and_new_files_renew_them(spark, small_dir, tmp_path):
     lines = read_extract_lines(spark, small_dir)
     sizes = dict(write_reports(lines.limit(0), tmp_path).collect())
-    fixed = {"null_profile": 11, "schema_profile": 11, "rating_summary": 1, "rating_runtime_corr": 4}
-    assert sizes == dict.fromkeys(REPORTS, 0) | fixed
+    assert sizes == dict.fromkeys(REPORTS, 0) | {
+        "null_profile": 11,
+        "schema_profile": 11,
+        "rating_summary": 1,
+        "rating_runtime_corr": 4,
+    }
     assert_same_rows(write_reports(lines, tmp_path), extracts.catalogue_report(spark, small_dir))

@@ -20,7 +20,8 @@ def words(spark, values):
     """A table with a row per word and a category column per letter."""
     names = list("xyz"[: len(values[0])])
     schema = ", ".join(["row_id long", *[f"{name} string" for name in names]])
-    return local_frame(spark, [(row_id, *word) for row_id, word in enumerate(values)], schema), names
+    rows = [(row_id, *word) for row_id, word in enumerate(values)]
+    return local_frame(spark, rows, schema), names
 
 
 def grouped(rows, *names):
@@ -167,7 +168,8 @@ def test_sizes_centres_and_starts_describe_the_labelled_rows(spark, medium_dir,
     best = min(starts, key=lambda start: start.within_ss)
     assert [start for start in starts if start.is_chosen] == [best]
     assert best.within_ss == pytest.approx(sum(errors.values()))
-    assert best.total_ss == pytest.approx(brute_force.sum_of_squares(np.vstack([*clusters.values()])))
+    all_points = np.vstack(list(clusters.values()))
+    assert best.total_ss == pytest.approx(brute_force.sum_of_squares(all_points))
     assert len({start.within_ss for start in starts}) == 10
 
 

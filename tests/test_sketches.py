@@ -20,7 +20,8 @@ def test_distinct_counts_per_genre_are_within_three_percent(spark, data_dir):
     for row in sql_rows("FROM credits", data_dir):
         for name in ("title", "person_name", "company"):
             values[row["genre"], name].add(row[name])
-    estimates = {row[:2]: row[2] for row in profiles.approx_cardinality_profile(spark, data_dir).collect()}
+    rows = profiles.approx_cardinality_profile(spark, data_dir).collect()
+    estimates = {(genre, name): estimate for genre, name, estimate in rows}
     assert estimates == pytest.approx({key: len(found) for key, found in values.items()}, rel=0.03)
 
 

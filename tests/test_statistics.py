@@ -5,8 +5,8 @@ import pytest
 
 from creditroll.frames import local_frame
 from creditroll.operators.density import binned_density, density
-from creditroll.operators.ordering import WINDOW_ROWS
 from creditroll.operators.metrics import error_metrics, with_errors
+from creditroll.operators.ordering import WINDOW_ROWS
 from creditroll.operators.statistics import correlation_matrix, summarise
 from creditroll.queries.common_sql import DISTINCT_CREDITS
 from creditroll.queries.runtimes import approx_runtime_density
@@ -37,7 +37,8 @@ def test_summary_is_exact_for_more_values_than_one_window_takes(spark, many_part
     values = np.random.default_rng(1).normal(1e6, 1, WINDOW_ROWS + 1000)
     summary = summarise(values_frame(spark, values.tolist()), "x").first()
     assert summary[4:] == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]), abs=1e-9)
-    assert (summary.mean, summary.sd) == pytest.approx((values.mean(), values.std(ddof=1)), abs=1e-7)
+    assert summary.mean == pytest.approx(values.mean(), abs=1e-7)
+    assert summary.sd == pytest.approx(values.std(ddof=1), abs=1e-7)
 
 
 def test_a_constant_column_correlates_with_nothing(spark):

@@ -18,7 +18,8 @@ def test_commits_replace_or_add_depending_on_the_reader(spark, tmp_path):
     for start in (0, 1, 2):
         table.commit(spark.range(start, start + 1))
     assert_same_rows(table.latest(), [(2,)])
-    assert_same_rows(table.latest(before=2), [(1,)])
+    assert_same_rows(table.read(1), [(1,)])
+    assert_same_rows(table.everything(after=0, before=2), [(1,)])
     assert_same_rows(table.everything(), [(0,), (1,), (2,)])
 
 

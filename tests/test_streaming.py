@@ -56,7 +56,7 @@ def test_arrival_order_batching_and_a_stop_leave_the_result_alone(
     assert_same_rows(result, sql_rows(sql, awkward_dir))
 
 
-def test_a_batch_that_is_repeated_after_it_was_stored_is_not_appended_again(spark, deliver, tmp_path):
+def test_a_stored_batch_that_is_repeated_is_not_appended_again(spark, deliver, tmp_path):
     job = arrivals.DistinctCredits(spark, tmp_path / "job")
     with mock.patch.object(job, "derive", side_effect=RuntimeError("stopped for the test")):
         with pytest.raises(Exception, match="stopped for the test"):
@@ -73,7 +73,7 @@ def test_a_late_earlier_export_replaces_a_film_without_a_trace(spark, deliver, t
     assert_same_rows(job.catch_up(deliver([late], [first])), [(2000, "Crime", 4.0, 1.0)])
 
 
-def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, deliver, tmp_path):
+def test_a_running_job_picks_up_new_files_and_changes_no_setting(spark, deliver, tmp_path):
     job = arrivals.RowsPerYear(spark, tmp_path / "job")
     query = job.start(deliver(), interval="100 milliseconds")
     try:
