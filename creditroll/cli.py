@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,13 +17,20 @@ from creditroll.plans import rating_model, segments
 from creditroll.plans.catalogue import SAMPLED_SHARE, film_table, sample_credits
 from creditroll.plans.deliveries import merge_deliveries
 from creditroll.plans.ingest import Ingest
-from creditroll.plans.report import write_reports
+from creditroll.plans.report import write_edition, write_reports
 from creditroll.queries.index import all_queries
-from creditroll.schema import EXTRACT_SCHEMA, FEED_SCHEMA, MODEL_EXTRACT_SCHEMA, RECORD_SCHEMA
+from creditroll.schema import (
+    CREDIT_SCHEMA,
+    EXTRACT_SCHEMA,
+    FEED_SCHEMA,
+    MODEL_EXTRACT_SCHEMA,
+    RECORD_SCHEMA,
+)
 from creditroll.session import build_session
 from creditroll.sources.commits import Table
 from creditroll.sources.csv_export import export_csv
 from creditroll.sources.csv_files import read_csv, read_records
+from creditroll.sources.csv_records import with_headers
 from creditroll.sources.tables import read_table
 from creditroll.streaming import arrivals, films
 from creditroll.streaming.feed import read_feed
@@ -40,15 +48,29 @@ MODEL_STREAMS = {"rating-scores": arrivals.RatingScores, "segment-labels": arriv
 EXTRACT_HELP = "a Parquet table, an ingest folder, or CSV files if the path ends in .csv"
 
 
-def _extract(spark: SparkSession, path: str, schema: StructType = EXTRACT_SCHEMA) -> DataFrame:
+def _extract(
+    spark: SparkSession,
+    args: argparse.Namespace,
+    path: str | None = None,
+    schema: StructType = EXTRACT_SCHEMA,
+) -> DataFrame:
+    path = path or args.credits
     if path.endswith(".csv"):
-        return read_csv(spark, path, StructType([f for f in schema if f.name != "row_id"]))
+        fields = StructType([field for field in schema if field.name != "row_id"])
+        return read_csv(spark, path, with_headers(fields, dict(args.header)))
     ingested = Ingest(spark, path)
     if ingested.rows.commits():
         return ingested.credits().select(*schema.names)
     return read_table(spark, path, schema)
 
 
+def _header_option(text: str) -> tuple[str, str]:
+    name, equals, header = text.partition("=")
+    if not equals or name not in CREDIT_SCHEMA.names:
+        raise argparse.ArgumentTypeError(f"COLUMN is one of {', '.join(CREDIT_SCHEMA.names)}")
+    return name, header
+
+
 def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.csv:
         return read_records(spark, args.csv)
@@ -57,27 +79,32 @@ def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load raw CSV into a typed credits table, and count the problems found."""
-    tables = Ingest(spark, args.out)
+    tables = Ingest(spark, args.out, with_headers(CREDIT_SCHEMA, dict(args.header)))
     tables.load(_records(spark, args))
     tables.problems.everything().groupBy("problem").count().orderBy("problem").show()
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load raw CSV and write all catalogue reports."""
-    write_reports(_records(spark, args), args.out).show(truncate=False)
+    """Write all catalogue reports, from raw CSV or from typed credits."""
+    if args.credits:
+        sizes = write_edition(_extract(spark, args), args.out)
+    else:
+        schema = with_headers(CREDIT_SCHEMA, dict(args.header))
+        sizes = write_reports(_records(spark, args), args.out, schema)
+    sizes.show(truncate=False)
 
 
 def sample(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export an exact, repeatable sample of the distinct credits as CSV."""
-    drawn = sample_credits(_extract(spark, args.credits), args.fraction, args.seed)
+    drawn = sample_credits(_extract(spark, args), args.fraction, args.seed)
     print(export_csv(drawn, args.out))
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune, fit and save the rating model, and show its errors."""
     training = rating_model.train_rating_model(
-        _extract(spark, args.credits),
-        _extract(spark, args.model_credits or args.credits, MODEL_EXTRACT_SCHEMA),
+        _extract(spark, args),
+        _extract(spark, args, args.model_credits, MODEL_EXTRACT_SCHEMA),
         args.out,
         seed=args.seed,
         tune=TUNINGS[args.tuning],
@@ -89,20 +116,20 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict a rating for every film that has none, with a saved model."""
     model = rating_model.RatingModel.load(spark, args.model)
-    scores = rating_model.predict_unrated_films(film_table(_extract(spark, args.credits)), model)
+    scores = rating_model.predict_unrated_films(film_table(_extract(spark, args)), model)
     print(Table(spark, args.out).commit(scores))
 
 
 def segment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cluster recent director credits, and write the segments, their profiles and their model."""
-    labelled = segments.write_segments(_extract(spark, args.credits), args.out, args.profile)
+    labelled = segments.write_segments(_extract(spark, args), args.out, args.profile)
     segments.mean_ratings(labelled).show()
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new deliveries into the stored distinct credits and film table."""
     feed = read_table(spark, args.feed, FEED_SCHEMA)
-    merge_deliveries(_extract(spark, args.credits), feed, args.out).update_films()
+    merge_deliveries(_extract(spark, args), feed, args.out).update_films()
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,6 +155,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creditroll", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument(
+        "--header",
+        action="append",
+        default=[],
+        type=_header_option,
+        metavar="COLUMN=HEADER",
+        help="the header that a column has in your CSV files, if not the usual one",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, out_help: str, out_required: bool = True) -> argparse.ArgumentParser:
@@ -146,6 +181,8 @@ def build_parser() -> argparse.ArgumentParser:
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--csv", help="a CSV file, a folder of them or a pattern")
         source.add_argument("--records", help="a Parquet table with one row per CSV record")
+        if run is report:
+            source.add_argument("--credits", help=EXTRACT_HELP)
 
     sub = extract_command(sample, "folder of the export")
     sub.add_argument("--fraction", type=float, default=SAMPLED_SHARE)
@@ -194,6 +231,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in all_queries().items():
             print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("creditroll").setLevel(logging.INFO)
     try:
         args.run(build_session(args.master), args)
     except (ValueError, FileNotFoundError, AnalysisException) as error:

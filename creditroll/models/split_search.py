@@ -150,8 +150,9 @@ class SplitSearch:
         self._scale = _whole_number_scale(outcomes)
 
         codes = [level_number(column(name), self._levels[name]) for name in spec.categories]
-        codes = F.array(*codes, *columns(spec.numbers)).cast("array<double>").alias("codes")
-        self._outcomes = outcomes.select(codes, "_target", "_drawn", "_held_out")
+        coded = F.array(*codes, *columns(spec.numbers)).cast("array<double>").alias("codes")
+        self._outcomes = outcomes.select(coded, "_target", "_drawn", "_held_out")
+
         cells = materialize(self._sum_cells())
         sums = [F.sum(name).alias(name) for name in Sums._fields]
         trees = cells.groupBy("tree_no").agg(F.count("*").alias("cells"), *sums).collect()
@@ -295,7 +296,7 @@ def _whole_number_scale(outcomes: DataFrame) -> Fraction:
     Whole-number sums are exact, so every run grows the same tree. Ratings up to 10 keep five
     decimals in a million rows, and still one in a hundred trillion.
     """
-    rows, largest = outcomes.agg(F.sum(F.array_max("_drawn")), F.max(F.abs("_target"))).first()
-    if not largest:
+    squares = outcomes.agg(F.sum(F.array_max("_drawn") * F.col("_target") ** 2)).first()[0]
+    if not squares:
         return Fraction(1)
-    return Fraction(10) ** math.floor(math.log10(2**31 / math.sqrt(rows) / float(largest)))
+    return Fraction(10) ** math.floor(math.log10(2**30 / math.sqrt(squares)))

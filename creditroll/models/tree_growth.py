@@ -6,6 +6,7 @@ split can lead to strong ones.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from creditroll.models.split_search import ALL_ROWS, Finding, OpenNode, SplitSearch, Sums, TreeSpec
 from creditroll.models.tree import ROOT, Complexity, Node, RegressionTree, children
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CP = 0.01
 
 # Bounds what a pass broadcasts and collects. Further leaves wait for the next pass.
@@ -28,23 +31,28 @@ class _GrowingTree:
         self._tree_no = tree_no
         self._nodes: dict[int, Node] = {}
         self._unsearched: dict[int, Sums] = {}
+        # The error that a node's split removes or, for an unsearched leaf, the most that it can.
+        self._gains: dict[int, float] = {}
         self.tree = RegressionTree(self._nodes)
         if tree_no in search.roots:
             self._add_leaf(ROOT, search.roots[tree_no])
 
     def take_for_search(self, node_id: int) -> OpenNode:
+        del self._gains[node_id]
         return OpenNode(self._tree_no, self.tree.path_to(node_id), self._unsearched.pop(node_id))
 
     def split(self, node_id: int, finding: Finding) -> None:
         self._nodes[node_id] = replace(self._nodes[node_id], split=finding.split)
         for child, sums in zip(children(node_id), (finding.passing, finding.failing), strict=True):
             self._add_leaf(child, sums)
+        self._gains[node_id] = float(self.tree.gain(node_id))
 
     def _add_leaf(self, node_id: int, sums: Sums) -> None:
         self._nodes[node_id] = sums.to_node()
         is_shallow = node_id.bit_length() <= self._spec.greatest_depth
         if is_shallow and sums.n >= self._spec.least_rows_to_split and sums.squared_error():
             self._unsearched[node_id] = sums
+            self._gains[node_id] = sums.removable_error()
 
     def leaves_worth_searching(self, cp: Complexity) -> list[int]:
         """The unsearched leaves that can still change the tree pruned at `cp` or above.
@@ -57,13 +65,10 @@ class _GrowingTree:
         cost = float(self.tree.split_cost(cp))
 
         def best_case(node_id: int) -> tuple[float, list[int]]:
-            if self._nodes[node_id].split is None:
-                sums = self._unsearched.get(node_id)
-                saving, leaves = (sums.removable_error() if sums else 0.0) - cost, [node_id]
-            else:
+            saving, leaves = self._gains.get(node_id, 0.0) - cost, [node_id]
+            if self._nodes[node_id].split:
                 (pass_saving, passing), (fail_saving, failing) = map(best_case, children(node_id))
-                saving = float(self.tree.gain(node_id)) - cost + pass_saving + fail_saving
-                leaves = passing + failing
+                saving, leaves = saving + pass_saving + fail_saving, passing + failing
             return (saving, leaves) if saving > 0 else (0.0, [])
 
         return best_case(ROOT)[1]
@@ -85,6 +90,7 @@ def grow_trees(
         if not leaves:
             return [growing.tree for growing in forest]
         batch = leaves[:NODES_PER_PASS]
+        log.info("Searching %d leaves of %d trees", len(batch), len(forest))
         findings = search.best_splits([growing.take_for_search(leaf) for growing, leaf in batch])
         for (growing, leaf), finding in zip(batch, findings, strict=True):
             if finding:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from creditroll.frames import column, columns
 from creditroll.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 64 * 2**20
 
 # A key that yields fewer joined rows than this is not worth spreading over tasks.
@@ -53,6 +56,7 @@ def lookup_join(
     table = materialize(table)
     if size_in_bytes(table) <= broadcast_bytes:
         return null_safe_join(rows, F.broadcast(table), keys, how)
+    log.info("The lookup table on %s is too large to broadcast", ", ".join(keys))
     return balanced_join(rows, table, keys, how)
 
 

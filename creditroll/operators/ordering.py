@@ -29,7 +29,10 @@ def sort_order(*keys: str) -> list[Column]:
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "place") -> DataFrame:
-    """Number all rows from 1, without gaps. `order` must leave no ties."""
+    """Number all rows from 1, without gaps. `order` must leave no ties.
+
+    Only the size of each range is collected.
+    """
     ranged = write_scratch(
         df.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

@@ -38,7 +38,7 @@ def top_rows_per_group(
 ) -> DataFrame:
     """Each group's first `k` rows by `order`, numbered from 1.
 
-    Spark applies the limit before the shuffle too, so a hot group sends `k` rows per task.
+    For `k` up to 1,000 Spark also limits before the shuffle: a hot group sends `k` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*columns(by)).orderBy(*order))
     return df.withColumn(name, place).filter(column(name) <= k)

@@ -1,7 +1,7 @@
 """Keeping the stored distinct credits and the stored film table current from daily deliveries.
 
-A delivery writes only what it changes. It scans the stored rows but, unless it is very large
-itself, shuffles only those that it may match.
+A delivery writes only what it changes. It scans the stored credits but shuffles only their
+fingerprints and, unless it is very large itself, only those that it may match.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditroll.frames import columns
+from creditroll.functions.fingerprints import fingerprint
 from creditroll.operators.cleaning import first_per_key
 from creditroll.operators.joins import null_safe_join, possible_matches
 from creditroll.plans.catalogue import distinct_credits
@@ -71,17 +73,19 @@ class CreditStore:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's credits that are not stored. A second time there are none."""
+        identity = fingerprint(columns(CREDIT_COLUMNS))
         arrived = materialize(
             first_per_key(delivery, CREDIT_COLUMNS, ["received_at", "feed_id"]).select(
                 F.lit("feed").alias("origin"),
                 F.col("feed_id").alias("first_id"),
                 "received_at",
                 *CREDIT_COLUMNS,
+                *identity,
             )
         )
-        stored = self._credits.everything().select(*CREDIT_COLUMNS)
-        known = possible_matches(stored, arrived, CREDIT_COLUMNS)
-        self._credits.commit(null_safe_join(arrived, known, CREDIT_COLUMNS, "left_anti"))
+        stored = self._credits.everything().select(*identity)
+        known = possible_matches(stored, arrived, stored.columns)
+        self._credits.commit(arrived.join(known, stored.columns, "left_anti").drop(*stored.columns))
 
     def merge_feed(self, feed: DataFrame, deliveries: int = DELIVERIES_PER_RUN) -> None:
         """Merge the feed from the last day that added a credit, which may have been incomplete."""

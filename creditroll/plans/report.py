@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from creditroll.frames import local_frame
 from creditroll.operators.profiling import glance
@@ -16,7 +17,7 @@ from creditroll.operators.sampling import sample_fraction
 from creditroll.plans import profiles, rankings, runtimes, trends
 from creditroll.plans.catalogue import SAMPLED_SHARE, distinct_credits, film_table
 from creditroll.plans.ingest import Ingest
-from creditroll.schema import EXTRACT_SCHEMA
+from creditroll.schema import CREDIT_SCHEMA, EXTRACT_SCHEMA
 from creditroll.sources.commits import Table
 from creditroll.sources.csv_export import CsvTable
 
@@ -67,33 +68,39 @@ def report_table(spark: SparkSession, out_dir: str, name: str) -> Table:
 
 
 def write_reports(
-    records: DataFrame, out_dir: str, concurrent_reports: int = CONCURRENT_REPORTS
+    records: DataFrame, out_dir: str, schema: StructType = CREDIT_SCHEMA
 ) -> DataFrame:
     """Ingest raw records, write all `REPORTS` under `out_dir`, and return `report_name, n_rows`.
 
-    Every output carries the number of the load that it describes. A rerun therefore writes only
-    what is missing, and new input files renew all reports. The two large shuffles, for distinct
-    credits and for films, are done once and stored.
+    Every load of new files starts a new edition of the reports.
     """
-    spark = records.sparkSession
-    ingest = Ingest(spark, f"{out_dir}/extract")
-    load_no = ingest.load(records)
+    ingest = Ingest(records.sparkSession, f"{out_dir}/extract", schema)
+    edition = ingest.load(records)
+    return write_edition(ingest.credits().drop("has_problem"), out_dir, edition)
+
+
+def write_edition(credits: DataFrame, out_dir: str, edition: int = 0) -> DataFrame:
+    """Write the reports on typed credits that the edition still lacks; see `write_reports`.
+
+    The two large shuffles, for distinct credits and for films, are done once and stored.
+    """
+    spark = credits.sparkSession
 
     def stored(name: str, df: DataFrame) -> DataFrame:
         table = Table(spark, f"{out_dir}/{name}")
-        table.commit(df, load_no)
-        return table.read(load_no)
+        table.commit(df, edition)
+        return table.read(edition)
 
-    distinct = stored("distinct_credits", distinct_credits(ingest.credits().drop("has_problem")))
-    inputs = {"distinct_credits": distinct, "films": stored("films", film_table(distinct))}
+    distinct = stored("distinct_credits", distinct_credits(credits))
+    inputs = {"distinct_credits": distinct, "films": stored("films", film_table(credits))}
 
     def write(name: str) -> tuple[str, int]:
         report, table = REPORTS[name], report_table(spark, out_dir, name)
-        if not table.has(load_no):
-            table.commit(report.compute(inputs[report.reads]), load_no)
-        return name, table.read(load_no).count()
+        if not table.has(edition):
+            table.commit(report.compute(inputs[report.reads]), edition)
+        return name, table.read(edition).count()
 
-    with ThreadPoolExecutor(concurrent_reports) as pool:
+    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
         # Each wrapper holds its own copy of this thread's job group and scheduler pool.
         jobs = [pool.submit(inheritable_thread_target(spark)(write), name) for name in REPORTS]
     return local_frame(spark, [job.result() for job in jobs], "report_name string, n_rows bigint")

@@ -9,6 +9,7 @@ where each adds rows. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import math
 import uuid
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 
 class Table:
     """A Parquet table. Subclasses store other formats by overriding `_writer` and `_load`."""
@@ -44,10 +47,12 @@ class Table:
         if number is None:
             number = self.next_number()
         elif folder := self._find(f"{number:08d}").get(number):
+            log.info("Keeping %s, which is complete", folder)
             return folder
         folder = f"{self.path}/commit-{number:08d}-{uuid.uuid4().hex[:8]}"
         writer = self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(folder)
+        log.info("Wrote %s", folder)
         self.schema = self.schema or df.schema
         return folder
 

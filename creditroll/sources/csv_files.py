@@ -21,6 +21,7 @@ from creditroll.sources.csv_records import (
     column_types,
     header_of,
     parse_records,
+    with_headers,
 )
 
 # A record of more lines than this is taken for the work of a stray quote.
@@ -85,9 +86,9 @@ def _lines_of_long_records(lines: DataFrame) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The typed rows of CSV files that share one header, with a `row_id` in file order.
 
-    The fields of `schema` are found by their headers, in any order, and a value that does not fit
-    its type is null. Without a schema, every column is read under its `regular_name` and with the
-    type that all its values have.
+    The fields of `schema` are found by their names or headers, in any order, and a value that does
+    not fit its type is null. Without a schema, every column is read under its `regular_name` and
+    with the type that all its values have.
     """
     records = read_records(spark, path)
     header = column_names(records.filter(F.col("line_id") == 1)).orderBy("column_no").collect()
@@ -96,9 +97,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         types = _inferred_types(records)
         fields = [StructField(row.clean_name, types[row.column_no]) for row in header]
         wanted = dict(enumerate(fields))
-    elif missing := [header_of(field) for field in schema if header_of(field) not in headers]:
-        raise ValueError(f"{path} lacks the headers: {', '.join(missing)}")
     else:
+        schema = with_headers(schema, {name: name for name in headers})
+        if missing := [header_of(field) for field in schema if header_of(field) not in headers]:
+            raise ValueError(f"{path} lacks the headers: {', '.join(missing)}")
         wanted = {headers.index(header_of(field)): field for field in schema}
 
     # Fields go by position until the end, as their names could clash with any other column's.

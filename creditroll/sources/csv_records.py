@@ -6,6 +6,8 @@ one row per file, its header, is gathered by file name.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
@@ -23,6 +25,15 @@ def header_of(field: StructField) -> str:
     return field.metadata.get("header", field.name)
 
 
+def with_headers(schema: StructType, headers: Mapping[str, str]) -> StructType:
+    """The schema with other CSV headers for the fields that `headers` names."""
+    renamed = StructType()
+    for field in schema:
+        header = headers.get(field.name, header_of(field))
+        renamed.add(field.name, field.dataType, metadata={"header": header})
+    return renamed
+
+
 def file_headers(records: DataFrame) -> DataFrame:
     """`file_name, header_id, line_text, headers`: each file's first record and its fields."""
     return first_per_key(records, ["file_name"], ["line_id"]).select(

@@ -38,7 +38,7 @@ class KeyedTable:
         """The rows that the keys of `rows` had before upsert `number`."""
         candidates = possible_matches(self.versions.everything(before=number), rows, self.keys)
         keys = rows.select(*columns(self.keys))
-        return null_safe_join(self._newest(candidates), keys, self.keys, "left_semi")
+        return self._newest(null_safe_join(candidates, keys, self.keys, "left_semi"))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.keys, [F.desc("upsert_no")]).drop("upsert_no")

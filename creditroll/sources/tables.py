@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditroll.frames import column, require_columns
+from creditroll.frames import require_columns
 from creditroll.operators.cleaning import nan_to_null
 from creditroll.schema import EXTRACT_SCHEMA, FEED_SCHEMA, MODEL_EXTRACT_SCHEMA, RECORD_SCHEMA
 
@@ -21,8 +21,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     stored = spark.read.parquet(path)
     require_columns(stored, schema.names, path)
-    typed = [column(field.name).cast(field.dataType).alias(field.name) for field in schema]
-    return nan_to_null(stored.select(*typed))
+    return nan_to_null(stored.to(schema))
 
 
 def read_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from creditroll.cli import main
 from creditroll.plans.deliveries import CreditStore
+from creditroll.plans.report import report_table
 from creditroll.queries import catalogue, rankings
 from creditroll.queries.index import all_queries
 from creditroll.schema import EXTRACT_SCHEMA, MODEL_EXTRACT_SCHEMA
@@ -40,6 +41,14 @@ def test_ingested_files_feed_the_other_jobs(spark, tmp_path):
     assert_same_rows(exported, [(2, "A\nB", 1999, *[None] * 9)])
 
 
+def test_reports_take_csv_with_other_headers_and_their_own_export(spark, tmp_path):
+    header = "Id," + HEADER.replace("Viewer Rating", "Score")
+    (tmp_path / "raw.csv").write_text(f"{header}\n1,A,1999,7.5\n2,B,1999,8.5\n")
+    run("--header=rating=Score", "sample", credits=tmp_path / "raw.csv", fraction=1, out=tmp_path)
+    run("report", credits=tmp_path / "commit-*" / "*.csv", out=tmp_path)
+    assert report_table(spark, tmp_path, "rating_summary").latest().first().mean_rating == 8
+
+
 def test_a_model_trained_from_csv_scores_films_and_the_feed(spark, small_dir, tmp_path, capsys):
     fields = MODEL_EXTRACT_SCHEMA.fields[:0:-1]
     with open(tmp_path / "model.csv", "w", newline="", encoding="utf-8") as file:
