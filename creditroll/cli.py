@@ -17,7 +17,7 @@ from creditroll.plans import rating_model, segments
 from creditroll.plans.catalogue import SAMPLED_SHARE, film_table, sample_credits
 from creditroll.plans.deliveries import merge_deliveries
 from creditroll.plans.ingest import Ingest
-from creditroll.plans.report import write_edition, write_reports
+from creditroll.plans.report import write_edition
 from creditroll.queries.index import all_queries
 from creditroll.schema import (
     CREDIT_SCHEMA,
@@ -29,7 +29,7 @@ from creditroll.schema import (
 from creditroll.session import build_session
 from creditroll.sources.commits import Table
 from creditroll.sources.csv_export import export_csv
-from creditroll.sources.csv_files import read_csv, read_records
+from creditroll.sources.csv_files import read_csv
 from creditroll.sources.csv_records import with_headers
 from creditroll.sources.tables import read_table
 from creditroll.streaming import arrivals, films
@@ -71,16 +71,16 @@ def _header_option(text: str) -> tuple[str, str]:
     return name, header
 
 
-def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _load(spark: SparkSession, args: argparse.Namespace, folder: str) -> tuple[Ingest, int]:
+    tables = Ingest(spark, folder, with_headers(CREDIT_SCHEMA, dict(args.header)))
     if args.csv:
-        return read_records(spark, args.csv)
-    return read_table(spark, args.records, RECORD_SCHEMA)
+        return tables, tables.load_files(args.csv)
+    return tables, tables.load(read_table(spark, args.records, RECORD_SCHEMA))
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load raw CSV into a typed credits table, and count the problems found."""
-    tables = Ingest(spark, args.out, with_headers(CREDIT_SCHEMA, dict(args.header)))
-    tables.load(_records(spark, args))
+    tables, _ = _load(spark, args, args.out)
     tables.problems.everything().groupBy("problem").count().orderBy("problem").show()
 
 
@@ -89,8 +89,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.credits:
         sizes = write_edition(_extract(spark, args), args.out)
     else:
-        schema = with_headers(CREDIT_SCHEMA, dict(args.header))
-        sizes = write_reports(_records(spark, args), args.out, schema)
+        tables, edition = _load(spark, args, f"{args.out}/extract")
+        sizes = write_edition(tables.credits(), args.out, edition)
     sizes.show(truncate=False)
 
 

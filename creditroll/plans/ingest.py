@@ -7,7 +7,8 @@ An ingest folder holds three tables, to which each load adds one commit with the
 - `problems`: every wrong header, wrong field count and unreadable number, with its raw record.
 
 `files` is written first and fixes what a load covers, so a restart finishes exactly that load.
-A file is loaded once; later runs pick up only files with new names.
+A file is loaded once; later runs pick up only files with new names. Files that come from storage,
+and not from a table of records, are first copied into a fourth table, `records`.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from creditroll.schema import CREDIT_SCHEMA
 from creditroll.scratch import materialize
 from creditroll.sources.commits import Table
+from creditroll.sources.csv_files import list_files, read_records
 from creditroll.sources.csv_records import check_headers, parse_records, record_problems
 
 
@@ -26,7 +28,9 @@ class Ingest:
     """The tables of an ingest folder."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType = CREDIT_SCHEMA):
+        self.spark = spark
         self.schema = schema
+        self.records = Table(spark, f"{folder}/records")
         self.files = Table(spark, f"{folder}/files")
         self.rows = Table(spark, f"{folder}/rows")
         self.problems = Table(spark, f"{folder}/problems")
@@ -44,6 +48,21 @@ class Ingest:
                 self.problems.commit(record_problems(flawed, files), number)
         return numbers[-1]
 
+    def load_files(self, path: str) -> int:
+        """`load` for CSV files in storage. Only new files are read; their rows come last."""
+        if not self.records.commits():
+            self.records.commit(read_records(self.spark, path))
+        number = self.load(self.records.latest())
+        known = self.files.everything()
+        unseen = list_files(self.spark, path).join(known, "file_name", "left_anti")
+        names = [row.file_name for row in unseen.collect()]
+        if not names:
+            return number
+        last_id = self.records.everything().agg(F.max("line_id")).first()[0] or 0
+        records = read_records(self.spark, path, only=names)
+        self.records.commit(records.withColumn("line_id", F.col("line_id") + last_id))
+        return self.load(self.records.latest())
+
     def credits(self) -> DataFrame:
         """All loaded rows: `row_id`, the schema's columns and `has_problem`."""
         return self.rows.everything().drop("flaws")
@@ -54,10 +73,7 @@ class Ingest:
             known = self.files.everything().selectExpr("file_name", "header_id AS known_id")
             compared = materialize(files.join(known, "file_name", "left"))
             if moved := compared.filter(F.col("header_id") != F.col("known_id")).first():
-                raise ValueError(
-                    f"The records of {moved.file_name} have other ids than when it was loaded. "
-                    "New files must come after the loaded ones, which must not change."
-                )
+                raise ValueError(f"The records of {moved.file_name} have other ids than before")
             files = compared.filter(F.col("known_id").isNull()).drop("known_id")
             if files.isEmpty():
                 return

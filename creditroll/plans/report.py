@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from creditroll.frames import local_frame
 from creditroll.operators.profiling import glance
@@ -17,7 +16,7 @@ from creditroll.operators.sampling import sample_fraction
 from creditroll.plans import profiles, rankings, runtimes, trends
 from creditroll.plans.catalogue import SAMPLED_SHARE, distinct_credits, film_table
 from creditroll.plans.ingest import Ingest
-from creditroll.schema import CREDIT_SCHEMA, EXTRACT_SCHEMA
+from creditroll.schema import EXTRACT_SCHEMA
 from creditroll.sources.commits import Table
 from creditroll.sources.csv_export import CsvTable
 
@@ -67,16 +66,14 @@ def report_table(spark: SparkSession, out_dir: str, name: str) -> Table:
     return CsvTable(spark, path, EXTRACT_SCHEMA) if REPORTS[name].as_csv else Table(spark, path)
 
 
-def write_reports(
-    records: DataFrame, out_dir: str, schema: StructType = CREDIT_SCHEMA
-) -> DataFrame:
+def write_reports(records: DataFrame, out_dir: str) -> DataFrame:
     """Ingest raw records, write all `REPORTS` under `out_dir`, and return `report_name, n_rows`.
 
     Every load of new files starts a new edition of the reports.
     """
-    ingest = Ingest(records.sparkSession, f"{out_dir}/extract", schema)
+    ingest = Ingest(records.sparkSession, f"{out_dir}/extract")
     edition = ingest.load(records)
-    return write_edition(ingest.credits().drop("has_problem"), out_dir, edition)
+    return write_edition(ingest.credits(), out_dir, edition)
 
 
 def write_edition(credits: DataFrame, out_dir: str, edition: int = 0) -> DataFrame:
@@ -84,7 +81,7 @@ def write_edition(credits: DataFrame, out_dir: str, edition: int = 0) -> DataFra
 
     The two large shuffles, for distinct credits and for films, are done once and stored.
     """
-    spark = credits.sparkSession
+    spark, credits = credits.sparkSession, credits.select(*EXTRACT_SCHEMA.names)
 
     def stored(name: str, df: DataFrame) -> DataFrame:
         table = Table(spark, f"{out_dir}/{name}")

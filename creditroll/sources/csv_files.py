@@ -7,6 +7,8 @@ number of quotes open and close the records that span lines, and only those reco
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
@@ -28,13 +30,19 @@ from creditroll.sources.csv_records import (
 MOST_LINES_PER_RECORD = 10_000
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files at `path` as a table of `RECORD_SCHEMA`.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` of each file at `path`, without reading any."""
+    files = spark.read.format("binaryFile").load(str(path))
+    return files.select(F.col("_metadata.file_path").alias("file_name"))
+
+
+def read_records(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The CSV files at `path`, or `only` those of given names, as a table of `RECORD_SCHEMA`.
 
     `line_id` is the number of a record's first line, counted through the files in order of their
     paths. Raises `ValueError` for a quote that is not closed.
     """
-    lines = _numbered_lines(spark, path)
+    lines = _numbered_lines(spark, path, only)
     marked = lookup_join(lines, _lines_of_long_records(lines), ["line_no"], "left")
     whole = marked.filter(F.col("line_id").isNull()).withColumn("line_id", F.col("line_no"))
     in_order = F.array_sort(F.collect_list(F.struct("line_no", "text")))
@@ -45,14 +53,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
     records = whole.select(*rejoined.columns).unionByName(rejoined)
     line_text = F.rtrim("text", F.lit("\r")).alias("line_text")
-    return write_scratch(records.select("line_id", "file_name", line_text))
+    return records.select("line_id", "file_name", line_text)
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, path: str, only: Sequence[str] | None) -> DataFrame:
     """`line_no, file_name, text`. Only the line counts of the files' splits are shuffled."""
+    text, file_name = spark.read.text(str(path), lineSep="\n"), F.col("_metadata.file_path")
+    if only is not None:
+        text = text.filter(file_name.isin(list(only)))
     lines = write_scratch(
-        spark.read.text(str(path), lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
+        text.select(
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("text"),
@@ -90,7 +101,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     not fit its type is null. Without a schema, every column is read under its `regular_name` and
     with the type that all its values have.
     """
-    records = read_records(spark, path)
+    records = write_scratch(read_records(spark, path))
     header = column_names(records.filter(F.col("line_id") == 1)).orderBy("column_no").collect()
     headers = [row.header_text for row in header]
     if schema is None:

@@ -22,12 +22,17 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A backlog is taken in batches of this size, so that a stop costs only a part of the work.
+BYTES_PER_BATCH = 64 * 2**30
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a folder into which Parquet files arrive, or a single Parquet file."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source takes a folder or a pattern, and a pattern can match a single file.
     parent, separator, name = str(path).rstrip("/").rpartition("/")
     return nan_to_null(reader.parquet(f"{parent}{separator}{{{name}}}"))

@@ -58,3 +58,17 @@ def test_renumbered_records_are_refused_before_ids_can_clash(spark, tmp_path):
     renumbered = frame(spark, records(a=[HEADER, "A"], b=[HEADER, "B"]), RECORD_SCHEMA)
     with pytest.raises(ValueError, match="records of b have other ids"):
         ingest_extract(renumbered, tmp_path)
+
+
+def test_files_from_storage_are_loaded_once_and_in_order_of_arrival(spark, tmp_path):
+    raw = tmp_path / "raw files"
+    raw.mkdir()
+    (raw / "b.csv").write_text(f"{HEADER}\nB")
+    (raw / "empty.csv").touch()
+    with stopped_while_writing("rows"):
+        Ingest(spark, tmp_path).load_files(raw)
+
+    (raw / "a [late].csv").write_text(f"{HEADER}\nA")
+    ingest = Ingest(spark, tmp_path)
+    assert ingest.load_files(raw) == ingest.load_files(raw) == 1
+    assert_same_rows(ingest.credits().select("row_id", "title"), [(2, "B"), (4, "A")])

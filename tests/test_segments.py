@@ -50,6 +50,15 @@ def test_a_centre_without_rows_stays_where_it_is(spark):
     assert clustering.means.coordinates == pytest.approx(np.array([[2 / 3, 1 / 3], [9, 9]]))
 
 
+def test_a_start_can_end_before_it_would_empty_a_cluster(spark):
+    points = Points(*words(spark, ["bab", "aac", "bba", "abc", "aab", "aba"]))
+    quarters = [[3, 3, 6, 0, 0, 3, 3], [1, 1, 0, 2, 1, 0, 1], [4, 0, 2, 2, 2, 2, 0]]
+    start = Centres(points.levels, np.array(quarters) / 4)
+    assert not points.refine([start], iterations=2)[0].sizes.all()
+    (clustering,) = points.refine([start], iterations=2, allow_empty=False)
+    assert clustering.sizes.all() and clustering.iterations == 1
+
+
 def test_a_fit_does_not_depend_on_partitions(spark, many_partitions, monkeypatch):
     rng = np.random.default_rng(1)
     df, names = words(spark, ["".join(rng.choice(list("aabcd"), 3)) for _ in range(300)])
