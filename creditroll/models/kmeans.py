@@ -187,8 +187,8 @@ class Points:
             if not moving:
                 break
             clusterings = self._assign(list(moving.values()), iteration)
-            assigned, moving = zip(moving, clusterings, strict=True), {}
-            for start, clustering in assigned:
+            for start, clustering in zip(list(moving), clusterings, strict=True):
+                del moving[start]
                 if start in outcomes and not allow_empty and not clustering.sizes.all():
                     continue
                 outcomes[start] = clustering

@@ -63,6 +63,7 @@ def glance(
     With `among`, only the rows whose ids it lists are described.
     """
     ids = (df if among is None else among).select(column(row_id).alias("id"))
+    # As parts of one query, the first ids and the count share any shuffle behind `ids`.
     firsts = ids.orderBy("id").limit(leading).agg(F.collect_list("id"))
     first_ids, total = firsts.withColumn("total", ids.agg(F.count("id")).scalar()).first()
     head = sorted(df.filter(column(row_id).isin(first_ids)).collect(), key=itemgetter(row_id))
@@ -117,12 +118,11 @@ def key_conflicts(
     variants = df.select(*columns([key, *attributes])).distinct()
     values = variants.select(column(key), _stacked_values(df, list(attributes))).distinct()
     has_value = F.greatest(F.lit(False), *map(F.isnotnull, values.columns[2:]))
-    counts = values.filter(has_value).groupBy(column(key)).agg(
-        *[
-            F.count_if(F.col("position") == position).alias(name)
-            for position, name in enumerate(attributes.values())
-        ]
-    )
+    per_attribute = [
+        F.count_if(F.col("position") == position).alias(name)
+        for position, name in enumerate(attributes.values())
+    ]
+    counts = values.filter(has_value).groupBy(column(key)).agg(*per_attribute)
     conflicts = materialize(counts.filter(F.array_max(F.array(*columns(attributes.values()))) > 1))
 
     rows = distinct_rows_narrowed(possible_matches(df, conflicts, [key]), [column(key)], row_id)

@@ -55,6 +55,7 @@ class Ingest:
         number = self.load(self.records.latest())
         known = self.files.everything()
         unseen = list_files(self.spark, path).join(known, "file_name", "left_anti")
+        # Spark holds the listing of all files in this process anyway.
         names = [row.file_name for row in unseen.collect()]
         if not names:
             return number
@@ -70,15 +71,22 @@ class Ingest:
     def _register_new_files(self, records: DataFrame) -> None:
         files = check_headers(records, self.schema)
         if self.files.commits():
-            known = self.files.everything().selectExpr("file_name", "header_id AS known_id")
-            compared = materialize(files.join(known, "file_name", "left"))
-            if moved := compared.filter(F.col("header_id") != F.col("known_id")).first():
-                raise ValueError(f"The records of {moved.file_name} have other ids than before")
-            files = compared.filter(F.col("known_id").isNull()).drop("known_id")
+            files = materialize(files)
+            self._require_agreement(files)
+            files = files.join(self.files.everything(), "file_name", "left_anti")
             if files.isEmpty():
                 return
         self.files.commit(files)
 
+    def _require_agreement(self, offered: DataFrame) -> None:
+        """Refuse input with which a rerun would lose rows or give two rows one id."""
+        known = self.files.everything().selectExpr("file_name", "header_id AS known_id")
+        if moved := offered.join(known, "file_name").filter("header_id <> known_id").first():
+            raise ValueError(f"The records of {moved.file_name} have other ids than before")
+        for number in self.files.commits().keys() - self.rows.commits().keys():
+            if absent := self.files.read(number).join(offered, "file_name", "left_anti").first():
+                raise ValueError(f"A stopped load still needs the records of {absent.file_name}")
+
 
 def ingest_extract(records: DataFrame, out_dir: str) -> DataFrame:
     """Load raw records into the ingest folder `out_dir` and return the stored credits."""

@@ -60,6 +60,13 @@ def test_renumbered_records_are_refused_before_ids_can_clash(spark, tmp_path):
         ingest_extract(renumbered, tmp_path)
 
 
+def test_a_stopped_load_is_not_finished_without_its_files(spark, tmp_path):
+    with stopped_while_writing("rows"):
+        ingest_extract(frame(spark, records(a=[HEADER, "A"]), RECORD_SCHEMA), tmp_path)
+    with pytest.raises(ValueError, match="still needs the records of a"):
+        ingest_extract(frame(spark, records(b=[HEADER, "B"]), RECORD_SCHEMA), tmp_path)
+
+
 def test_files_from_storage_are_loaded_once_and_in_order_of_arrival(spark, tmp_path):
     raw = tmp_path / "raw files"
     raw.mkdir()
