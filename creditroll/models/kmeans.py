@@ -24,6 +24,7 @@ from creditroll.functions.indicators import level_number
 from creditroll.functions.randomness import uniform
 from creditroll.operators.cleaning import complete_rows
 from creditroll.operators.encoding import Levels, fit_levels, slots
+from creditroll.operators.joins import lookup_join
 from creditroll.operators.ranking import top_rows_per_group
 from creditroll.scratch import materialize
 
@@ -162,6 +163,11 @@ class Points:
             )
         return [self._at([row[2:] for row in rows[i : i + k]]) for i in range(0, len(rows), k)]
 
+    def assign(self, df: DataFrame, centres: Centres) -> DataFrame:
+        """`Centres.assign` for the rows behind these points, measuring each point only once."""
+        nearest = centres.assign(self._table.select(*columns(self.levels)))
+        return lookup_join(df, nearest, list(self.levels), "left")
+
     def _once_per_start(self, starts: int) -> DataFrame:
         return self._table.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
 
@@ -186,7 +192,7 @@ class Points:
         for iteration in range(1, iterations + 1):
             if not moving:
                 break
-            clusterings = self._assign(list(moving.values()), iteration)
+            clusterings = self._iterate(list(moving.values()), iteration)
             for start, clustering in zip(list(moving), clusterings, strict=True):
                 del moving[start]
                 if start in outcomes and not allow_empty and not clustering.sizes.all():
@@ -196,7 +202,7 @@ class Points:
                     moving[start] = clustering.means
         return [outcomes[start] for start in range(len(starts))]
 
-    def _assign(self, starts: Sequence[Centres], iteration: int) -> list[Clustering]:
+    def _iterate(self, starts: Sequence[Centres], iteration: int) -> list[Clustering]:
         """One iteration. It collects a count per start, cluster and slot: the size of the model."""
         k, width = starts[0].coordinates.shape
         tables = local_frame(
@@ -227,6 +233,7 @@ class KMeansFit:
     """All random starts of a fit. Its clusters are those of the start with the least error,
     numbered from 1 by falling size and then by their first row."""
 
+    points: Points
     starts: Sequence[Clustering]
 
     @property
@@ -240,12 +247,13 @@ class KMeansFit:
         return np.lexsort((best.first_row_ids, -best.sizes)).tolist()
 
     def label(self, df: DataFrame) -> DataFrame:
-        """Add `cluster_id`."""
+        """Add `cluster_id` to rows that were clustered."""
         numbers = constant((np.argsort(self.order) + 1).tolist(), "array<int>")
-        assigned = self.best.centres.assign(df).drop("squared_distance")
+        assigned = self.points.assign(df, self.best.centres).drop("squared_distance")
         return assigned.withColumn("cluster_id", numbers[F.col("cluster_id") - 1])
 
 
 def fit_kmeans(points: Points, k: int, starts: int, iterations: int, seed: int) -> KMeansFit:
     """`k` non-empty clusters. Raises `ValueError` if there are fewer than `k` distinct points."""
-    return KMeansFit(points.refine(points.random(k, starts, seed), iterations, allow_empty=False))
+    centres = points.random(k, starts, seed)
+    return KMeansFit(points, points.refine(centres, iterations, allow_empty=False))

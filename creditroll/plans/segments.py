@@ -156,16 +156,22 @@ def segment(
 
 
 def refine_first_points(
-    source: SegmentInput, clusters: int = CLUSTERS, iterations: int = ITERATIONS
+    points: Points, clusters: int = CLUSTERS, iterations: int = ITERATIONS
 ) -> Clustering:
     """Segments that need no random draw: they start at the extract's first combinations."""
-    points = source.points()
     return points.refine([points.first(clusters)], iterations)[0]
 
 
+def label_by_refinement(source: SegmentInput) -> DataFrame:
+    """Each credit's segment in the last iteration of `refine_first_points`."""
+    points = source.points()
+    return points.assign(source.features, refine_first_points(points).centres)
+
+
 def label_by_commonest(source: SegmentInput, clusters: int = CLUSTERS) -> DataFrame:
     """A yardstick for fitted segments: each credit's nearest among the commonest combinations."""
-    return source.points().commonest(clusters).assign(source.features)
+    points = source.points()
+    return points.assign(source.features, points.commonest(clusters))
 
 
 def mean_ratings(labelled: DataFrame) -> DataFrame:

@@ -114,8 +114,7 @@ NEAREST_CENTRE_LABELS_SQL = f"""
 
 def segment_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments without a random draw: ten k-means iterations from the first ten combinations."""
-    source = _source(spark, data_dir)
-    labelled = segments.refine_first_points(source).centres.assign(source.features)
+    labelled = segments.label_by_refinement(_source(spark, data_dir))
     return labelled.select("row_id", *CATEGORIES, "cluster_id")
 
 

@@ -86,6 +86,6 @@ def stream_rating_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the centres of `segment_refinement`, then place each arriving director credit."""
     path = scratch_folder(spark, "segment-model")
-    clustering = refine_first_points(SegmentInput.of(read_credits(spark, data_dir)))
+    clustering = refine_first_points(SegmentInput.of(read_credits(spark, data_dir)).points())
     SegmentModel(clustering.means).save(spark, path)
     return _caught_up(spark, data_dir, arrivals.SegmentLabels, path)
