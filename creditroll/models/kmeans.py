@@ -5,8 +5,8 @@ stored as the slots of its ones, which makes a distance cost one lookup per colu
 levels there are. Each of Lloyd's iterations is one Spark aggregation that serves all starts; it
 returns whole-number counts, so a fit does not depend on how the rows are partitioned.
 
-MLlib's k-means is not used: it takes neither given starting centres nor a rule for ties, and
-one-hot points are tied all the time.
+The k-means of `pyspark.ml` is not used: it takes neither given starting centres nor a rule for
+ties, and one-hot points are tied all the time.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@ The rows are read once and reduced to cells, one per tree and combination of pre
 pass joins the cells to the regions of the nodes being searched, sums a histogram per node and
 predictor, and collects the best test of each histogram, after Panda et al. (2009).
 
-MLlib's tree is not used: it takes thresholds from a sample, cannot prune, and needs a separate
-run over the rows for each resample.
+MLlib's tree is not used: it takes thresholds from a sample, cannot prune by complexity, and needs
+a separate run over the rows for each resample.
 """
 
 from __future__ import annotations

@@ -1,12 +1,15 @@
 """Every query that has an SQL statement returns what DuckDB makes of that statement."""
 
 import inspect
+import math
+from functools import partial
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from creditroll.operators import joins
 from creditroll.queries.index import all_queries
-from tests.support.compare import assert_same_rows, physical_plan, run_sql
+from tests.support.compare import assert_same_rows, physical_plan, run_sql, sql_rows
 
 STATEMENTS = {
     name: sql
@@ -28,3 +31,25 @@ def test_query_matches_its_sql(spark, request, name, folder):
     assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist())
     assert expected.num_rows or folder == "empty_dir"
     assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "extract_ingest",
+        "extract_column_types",
+        "film_table_upsert",
+        "repeated_credits",
+        "year_levels",
+        "title_conflicts",
+        "rating_density_by_genre",
+        "rating_drop_titles",
+        "baseline_error_metrics",
+        "nearest_centre_labels",
+    ],
+)
+def test_query_matches_its_sql_if_nothing_can_be_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "size_in_bytes", lambda df: math.inf)
+    monkeypatch.setattr(joins, "balanced_join", partial(joins.balanced_join, hot_key_rows=1))
+    result = all_queries()[name](spark, awkward_dir)
+    assert_same_rows(result, sql_rows(STATEMENTS[name], awkward_dir))
