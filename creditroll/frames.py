@@ -34,6 +34,14 @@ def distinct_names(names: Iterable[str]) -> list[str]:
     return list(chosen.values())
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column: `name`, with underscores added until `df` has no such column."""
+    taken = {existing.lower() for existing in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def require_columns(df: DataFrame, names: Iterable[str], table: str = "The table") -> None:
     """Raise `ValueError`, listing the names that `df` lacks."""
     missing = [name for name in names if name not in df.columns]
