@@ -37,18 +37,17 @@ class Shard:
     rows: np.ndarray
     row_bits: int
 
-    def rows_at(self, places: np.ndarray | slice) -> np.ndarray:
-        if self.row_bits:
-            places = (self.keys[places] & np.uint64(2**self.row_bits - 1)).view(np.int64)
-        return self.rows[places]
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which hashes the shard holds, and their rows."""
-        wanted = hashes >> self.row_bits
-        places = np.searchsorted(self.keys, wanted << self.row_bits)
-        found = places < len(self.keys)
-        found[found] = self.keys[places[found]] >> self.row_bits == wanted[found]
-        return found, self.rows_at(places[found])
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of each hash, or zeros if the shard lacks it."""
+        if not len(self.keys):
+            return np.zeros((len(hashes), self.rows.shape[1]), np.int64)
+        wanted = hashes >> self.row_bits << self.row_bits
+        places = np.searchsorted(self.keys, wanted)
+        rest = self.keys.take(places, mode="clip") ^ wanted
+        numbers = rest.view(np.int64) if self.row_bits else places
+        rows = self.rows.take(numbers, axis=0, mode="clip")
+        rows[rest >> self.row_bits != 0] = 0
+        return rows
 
 
 @dataclass(frozen=True)
@@ -64,12 +63,15 @@ class HashArrays:
 
     def write(self, number: int, hashes: np.ndarray, rows: np.ndarray, share_rows: bool) -> None:
         """Store a shard. It appears whole or not at all, so a task that writes it can be retried."""
-        row_bits, order = 0, np.argsort(hashes)
-        keys, rows = hashes[order], rows[order]
         if share_rows:
-            _, firsts, numbers = np.unique(hash_rows(rows), return_index=True, return_inverse=True)
-            rows, row_bits = rows[firsts], len(firsts).bit_length()
-            keys = np.sort(keys >> row_bits << row_bits | numbers.astype(np.uint64))
+            numbers = pa.array(hash_rows(rows)).dictionary_encode().indices.to_numpy()
+            examples = np.zeros(numbers.max(initial=-1) + 1, np.int64)
+            examples[numbers] = np.arange(len(rows))
+            rows, row_bits = rows[examples], len(examples).bit_length()
+            keys = np.sort(hashes >> row_bits << row_bits | numbers.astype(np.uint64))
+        else:
+            order = np.argsort(hashes)
+            keys, rows, row_bits = hashes[order], rows[order], 0
         file_system, path = self._locate(number)
         file_system.create_dir(path.rpartition("/")[0])
         unfinished = f"{path}.{uuid.uuid4().hex}"
@@ -91,15 +93,18 @@ class HashArrays:
         open_shard = functools.lru_cache(MAPPED_SHARDS)(self.open)
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
-            numbers = self.shard_of(hashes)
             # By shard and then by hash, so that each file is read from front to back.
-            order = np.argsort(numbers << 32 | (hashes >> 32).view(np.int64))
-            rows = np.zeros((len(hashes), self.width), np.int64)
-            for start, count in zip(*runs(numbers[order]), strict=True):
-                asked = order[start : start + count]
-                found, found_rows = open_shard(int(numbers[asked[0]])).find(hashes[asked])
-                rows[asked[found]] = found_rows
-            return rows
+            order = np.argsort(self.shard_of(hashes) << 32 | (hashes >> 32).view(np.int64))
+            starts, repeats = runs(hashes[order])
+            distinct = hashes[order[starts]]
+            numbers = self.shard_of(distinct)
+            rows = np.empty((len(distinct), self.width), np.int64)
+            for start, count in zip(*runs(numbers), strict=True):
+                asked = slice(start, start + count)
+                rows[asked] = open_shard(int(numbers[start])).find(distinct[asked])
+            places = np.empty_like(order)
+            places[order] = np.repeat(np.arange(len(distinct)), repeats)
+            return rows.take(places, axis=0)
 
         return look_up
 

@@ -75,10 +75,16 @@ class LanguageModel:
         texts = docs.select(valid_text(column(text)).alias("text"))
         with releasing_shuffles(spark):
             words, tokens, distinct = count_words(texts, f"{uri}/words", shard_rows)
-            shards = [words.shards] + [max(1, math.ceil(tokens / shard_rows))] * (order - 1)
-            ngrams = [HashArrays(f"{uri}/order-{n}", s, ROW_WIDTH) for n, s in enumerate(shards, 1)]
-            count_ngrams(texts, words, ngrams)
-        spectra = _count_spectra(spark, ngrams)
+            shards = max(1, math.ceil(tokens / shard_rows))
+            ngrams = [
+                HashArrays(
+                    uri=f"{uri}/order-{n}",
+                    shards=words.shards if n == 1 else shards,
+                    width=1 if n == order else ROW_WIDTH,
+                )
+                for n in range(1, order + 1)
+            ]
+            spectra = count_ngrams(texts, words, ngrams)
         total, once, twice, *more = spectra[0]
         discounts = [estimate_discounts(spectrum[1:5]) for spectrum in spectra]
         model = cls(words, ngrams, discounts, [total, once, twice, sum(more)], tokens, distinct)
@@ -137,17 +143,18 @@ class LanguageModel:
         """The probability of the token at each place, built up from a uniform choice."""
         probabilities = np.full(len(places), 1 / (self.vocabulary_size + 1))
         hashes = np.zeros(len(sequence), np.uint64)
-        total, *continuations = np.array(self.empty_context)
+        contexts = np.array([self.empty_context])
         for look_up, discounts in zip(readers, self.discounts, strict=True):
+            total, *continuations = contexts.T
             reserved = sum(d * n for d, n in zip(discounts, continuations, strict=True))
             hashes = extend_hashes(np.roll(hashes, 1), sequence)
             rows = look_up(hashes)
-            counts = rows[places, 0]
-            discounted = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
+            counts = rows[:, 0].take(places)
+            discounted = counts - np.take([0, *discounts], counts, mode="clip")
             # After a context that was never seen, the lower order's probability stands.
             mass = discounted + reserved * probabilities
             np.divide(mass, total, out=probabilities, where=total > 0)
-            total, *continuations = rows[places - 1, 1:].T
+            contexts = rows.take(places - 1, axis=0)[:, 1:]
         return probabilities
 
 
@@ -159,20 +166,3 @@ def estimate_discounts(spectrum: Sequence[int]) -> list[float]:
         if min(discounts) > 0:
             return discounts
     return list(FALLBACK_DISCOUNTS)
-
-
-def _count_spectra(spark: SparkSession, tables: Sequence[HashArrays]) -> list[list[int]]:
-    """For each table, the sum of its counts and how many are 1, 2, 3, 4 and more."""
-
-    def tally(batches):
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            for order, table in enumerate(tables):
-                if number < table.shards:
-                    counts = table.open(number).rows_at(slice(None))[:, 0]
-                    spectrum = [counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:]]
-                    yield pa.record_batch({"n": [order], "spectrum": [spectrum]})
-
-    shards = spark.range(max(table.shards for table in tables))
-    tallies = shards.mapInArrow(tally, "n long, spectrum array<long>")
-    sums = tallies.groupBy("n").agg(*[F.sum(F.col("spectrum")[at]) for at in range(6)])
-    return [spectrum for _, *spectrum in sorted(sums.collect())]

@@ -3,25 +3,26 @@
 Nothing is pruned. Tasks add up their own counts before every shuffle, and an n-gram is sent by the
 hash of all its words, so neither a frequent word nor a frequent context gathers in one task.
 
-The row of an n-gram has five numbers. The first is its count: how often it occurs if it is of the
-highest order, and otherwise how many different words precede it. The others describe it as a
-context: the sum of the counts of its continuations, and how many have count 1, 2, and 3 or more.
+The row of an n-gram of the highest order is its count, how often it occurs. The count of a shorter
+one is how many different words precede it, and four more numbers describe it as a context: the sum
+of the counts of its continuations, and how many of them have count 1, 2, and 3 or more.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditroll.llm import blocks
-from creditroll.llm.arrays import runs, starts_of
+from creditroll.llm.arrays import runs
 from creditroll.llm.batches import pieces
 from creditroll.llm.hash_arrays import HashArrays, hash_rows
 from creditroll.scratch import write_scratch
@@ -32,6 +33,10 @@ UNKNOWN_ID, BEGIN_ID, FIRST_WORD_ID = 0, 1, 2
 # Texts are in lower case by the time that this is appended, so it equals none of their words.
 _END_TOKEN = "END"
 
+_RECORDS_PER_STEP = 750_000
+
+Batches = Iterator[pa.RecordBatch]
+
 
 class Tokens:
     """The tokens of some texts: their words, with A to Z in lower case, and an end for each.
@@ -81,84 +86,119 @@ def count_words(texts: DataFrame, uri: str, shard_rows: int) -> tuple[HashArrays
         return pa.table({"bucket": [number]})
 
     dealt = counts.withColumn("bucket", F.pmod("hash", F.lit(table.shards)))
-    _run(_every_shard(dealt, table).applyInArrow(store, "bucket long"))
+    stored = _every_shard(dealt, table).applyInArrow(store, "bucket long")
+    stored.write.format("noop").mode("append").save()
     return table, total or 0, distinct
 
 
-def count_ngrams(texts: DataFrame, words: HashArrays, tables: Sequence[HashArrays]) -> None:
-    """Fill one table for each order, from 1 up. Each order is derived from the one above it."""
-    order = len(tables)
+def count_ngrams(
+    texts: DataFrame, words: HashArrays, tables: Sequence[HashArrays]
+) -> list[list[int]]:
+    """Fill one table for each order, from 1 up. Each order is derived from the one above it.
+
+    Returns, for each, the sum of its counts and how many of them are 1, 2, 3, 4 and more.
+    """
+    dtypes = [
+        np.dtype([("words", "<i8", (order,)), ("row", "<i8", (table.width,))])
+        for order, table in enumerate(tables, start=1)
+    ]
 
     def count(batches):
-        look_up = words.reader()
+        look_up, order = words.reader(), len(tables)
         for tokens in _tokens(batches):
             sequence, places = tokens.padded(look_up(tokens.hashes)[:, 0], order)
-            records = np.zeros(len(places), _record_type(order))
-            records["words"] = sequence[places[:, None] + np.arange(1 - order, 1)]
-            records["row"][:, 0] = 1
+            records = np.empty(len(places), dtypes[-1])
+            records["words"] = sliding_window_view(sequence, order).take(places + 1 - order, axis=0)
+            records["row"] = 1
             yield _dealt(records, tables[-1])
 
-    dealt = texts.mapInArrow(count, blocks.BLOCK_SCHEMA)
-    for n in range(order, 0, -1):
-        dealt = _store_order(dealt, tables[:n])
-    _run(dealt)
+    counted = [_add_up(texts.mapInArrow(count, blocks.BLOCK_SCHEMA), tables[-1], dtypes[-1])]
+    for at in reversed(range(len(tables) - 1)):
+        lower = _lower_order(counted[0], dtypes[at + 1], tables[at], dtypes[at])
+        counted.insert(0, _add_up(lower, tables[at], dtypes[at]))
+    # The arrays take more room than the blocks, so they are written when all shuffles are over.
+    return list(map(_store, counted, tables, dtypes))
 
 
-def _store_order(dealt: DataFrame, tables: Sequence[HashArrays]) -> DataFrame:
-    """Store the last of the tables, and return the blocks of the one before it."""
-    order, table = len(tables), tables[-1]
+def _add_up(dealt: DataFrame, table: HashArrays, dtype: np.dtype) -> DataFrame:
+    """Shuffle the blocks, and store for each shard one block that has each of its n-grams once."""
 
-    def store(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dtype = _record_type(order)
+    def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         parts = (part for b in batches for part in blocks.unpack(b["block"].drop_null(), dtype))
-        records = _sum_stream(parts, dtype)
-        table.write(key[0].as_py(), hash_rows(records["words"]), records["row"], share_rows=True)
-        if order > 1:
-            yield from (_dealt(lower, tables[-2]) for lower in _lower_order(records))
+        held, waiting = [np.zeros(0, dtype)], 0
+        for part in parts:
+            held.append(part)
+            waiting += len(part)
+            # Memory then follows the distinct n-grams, however often each arrives.
+            if waiting > max(len(held[0]), _RECORDS_PER_STEP):
+                held, waiting = [_summed(np.concatenate(held))[0]], 0
+        records, _ = _summed(np.concatenate(held))
+        block = blocks.pack(np.zeros(len(records), np.uint8), records)["block"].to_pylist() or [None]
+        yield pa.record_batch({"bucket": [key[0].as_py()], "block": pa.array(block, pa.binary())})
+
+    return write_scratch(_every_shard(dealt, table).applyInArrow(add_up, blocks.BLOCK_SCHEMA))
+
+
+def _lower_order(
+    counted: DataFrame, dtype: np.dtype, table: HashArrays, lower_dtype: np.dtype
+) -> DataFrame:
+    """Blocks of what n-grams add to the rows of their last and of their first n - 1 words."""
+
+    def derive(batches):
+        for _, records in _shards(batches, dtype):
+            records = records.compress(records["row"][:, 0] > 0)
+            words, counts = records["words"], records["row"][:, 0]
+            lower = np.zeros(len(words), lower_dtype)
+            lower["words"], lower["row"][:, 0] = words[:, 1:], 1
+            yield _dealt(lower, table)
+            lower["words"], lower["row"][:, 0], lower["row"][:, 1] = words[:, :-1], 0, counts
+            lower["row"][np.arange(len(words)), 1 + np.minimum(counts, 3)] = 1
+            yield _dealt(lower, table)
+
+    return counted.mapInArrow(derive, blocks.BLOCK_SCHEMA)
+
 
-    return _every_shard(dealt, table).applyInArrow(store, blocks.BLOCK_SCHEMA)
+def _store(counted: DataFrame, table: HashArrays, dtype: np.dtype) -> list[int]:
+    names = ["total", "once", "twice", "three_times", "four_times", "more"]
 
+    def store(batches):
+        for number, records in _shards(batches, dtype):
+            table.write(number, hash_rows(records["words"]), records["row"], share_rows=True)
+            counts = records["row"][:, 0]
+            spectrum = [counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:]]
+            yield pa.record_batch([[n] for n in spectrum], names)
 
-def _lower_order(records: np.ndarray) -> Iterator[np.ndarray]:
-    """What n-grams add to the rows of their last and of their first n - 1 words."""
-    counts = records["row"][:, 0]
-    words, counts = records["words"][counts > 0], counts[counts > 0]
-    lower = np.zeros(len(words), _record_type(words.shape[1] - 1))
-    lower["words"], lower["row"][:, 0] = words[:, 1:], 1
-    yield lower
-    lower["words"], lower["row"][:, 0], lower["row"][:, 1] = words[:, :-1], 0, counts
-    lower["row"][np.arange(len(words)), 1 + np.minimum(counts, 3)] = 1
-    yield lower
+    spectra = counted.mapInArrow(store, ", ".join(f"{name} long" for name in names))
+    return list(spectra.groupBy().sum().first())
+
+
+def _shards(batches: Batches, dtype: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for at, number in enumerate(batch["bucket"].to_pylist()):
+            found = blocks.unpack(batch["block"][at : at + 1].drop_null(), dtype)
+            yield number, next(found, np.zeros(0, dtype))
 
 
 def _dealt(records: np.ndarray, table: HashArrays) -> pa.RecordBatch:
-    records = _summed(records)
-    # In this order, the first words of a block compress to almost nothing.
-    records = records.take(np.argsort(records["words"][:, 0]))
-    return blocks.pack(table.shard_of(hash_rows(records["words"])), records)
+    records, hashes = _summed(records)
+    return blocks.pack(table.shard_of(hashes), records)
+
 
+def _summed(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One record for each n-gram, with the sum of its rows, and its hash.
 
-def _summed(records: np.ndarray) -> np.ndarray:
-    """One record for each n-gram, with the sum of its rows."""
+    They come in the order of their first words, which then compress to almost nothing.
+    """
     hashes = hash_rows(records["words"])
     order = np.argsort(hashes)
     starts, _ = runs(hashes[order])
-    summed = records.take(order[starts])
+    by_first_word = np.argsort(records["words"][:, 0].take(order[starts]))
+    chosen = order[starts[by_first_word]]
+    summed = records.take(chosen)
     for values, sums in zip(records["row"].T, summed["row"].T, strict=True):
         if values.any():
-            sums[:] = np.add.reduceat(values[order], starts)
-    return summed
-
-
-def _sum_stream(parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
-    """Like `_summed`, in memory that follows the distinct n-grams however often each arrives."""
-    held, waiting = [np.zeros(0, dtype)], 0
-    for part in parts:
-        held.append(part)
-        waiting += len(part)
-        if waiting > max(len(held[0]), 2**19):
-            held, waiting = [_summed(np.concatenate(held))], 0
-    return _summed(np.concatenate(held))
+            sums[:] = np.add.reduceat(values.take(order), starts)[by_first_word]
+    return summed, hashes[chosen]
 
 
 def _every_shard(dealt: DataFrame, table: HashArrays) -> GroupedData:
@@ -167,13 +207,5 @@ def _every_shard(dealt: DataFrame, table: HashArrays) -> GroupedData:
     return dealt.unionByName(numbers, allowMissingColumns=True).groupBy("bucket")
 
 
-def _record_type(order: int) -> np.dtype:
-    return np.dtype([("words", "<i8", (order,)), ("row", "<i8", (ROW_WIDTH,))])
-
-
-def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
+def _tokens(batches: Batches) -> Iterator[Tokens]:
     return map(Tokens, pieces(batch["text"] for batch in batches))
-
-
-def _run(df: DataFrame) -> None:
-    df.write.format("noop").mode("append").save()
