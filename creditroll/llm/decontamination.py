@@ -32,8 +32,10 @@ from creditroll.operators.joins import BROADCAST_BYTES, lookup_join
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
 
-# In lower-cased text: runs of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are parted by any ASCII character but a letter or digit. Listed one by one, these become a
+# bit set in the JVM, which is several times faster than the same class written as ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 _POSITION_MASK = 2**31 - 1
 
