@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding with a vocabulary in the JSON format of `tokenizers`.
 
-That library only normalises and pre-tokenises here, so that every character is classed as the
-vocabulary's authors classed it. Merging is done by a priority queue over a linked list.
+A text is cut into pre-tokens, whose bytes are merged by a priority queue over a linked list. Each
+task remembers the pre-tokens that it has merged. Decoding concatenates vocabulary strings.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -23,18 +23,15 @@ from tokenizers import Tokenizer
 
 from creditroll.llm.batches import batch_function
 from creditroll.llm.expressions import valid_text
+from creditroll.llm.pre_tokens import pre_tokenizer
 
 # From the ids of two neighbours to the rank of their merge, lowest first, and the id it gives.
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 650_000
 LONGEST_CACHED = 48
 
-# Unicode's white space. No token reaches from another character into one of these.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
-
-_PROBE = "  It's 1234 naïve  words,\n\n\tUPPER case… 漢字 and 🙂.\nEnd "
+_PROBES = ["It's  1234 naïve words,\n\n\tUPPER case… 漢字.\nEnd ", "It's  🙂 Too"]
 _NO_SYMBOL = -1
 
 
@@ -74,13 +71,14 @@ class BpeTokenizer:
         library = Tokenizer.from_str(self._definition)
         library.no_truncation()
         library.no_padding()
-        ids = library.encode(_PROBE, add_special_tokens=False).ids
+        ids = [library.encode(probe, add_special_tokens=False).ids for probe in _PROBES]
+        texts = [library.decode(found, skip_special_tokens=False).encode() for found in ids]
         try:
-            encoded = _Encoder(self._definition)(pa.array([_PROBE]))
-            decoded = _Decoder(self._definition)(encoded)[0].as_py().decode()
+            encoded = _Encoder(self._definition)(pa.array(_PROBES))
+            decoded = _Decoder(self._definition)(encoded)
         except KeyError as error:
             raise ValueError(f"{path} is not a BPE vocabulary over bytes") from error
-        if (encoded[0].as_py(), decoded) != (ids, library.decode(ids, skip_special_tokens=False)):
+        if (encoded.to_pylist(), decoded.to_pylist()) != (ids, texts):
             raise ValueError(f"{path} uses tokenizer options that are not supported")
 
     def encode(self, text: Column) -> Column:
@@ -101,19 +99,29 @@ class BpeTokenizer:
         return valid_text(decode(F.coalesce(ids, F.array()).cast("array<int>")).cast("string"))
 
 
-class _Cache(dict):
-    """Remembers the results for short strings, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        self.compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.compute(key)
+class _PreTokenIds(dict):
+    """The packed ids of any pre-token. It remembers short ones, and starts afresh when full."""
+
+    def __init__(self, model: dict):
+        vocabulary, word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        self.merges = {
+            (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
+            for rank, (left, right) in enumerate(pairs)
+        }
+        alphabet = _byte_alphabet().items()
+        self.inner = {byte: vocabulary[letter] for letter, byte in alphabet}
+        self.final = {byte: vocabulary[letter + word_end] for letter, byte in alphabet}
+
+    def __missing__(self, pre_token: str) -> bytes:
+        content = pre_token.encode()
+        symbols = [*map(self.inner.get, content[:-1]), self.final[content[-1]]]
+        ids = _packed(merge_symbols(symbols, self.merges))
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        if len(key) <= LONGEST_CACHED:
-            self[key] = value
-        return value
+        if len(content) <= LONGEST_CACHED:
+            self[pre_token] = ids
+        return ids
 
 
 class _Encoder:
@@ -124,7 +132,8 @@ class _Encoder:
         self.special_ids = {t["content"]: _packed([t["id"]]) for t in parsed["added_tokens"]}
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self.specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.word_ids = _Cache(_word_encoder(Tokenizer.from_str(definition), parsed["model"]))
+        self.pre_tokens = pre_tokenizer(parsed)
+        self.ids_of = _PreTokenIds(parsed["model"]).__getitem__
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         encoded = [self.encode(text) for text in texts.to_pylist()]
@@ -132,31 +141,12 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
 
     def encode(self, text: str) -> bytes:
-        ids_of = self.word_ids.__getitem__
         return b"".join(
-            self.special_ids.get(part) or b"".join(map(ids_of, _SPACED_WORD.findall(part)))
+            self.special_ids.get(part) or b"".join(map(self.ids_of, self.pre_tokens(part)))
             for part in self.specials.split(text)
         )
 
 
-def _word_encoder(library: Tokenizer, model: dict) -> Callable[[str], bytes]:
-    vocabulary, word_end = model["vocab"], model["end_of_word_suffix"] or ""
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    merges = {
-        (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
-        for rank, (left, right) in enumerate(pairs)
-    }
-    normalize = library.normalizer.normalize_str if library.normalizer else str
-    pre_tokenize = library.pre_tokenizer.pre_tokenize_str
-
-    def encode_pre_token(pre_token: str) -> bytes:
-        symbols = [vocabulary[symbol] for symbol in (*pre_token[:-1], pre_token[-1] + word_end)]
-        return _packed(merge_symbols(symbols, merges))
-
-    ids = _Cache(encode_pre_token)
-    return lambda word: b"".join([ids[pre_token] for pre_token, _ in pre_tokenize(normalize(word))])
-
-
 class _Decoder:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
