@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditroll.operators.smoothing import smooth_trend
 from creditroll.plans import runtimes
 from creditroll.plans.catalogue import distinct_credit_values
 from creditroll.queries.catalogue import film_table
@@ -68,9 +67,9 @@ def rating_runtime_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_runtime_sample_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curve through `rating_runtime_sample`: local regression, or a spline for many points."""
+    """The curve through `rating_runtime_sample`, by local regression at every size."""
     drawn = runtimes.rating_runtime_sample(read_credits(spark, data_dir))
-    return runtimes.runtime_curve(drawn, smooth_trend)
+    return runtimes.runtime_curve(drawn)
 
 
 def approx_runtime_density(spark: SparkSession, data_dir: str) -> DataFrame:
