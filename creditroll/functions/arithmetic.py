@@ -15,22 +15,29 @@ ROUNDING_SLACK = 1e-13
 
 def exact(value: Column) -> Column:
     """The decimal that a double was written as: 7.1 becomes 7.1, not 7.0999999999999996."""
-    return value.cast("decimal(28,16)")
+    return _or_overflow(value.try_cast("decimal(34,16)"), value.isNotNull())
 
 
 def exact_mean(value: Column) -> Column:
     """Aggregate: the mean to 20 decimal places. Equal means are equal on every run."""
-    return F.avg(exact(value))
+    return _or_overflow(F.try_avg(exact(value)), F.count(value) > 0)
 
 
 def exact_quotient(total: Column, count: Column) -> Column:
     """`exact_mean` from a stored sum of `exact` values and their number."""
-    return F.try_divide(total.cast("decimal(38,20)"), count)
+    return _or_overflow(F.try_divide(total.try_cast("decimal(38,20)"), count), count > 0)
 
 
 def stable_sum(value: Column) -> Column:
     """Aggregate: a sum of doubles that is the same in whatever order they arrive."""
-    return F.sum(value.cast("decimal(38,16)")).cast("double")
+    term = _or_overflow(value.try_cast("decimal(38,16)"), value.isNotNull() & ~F.isnan(value))
+    return _or_overflow(F.try_sum(term), F.count(term) > 0).cast("double")
+
+
+def _or_overflow(result: Column, is_due: Column) -> Column:
+    """Fail where a result is due but null. Outside ANSI mode, Spark would pass over the value."""
+    message = "A value is beyond the range of exact sums, which is 18 digits before the point"
+    return F.coalesce(result, F.when(is_due, F.raise_error(message)))
 
 
 def percent_change(value: Column, previous: Column) -> Column:

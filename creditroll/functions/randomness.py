@@ -8,13 +8,14 @@ of each other: a row's place in a sample says nothing about its fold.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fewer than one Poisson(1) count in ten billion is larger.
-LARGEST_DRAW_COUNT = 12
+# A larger Poisson(1) count is rarer than any one 64-bit key, so no count is cut off.
+LARGEST_DRAW_COUNT = 20
 
 
 def random_key(row_id: Column, seed: int, purpose: str) -> Column:
@@ -44,7 +45,8 @@ def draw_counts(row_id: Column, resamples: int, seed: int) -> Column:
 
 
 def _poisson_count(key: Column) -> Column:
-    chances = [math.exp(-1) / math.factorial(times) for times in range(LARGEST_DRAW_COUNT)]
+    chance_of_none = 1 / sum(Fraction(1, math.factorial(times)) for times in range(30))
+    chances = [chance_of_none / math.factorial(times) for times in range(LARGEST_DRAW_COUNT)]
     first_bound, *bounds = [int(chance * 2**64) - 2**63 for chance in accumulate(chances)]
     count = F.when(key < first_bound, 0)
     for times, bound in enumerate(bounds, start=1):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from creditroll.frames import column, columns, local_frame
 from creditroll.operators.cleaning import complete_rows
-from creditroll.operators.encoding import commonest_values
 
 # 2^15 HyperLogLog registers give a standard error of 0.6%.
 REGISTER_BITS = 15
@@ -53,15 +52,14 @@ def approx_quartiles(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()
 def approx_commonest_values(df: DataFrame, name: str, k: int) -> DataFrame:
     """`place, level_value, n_rows` for about the `k` commonest non-null texts of a column.
 
-    The sketch reports only values whose count exceeds its own error. If it has to drop values and
-    fewer than `k` stand out, they are counted exactly instead.
+    The sketch reports only values whose count exceeds its own error. If fewer than `k` stand out,
+    all others are tied within that error, so the list is filled with some of them, at a count of 1.
     """
     values = complete_rows(df, [name]).select(column(name).alias("value"))
     sketch = F.call_function("approx_top_k", F.col("value"), F.lit(k), F.lit(TRACKED_VALUES))
-    leaders, n_rows = values.agg(sketch, F.count("*")).first()
-    if len(leaders) < k and sum(count for _, count in leaders) != n_rows:
-        return commonest_values(values, {"value": k}).drop("column_name")
-    ranked = sorted(leaders, key=lambda leader: (-leader["count"], leader["item"]))
+    fillers = values.groupBy(F.pmod(F.xxhash64("value"), F.lit(4 * k))).agg(F.min("value"))
+    counts = {value: 1 for _, value in fillers.collect()} | dict(values.agg(sketch).first()[0])
+    ranked = sorted(counts.items(), key=lambda leader: (-leader[1], leader[0]))[:k]
     return local_frame(
         df.sparkSession,
         [(place, *leader) for place, leader in enumerate(ranked, start=1)],

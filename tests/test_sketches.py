@@ -63,6 +63,6 @@ def test_heavy_values_stand_out_of_a_tail_that_overflows_the_sketch(spark):
     assert estimates == pytest.approx(dict.fromkeys("01234", 20_000), abs=0.0005 * 300_000)
 
 
-def test_values_are_counted_exactly_if_none_stands_out(spark):
+def test_the_list_is_filled_if_no_value_stands_out(spark):
     df = spark.range(100_000, 200_000).select(F.col("id").cast("string"))
     assert_same_rows(approx_commonest_values(df, "id", 2), [(1, "100000", 1), (2, "100001", 1)])
