@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -32,6 +33,12 @@ ALL_ROWS = 0
 
 CELLS_PER_TASK = 25_000
 
+# Targets are summed as whole numbers of billionths, whatever the other rows hold. Such sums are
+# exact, so every run grows the same tree. To fit 38 digits, a square is summed in two parts: that
+# of the target's integer part, `whole_squares`, and the `rest_squares` in squared billionths.
+SCALE = 10**9
+_SUMMED = ("n", "total", "whole_squares", "rest_squares", "cell_squares")
+
 Path = Sequence[tuple[Split, bool]]
 
 # `tests` has a row per node, predictor and allowed test. A category's test passes the rows with
@@ -39,8 +46,8 @@ Path = Sequence[tuple[Split, bool]]
 _TESTS = """
     WITH histograms AS (
         SELECT node_no, node_n, node_total, predictor, value, predictor >= :categories AS is_number,
-            sum(n) AS n, sum(total) AS total, sum(squares) AS squares,
-            sum(cell_squares) AS cell_squares
+            sum(n) AS n, sum(total) AS total, sum(whole_squares) AS whole_squares,
+            sum(rest_squares) AS rest_squares, sum(cell_squares) AS cell_squares
         FROM {cells} LATERAL VIEW posexplode(codes) AS predictor, value
         GROUP BY node_no, node_n, node_total, predictor, value),
     passing AS (
@@ -48,20 +55,20 @@ _TESTS = """
             if(is_number, (value + lead(value) OVER upto) / 2, NULL) AS threshold,
             if(is_number, sum(n) OVER upto, n) AS n,
             if(is_number, sum(total) OVER upto, total) AS total,
-            if(is_number, sum(squares) OVER upto, squares) AS squares,
+            if(is_number, sum(whole_squares) OVER upto, whole_squares) AS whole_squares,
+            if(is_number, sum(rest_squares) OVER upto, rest_squares) AS rest_squares,
             if(is_number, sum(cell_squares) OVER upto, cell_squares) AS cell_squares
         FROM histograms WINDOW upto AS (PARTITION BY node_no, predictor ORDER BY value)),
     tests AS (
-        SELECT *,
-            pow(total::DECIMAL(19, 0) * node_n - node_total::DECIMAL(19, 0) * n, 2)
-                / node_n / n / (node_n - n) AS gain
+        SELECT *, pow(total * node_n - node_total * n, 2) / node_n / n / (node_n - n) AS gain
         FROM passing WHERE (is_number OR value > 1) AND least(n, node_n - n) >= :leaf)
 """
 
 _BEST_TEST_PER_PREDICTOR = f"""{_TESTS},
     compared AS (SELECT *, max(gain) OVER (PARTITION BY node_no, predictor) AS best FROM tests)
     SELECT node_no, predictor, min(value) AS value, min(threshold) AS threshold,
-        min_by(n, value) AS n, min_by(total, value) AS total, min_by(squares, value) AS squares,
+        min_by(n, value) AS n, min_by(total, value) AS total,
+        min_by(whole_squares, value) AS whole_squares, min_by(rest_squares, value) AS rest_squares,
         min_by(cell_squares, value) AS cell_squares
     FROM compared WHERE gain > best * (1 - {ROUNDING_SLACK})
     GROUP BY node_no, predictor
@@ -147,14 +154,14 @@ class SplitSearch:
         self.n_trees = 1 + (resamples.count if resamples else 0)
         outcomes = materialize(_count_outcomes(df, spec, resamples))
         self._levels = fit_levels(outcomes, spec.categories) if spec.categories else {}
-        self._scale = _whole_number_scale(outcomes)
+        _require_summable(outcomes)
 
         codes = [level_number(column(name), self._levels[name]) for name in spec.categories]
         coded = F.array(*codes, *columns(spec.numbers)).cast("array<double>").alias("codes")
         self._outcomes = outcomes.select(coded, "_target", "_drawn", "_held_out")
 
         cells = materialize(self._sum_cells())
-        sums = [F.sum(name).alias(name) for name in Sums._fields]
+        sums = [F.sum(name).alias(name) for name in _SUMMED]
         trees = cells.groupBy("tree_no").agg(F.count("*").alias("cells"), *sums).collect()
         self.roots = {tree.tree_no: self._to_sums(tree) for tree in trees}
         self._cells = cells.coalesce(sum(tree.cells for tree in trees) // CELLS_PER_TASK + 1)
@@ -171,10 +178,10 @@ class SplitSearch:
     def first_splits(self) -> DataFrame:
         """Every allowed test on all rows, with the share of the squared error that it removes."""
         root = self.roots.get(ALL_ROWS)
-        root_error = root.squared_error() * self._scale**2 if root else 0
+        root_error = root.squared_error() * SCALE**2 if root else 0
         tests = self._search(f"{_TESTS} FROM tests", [OpenNode(ALL_ROWS, [], root)] if root else [])
 
-        predictor, scale = F.col("predictor"), float(self._scale)
+        predictor, scale = F.col("predictor"), float(SCALE)
         levels = constant(list(self._levels.values()), "array<array<string>>")
         level = F.when(~F.col("is_number"), levels[predictor][F.col("value").cast("int") - 1])
         n_pass, total_pass = F.col("n"), F.col("total")
@@ -205,7 +212,9 @@ class SplitSearch:
         return self._join_regions(held_out.filter(F.col("n") > 0), leaves, labels)
 
     def _sum_cells(self) -> DataFrame:
-        n, target = F.col("n"), F.rint(F.col("_target") * float(self._scale)).cast("long")
+        n, written = F.col("n"), F.col("_target").cast("decimal(27, 9)")
+        target, whole = (written * SCALE).cast("decimal(38, 0)"), F.round(written)
+        scaled = whole * SCALE
         codes = [F.col("codes")[index] for index in range(len(self.spec.predictors))]
         return (
             self._outcomes.select("codes", "_target", F.posexplode("_drawn").alias("tree_no", "n"))
@@ -215,18 +224,19 @@ class SplitSearch:
                 F.array(*codes).alias("codes"),
                 F.sum(n).alias("n"),
                 F.sum(n * target).alias("total"),
-                F.sum(n * target * target).alias("squares"),
+                F.sum(n * whole * whole).alias("whole_squares"),
+                F.sum(n * (target - scaled) * (target + scaled)).alias("rest_squares"),
                 (F.sum(n * target) ** 2 / F.sum(n)).alias("cell_squares"),
             )
-            .select("tree_no", "codes", *Sums._fields)
+            .select("tree_no", "codes", *_SUMMED)
         )
 
     def _search(self, statement: str, nodes: Sequence[OpenNode]) -> DataFrame:
         labelled = [
-            (tree_no, node_no, sums.n, int(sums.total * self._scale), path)
+            (tree_no, node_no, sums.n, Decimal(int(sums.total * SCALE)), path)
             for node_no, (tree_no, path, sums) in enumerate(nodes)
         ]
-        labels = "node_no int, node_n bigint, node_total bigint"
+        labels = "node_no int, node_n bigint, node_total decimal(38, 0)"
         cells = self._join_regions(self._cells, labelled, labels)
         settings = {"categories": len(self._levels), "leaf": max(self.spec.least_rows_per_leaf, 1)}
         return cells.sparkSession.sql(statement, args=settings, cells=cells)
@@ -266,8 +276,8 @@ class SplitSearch:
         ]
 
     def _to_sums(self, row: Row) -> Sums:
-        unit, square = self._scale, self._scale**2
-        return Sums(row.n, row.total / unit, row.squares / square, row.cell_squares / square)
+        squares = int(row.whole_squares) + Fraction(row.rest_squares) / SCALE**2
+        return Sums(row.n, Fraction(row.total) / SCALE, squares, row.cell_squares / SCALE**2)
 
     def _to_split(self, test: Row) -> Split:
         name = self.spec.predictors[test.predictor]
@@ -290,13 +300,9 @@ def _count_outcomes(df: DataFrame, spec: TreeSpec, resamples: Resamples | None)
     )
 
 
-def _whole_number_scale(outcomes: DataFrame) -> Fraction:
-    """The largest power of ten by which the target can be scaled and its squares summed in 64 bits.
-
-    Whole-number sums are exact, so every run grows the same tree. Ratings up to 10 keep five
-    decimals in a million rows, and still one in a hundred trillion.
-    """
-    squares = outcomes.agg(F.sum(F.array_max("_drawn") * F.col("_target") ** 2)).first()[0]
-    if not squares:
-        return Fraction(1)
-    return Fraction(10) ** math.floor(math.log10(2**30 / math.sqrt(squares)))
+def _require_summable(outcomes: DataFrame) -> None:
+    """Raise `ValueError` if a sum could pass 38 digits. Ratings reach that at 10^13 rows or so."""
+    n, size = F.array_max("_drawn").cast("double"), F.abs("_target") + 1
+    bounds = F.sum(n * size**2), F.sum(n * size) * F.greatest(F.sum(n), F.lit(SCALE)) * SCALE
+    if (outcomes.agg(F.greatest(*bounds)).first()[0] or 0) >= 1e36:
+        raise ValueError("The targets are too large to be summed exactly")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from statistics import fmean
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from creditroll.frames import column, local_frame
 from creditroll.functions.randomness import draw_counts, fold_number
 from creditroll.models.split_search import Resamples, SplitSearch, TreeSpec
 from creditroll.models.tree import Complexity, RegressionTree
-from creditroll.models.tree_growth import grow_trees
+from creditroll.models.tree_growth import NODES_PER_PASS, grow_trees
 from creditroll.operators.metrics import error_metrics
 from creditroll.operators.sampling import SEED
 
@@ -95,7 +96,9 @@ def _tune(
         for candidate_no, cp in enumerate(complexities)
         for leaf_id, leaf in tree.pruned(cp).leaves.items()
     ]
-    predictions = search.held_out_predictions(leaves)
+    # Each part's leaves are broadcast, so parts are bounded like the passes that grew them.
+    parts = [leaves[at : at + NODES_PER_PASS] for at in range(0, len(leaves) or 1, NODES_PER_PASS)]
+    predictions = reduce(DataFrame.unionByName, map(search.held_out_predictions, parts))
     keys = ["candidate_no", "tree_no"]
     errors = error_metrics(predictions, "actual", by=keys, weight="n").collect()
 

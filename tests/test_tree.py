@@ -97,6 +97,20 @@ def test_huge_targets_do_not_overflow(spark):
     assert sorted(leaf.mean for leaf in leaves) == [-3e15, 4e15]
 
 
+@pytest.mark.parametrize("rows, beside", [(40, 1e8), (2_000_000, 9.0)])
+def test_a_leafs_mean_depends_on_no_other_rows(spark, rows, beside):
+    score = f"if(id % 2 = 0, 6.400000123D, {beside}D) AS score"
+    df = spark.range(rows).selectExpr("string(id % 2) AS a", "'x' AS b", "1 AS year", score)
+    leaves = fit_tree(df, SPEC).leaves.values()
+    found = sorted((leaf.mean, leaf.squared_error) for leaf in leaves)
+    assert found == [(6.400000123, 0), (beside, 0)]
+
+
+def test_a_test_that_gains_nothing_is_not_taken(spark):
+    rows = [("p", "x", 1, 1.0), ("p", "y", 1, 9.0), ("q", "x", 1, 9.0), ("q", "y", 1, 1.0)] * 10
+    assert len(fit_tree(table(spark, rows), SPEC).leaves) == 1
+
+
 def test_incomplete_rows_give_no_tree_and_no_prediction(spark):
     df = table(spark, [(None, "x", 1, 1.0), ("p", "x", 1, float("nan"))])
     tree = fit_tree(df, SPEC)
