@@ -7,12 +7,15 @@ An ingest folder holds three tables, to which each load adds one commit with the
 - `problems`: every wrong header, wrong field count and unreadable number, with its raw record.
 
 `files` is written first and fixes what a load covers, so a restart finishes exactly that load.
-A file is loaded once; later runs pick up only files with new names. Files that come from storage,
-and not from a table of records, are first copied into a fourth table, `records`.
+A file is loaded once: later runs pick up files with new names and refuse a known file that has
+grown or shrunk. Files that come from storage, and not from a table of records, are first copied
+into a fourth table, `records`.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,19 +51,22 @@ class Ingest:
                 self.problems.commit(record_problems(flawed, files), number)
         return numbers[-1]
 
-    def load_files(self, path: str) -> int:
+    def load_files(self, path: str, multi_line: bool = True) -> int:
         """`load` for CSV files in storage. Only new files are read; their rows come last."""
+        read = partial(read_records, self.spark, path, len(self.schema), multi_line=multi_line)
         if not self.records.commits():
-            self.records.commit(read_records(self.spark, path))
+            self.records.commit(read())
         number = self.load(self.records.latest())
-        known = self.files.everything()
-        unseen = list_files(self.spark, path).join(known, "file_name", "left_anti")
+        known = self.records.everything().selectExpr("file_name", "file_size AS known_size")
+        listed = materialize(list_files(self.spark, path).join(known.distinct(), "file_name", "left"))
+        _refuse_changed(listed.filter("file_size <> known_size"))
+        unseen = listed.filter("known_size IS NULL AND file_size > 0")
         # Spark holds the listing of all files in this process anyway.
         names = [row.file_name for row in unseen.collect()]
         if not names:
             return number
         last_id = self.records.everything().agg(F.max("line_id")).first()[0] or 0
-        records = read_records(self.spark, path, only=names)
+        records = read(only=names)
         self.records.commit(records.withColumn("line_id", F.col("line_id") + last_id))
         return self.load(self.records.latest())
 
@@ -69,7 +75,8 @@ class Ingest:
         return self.rows.everything().drop("flaws")
 
     def _register_new_files(self, records: DataFrame) -> None:
-        files = check_headers(records, self.schema)
+        sizes = records.groupBy("file_name").agg(F.count("*").alias("n_records"))
+        files = check_headers(records, self.schema).join(sizes, "file_name")
         if self.files.commits():
             files = materialize(files)
             self._require_agreement(files)
@@ -80,7 +87,10 @@ class Ingest:
 
     def _require_agreement(self, offered: DataFrame) -> None:
         """Refuse input with which a rerun would lose rows or give two rows one id."""
-        known = self.files.everything().selectExpr("file_name", "header_id AS known_id")
+        known = self.files.everything().selectExpr(
+            "file_name", "header_id AS known_id", "n_records AS known_records"
+        )
+        _refuse_changed(offered.join(known, "file_name").filter("n_records <> known_records"))
         if moved := offered.join(known, "file_name").filter("header_id <> known_id").first():
             raise ValueError(f"The records of {moved.file_name} have other ids than before")
         for number in self.files.commits().keys() - self.rows.commits().keys():
@@ -88,6 +98,11 @@ class Ingest:
                 raise ValueError(f"A stopped load still needs the records of {absent.file_name}")
 
 
+def _refuse_changed(files: DataFrame) -> None:
+    if changed := files.first():
+        raise ValueError(f"{changed.file_name} has changed since it was loaded; use a new name")
+
+
 def ingest_extract(records: DataFrame, out_dir: str) -> DataFrame:
     """Load raw records into the ingest folder `out_dir` and return the stored credits."""
     ingest = Ingest(records.sparkSession, out_dir)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from creditroll.sources import storage
+
 log = logging.getLogger(__name__)
 
 
@@ -70,16 +72,16 @@ class Table:
         return self._read_folders([folder for number, folder in commits if after < number < before])
 
     def _find(self, numbers: str) -> dict[int, str]:
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        pattern = hadoop_path(f"{self.path}/commit-{numbers}-*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        wanted = f"{storage.literal(self.path)}/commit-{numbers}-*/_SUCCESS"
+        file_system, pattern = storage.locate(self.spark, wanted)
+        markers = file_system.globStatus(pattern)
         names = sorted(marker.getPath().getParent().getName() for marker in markers or [])
         return {int(name.split("-")[1]): f"{self.path}/{name}" for name in names}
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"{self.path} holds no complete commit")
-        df = self._load(folders)
+        df = self._load([storage.literal(folder) for folder in folders])
         self.schema = self.schema or df.schema
         return df
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +12,7 @@ from creditroll.frames import column
 from creditroll.functions.csv_fields import text_or_null
 from creditroll.functions.labels import MISSING_TEXT
 from creditroll.operators.cleaning import nan_to_null
+from creditroll.sources import storage
 from creditroll.sources.commits import Table
 
 # A header, NA for null, doubled quotes and no trimming. A fixed line ending keeps the reader from
@@ -29,31 +31,50 @@ CSV_OPTIONS = {
 # A file with quoted line breaks is read by one task, so files are kept to a task's size.
 RECORDS_PER_FILE = 1_000_000
 
+CURRENT = "current"
+
 
 def _with_missing_as_null(df: DataFrame) -> DataFrame:
     texts = [name for name, data_type in df.dtypes if data_type == "string"]
     return nan_to_null(df).withColumns({name: text_or_null(column(name)) for name in texts})
 
 
+def _csv_writer(df: DataFrame) -> DataFrameWriter:
+    writer = _with_missing_as_null(df).write.format("csv")
+    return writer.options(maxRecordsPerFile=RECORDS_PER_FILE, **CSV_OPTIONS)
+
+
+def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    reader = spark.read.schema(schema).options(
+        multiLine=True, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS
+    )
+    return _with_missing_as_null(reader.csv(list(folders)))
+
+
 class CsvTable(Table):
     """A table whose commits are folders of CSV files. Reading needs a declared schema."""
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
-        writer = _with_missing_as_null(df).write.format("csv")
-        return writer.options(maxRecordsPerFile=RECORDS_PER_FILE, **CSV_OPTIONS)
+        return _csv_writer(df)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).options(
-            multiLine=True, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS
-        )
-        return _with_missing_as_null(reader.csv(list(folders)))
+        return _read_folders(self.spark, folders, self.schema)
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Export `df`, replacing an earlier export once this one is complete. Returns its folder."""
-    return CsvTable(df.sparkSession, path).commit(df)
+    """Export `df` to the folder `path/current`, which any tool can read, and return that folder.
+
+    An earlier export stays there until this one is complete, and is then kept as `_replaced-*`.
+    """
+    path, stamp = str(path).rstrip("/"), uuid.uuid4().hex
+    spark, staged, current = df.sparkSession, f"{path}/_staged-{stamp}", f"{path}/{CURRENT}"
+    _csv_writer(df).save(staged)
+    if storage.exists(spark, current):
+        storage.rename(spark, current, f"{path}/_replaced-{stamp}")
+    storage.rename(spark, staged, current)
+    return current
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current export at `path`. Headers or values that do not fit `schema` are an error."""
-    return CsvTable(spark, path, schema).latest()
+    return _read_folders(spark, [storage.literal(f"{path}/{CURRENT}")], schema)

@@ -1,137 +1,141 @@
-"""Reading CSV files in parallel while keeping their row order.
+"""Reading CSV files with Spark's reader while keeping their row order.
 
-Spark's CSV reader gives up splitting a file as soon as quotes may hold line breaks, and does not
-tell a row's position. Here files are read as plain lines, in splits. The few lines with an odd
-number of quotes open and close the records that span lines, and only those records are rejoined.
+With `multi_line`, quoted fields may hold line breaks and each file is read by one task. Without it
+a large file is read in parallel splits, and every line is a record. Blank lines are skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, StructType
 
-from creditroll.frames import distinct_names
+from creditroll.frames import distinct_names, local_frame
+from creditroll.functions.csv_fields import text_or_null, typed_value
+from creditroll.operators.cleaning import first_per_key, with_regular_column_names
 from creditroll.operators.joins import lookup_join
-from creditroll.operators.ordering import with_position, with_running_totals
-from creditroll.scratch import materialize, write_scratch
-from creditroll.sources.csv_records import (
-    check_headers,
-    column_names,
-    column_types,
-    header_of,
-    parse_records,
-    with_headers,
-)
+from creditroll.operators.ordering import with_running_totals
+from creditroll.scratch import write_scratch
+from creditroll.sources.csv_records import header_of, with_headers
 
-# A record of more lines than this is taken for the work of a stray quote.
-MOST_LINES_PER_RECORD = 10_000
+# Doubled quotes and trimmed fields. A fixed line ending keeps line breaks inside quotes as they
+# are, and the carriage return of a CRLF file is trimmed like any trailing space.
+READ_OPTIONS = {
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": True,
+    "ignoreTrailingWhiteSpace": True,
+}
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` of each file at `path`, without reading any."""
+    """The `file_name` and `file_size` of each file at `path`, without reading any."""
     files = spark.read.format("binaryFile").load(str(path))
-    return files.select(F.col("_metadata.file_path").alias("file_name"))
+    return files.select(F.col("_metadata.file_path").alias("file_name"), "_metadata.file_size")
 
 
-def read_records(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The CSV files at `path`, or `only` those of given names, as a table of `RECORD_SCHEMA`.
+def read_records(
+    spark: SparkSession,
+    path: str,
+    width: int,
+    only: Sequence[str] | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """The CSV files at `path`, or `only` the named ones, as `RECORD_SCHEMA` and `file_size`.
 
-    `line_id` is the number of a record's first line, counted through the files in order of their
-    paths. Raises `ValueError` for a quote that is not closed.
+    `line_id` counts the records through the files in order of their paths. A record of `width`
+    fields is spelt with the fewest quotes, and any other is left as it stands in the file.
     """
-    lines = _numbered_lines(spark, path, only)
-    marked = lookup_join(lines, _lines_of_long_records(lines), ["line_no"], "left")
-    whole = marked.filter(F.col("line_id").isNull()).withColumn("line_id", F.col("line_no"))
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "text")))
-    rejoined = (
-        marked.filter(F.col("line_id").isNotNull())
-        .groupBy("line_id", "file_name")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-    )
-    records = whole.select(*rejoined.columns).unionByName(rejoined)
-    line_text = F.rtrim("text", F.lit("\r")).alias("line_text")
-    return records.select("line_id", "file_name", line_text)
-
+    rows = _numbered_rows(spark, path, width, multi_line, only)
+    spelt = F.to_csv(F.struct(*_field_names(width)), {"escape": '"'})
+    line_text = F.coalesce(F.btrim("uneven_record", F.lit("\ufeff\r\n")), spelt)
+    return rows.select("line_id", "file_name", line_text.alias("line_text"), "file_size")
 
-def _numbered_lines(spark: SparkSession, path: str, only: Sequence[str] | None) -> DataFrame:
-    """`line_no, file_name, text`. Only the line counts of the files' splits are shuffled."""
-    text, file_name = spark.read.text(str(path), lineSep="\n"), F.col("_metadata.file_path")
-    if only is not None:
-        text = text.filter(file_name.isin(list(only)))
-    lines = write_scratch(
-        text.select(
-            file_name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("text"),
-        )
-    )
-    split = ["file_name", "split"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
-    shifts = with_running_totals(sizes, ["n"], split).select(
-        *split, (F.col("n_so_far") - F.col("last")).alias("shift")
-    )
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lookup_join(lines, shifts, split).select(line_no, "file_name", "text")
-
-
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """`line_no, line_id` for every line of a record that has several."""
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    odd = materialize(lines.filter(quotes % 2 == 1).select("line_no", "file_name"))
-    spans = (
-        with_position(odd, ["line_no"])
-        .groupBy("file_name", F.ceil(F.col("place") / 2))
-        .agg(F.min("line_no").alias("line_id"), F.max("line_no").alias("last_line"))
-    )
-    length = F.col("last_line") - F.col("line_id") + 1
-    unclosed = spans.filter(~length.between(2, MOST_LINES_PER_RECORD)).orderBy("line_id").first()
-    if unclosed:
-        raise ValueError(f"{unclosed.file_name} has a quote that is not closed")
-    return spans.select(F.explode(F.sequence("line_id", "last_line")).alias("line_no"), "line_id")
 
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
+) -> DataFrame:
     """The typed rows of CSV files that share one header, with a `row_id` in file order.
 
     The fields of `schema` are found by their names or headers, in any order, and a value that does
     not fit its type is null. Without a schema, every column is read under its `regular_name` and
     with the type that all its values have.
     """
-    records = write_scratch(read_records(spark, path))
-    header = column_names(records.filter(F.col("line_id") == 1)).orderBy("column_no").collect()
-    headers = [row.header_text for row in header]
+    width = len(spark.read.csv(str(path), multiLine=multi_line, **READ_OPTIONS).columns)
+    fields = [F.btrim(name, F.lit(" \t")) for name in _field_names(width)]
+    rows = _numbered_rows(spark, path, width, multi_line)
+    files = first_per_key(rows, ["file_name"], ["line_id"])
+    headers = _shared_headers(files, fields)
+    header_ids = files.select("file_name", F.col("line_id").alias("header_id"))
+    data = lookup_join(rows, header_ids, ["file_name"]).filter("line_id > header_id")
+
+    texts = [text_or_null(field) for field in fields]
     if schema is None:
-        types = _inferred_types(records)
-        fields = [StructField(row.clean_name, types[row.column_no]) for row in header]
-        wanted = dict(enumerate(fields))
+        named = local_frame(spark, [], ", ".join(f"{name} int" for name in _field_names(width)))
+        names = with_regular_column_names(named.toDF(*headers)).columns
+        values = list(map(typed_value, texts, _common_types(data, texts)))
     else:
         schema = with_headers(schema, {name: name for name in headers})
         if missing := [header_of(field) for field in schema if header_of(field) not in headers]:
             raise ValueError(f"{path} lacks the headers: {', '.join(missing)}")
-        wanted = {headers.index(header_of(field)): field for field in schema}
-
-    # Fields go by position until the end, as their names could clash with any other column's.
-    layout = StructType()
-    for position, text in enumerate(headers):
-        data_type = wanted[position].dataType if position in wanted else StringType()
-        layout.add(f"field_{position}", data_type, metadata={"header": text})
-    files = materialize(check_headers(records, layout))
-    if differing := files.filter(~F.col("is_accepted")).first():
-        raise ValueError(f"{differing.file_name} has another header than the first file")
-    names = {"row_id": "row_id"} | {f"field_{at}": field.name for at, field in wanted.items()}
-    rows = parse_records(records, files, layout).select(*names)
-    return rows.toDF(*distinct_names(names.values()))
-
-
-def _inferred_types(records: DataFrame) -> dict:
-    """The type of each column over all files. Files without a value in it have no say."""
-    found = F.collect_set(F.when(F.col("n_values") > 0, F.col("data_type")))
-    agreed = {(): BooleanType(), ("boolean",): BooleanType(), ("double",): DoubleType()}
-    return {
-        column_no: agreed.get(tuple(types), StringType())
-        for column_no, types in column_types(records).groupBy("column_no").agg(found).collect()
-    }
+        names = schema.names
+        values = [typed_value(texts[headers.index(header_of(f))], f.dataType) for f in schema]
+    return data.select("line_id", *values).toDF(*distinct_names(["row_id", *names]))
+
+
+def _field_names(width: int) -> list[str]:
+    return [f"field_{position}" for position in range(width)]
+
+
+def _numbered_rows(
+    spark: SparkSession, path: str, width: int, multi_line: bool, only: Sequence[str] | None = None
+) -> DataFrame:
+    """All records as text fields, headers too. Only the sizes of the files' splits are shuffled."""
+    layout = ", ".join(f"{name} string" for name in [*_field_names(width), "uneven_record"])
+    parsed = spark.read.csv(
+        str(path),
+        layout,
+        multiLine=multi_line,
+        columnNameOfCorruptRecord="uneven_record",
+        **READ_OPTIONS,
+    )
+    file_name = F.col("_metadata.file_path")
+    if only is not None:
+        parsed = parsed.filter(file_name.isin(list(only)))
+    # Serial numbers depend on how splits are packed into tasks, so they are fixed by storing them.
+    rows = write_scratch(
+        parsed.select(
+            "*",
+            file_name.alias("file_name"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+        )
+    )
+    split = ["file_name", "split"]
+    sizes = rows.groupBy(*split).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
+    shifts = with_running_totals(sizes, ["n"], split).select(
+        *split, (F.col("n_so_far") - F.col("last")).alias("shift")
+    )
+    return lookup_join(rows, shifts, split).withColumn("line_id", F.col("serial") + F.col("shift"))
+
+
+def _shared_headers(files: DataFrame, fields: Sequence[Column]) -> list[str]:
+    """The header fields, given each file's first record. Raises `ValueError` if they differ."""
+    # A byte-order mark hides the first field's quotes from the reader.
+    first = F.regexp_replace(fields[0], '(?s)^\ufeff\\s*"?(.*?)"?$', "$1")
+    headers = F.transform(F.array(first, *fields[1:]), lambda text: F.coalesce(text, F.lit("")))
+    kinds = files.groupBy(headers.alias("headers"), F.isnull("uneven_record"))
+    found = kinds.agg(F.min("file_name").alias("file_name")).orderBy("file_name").take(2)
+    if len(found) > 1:
+        raise ValueError(f"{found[1].file_name} has another header than the first file")
+    return found[0].headers
+
+
+def _common_types(data: DataFrame, texts: Sequence[Column]) -> list[DataType]:
+    """For each column, the first of boolean, double and string that all its values fit."""
+    kinds = [BooleanType(), DoubleType(), StringType()]
+    fitting = [F.array(*[F.count(typed_value(text, kind)) for kind in kinds]) for text in texts]
+    return [kinds[counts.index(counts[-1])] for counts in data.agg(*fitting).first()]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,3 +29,14 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, located = locate(spark, path)
     return file_system.getContentSummary(located).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, located = locate(spark, path)
+    if not file_system.rename(located, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def literal(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

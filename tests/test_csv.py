@@ -40,6 +40,7 @@ def test_a_newer_export_replaces_an_older_one(spark, tmp_path):
     for size in (5, 2):
         export_csv(spark.range(size), tmp_path)
     assert_same_rows(read_csv_export(spark, tmp_path, spark.range(0).schema), [(0,), (1,)])
+    assert_same_rows(spark.read.csv(f"{tmp_path}/current", header=True), [("0",), ("1",)])
 
 
 @pytest.fixture
@@ -50,7 +51,7 @@ def tiny_splits(spark):
 
 
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
-def test_order_is_kept_though_splits_cut_records(spark, tmp_path, tiny_splits, line_ending):
+def test_order_and_quoted_line_breaks_are_kept(spark, tmp_path, tiny_splits, line_ending):
     titles = ["plain", 'one\n"two"\n\nfour, five', "a\r\nb", 'quoted "once"']
     rows = [(number, titles[number % 4]) for number in range(90)]
     for name, part in (("b.csv", rows[30:]), ("a.csv", rows[:30])):
@@ -72,7 +73,7 @@ def test_types_and_names_are_inferred_over_all_files(spark, tmp_path):
         ("X", "boolean"),
         ("Notes", "string"),
     ]
-    assert_same_rows(read, [(2, 7.0, True, "1", None, None), (5, None, False, "T", None, "x")])
+    assert_same_rows(read, [(2, 7.0, True, "1", None, None), (4, None, False, "T", None, "x")])
 
 
 def test_columns_may_be_named_like_those_of_a_record(spark, tmp_path):
@@ -85,7 +86,6 @@ def test_columns_may_be_named_like_those_of_a_record(spark, tmp_path):
 @pytest.mark.parametrize(
     "second_file, schema, error",
     [
-        ('x\n12" single\n', None, "b.csv has a quote that is not closed"),
         ("y\n1\n", None, "b.csv has another header"),
         ("x\n1\n", "x int, z int", "lacks the headers: z"),
     ],
@@ -97,7 +97,19 @@ def test_files_that_cannot_be_read_whole_are_an_error(spark, tmp_path, second_fi
         read_csv(spark, tmp_path, schema and StructType.fromDDL(schema))
 
 
-def test_a_record_has_the_number_of_its_first_line(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('x\n"1\n2"\n\n3')
-    records = read_records(spark, tmp_path).select("line_id", "line_text")
-    assert_same_rows(records, [(1, "x"), (2, '"1\n2"'), (4, ""), (5, "3")])
+def test_order_is_kept_over_the_splits_of_a_file(spark, tmp_path, tiny_splits):
+    (tmp_path / "a.csv").write_text("\n".join(["n", *map(str, range(500))]))
+    read = read_csv(spark, tmp_path, multi_line=False)
+    assert_same_rows(read, [(number + 2, float(number)) for number in range(500)])
+
+
+def test_stray_quotes_and_very_long_records_lose_no_rows(spark, tmp_path):
+    titles, long = ['12" single', "B", "C", '7" single', "E"], "line\n" * 12_000 + "end"
+    (tmp_path / "a.csv").write_text("\n".join(["title", *titles, f'"{long}"']))
+    assert [row.title for row in sorted(read_csv(spark, tmp_path).collect())] == [*titles, long]
+
+
+def test_records_are_numbered_and_uneven_ones_are_left_as_they_stand(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x,y\n"1\n2", "b"\n\n3\r\n"4",5,6')
+    records = read_records(spark, tmp_path, width=2).select("line_id", "line_text")
+    assert_same_rows(records, [(1, "x,y"), (2, '"1\n2",b'), (3, "3"), (4, '"4",5,6')])

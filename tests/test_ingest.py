@@ -79,3 +79,20 @@ def test_files_from_storage_are_loaded_once_and_in_order_of_arrival(spark, tmp_p
     ingest = Ingest(spark, tmp_path)
     assert ingest.load_files(raw) == ingest.load_files(raw) == 1
     assert_same_rows(ingest.credits().select("row_id", "title"), [(2, "B"), (4, "A")])
+
+
+def test_stray_quotes_lose_no_rows_and_a_grown_file_is_refused(spark, tmp_path):
+    titles, file = ['12" single', "B", "C", '7" single', "E"], tmp_path / "raw.csv"
+    file.write_text("\n".join([HEADER, *[title + "," * 10 for title in titles]]))
+    ingest = Ingest(spark, tmp_path)
+    ingest.load_files(file)
+    assert_same_rows(ingest.credits().select("title", "has_problem"), [(t, False) for t in titles])
+    file.write_text(file.read_text() + "\nF")
+    with pytest.raises(ValueError, match="raw.csv has changed"):
+        ingest.load_files(file)
+
+
+def test_further_records_of_a_known_file_are_refused(spark, tmp_path):
+    ingest_extract(frame(spark, records(a=[HEADER, "A"]), RECORD_SCHEMA), tmp_path)
+    with pytest.raises(ValueError, match="a has changed"):
+        ingest_extract(frame(spark, records(a=[HEADER, "A", "B"]), RECORD_SCHEMA), tmp_path)
