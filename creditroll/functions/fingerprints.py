@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT_COLUMNS = ("_fingerprint_1", "_fingerprint_2")
+
 
 def fingerprint(values: Sequence[Column]) -> list[Column]:
     """128 bits, as two columns, that are equal for equal values; null equals null.
@@ -16,4 +18,5 @@ def fingerprint(values: Sequence[Column]) -> list[Column]:
     """
     # The hash skips nulls, so without the flags it could not tell which value is missing.
     flagged = [*values, *map(F.isnull, values)]
-    return [F.xxhash64(F.lit(half), *flagged).alias(f"_fingerprint_{half}") for half in (1, 2)]
+    halves = enumerate(FINGERPRINT_COLUMNS, start=1)
+    return [F.xxhash64(F.lit(half), *flagged).alias(name) for half, name in halves]

@@ -1,7 +1,7 @@
 """Keeping the stored distinct credits and the stored film table current from daily deliveries.
 
-A delivery writes only what it changes. It scans the stored credits but shuffles only their
-fingerprints and, unless it is very large itself, only those that it may match.
+A delivery writes only what it changes. Of the stored credits it reads only their stored
+fingerprints and, unless it is very large itself, shuffles only those that it may match.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.frames import columns
-from creditroll.functions.fingerprints import fingerprint
+from creditroll.functions.fingerprints import FINGERPRINT_COLUMNS, fingerprint
 from creditroll.operators.cleaning import first_per_key
 from creditroll.operators.joins import null_safe_join, possible_matches
 from creditroll.plans.catalogue import distinct_credits
@@ -41,7 +41,7 @@ def split_into_deliveries(feed: DataFrame, most: int = DELIVERIES_PER_RUN) -> li
     return [feed.filter((received >= start) & (received < end)) for start, end in pairwise(bounds)]
 
 
-def _midnight(date: datetime.date, days_later: int = 0) -> Column:
+def _midnight(date: datetime.date, days_later: int) -> Column:
     return F.date_add(F.lit(date), days_later).cast("timestamp_ntz")
 
 
@@ -56,7 +56,7 @@ class CreditStore:
         self._films = KeyedTable(Table(spark, f"{folder}/films"), ["title"])
 
     def credits(self) -> DataFrame:
-        return self._credits.everything().drop("received_at")
+        return self._credits.everything().select("origin", "first_id", *CREDIT_COLUMNS)
 
     def films(self) -> DataFrame:
         return self._films.current()
@@ -68,31 +68,27 @@ class CreditStore:
             F.col("row_id").alias("first_id"),
             F.lit(None).cast("timestamp_ntz").alias("received_at"),
             *CREDIT_COLUMNS,
+            *fingerprint(columns(CREDIT_COLUMNS)),
         )
         self._credits.commit(rows, 0)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's credits that are not stored. A second time there are none."""
-        identity = fingerprint(columns(CREDIT_COLUMNS))
         arrived = materialize(
             first_per_key(delivery, CREDIT_COLUMNS, ["received_at", "feed_id"]).select(
                 F.lit("feed").alias("origin"),
                 F.col("feed_id").alias("first_id"),
                 "received_at",
                 *CREDIT_COLUMNS,
-                *identity,
+                *fingerprint(columns(CREDIT_COLUMNS)),
             )
         )
-        stored = self._credits.everything().select(*identity)
+        stored = self._credits.everything().select(*FINGERPRINT_COLUMNS)
         known = possible_matches(stored, arrived, stored.columns)
-        self._credits.commit(arrived.join(known, stored.columns, "left_anti").drop(*stored.columns))
+        self._credits.commit(arrived.join(known, stored.columns, "left_anti"))
 
     def merge_feed(self, feed: DataFrame, deliveries: int = DELIVERIES_PER_RUN) -> None:
-        """Merge the feed from the last day that added a credit, which may have been incomplete."""
-        if self._credits.has(1):
-            merged = self._credits.everything(after=0)
-            if last_day := merged.agg(F.to_date(F.max("received_at"))).first()[0]:
-                feed = feed.filter(F.col("received_at") >= _midnight(last_day))
+        """Merge all of the feed. Any day may have gained rows since the last run, however old."""
         for delivery in split_into_deliveries(feed, deliveries):
             self.merge(delivery)
 

@@ -1,11 +1,15 @@
+import re
+from unittest import mock
+
 import pytest
 
 from creditroll.plans.deliveries import CreditStore, merge_deliveries, split_into_deliveries
 from creditroll.queries.catalogue import CREDITS_MERGE_SQL, FILM_TABLE_UPSERT_SQL
 from creditroll.schema import FEED_SCHEMA
+from creditroll.sources.commits import Table
 from creditroll.sources.tables import read_credit_feed, read_credits
 from tests.support.catalogues import frame, message
-from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.compare import assert_same_rows, physical_plan, sql_rows
 from tests.support.stops import stopped_while_writing
 
 
@@ -52,3 +56,19 @@ def test_the_rest_of_a_day_is_merged_by_the_next_run(inputs, awkward_dir, tmp_pa
     until_noon = feed.filter("received_at < TIMESTAMP_NTZ '2023-01-03 12:00:00'")
     merge_deliveries(credits, until_noon, tmp_path).update_films()
     assert_is_current(merge_deliveries(credits, feed, tmp_path), awkward_dir)
+
+
+def test_a_day_that_comes_after_later_ones_is_merged(spark, tmp_path):
+    days = [message(day, day, title=f"day {day}") for day in (1, 2, 3)]
+    for arrived in (days[::2], days):
+        store = merge_deliveries(frame(spark, []), frame(spark, arrived, FEED_SCHEMA), tmp_path)
+    assert_same_rows(store.credits().select("first_id"), [(1,), (2,), (3,)])
+
+
+def test_a_merge_reads_only_the_stored_fingerprints(spark, inputs, tmp_path):
+    store = CreditStore(spark, tmp_path)
+    store.start(inputs[0])
+    with mock.patch.object(Table, "commit") as commit:
+        store.merge(inputs[1])
+    scans = re.findall("ReadSchema: struct<(.*)>", physical_plan(commit.call_args.args[0]))
+    assert scans == ["_fingerprint_1:bigint,_fingerprint_2:bigint"]
