@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,16 @@ from creditroll.operators.cleaning import first_per_key
 from creditroll.operators.joins import null_safe_join, possible_matches
 from creditroll.sources.commits import Table
 
+# Looking up replaced rows reads a snapshot and fewer than this many later upserts.
+UPSERTS_PER_SNAPSHOT = 16
+
 
 class KeyedTable:
     """An upsert commits only the rows that it changes; readers take each key's newest row."""
 
     def __init__(self, versions: Table, keys: Sequence[str]):
         self.versions = versions
+        self.snapshots = Table(versions.spark, f"{versions.path}-snapshots")
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, number: int) -> None:
@@ -36,9 +41,21 @@ class KeyedTable:
 
     def replaced_by(self, rows: DataFrame, number: int) -> DataFrame:
         """The rows that the keys of `rows` had before upsert `number`."""
-        candidates = possible_matches(self.versions.everything(before=number), rows, self.keys)
+        candidates = possible_matches(self._history(number), rows, self.keys)
         keys = rows.select(*columns(self.keys))
         return self._newest(null_safe_join(candidates, keys, self.keys, "left_semi"))
 
+    def _history(self, before: int) -> DataFrame:
+        """Rows among which each key's newest is that of the upserts before `before`."""
+        base = max((number for number in self.snapshots.commits() if number < before), default=-1)
+        later = [number for number in self.versions.commits() if base < number < before]
+        parts = [self.snapshots.read(base)] if base >= 0 else []
+        parts += [self.versions.everything(base, before)] if later else []
+        history = reduce(DataFrame.unionByName, parts)
+        if len(later) < UPSERTS_PER_SNAPSHOT:
+            return history
+        self.snapshots.commit(first_per_key(history, self.keys, [F.desc("upsert_no")]), later[-1])
+        return self.snapshots.read(later[-1])
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.keys, [F.desc("upsert_no")]).drop("upsert_no")

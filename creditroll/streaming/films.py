@@ -23,13 +23,16 @@ class FilmTable(FeedJob):
         self.films = KeyedTable(self.table, ["title"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        order = F.struct(F.col("exported_at").isNull(), "exported_at", "feed_id")
+        order = F.struct(F.col("exported_at").isNull(), "exported_at", "feed_id", "batch_time")
         film = F.struct(*[name for name in self.kept_columns if name != "title"])
-        earliest = feed.groupBy("title").agg(F.min_by(film, order).alias("film"))
-        return earliest.select("title", "film.*").select(*self.kept_columns)
+        # In a stream this is the batch's logged start time, which a repeated batch keeps.
+        titles = feed.withColumn("batch_time", F.current_timestamp()).groupBy("title")
+        is_new = F.min_by("batch_time", order) == F.max("batch_time")
+        earliest = titles.agg(F.min_by(film, order).alias("film"), is_new.alias("is_new"))
+        return earliest.select("title", "film.*", "is_new")
 
     def store(self, changes: DataFrame, batch_no: int) -> None:
-        self.films.upsert(changes, batch_no)
+        self.films.upsert(changes.filter("is_new").select(*self.kept_columns), batch_no)
 
     def result(self) -> DataFrame:
         return self.films.current()

@@ -14,7 +14,7 @@ from tests.support.stops import stopped_while_writing
 
 
 def test_commits_replace_or_add_depending_on_the_reader(spark, tmp_path):
-    table = Table(spark, tmp_path / "with space-and-dashes")
+    table = Table(spark, tmp_path / "with space-and-dashes[1]{a,b}")
     for start in (0, 1, 2):
         table.commit(spark.range(start, start + 1))
     assert_same_rows(table.latest(), [(2,)])
@@ -57,6 +57,18 @@ def test_upserts_insert_and_replace_by_key(spark, tmp_path):
     assert_same_rows(table.replaced_by(frames[2], 2), [("a", 0), (None, 1)])
 
 
+def test_a_lookup_reads_a_snapshot_instead_of_all_earlier_upserts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("creditroll.sources.keyed_table.UPSERTS_PER_SNAPSHOT", 3)
+    table = KeyedTable(Table(spark, tmp_path / "table"), ["key"])
+    for number in range(8):
+        rows = local_frame(spark, [(number % 5, number)], "key int, x int")
+        table.upsert(rows, number)
+        if number:
+            replaced = table.replaced_by(rows, number)
+            assert_same_rows(replaced, [(number - 5, number - 5)] * (number >= 5))
+            assert len({Path(file).parent for file in replaced.inputFiles()}) <= 3
+
+
 def test_an_input_table_must_have_its_columns(spark, tmp_path):
     spark.range(1).toDF("row_id").write.parquet(str(tmp_path / "ids"))
     with pytest.raises(ValueError, match="ids lacks the columns: title, release_year"):

@@ -4,8 +4,11 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
+from creditroll.plans.rating_model import fit_rating_model
+from creditroll.plans.segments import SegmentInput, SegmentModel
 from creditroll.queries import streams
 from creditroll.schema import FEED_SCHEMA
+from creditroll.sources.tables import read_credits, read_model_credits
 from creditroll.streaming import arrivals, films
 from creditroll.streaming.feed import STATE_SETTINGS, read_feed
 from tests.support.catalogues import arrow_table, message
@@ -73,6 +76,30 @@ def test_a_late_earlier_export_replaces_a_film_without_a_trace(spark, deliver, t
     assert_same_rows(job.catch_up(deliver([late], [first])), [(2000, "Crime", 4.0, 1.0)])
 
 
+def test_a_message_that_changes_no_film_writes_no_row(spark, deliver, tmp_path):
+    job = films.FilmTable(spark, tmp_path / "job")
+    first, later = (message(day, day, exported_day=day, title="A") for day in (1, 2))
+    job.catch_up(deliver([first], [first], [later]))
+    assert job.table.everything().count() == 1
+
+
+@pytest.mark.parametrize("job", [arrivals.RatingScores, arrivals.SegmentLabels])
+def test_streams_with_a_model_survive_a_stop(
+    spark, deliver, shuffled_batches, awkward_dir, tmp_path, job
+):
+    credits, model = read_credits(spark, awkward_dir), tmp_path / "model"
+    if job is arrivals.RatingScores:
+        fit_rating_model(credits, read_model_credits(spark, awkward_dir)).save(spark, model)
+    else:
+        SegmentModel(SegmentInput.of(credits).points().first(4)).save(spark, model)
+    with stopped_while_writing("table", writes_before=1):
+        job(spark, tmp_path / "job", model).catch_up(deliver(*shuffled_batches[:2]))
+    resumed = job(spark, tmp_path / "job", model).catch_up(deliver(shuffled_batches[2]))
+    whole = job(spark, tmp_path / "whole", model).catch_up(read_feed(spark, tmp_path / "feed"))
+    assert not whole.isEmpty()
+    assert_same_rows(resumed, whole)
+
+
 def test_a_running_job_picks_up_new_files_and_changes_no_setting(spark, deliver, tmp_path):
     job = arrivals.RowsPerYear(spark, tmp_path / "job")
     query = job.start(deliver(), interval="100 milliseconds")
