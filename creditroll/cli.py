@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from creditroll.plans import rating_model, segments
 from creditroll.plans.catalogue import SAMPLED_SHARE, film_table, sample_credits
 from creditroll.plans.deliveries import merge_deliveries
 from creditroll.plans.ingest import Ingest
-from creditroll.plans.report import write_edition
+from creditroll.plans.report import edition_of, write_edition
 from creditroll.queries.index import all_queries
 from creditroll.schema import (
     CREDIT_SCHEMA,
@@ -57,7 +58,7 @@ def _extract(
     path = path or args.credits
     if path.endswith(".csv"):
         fields = StructType([field for field in schema if field.name != "row_id"])
-        return read_csv(spark, path, with_headers(fields, dict(args.header)))
+        return read_csv(spark, path, with_headers(fields, dict(args.header)), args.multi_line)
     ingested = Ingest(spark, path)
     if ingested.rows.commits():
         return ingested.credits().select(*schema.names)
@@ -71,27 +72,28 @@ def _header_option(text: str) -> tuple[str, str]:
     return name, header
 
 
-def _load(spark: SparkSession, args: argparse.Namespace, folder: str) -> tuple[Ingest, int]:
+def _load(spark: SparkSession, args: argparse.Namespace, folder: str) -> Ingest:
     tables = Ingest(spark, folder, with_headers(CREDIT_SCHEMA, dict(args.header)))
     if args.csv:
-        return tables, tables.load_files(args.csv)
-    return tables, tables.load(read_table(spark, args.records, RECORD_SCHEMA))
+        tables.load_files(args.csv, args.multi_line)
+    else:
+        tables.load(read_table(spark, args.records, RECORD_SCHEMA))
+    return tables
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load raw CSV into a typed credits table, and count the problems found."""
-    tables, _ = _load(spark, args, args.out)
+    tables = _load(spark, args, args.out)
     tables.problems.everything().groupBy("problem").count().orderBy("problem").show()
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write all catalogue reports, from raw CSV or from typed credits."""
     if args.credits:
-        sizes = write_edition(_extract(spark, args), args.out)
+        credits = _extract(spark, args)
     else:
-        tables, edition = _load(spark, args, f"{args.out}/extract")
-        sizes = write_edition(tables.credits(), args.out, edition)
-    sizes.show(truncate=False)
+        credits = _load(spark, args, f"{args.out}/extract").credits()
+    write_edition(credits, args.out, edition_of(credits, args.out)).show(truncate=False)
 
 
 def sample(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,8 +108,10 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
         _extract(spark, args),
         _extract(spark, args, args.model_credits, MODEL_EXTRACT_SCHEMA),
         args.out,
+        train_share=args.train_share,
         seed=args.seed,
-        tune=TUNINGS[args.tuning],
+        tune=partial(tune_by_cross_validation, grid=args.cp) if args.cp else TUNINGS[args.tuning],
+        vocabulary_size=args.top_values,
     )
     training.tuning.candidate_table(spark).show()
     training.report().show()
@@ -122,7 +126,16 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def segment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cluster recent director credits, and write the segments, their profiles and their model."""
-    labelled = segments.write_segments(_extract(spark, args), args.out, args.profile)
+    labelled = segments.write_segments(
+        _extract(spark, args),
+        args.out,
+        args.profile,
+        clusters=args.clusters,
+        starts=args.starts,
+        seed=args.seed,
+        first_year=args.first_year,
+        vocabulary_sizes={"country": args.top_countries, "director_name": args.top_directors},
+    )
     segments.mean_ratings(labelled).show()
 
 
@@ -163,6 +176,12 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="COLUMN=HEADER",
         help="the header that a column has in your CSV files, if not the usual one",
     )
+    parser.add_argument(
+        "--single-line",
+        dest="multi_line",
+        action="store_false",
+        help="no CSV field holds a line break, so large files can be read in parallel splits",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, out_help: str, out_required: bool = True) -> argparse.ArgumentParser:
@@ -190,13 +209,29 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = extract_command(train, "folder of the model")
     sub.add_argument("--model-credits", help="the extract to train on; by default the main one")
-    sub.add_argument("--tuning", choices=TUNINGS, default="bootstrap")
+    tuning = sub.add_mutually_exclusive_group()
+    tuning.add_argument("--tuning", choices=TUNINGS, default="bootstrap")
+    tuning.add_argument("--cp", type=float, nargs="+", help="complexities to cross-validate")
+    sub.add_argument("--train-share", type=float, default=rating_model.TRAIN_SHARE)
+    sub.add_argument(
+        "--top-values",
+        type=int,
+        default=rating_model.VOCABULARY_SIZE,
+        help="how many countries, genres and companies the model tells apart",
+    )
     sub.add_argument("--seed", type=int, default=SEED)
 
     sub = extract_command(score, "folder of the predictions")
     sub.add_argument("--model", required=True, help="folder of the rating model")
 
     sub = extract_command(segment, "folder of the segments")
+    sizes = segments.VOCABULARY_SIZES
+    sub.add_argument("--clusters", type=int, default=segments.CLUSTERS)
+    sub.add_argument("--starts", type=int, default=segments.STARTS)
+    sub.add_argument("--seed", type=int, default=segments.SEED)
+    sub.add_argument("--first-year", type=int, default=segments.FIRST_YEAR)
+    sub.add_argument("--top-countries", type=int, default=sizes["country"])
+    sub.add_argument("--top-directors", type=int, default=sizes["director_name"])
     sub.add_argument(
         "--profile",
         type=int,

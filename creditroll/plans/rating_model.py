@@ -35,7 +35,8 @@ from creditroll.schema import EXTRACT_SCHEMA, MODEL_EXTRACT_SCHEMA
 from creditroll.sources.commits import Table
 
 SPEC = TreeSpec("rating", categories=("country", "genre", "company"), numbers=("release_year",))
-VOCABULARY_SIZES = dict.fromkeys(SPEC.categories, 10)
+VOCABULARY_SIZE = 10
+TRAIN_SHARE = 0.7
 
 # `tune_by_bootstrap` or `tune_by_cross_validation`.
 Tuner = Callable[..., TunedTree]
@@ -43,12 +44,13 @@ Tuner = Callable[..., TunedTree]
 
 def vocabulary_table(distinct: DataFrame) -> DataFrame:
     """The countries, genres and companies that the model tells apart, with their credit counts."""
-    return commonest_values(distinct, VOCABULARY_SIZES)
+    return commonest_values(distinct, dict.fromkeys(SPEC.categories, VOCABULARY_SIZE))
 
 
-def vocabularies_of(credits: DataFrame) -> Levels:
+def vocabularies_of(credits: DataFrame, size: int = VOCABULARY_SIZE) -> Levels:
     """The values of `vocabulary_table`, by column."""
-    return fit_vocabularies(distinct_credit_values(credits, *SPEC.categories), VOCABULARY_SIZES)
+    sizes = dict.fromkeys(SPEC.categories, size)
+    return fit_vocabularies(distinct_credit_values(credits, *SPEC.categories), sizes)
 
 
 def usable_rows(model_credits: DataFrame) -> DataFrame:
@@ -157,9 +159,10 @@ def train_rating_model(
     credits: DataFrame,
     model_credits: DataFrame,
     model_path: str | None = None,
-    train_share: float = 0.7,
+    train_share: float = TRAIN_SHARE,
     seed: int = SEED,
     tune: Tuner = tune_by_bootstrap,
+    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> Training:
     """Prepare features, split them, and tune and fit a tree on the training rows alone.
 
@@ -168,7 +171,7 @@ def train_rating_model(
     """
     require_columns(credits, EXTRACT_SCHEMA.names, "The main extract")
     require_columns(model_credits, MODEL_EXTRACT_SCHEMA.names, "The model extract")
-    vocabularies = vocabularies_of(credits)
+    vocabularies = vocabularies_of(credits, vocabulary_size)
     rows = with_split(rating_features(model_credits, vocabularies), train_share, seed)
     tuning = tune(rows.filter(F.col("split_name") == TRAIN), SPEC, seed=seed)
     model = RatingModel(vocabularies, tuning.tree)

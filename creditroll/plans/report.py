@@ -9,14 +9,17 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditroll.frames import local_frame
+from creditroll.frames import columns, local_frame
+from creditroll.functions.fingerprints import fingerprint
 from creditroll.operators.profiling import glance
 from creditroll.operators.sampling import sample_fraction
 from creditroll.plans import profiles, rankings, runtimes, trends
 from creditroll.plans.catalogue import SAMPLED_SHARE, distinct_credits, film_table
 from creditroll.plans.ingest import Ingest
 from creditroll.schema import EXTRACT_SCHEMA
+from creditroll.scratch import materialize
 from creditroll.sources.commits import Table
 from creditroll.sources.csv_export import CsvTable
 
@@ -76,7 +79,20 @@ def write_reports(records: DataFrame, out_dir: str) -> DataFrame:
     return write_edition(ingest.credits(), out_dir, edition)
 
 
-def write_edition(credits: DataFrame, out_dir: str, edition: int = 0) -> DataFrame:
+def edition_of(credits: DataFrame, out_dir: str) -> int:
+    """The edition to write for typed credits: the last one if it had the same rows, else the next."""
+    spark = credits.sparkSession
+    halves = credits.select(*fingerprint(columns(EXTRACT_SCHEMA.names)))
+    sums = [F.sum(F.col(name).cast("decimal(38, 0)")).alias(name) for name in halves.columns]
+    digest, inputs = materialize(halves.agg(*sums)), Table(spark, f"{out_dir}/inputs")
+    following = max(inputs.next_number(), Table(spark, f"{out_dir}/distinct_credits").next_number())
+    if inputs.has(following - 1) and inputs.latest().first() == digest.first():
+        return following - 1
+    inputs.commit(digest, following)
+    return following
+
+
+def write_edition(credits: DataFrame, out_dir: str, edition: int) -> DataFrame:
     """Write the reports on typed credits that the edition still lacks; see `write_reports`.
 
     The two large shuffles, for distinct credits and for films, are done once and stored.

@@ -5,7 +5,7 @@ Rating and year describe the segments but play no part in forming them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,11 +63,15 @@ class SegmentInput:
 
     @classmethod
     def of(
-        cls, credits: DataFrame, extra_columns: Sequence[str] = (), first_year: int = FIRST_YEAR
+        cls,
+        credits: DataFrame,
+        extra_columns: Sequence[str] = (),
+        first_year: int = FIRST_YEAR,
+        vocabulary_sizes: Mapping[str, int] = VOCABULARY_SIZES,
     ) -> SegmentInput:
         directed = director_credits(credits, first_year)
         unlumped = write_scratch(distinct_credit_values(directed, *FEATURES, *extra_columns))
-        return cls(unlumped, fit_vocabularies(unlumped, VOCABULARY_SIZES))
+        return cls(unlumped, fit_vocabularies(unlumped, vocabulary_sizes))
 
     @property
     def features(self) -> DataFrame:
@@ -208,14 +212,22 @@ def join_fanout(features: DataFrame) -> DataFrame:
 
 
 def write_segments(
-    credits: DataFrame, out_dir: str, profiled_clusters: Sequence[int] = PROFILED_CLUSTERS
+    credits: DataFrame,
+    out_dir: str,
+    profiled_clusters: Sequence[int] = PROFILED_CLUSTERS,
+    clusters: int = CLUSTERS,
+    starts: int = STARTS,
+    seed: int = SEED,
+    first_year: int = FIRST_YEAR,
+    vocabulary_sizes: Mapping[str, int] = VOCABULARY_SIZES,
 ) -> DataFrame:
     """Segment an extract, write the labelled rows and the segments' profiles, and return the rows.
 
     Each output is a table under `out_dir` whose newest commit replaces those of earlier runs.
     """
     spark = credits.sparkSession
-    segmentation = segment(SegmentInput.of(credits))
+    source = SegmentInput.of(credits, (), first_year, vocabulary_sizes)
+    segmentation = segment(source, clusters, starts, seed=seed)
     rows = Table(spark, f"{out_dir}/labelled")
     rows.commit(segmentation.labelled)
     labelled = rows.latest()

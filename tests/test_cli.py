@@ -45,9 +45,13 @@ def test_reports_take_csv_with_other_headers_and_their_own_export(spark, tmp_pat
     header = "Id," + HEADER.replace("Viewer Rating", "Score")
     (tmp_path / "raw.csv").write_text(f"{header}\n1,A,1999,7.5\n2,B,1999,8.5\n")
     run("--header=rating=Score", "sample", credits=tmp_path / "raw.csv", fraction=1, out=tmp_path)
-    run("report", credits=tmp_path / "commit-*" / "*.csv", out=tmp_path)
+    run("report", credits=tmp_path / "current" / "*.csv", out=tmp_path)
     assert report_table(spark, tmp_path, "rating_summary").latest().first().mean_rating == 8
 
+    (tmp_path / "raw.csv").write_text(f"{HEADER}\nA,1999,3")
+    run("report", credits=tmp_path / "raw.csv", out=tmp_path)
+    assert report_table(spark, tmp_path, "rating_summary").latest().first().mean_rating == 3
+
 
 def test_a_model_trained_from_csv_scores_films_and_the_feed(spark, small_dir, tmp_path, capsys):
     fields = MODEL_EXTRACT_SCHEMA.fields[:0:-1]
@@ -74,6 +78,22 @@ def test_written_segments_label_the_feed(spark, small_dir, tmp_path):
     assert len(labels) > 1 and labels <= set(range(1, 11))
 
 
+def test_the_number_of_segments_can_be_chosen(spark, small_dir, tmp_path):
+    options = {"clusters": 5, "starts": 2, "seed": 1, "first_year": 2000, "top_countries": 2}
+    run("segment", credits=f"{small_dir}/credits.parquet", out=tmp_path, **options)
+    rows = Table(spark, tmp_path / "labelled").latest().collect()
+    assert {row.cluster_id for row in rows} == {1, 2, 3, 4, 5}
+    assert min(row.release_year for row in rows) >= 2000 and len({r.country for r in rows}) <= 3
+
+
+def test_the_split_and_the_complexities_can_be_chosen(tmp_path, capsys):
+    lines = [f"T{n},{1900 + n},{n % 9},90,Drama,Y,X,x,C,P,actor" for n in range(100)]
+    (tmp_path / "raw.csv").write_text("\n".join([HEADER, *lines]))
+    run("train", credits=tmp_path / "raw.csv", train_share=0.8, cp=0.25, out=tmp_path / "model")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|train|80|" in shown and "|test|20|" in shown and "|1|0.25|" in shown
+
+
 def test_merging_keeps_the_film_table_current(spark, small_dir, tmp_path):
     feed = f"{small_dir}/credit_feed.parquet"
     run("merge", credits=f"{small_dir}/credits.parquet", feed=feed, out=tmp_path)
