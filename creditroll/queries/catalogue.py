@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.operators.joins import complement, lookup_join
+from creditroll.operators.joins import complement
 from creditroll.operators.ordering import sort_order, with_level_codes, with_position
 from creditroll.operators.profiling import values_by_first_appearance
 from creditroll.plans import catalogue
@@ -48,8 +48,7 @@ DISTINCT_CREDITS_SQL = f"WITH {DISTINCT_CREDITS} SELECT * FROM distinct_credits"
 def repeated_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that `distinct_credits` removes, to report back to the extract's supplier."""
     credits = read_credits(spark, data_dir)
-    ids = complement(credits.select("row_id"), catalogue.distinct_credit_values(credits))
-    return lookup_join(credits, ids, ["row_id"])
+    return complement(credits, catalogue.distinct_credit_values(credits))
 
 
 REPEATED_CREDITS_SQL = f"""

@@ -71,7 +71,8 @@ ALL_GENRES_YOY_CHANGE_SQL = f"WITH {_ALL_CHANGES} SELECT * FROM changes"
 
 def low_rated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poorly rated Crime films of 2020, which pulled the genre's mean down, worst first."""
-    return trends.low_rated_titles(read_credits(spark, data_dir))
+    # NaN is below no number, so it need not become null first.
+    return trends.low_rated_titles(read_credits(spark, data_dir, keep_nan=True))
 
 
 LOW_RATED_TITLES_SQL = f"""

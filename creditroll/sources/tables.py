@@ -14,19 +14,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, keep_nan: bool = False
+) -> DataFrame:
     """The schema's columns of a Parquet table, with NaN as null.
 
     The stored schema is read and checked: given one, Spark would fill a missing column with nulls.
+    A filter on a double reaches the scan only with `keep_nan`.
     """
     stored = spark.read.parquet(path)
     require_columns(stored, schema.names, path)
-    return nan_to_null(stored.to(schema))
+    return stored.to(schema) if keep_nan else nan_to_null(stored.to(schema))
 
 
-def read_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_credits(spark: SparkSession, data_dir: str, keep_nan: bool = False) -> DataFrame:
     """The main extract: one row per credit, typed but not cleaned."""
-    return read_table(spark, table_path(data_dir, "credits"), EXTRACT_SCHEMA)
+    return read_table(spark, table_path(data_dir, "credits"), EXTRACT_SCHEMA, keep_nan)
 
 
 def read_model_credits(spark: SparkSession, data_dir: str) -> DataFrame:

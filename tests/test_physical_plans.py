@@ -43,6 +43,15 @@ def test_filters_reach_the_scan(plan_of, name, predicate):
     assert predicate in plan_of(name)
 
 
+def test_the_rating_filter_reaches_the_scan(plan_of, monkeypatch):
+    monkeypatch.setattr("creditroll.plans.trends.with_position", lambda films, _: films)
+    assert "LessThan(rating,5.65)" in plan_of("low_rated_titles")
+
+
+def test_listing_repeats_takes_one_join(plan_of):
+    assert len(re.findall(r"\w+Join ", plan_of("repeated_credits"))) == 1
+
+
 def test_validation_splits_each_record_once(plan_of):
     assert plan_of("extract_problems").count("regexp_extract_all") == 1
 
