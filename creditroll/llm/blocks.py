@@ -27,7 +27,8 @@ def pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     is_stored = np.bitwise_or.reduce(matrix[:, text_bytes:], axis=0) > 0
     planes = np.ascontiguousarray(matrix[:, text_bytes + np.flatnonzero(is_stored)].T)
 
-    compressor = zstandard.ZstdCompressor(level=1)
+    # Only text has repeats that are worth a deeper search.
+    compressor = zstandard.ZstdCompressor(level=3 if text_bytes else 1)
     starts, lengths = runs(buckets)
     blocks = []
     for rows in map(slice, starts, starts + lengths):
