@@ -102,8 +102,10 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group: that of its first document."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance, doc_id, text)
     key = unused_name(docs, "_document")
-    firsts = groups.filter("is_first").select(F.struct("doc_id", "text_hash").alias(key)).distinct()
-    distinct = docs.withColumn(key, document_key(doc_id, text)).dropDuplicates([key])
+    # As text the keys need no cast, so the join reuses the shuffle that merges repeated rows.
+    first_key = F.to_json(F.struct("doc_id", "text_hash")).alias(key)
+    firsts = groups.filter("is_first").select(first_key).distinct()
+    distinct = docs.withColumn(key, F.to_json(document_key(doc_id, text))).dropDuplicates([key])
     return distinct.join(firsts.hint("merge"), key).drop(key)
 
 
