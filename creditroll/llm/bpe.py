@@ -98,6 +98,21 @@ class BpeTokenizer:
         decode = batch_function(lambda: _Decoder(definition), "binary")
         return valid_text(decode(F.coalesce(ids, F.array()).cast("array<int>")).cast("string"))
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the text's `ids` and their `decoded` text, from one Python worker per task."""
+        definition = self._definition
+
+        def prepare():
+            encode, decode = _Encoder(definition), _Decoder(definition)
+
+            def both(texts: pa.Array) -> pa.Array:
+                ids = encode(texts)
+                return pa.StructArray.from_arrays([ids, decode(ids).cast("string")], ["ids", "decoded"])
+
+            return both
+
+        return batch_function(prepare, "ids array<int>, decoded string")(valid_text(text))
+
 
 class _PreTokenIds(dict):
     """The packed ids of any pre-token. It remembers short ones, and starts afresh when full."""
