@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditroll.frames import unused_name
 from creditroll.llm.bpe import BpeTokenizer
 from creditroll.llm.decontamination import drop_contaminated
 from creditroll.llm.expressions import WORD
@@ -56,10 +57,10 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and the `decoded` text to every row. A null text has no tokens."""
-    tokenizer, ids = BpeTokenizer(tokenizer_path(ENCODING_VOCABULARY)), F.col("token_ids")
-    return docs.withColumn("token_ids", tokenizer.encode(F.col("text"))).withColumns(
-        {"n_tokens": F.size(ids).cast("long"), "decoded": tokenizer.decode(ids)}
-    )
+    tokenizer, name = BpeTokenizer(tokenizer_path(ENCODING_VOCABULARY)), unused_name(docs, "_tokens")
+    ids, decoded = F.col(name)["ids"], F.col(name)["decoded"]
+    columns = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded": decoded}
+    return docs.withColumn(name, tokenizer.round_trip(F.col("text"))).withColumns(columns).drop(name)
 
 
 STAGES = [
