@@ -6,15 +6,26 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.llm.arrays import bounded_slices
 
 # Working memory is some tens of times this. Only a single longer value makes a larger piece.
-PIECE_BYTES = 4 * 2**20
+PIECE_BYTES = 5 * 2**20
 _BYTES_PER_ROW = 16
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send about a piece at a time, unless the session has chosen a size of its own.
+
+    Spark holds several copies of a batch outside the heap, and by default allows it 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+
 
 def piece_slices(values: pa.Array) -> Iterator[slice]:
     """Cut strings, binaries or lists of integers, none of them null, between whole values."""
@@ -33,8 +44,11 @@ def batch_function(
     prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
 ) -> Callable[[Column], Column]:
     """A column function. Each task calls `prepare` once and applies what it returns to pieces."""
+    prefer_small_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(prepare(), pieces(batches))
+        yield from map(prepare(), pieces(batches))
+        # The worker outlives the task, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)

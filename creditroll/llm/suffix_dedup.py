@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditroll.frames import column, unused_name
 from creditroll.llm import blocks
 from creditroll.llm.arrays import bytes_and_offsets
-from creditroll.llm.batches import piece_slices
+from creditroll.llm.batches import piece_slices, prefer_small_batches
 from creditroll.llm.expressions import SPANS_TYPE, let, merged_spans, span, text_of
 from creditroll.llm.suffix_sort import SuffixRecords
 from creditroll.operators.joins import lookup_join
@@ -26,10 +26,10 @@ from creditroll.scratch import releasing_shuffles, write_scratch
 
 MIN_BYTES = 50
 
-# A bucket of this many records stands for about 4 MB of text and sorts within 150 MB of memory.
-BUCKET_RECORDS = 250_000
+# A bucket of this many records stands for about 3 MB of text and sorts within 150 MB of memory.
+BUCKET_RECORDS = 200_000
 
-# This bounds the broadcast at about 40 MB. Beyond 4 TB of text, buckets grow instead.
+# This bounds the broadcast at about 40 MB. Beyond 3 TB of text, buckets grow instead.
 MOST_SPLITTERS = 2**20
 
 _SAMPLES_PER_BUCKET = 250
@@ -64,6 +64,7 @@ def with_repeated_spans(
     if ids_repeat:
         texts = texts.dropDuplicates(["doc_id", "version"])
 
+    prefer_small_batches(docs.sparkSession)
     with releasing_shuffles(docs.sparkSession):
         spans = write_scratch(_repeated_spans(texts, SuffixRecords(min_bytes), bucket_records))
     found = unused_name(docs, "_found")
@@ -130,8 +131,9 @@ def _repeated_spans(texts: DataFrame, suffixes: SuffixRecords, bucket_records: i
             yield blocks.pack(buckets, records)
 
     def sort_bucket(bucket):
-        records = np.concatenate(list(blocks.unpack(bucket["block"], suffixes.dtype)))
-        return pa.concat_tables(map(_as_findings, suffixes.repeats(records))).combine_chunks()
+        unpacked = blocks.unpack(bucket["block"], suffixes.dtype)
+        repeats = suffixes.repeats(np.concatenate(list(unpacked)))
+        return pa.concat_tables(map(_as_findings, repeats)).combine_chunks()
 
     buckets = texts.mapInArrow(deal, blocks.BLOCK_SCHEMA).groupBy("bucket")
     findings = write_scratch(buckets.applyInArrow(sort_bucket, _FINDINGS_SCHEMA))
@@ -180,8 +182,8 @@ def _records(batches: Iterable[pa.RecordBatch], suffixes: SuffixRecords) -> Iter
                 held.append(records)
                 count += len(records)
                 if count >= BUCKET_RECORDS:
-                    yield np.concatenate(held)
-                    held, count = [], 0
+                    records, held, count = np.concatenate(held), [], 0
+                    yield records
     if count:
         yield np.concatenate(held)
 

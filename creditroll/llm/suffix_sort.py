@@ -128,24 +128,28 @@ class SuffixRecords:
         The first and last lead may go on in other buckets. Those of their windows that are the
         earliest here are given too, with their bytes as `window`, to be compared across buckets.
         """
-        text = records["text"]
-        lead = _digits(text[:, self.reach : self.length])
-        shape = np.stack([records["first"], records["last"]], axis=1).view(np.uint8)
-        keys = np.hstack([lead, _digits(text[:, self.length :], text[:, : self.reach], shape)])
+        keys = self._sort_keys(records)
         order = multikey_quicksort(keys)
-        records, keys = records.take(order), keys.take(order, axis=0)
+        keys = keys[order]
 
-        is_copy = _has_earlier(keys, records["doc_id"])
-        copies = records[is_copy]
+        is_copy = _has_earlier(keys, records["doc_id"][order])
+        copies = records.take(order[is_copy])
         yield self._spans(copies, copies["first"], copies["last"])
 
         # Records that share a lead without being equal may still share some of their windows.
-        records = records[~is_copy]
-        _, sizes = runs(keys[~is_copy, : lead.shape[1]])
+        _, sizes = runs(keys[~is_copy, : -(-self.lead // 8)])
         groups = np.repeat(np.arange(len(sizes)), sizes)
         on_edge = (groups == 0) | (groups == len(sizes) - 1)
         is_open = on_edge | (sizes[groups] > 1)
-        yield from self._repeated_windows(records[is_open], on_edge[is_open])
+        yield from self._repeated_windows(records.take(order[~is_copy][is_open]), on_edge[is_open])
+
+    def _sort_keys(self, records: np.ndarray) -> np.ndarray:
+        """The digits of the lead, then those of all else in which records can differ."""
+        text = records["text"]
+        padding = np.zeros((len(records), -self.lead % 8), np.uint8)
+        shape = np.stack([records["first"], records["last"]], axis=1).view(np.uint8)
+        before, lead, after = np.hsplit(text, [self.reach, self.length])
+        return np.asfortranarray(_digits(lead, padding, after, before, shape))
 
     def _repeated_windows(
         self, records: np.ndarray, on_edge: np.ndarray
@@ -191,7 +195,7 @@ class SuffixRecords:
 def _digits(*parts: np.ndarray) -> np.ndarray:
     """Rows of bytes as rows of 64-bit numbers that sort the same way."""
     padding = np.zeros((len(parts[0]), -sum(part.shape[1] for part in parts) % 8), np.uint8)
-    return np.ascontiguousarray(np.hstack([*parts, padding])).view(">u8").astype(np.uint64)
+    return np.ascontiguousarray(np.hstack([*parts, padding])).view("<u8").byteswap(inplace=True)
 
 
 def _has_earlier(sorted_keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
