@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.frames import column, columns, constant, distinct_names, local_frame
-from creditroll.functions.indicators import largest_level, one_hot
+from creditroll.functions.indicators import largest_level, level_number, one_hot
 from creditroll.functions.labels import lumped, numbered_repeats, regular_name
 from creditroll.operators.cleaning import drop_columns
-from creditroll.operators.ordering import sort_order
+from creditroll.operators.joins import lookup_join
+from creditroll.operators.ordering import sort_order, with_position
 from creditroll.operators.ranking import top_rows_per_group
+from creditroll.scratch import materialize
 
 Levels = Mapping[str, Sequence[str]]
 
-# Levels travel with every task and each adds an entry to every encoded row.
+# Collected levels travel with every task. A `level_table` has no such limit.
 MOST_LEVELS = 20_000
 
 
@@ -61,12 +63,7 @@ def lump(df: DataFrame, vocabularies: Levels) -> DataFrame:
 
 def fit_levels(df: DataFrame, names: Sequence[str], most_levels: int = MOST_LEVELS) -> Levels:
     """Collect the levels of the named columns, or raise `ValueError` if there are too many."""
-    found = (
-        df.unpivot([], columns(names), "column_name", "level_value")
-        .filter(F.col("level_value").isNotNull())
-        .distinct()
-        .take(most_levels + 1)
-    )
+    found = _distinct_levels(df, names).take(most_levels + 1)
     if len(found) > most_levels:
         raise ValueError(
             f"{', '.join(names)} have more than {most_levels} levels; lump them before encoding"
@@ -77,25 +74,44 @@ def fit_levels(df: DataFrame, names: Sequence[str], most_levels: int = MOST_LEVE
     return levels
 
 
+def _distinct_levels(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = df.unpivot([], columns(names), "column_name", "level_value")
+    return values.filter(F.col("level_value").isNotNull()).distinct()
+
+
 def slots(levels: Levels) -> list[tuple[str, str]]:
     """The column and the level behind each indicator, in the order of the indicators."""
     return [(name, value) for name, values in levels.items() for value in values]
 
 
-def indicator_table(spark: SparkSession, levels: Levels) -> DataFrame:
-    """`slot_no, column_name, level_value, indicator_name` for every indicator.
+def level_table(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """`slot_no, column_name, level_value` for any number of levels, in the order of `slots`."""
+    column_no = level_number(F.col("column_name"), names)
+    found = materialize(_distinct_levels(df, names))
+    numbered = with_position(found, [column_no, "level_value"], "slot_no")
+    return numbered.select(F.col("slot_no").cast("int"), "column_name", "level_value")
+
+
+def with_indicator_names(table: DataFrame) -> DataFrame:
+    """Add an `indicator_name` to each row of a `level_table`.
 
     `Sci Fi` and `Sci-Fi` would share a name, so names are numbered and never parsed back.
     """
-    table = local_frame(
-        spark,
-        [(slot_no, *slot) for slot_no, slot in enumerate(slots(levels), start=1)],
-        "slot_no int, column_name string, level_value string",
-    )
     name = regular_name(F.concat("column_name", "level_value"))
     return table.withColumn("indicator_name", numbered_repeats(name, "slot_no"))
 
 
+def with_indicator_array(df: DataFrame, names: Sequence[str], name: str) -> DataFrame:
+    """Add the `indicator_array` of the columns' own levels, which are joined on, not collected."""
+    table, slot_names = level_table(df, names), [f"_slot_{index}" for index in range(len(names))]
+    for encoded, slot_name in zip(names, slot_names, strict=True):
+        own = table.filter(F.col("column_name") == encoded).select("level_value", "slot_no")
+        df = lookup_join(df, own.toDF(encoded, slot_name), [encoded], "left")
+    zeros, taken = F.array_repeat(F.lit(0), table.count()), F.array(*slot_names)
+    ones = F.transform(zeros, lambda _, at: F.array_position(taken, at + 1) > 0)
+    return df.withColumn(name, ones.cast("array<int>")).drop(*slot_names)
+
+
 def indicator_array(levels: Levels, drop_first: bool = False) -> Column:
     """A row's indicators as one array. A design matrix drops each column's first level."""
     first = 1 if drop_first else 0
@@ -127,5 +143,7 @@ def with_decoded_columns(df: DataFrame, levels: Levels) -> DataFrame:
 
 
 def _indicator_names(spark: SparkSession, levels: Levels) -> list[str]:
-    labels = sorted(indicator_table(spark, levels).collect())
+    rows = [(slot_no, *slot) for slot_no, slot in enumerate(slots(levels), start=1)]
+    table = local_frame(spark, rows, "slot_no int, column_name string, level_value string")
+    labels = sorted(with_indicator_names(table).collect())
     return distinct_names(label.indicator_name for label in labels)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditroll.operators.encoding import indicator_array, indicator_table
+from creditroll.operators.encoding import level_table, with_indicator_array, with_indicator_names
 from creditroll.plans import segments
 from creditroll.plans.segments import CATEGORIES, SegmentInput, segment
 from creditroll.queries.common_sql import DISTINCT_CREDITS, lumped, numbered_repeats, regular_name
@@ -49,7 +49,7 @@ SEGMENT_FEATURES_SQL = f"WITH {_FEATURES} SELECT * EXCLUDE (title) FROM feature_
 
 def indicator_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position and the indicator name of every country, genre and director level."""
-    return indicator_table(spark, _source(spark, data_dir).levels())
+    return with_indicator_names(level_table(_source(spark, data_dir).features, CATEGORIES))
 
 
 INDICATOR_LABELS_SQL = f"""
@@ -73,9 +73,8 @@ def segment_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `operators.encoding.with_decoded_array` turns them back into the three values.
     """
-    source = _source(spark, data_dir)
-    indicators = indicator_array(source.levels()).alias("indicators")
-    return source.features.select("row_id", "rating", "release_year", indicators)
+    encoded = with_indicator_array(_source(spark, data_dir).features, CATEGORIES, "indicators")
+    return encoded.select("row_id", "rating", "release_year", "indicators")
 
 
 _INDICATORS = ", ".join(

@@ -25,6 +25,14 @@ def test_too_many_levels_are_refused_instead_of_cut(spark):
         encoding.fit_levels(df, ["x"], most_levels=4)
 
 
+def test_any_number_of_levels_can_be_numbered_and_encoded(spark):
+    df = spark.range(25_000).selectExpr("id", "format_string('%05d', id) AS genre")
+    table = encoding.level_table(df, ["genre"])
+    assert table.filter("slot_no = int(level_value) + 1").count() == 25_000
+    last = encoding.with_indicator_array(df, ["genre"], "ones").filter("id = 24999").first()
+    assert last.ones == [0] * 24_999 + [1]
+
+
 def test_levels_that_share_a_name_get_numbered_columns(spark):
     df = local_frame(spark, [(1, "Sci-Fi"), (2, "Sci Fi")], "row_id int, genre string")
     encoded = encoding.with_indicator_columns(df, encoding.fit_levels(df, ["genre"]))
