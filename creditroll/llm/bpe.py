@@ -99,7 +99,7 @@ class BpeTokenizer:
         return valid_text(decode(F.coalesce(ids, F.array()).cast("array<int>")).cast("string"))
 
     def round_trip(self, text: Column) -> Column:
-        """A struct of the text's `ids` and their `decoded` text, from one Python worker per task."""
+        """A struct of the text's `ids` and their `decoded` text, in one pass through Python."""
         definition = self._definition
 
         def prepare():
@@ -107,7 +107,8 @@ class BpeTokenizer:
 
             def both(texts: pa.Array) -> pa.Array:
                 ids = encode(texts)
-                return pa.StructArray.from_arrays([ids, decode(ids).cast("string")], ["ids", "decoded"])
+                decoded = decode(ids).cast("string")
+                return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
             return both
 

@@ -62,7 +62,7 @@ class HashArrays:
         return hashes.view(np.int64) % self.shards
 
     def write(self, number: int, hashes: np.ndarray, rows: np.ndarray, share_rows: bool) -> None:
-        """Store a shard. It appears whole or not at all, so a task that writes it can be retried."""
+        """Store a shard. It appears whole or not at all, so its task can be retried."""
         if share_rows:
             numbers = pa.array(hash_rows(rows)).dictionary_encode().indices.to_numpy()
             examples = np.zeros(numbers.max(initial=-1) + 1, np.int64)

@@ -137,7 +137,7 @@ class _Page:
         )
         if tag in CONTAINERS:
             self._add_blanks(1)
-            element.layout = hash((parent.layout, tag, attributes.get("class"), attributes.get("id")))
+            element.layout = hash((parent.layout, tag, *map(attributes.get, ("class", "id"))))
         if not parent.article and (tag == "article" or attributes.get("itemprop") == "articleBody"):
             self._add_blanks(WINDOW_LINES)
             element.article = self.articles = self.articles + 1

@@ -1,4 +1,4 @@
-"""Scanning documents for licence notices, paragraph by paragraph, in the JVM and with no shuffle."""
+"""Scanning documents for licence notices, paragraph by paragraph, in the JVM, with no shuffle."""
 
 from __future__ import annotations
 

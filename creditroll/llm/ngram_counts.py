@@ -55,7 +55,7 @@ class Tokens:
         self.lengths = pc.list_value_length(words).to_numpy().astype(np.int64)
 
     def padded(self, ids: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """All tokens' `ids`, with `order - 1` begin marks before each text, and the tokens' places."""
+        """All tokens' `ids`, with `order - 1` begin marks before each text, and their places."""
         marks_so_far = (order - 1) * np.repeat(np.arange(1, len(self.lengths) + 1), self.lengths)
         places = np.arange(len(self.tokens)) + marks_so_far
         sequence = np.full(places[-1] + 1, BEGIN_ID)
@@ -133,8 +133,9 @@ def _add_up(dealt: DataFrame, table: HashArrays, dtype: np.dtype) -> DataFrame:
             if waiting > max(len(held[0]), _RECORDS_PER_STEP):
                 held, waiting = [_summed(np.concatenate(held))[0]], 0
         records, _ = _summed(np.concatenate(held))
-        block = blocks.pack(np.zeros(len(records), np.uint8), records)["block"].to_pylist() or [None]
-        yield pa.record_batch({"bucket": [key[0].as_py()], "block": pa.array(block, pa.binary())})
+        block = blocks.pack(np.zeros(len(records), np.uint8), records)["block"]
+        block = block if len(block) else pa.nulls(1, pa.binary())
+        yield pa.record_batch({"bucket": [key[0].as_py()], "block": block})
 
     return write_scratch(_every_shard(dealt, table).applyInArrow(add_up, blocks.BLOCK_SCHEMA))
 
@@ -202,7 +203,7 @@ def _summed(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _every_shard(dealt: DataFrame, table: HashArrays) -> GroupedData:
-    """Group by `bucket`, with a row of nulls for each, so that even an empty shard gets its file."""
+    """Group by `bucket`, with a row of nulls for each, so even an empty shard gets its file."""
     numbers = dealt.sparkSession.range(table.shards).toDF("bucket")
     return dealt.unionByName(numbers, allowMissingColumns=True).groupBy("bucket")
 

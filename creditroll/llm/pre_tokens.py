@@ -46,7 +46,8 @@ def library_pre_tokenizer(definition: dict) -> Cutter:
 
     def pre_tokens(text: str) -> list[str]:
         text = library.normalizer.normalize_str(text) if library.normalizer else text
-        return [text[start:stop] for _, (start, stop) in library.pre_tokenizer.pre_tokenize_str(text)]
+        found = library.pre_tokenizer.pre_tokenize_str(text)
+        return [text[start:stop] for _, (start, stop) in found]
 
     return pre_tokens
 

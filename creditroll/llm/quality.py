@@ -1,7 +1,7 @@
 """Quality rules, applied as a cascade that stops at the first rule to reject a document.
 
 Each rule's cost and the documents that it rejects are measured on a sample, and the rules are then
-ordered by rejection per cost. The order decides the work and which rule is named, never the verdict.
+ordered by rejection per cost. The order decides the work and the rule named, never the verdict.
 The cascade is one `CASE` expression in the JVM, with no shuffle of the documents.
 """
 
@@ -142,7 +142,7 @@ def with_quality(
     """Add the name of the rule that rejects each row, or null if the row is kept.
 
     Each measure in `report` is added for all rows, under its function's name, and the cascade
-    reuses it. Rows are judged by their own whole texts, so repeated rows fare alike; a null or empty
+    reuses it. Rows are judged by their whole texts, so repeated rows fare alike; a null or empty
     text has no words. If several rules reject a text, the one named may differ from run to run.
     """
     reported = unused_name(docs, "_measures")

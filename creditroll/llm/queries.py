@@ -210,7 +210,8 @@ WITH texts AS MATERIALIZED (
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
   n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
-  NOT (base_failed OR 10 * n_symbols > n_words OR word_chars NOT BETWEEN 3 * n_words AND 12 * n_words
+  NOT (base_failed OR 10 * n_symbols > n_words
+    OR word_chars NOT BETWEEN 3 * n_words AND 12 * n_words
     OR 10 * n_letter_words < 7 * n_words OR 2 * n_dup_lines > n_lines
     OR n_insults > 1 AND 200 * n_insults > n_words) AS kept
 FROM measured
@@ -218,7 +219,7 @@ FROM measured
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic measures, whether it fails a base rule, and whether all rules keep it."""
+    """Each document's basic measures, whether it fails a base rule, and whether it is kept."""
     report = (
         quality.n_words,
         quality.word_chars,

@@ -103,11 +103,12 @@ def _with_units(rows: DataFrame, largest_whole: float) -> DataFrame:
 
 
 def _grow_tree(units: DataFrame, axes: Sequence[str], shards: int) -> DataFrame:
-    """Add each unit's `shard`. On the way, a node is its first `shard` and its number of `leaves`."""
+    """Add each unit's `shard`. A node is its first `shard` and its number of `leaves`."""
     units = write_scratch(units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
     root_widths = None
     for _ in range((shards - 1).bit_length()):
-        nodes = units.groupBy("shard").agg(F.count("*"), *[_width(units, a) for a in axes]).collect()
+        widths = [_width(units, axis) for axis in axes]
+        nodes = units.groupBy("shard").agg(F.count("*"), *widths).collect()
         root_widths = root_widths or next(iter(nodes), None)
         widest = [(node["shard"], _widest_axis(node, root_widths, axes)) for node in nodes]
         chosen = local_frame(units.sparkSession, widest, "shard int, axis string")

@@ -123,7 +123,8 @@ def _whole_characters(content: Column, spans: Column) -> Column:
 
 def _repeated_spans(texts: DataFrame, suffixes: SuffixRecords, bucket_records: int) -> DataFrame:
     """One row `(doc_id, version, spans)` for each text that repeats anything."""
-    splitters = texts.sparkSession.sparkContext.broadcast(_splitters(texts, suffixes, bucket_records))
+    context = texts.sparkSession.sparkContext
+    splitters = context.broadcast(_splitters(texts, suffixes, bucket_records))
 
     def deal(batches):
         for records in _records(batches, suffixes):
@@ -163,7 +164,8 @@ def _splitters(texts: DataFrame, suffixes: SuffixRecords, bucket_records: int) -
 
     def range_keys(batches):
         for records in _records(batches, suffixes):
-            yield pa.record_batch({"key": pa.array(suffixes.range_keys(records).tolist(), "binary")})
+            keys = suffixes.range_keys(records).tolist()
+            yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
     sample = texts.select("doc_id", "version", F.inline(excerpts))
     keys = with_position(write_scratch(sample.mapInArrow(range_keys, "key binary")), ["key"])

@@ -2,10 +2,10 @@
 
 A *window* is the first `length` bytes of a suffix, which is all that decides whether it repeats.
 Sending every window to be sorted would move fifty times the corpus. Instead each window picks, by
-its own content alone, an *anchor* in its first half (the mod-minimizer of Groot Koerkamp and Pibiri,
-2024). Neighbouring windows mostly pick the same anchor, so one record, the suffix at the anchor with
-the bytes just before it, stands for all of them. Equal windows pick equal anchors, so their records
-share their leading bytes, the *lead*, and become neighbours when sorted. No repeat is lost.
+its own content alone, an *anchor* in its first half (the mod-minimizer of Groot Koerkamp and
+Pibiri, 2024). Neighbouring windows mostly pick the same anchor, so one record, the suffix at the
+anchor with the bytes just before it, stands for all of them. Equal windows pick equal anchors, so
+their records share their leading bytes, the *lead*, and are sorted together. No repeat is lost.
 """
 
 from __future__ import annotations
@@ -41,9 +41,8 @@ def multikey_quicksort(digits: np.ndarray) -> np.ndarray:
         pivots = np.repeat(current[starts + random.integers(sizes)], sizes)
         less, equal = current < pivots, current == pivots
         n_less, n_equal = (np.add.reduceat(side, starts, dtype=np.int64) for side in (less, equal))
-        cursors = np.concatenate(
-            [cursors.compress(less), cursors.compress(equal) + count, cursors.compress(less == equal)]
-        )
+        below, level, above = map(cursors.compress, (less, equal, ~(less | equal)))
+        cursors = np.concatenate([below, level + count, above])
         firsts = np.concatenate([firsts, firsts + n_less, firsts + n_less + n_equal])
         sizes = np.concatenate([n_less, n_equal, sizes - n_less - n_equal])
         depths = np.concatenate([depths, depths + 1, depths])
@@ -51,7 +50,8 @@ def multikey_quicksort(digits: np.ndarray) -> np.ndarray:
         is_open = (sizes > 1) & (depths < width)
         stays = np.repeat(is_open, sizes)
         order[ranges(firsts[~is_open], sizes[~is_open])] = cursors[~stays] % count
-        cursors, firsts, sizes, depths = cursors[stays], *(a[is_open] for a in (firsts, sizes, depths))
+        cursors = cursors[stays]
+        firsts, sizes, depths = firsts[is_open], sizes[is_open], depths[is_open]
     return order
 
 

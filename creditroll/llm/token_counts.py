@@ -90,7 +90,8 @@ class _Counter:
         self.pair_keys, self.pair_ranks, self.pair_results = np.ascontiguousarray(table.T)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        normalized = [self.library.normalize(t).replace(_SPACE_MARK, " ") for t in texts.to_pylist()]
+        marked = map(self.library.normalize, texts.to_pylist())
+        normalized = [text.replace(_SPACE_MARK, " ") for text in marked]
         data, text_bounds = bytes_and_offsets(pa.array(normalized, pa.large_string()))
         # A pre-token is a run of spaces with the word that follows it.
         is_space = data == ord(" ")

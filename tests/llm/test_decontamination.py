@@ -49,7 +49,11 @@ def test_hits_are_extended_to_the_whole_shared_passage(spark, broadcast_bytes):
     docs = with_clashing_columns(documents(spark, rows))
     items = benchmark(spark, [(7, COUNTING), (12, "the END")])
     found = find_contamination(docs, items, broadcast_bytes=broadcast_bytes)
-    expected = [(1, 15, 14, [(1, 15)], [7, 12]), (2, 13, 0, [], []), (3, 22, 21, [(0, 11), (12, 22)], [7])]
+    expected = [
+        (1, 15, 14, [(1, 15)], [7, 12]),
+        (2, 13, 0, [], []),
+        (3, 22, 21, [(0, 11), (12, 22)], [7]),
+    ]
     assert_rows(found, expected)
     assert_plan_lacks(found, "Python|Arrow|Cartesian|NestedLoop")
 

@@ -33,7 +33,8 @@ LAYOUTS = {
         <div>{B}</div><div>End.</div></div><div>Imprint and contact</div>""",
     "an advert in the middle": f"""<div class=top><h1>Title</h1></div><div class=x><p>{A}</p></div>
         <div class=y><p>Buy it now</p></div><div class=x><p>{B}</p><p>End.</p></div>""",
-    "furniture in the article": f"""<article><header><h1><a href=/>Title</a></h1><p>By someone</header>
+    "furniture in the article": f"""<article><header><h1><a href=/>Title</a></h1>
+        <p>By someone</header>
         <div><div><p>{A}</div></div><div class="ad">{NOISE}</div><p hidden>{NOISE}<p>{B}
         <button>Like</button><div style="display: none">{NOISE}</div>End.</article>""",
     "teasers as articles": f"<article><p>{NOISE}</p></article><article>{STORY}</article>",
@@ -49,11 +50,14 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
-    page = "<p>un<b>bro</b>ken &amp;lt; &#233;&#x6F22; 1 < 2\t\n <a href=x>link</a><br>next&nbsp;line"
+    page = "<p>un<b>bro</b>ken &amp;lt; &#233;&#x6F22; 1 < 2\t\n "
+    page += "<a href=x>link</a><br>next&nbsp;line"
     assert extract_main_text(page) == "unbroken &lt; é漢 1 < 2 link next line"
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b><p>", "</p>", "<a href='", '<a x="', "<!--", "<script>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "<b><p>", "</p>", "<a href='", '<a x="', "<!--", "<script>"]
+)
 def test_a_huge_run_of_broken_markup_is_survived(unit):
     assert extract_main_text(f"<p>{C}</p>" + unit * 50_000) == C
 

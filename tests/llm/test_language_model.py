@@ -47,7 +47,8 @@ class TextbookModel:
         lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.words) + 1)
         if not self.totals[gram[:-1]]:
             return lower
-        return (self.counts.get(gram, 0) + self.reserved[gram[:-1]] * lower) / self.totals[gram[:-1]]
+        mass = self.counts.get(gram, 0) + self.reserved[gram[:-1]] * lower
+        return mass / self.totals[gram[:-1]]
 
     def scores(self, text):
         counts = [self.words[token] for token in tokens_of(text)]
@@ -101,7 +102,8 @@ def test_a_stored_model_loads_and_is_not_overwritten(spark, tmp_path):
     # Most of these shards stay empty.
     LanguageModel.train(docs, path, shard_rows=2)
     scored = LanguageModel.load(spark, path).with_scores(docs).first()
-    assert scored.score == pytest.approx(TextbookModel([t for _, t in rows], 3).scores(rows[0][1])[3])
+    textbook = TextbookModel([text for _, text in rows], 3)
+    assert scored.score == pytest.approx(textbook.scores(rows[0][1])[3])
     assert scored["_scores"] == "theirs"
     with pytest.raises(FileExistsError):
         LanguageModel.train(docs, path)

@@ -64,7 +64,8 @@ def test_the_query_finds_the_corpus_notices_and_no_others(spark, medium_dir):
 
 def test_notices_are_located_and_need_a_template_to_be_confirmed(spark, model):
     fragment = "Redistribution and use in source and binary forms are permitted provided that"
-    text = f"{prose(1, 9)} Released under the MIT License.\n\nplain\n{fragment}\nAll rights reserved"
+    first = f"{prose(1, 9)} Released under the MIT License."
+    text = f"{first}\n\nplain\n{fragment}\nAll rights reserved"
     (row,) = with_licences(documents(spark, [(1, text)]), model).collect()
     found = [(notice.paragraph, notice.family, notice.confirmed) for notice in row.licence_notices]
     assert found == [(0, "MIT", True), (2, "BSD", False), (3, "proprietary", True)]
@@ -74,8 +75,9 @@ def test_notices_are_located_and_need_a_template_to_be_confirmed(spark, model):
 def test_odd_rows_state_no_licence_and_keep_their_columns(spark):
     rows = [*odd_rows(), (7, prose(7, 20_000) + "\nMIT License")]
     docs = with_clashing_columns(documents(spark, rows))
-    scanned = with_licences(docs, train_licence_model(docs)).select("doc_id", "licences", "_notices")
-    assert_rows(scanned, [*((number, [], "theirs") for number, _ in rows[:-1]), (7, ["MIT"], "theirs")])
+    scanned = with_licences(docs, train_licence_model(docs))
+    expected = [*((number, [], "theirs") for number, _ in rows[:-1]), (7, ["MIT"], "theirs")]
+    assert_rows(scanned.select("doc_id", "licences", "_notices"), expected)
 
 
 def test_training_does_not_depend_on_how_rows_are_stored(spark, model, corpus_rows):

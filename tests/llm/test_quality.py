@@ -68,7 +68,8 @@ def test_a_rejected_document_meets_no_later_rule(spark, monkeypatch):
 
 def test_filtering_keeps_all_columns_and_stays_in_the_jvm(spark, tmp_path):
     rows = [(1, prose(1)), (1, prose(1)), (None, prose(2)), (2, None), (3, "")]
-    docs = with_clashing_columns(spark.read.parquet(f"{write_corpus(tmp_path, rows)}/documents.parquet"))
+    path = f"{write_corpus(tmp_path, rows)}/documents.parquet"
+    docs = with_clashing_columns(spark.read.parquet(path))
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text", "n_words"), [(*row, "theirs") for row in rows[:3]])

@@ -42,7 +42,9 @@ def test_the_query_equals_brute_force(spark, tmp_path, corpus_rows):
     assert_rows(queries.repeated_passages(spark, write_corpus(tmp_path, rows)), expected)
 
 
-@pytest.mark.parametrize(("length", "alphabet"), [(1, "abcdefgé"), (9, "abé"), (16, "a\0"), (50, "ab")])
+@pytest.mark.parametrize(
+    ("length", "alphabet"), [(1, "abcdefgé"), (9, "abé"), (16, "a\0"), (50, "ab")]
+)
 def test_tiny_buckets_lose_nothing_at_their_edges(spark, many_partitions, length, alphabet):
     draw = random.Random(length)
     motifs = ["".join(draw.choices(alphabet, k=draw.randint(1, 2 * length))) for _ in range(8)]
