@@ -56,11 +56,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens` and the `decoded` text to every row. A null text has no tokens."""
-    tokenizer, name = BpeTokenizer(tokenizer_path(ENCODING_VOCABULARY)), unused_name(docs, "_tokens")
+    """Add `token_ids`, `n_tokens` and the `decoded` text to every row. A null text has none."""
+    tokens = BpeTokenizer(tokenizer_path(ENCODING_VOCABULARY)).round_trip(F.col("text"))
+    name = unused_name(docs, "_tokens")
     ids, decoded = F.col(name)["ids"], F.col(name)["decoded"]
     columns = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "decoded": decoded}
-    return docs.withColumn(name, tokenizer.round_trip(F.col("text"))).withColumns(columns).drop(name)
+    return docs.withColumn(name, tokens).withColumns(columns).drop(name)
 
 
 STAGES = [
