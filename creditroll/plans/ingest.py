@@ -58,7 +58,8 @@ class Ingest:
             self.records.commit(read())
         number = self.load(self.records.latest())
         known = self.records.everything().selectExpr("file_name", "file_size AS known_size")
-        listed = materialize(list_files(self.spark, path).join(known.distinct(), "file_name", "left"))
+        listed = list_files(self.spark, path)
+        listed = materialize(listed.join(known.distinct(), "file_name", "left"))
         _refuse_changed(listed.filter("file_size <> known_size"))
         unseen = listed.filter("known_size IS NULL AND file_size > 0")
         # Spark holds the listing of all files in this process anyway.

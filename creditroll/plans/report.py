@@ -80,7 +80,7 @@ def write_reports(records: DataFrame, out_dir: str) -> DataFrame:
 
 
 def edition_of(credits: DataFrame, out_dir: str) -> int:
-    """The edition to write for typed credits: the last one if it had the same rows, else the next."""
+    """The edition for typed credits: the last one if it had the same rows, else the next."""
     spark = credits.sparkSession
     halves = credits.select(*fingerprint(columns(EXTRACT_SCHEMA.names)))
     sums = [F.sum(F.col(name).cast("decimal(38, 0)")).alias(name) for name in halves.columns]
