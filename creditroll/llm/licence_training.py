@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.frames import constant
+from creditroll.functions.randomness import uniform
 from creditroll.llm import licence_templates as material
 from creditroll.llm.expressions import text_of
 from creditroll.llm.licence_model import LicenceModel, word_ngrams
@@ -44,9 +45,10 @@ def train_licence_model(
     """
     spark = docs.sparkSession
     template_grams = _ngrams_of(spark, [t for texts in material.TEMPLATES.values() for t in texts])
+    sample = _sample(docs, text_of(text), sample_paragraphs, paragraph_break, seed)
     prose = [
         paragraph
-        for paragraph, grams in _sample(docs, text_of(text), sample_paragraphs, paragraph_break, seed)
+        for paragraph, grams in sample
         if all(len(t & grams) < MIN_TEMPLATE_MATCH * len(t) for t in template_grams.values())
     ]
     draw = random.Random(seed)
@@ -132,9 +134,10 @@ def _notices(name: str, draw: random.Random) -> list[str]:
 def _sample(
     docs: DataFrame, text: Column, count: int, paragraph_break: str, seed: int
 ) -> list[tuple[str, set[str]]]:
-    """The paragraphs of least hash, with their n-grams. A task keeps only its own `count` best."""
-    paragraphs = docs.select(F.explode(paragraphs_of(text, paragraph_break)).alias("text"))
-    short = paragraphs.filter(F.octet_length("text") <= LONGEST_SAMPLED)
+    """At most `count` paragraphs, with their n-grams, drawn by hash from about as many texts."""
+    chosen = docs.filter(uniform(F.xxhash64(F.lit(seed), text)) <= count / max(docs.count(), 1))
+    paragraphs = chosen.select(F.explode(paragraphs_of(text, paragraph_break)).alias("text"))
+    short = paragraphs.filter(F.octet_length("text") <= LONGEST_SAMPLED).distinct()
     drawn = short.orderBy(F.xxhash64(F.lit(seed), "text")).limit(count).collect()
     return sorted(_ngrams_of(docs.sparkSession, [paragraph for (paragraph,) in drawn]).items())
 
