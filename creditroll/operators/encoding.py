@@ -104,10 +104,12 @@ def with_indicator_names(table: DataFrame) -> DataFrame:
 def with_indicator_array(df: DataFrame, names: Sequence[str], name: str) -> DataFrame:
     """Add the `indicator_array` of the columns' own levels, which are joined on, not collected."""
     table, slot_names = level_table(df, names), [f"_slot_{index}" for index in range(len(names))]
+    if not (width := table.count()):
+        return df.withColumn(name, F.array().cast("array<int>"))
     for encoded, slot_name in zip(names, slot_names, strict=True):
         own = table.filter(F.col("column_name") == encoded).select("level_value", "slot_no")
         df = lookup_join(df, own.toDF(encoded, slot_name), [encoded], "left")
-    zeros, taken = F.array_repeat(F.lit(0), table.count()), F.array(*slot_names)
+    zeros, taken = F.array_repeat(F.lit(0), width), F.array(*slot_names)
     ones = F.transform(zeros, lambda _, at: F.array_position(taken, at + 1) > 0)
     return df.withColumn(name, ones.cast("array<int>")).drop(*slot_names)
 
