@@ -131,10 +131,14 @@ class HashArrays:
 
 def extend_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more integer each, mixed as in SplitMix64."""
-    mixed = hashes + (values.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ mixed >> 31
+    mixed = (values + 1).view(np.uint64)
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    mixed += hashes
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def hash_rows(rows: np.ndarray) -> np.ndarray:

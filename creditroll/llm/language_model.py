@@ -20,8 +20,8 @@ from creditroll.frames import column, unused_name
 from creditroll.llm.arrays import starts_of
 from creditroll.llm.batches import batch_function
 from creditroll.llm.expressions import valid_text
-from creditroll.llm.hash_arrays import HashArrays, extend_hashes
-from creditroll.llm.ngram_counts import ROW_WIDTH, Tokens, count_ngrams, count_words
+from creditroll.llm.hash_arrays import HashArrays, extend_hashes, hash_rows
+from creditroll.llm.ngram_counts import FIRST_WORD_ID, ROW_WIDTH, Tokens, count_ngrams, count_words
 from creditroll.scratch import releasing_shuffles, scratch_folder
 from creditroll.sources import storage
 
@@ -130,7 +130,7 @@ class LanguageModel:
             per_token = [
                 (counts > 0).astype(np.int64)[tokens.tokens],
                 base[tokens.tokens],
-                np.log10(self._probabilities(*tokens.padded(ids, len(readers)), readers)),
+                np.log10(self._probabilities(tokens, ids, readers)),
             ]
             sums = [np.add.reduceat(values, starts_of(tokens.lengths)) for values in per_token]
             return pa.StructArray.from_arrays([tokens.lengths, *sums], list(SCORE_FIELDS))
@@ -138,17 +138,22 @@ class LanguageModel:
         return score
 
     def _probabilities(
-        self, sequence: np.ndarray, places: np.ndarray, readers: Sequence[Callable]
+        self, tokens: Tokens, ids: np.ndarray, readers: Sequence[Callable]
     ) -> np.ndarray:
-        """The probability of the token at each place, built up from a uniform choice."""
+        """The probability of each token, built up from a uniform choice."""
+        numbers, places = tokens.padded(FIRST_WORD_ID + np.arange(len(ids)), len(readers))
+        ids = np.append(np.arange(FIRST_WORD_ID), ids)
+        word_hashes, sequence, hashes = hash_rows(ids[:, None]), ids[numbers], None
         probabilities = np.full(len(places), 1 / (self.vocabulary_size + 1))
-        hashes = np.zeros(len(sequence), np.uint64)
         contexts = np.array([self.empty_context])
         for look_up, discounts in zip(readers, self.discounts, strict=True):
             total, *continuations = contexts.T
             reserved = sum(d * n for d, n in zip(discounts, continuations, strict=True))
-            hashes = extend_hashes(np.roll(hashes, 1), sequence)
-            rows = look_up(hashes)
+            if hashes is None:
+                hashes, rows = word_hashes[numbers], look_up(word_hashes).take(numbers, axis=0)
+            else:
+                hashes = extend_hashes(np.roll(hashes, 1), sequence)
+                rows = look_up(hashes)
             counts = rows[:, 0].take(places)
             discounted = counts - np.take([0, *discounts], counts, mode="clip")
             # After a context that was never seen, the lower order's probability stands.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditroll.llm import blocks
-from creditroll.llm.arrays import runs
+from creditroll.llm.arrays import ranges, runs
 from creditroll.llm.batches import pieces
 from creditroll.llm.hash_arrays import HashArrays, hash_rows
 from creditroll.scratch import write_scratch
@@ -192,13 +192,14 @@ def _summed(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     hashes = hash_rows(records["words"])
     order = np.argsort(hashes)
-    starts, _ = runs(hashes[order])
-    by_first_word = np.argsort(records["words"][:, 0].take(order[starts]))
-    chosen = order[starts[by_first_word]]
+    starts, sizes = runs(hashes[order])
+    by_first_word = np.argsort(records["words"][:, 0][order[starts]])
+    starts, sizes = starts[by_first_word], sizes[by_first_word]
+    chosen, repeated = order[starts], np.flatnonzero(sizes > 1)
     summed = records.take(chosen)
-    for values, sums in zip(records["row"].T, summed["row"].T, strict=True):
-        if values.any():
-            sums[:] = np.add.reduceat(values.take(order), starts)[by_first_word]
+    copies = records.take(order[ranges(starts[repeated], sizes[repeated])])["row"]
+    so_far = copies.cumsum(axis=0).take(sizes[repeated].cumsum() - 1, axis=0)
+    summed["row"][repeated] = np.diff(so_far, axis=0, prepend=0)
     return summed, hashes[chosen]
 
 
