@@ -1,9 +1,8 @@
 """K-means on one-hot encoded categories.
 
-Rows with equal categories are one point, so they are first reduced to weighted points. A point is
-stored as the slots of its ones, which makes a distance cost one lookup per column however many
-levels there are. Each of Lloyd's iterations is one Spark aggregation that serves all starts; it
-returns whole-number counts, so a fit does not depend on how the rows are partitioned.
+Rows with equal categories are one point, so they are first reduced to weighted points. Each of
+Lloyd's iterations is one Spark aggregation that serves all starts, and a second one if a column is
+wide. Both count in whole numbers, so a fit does not depend on how the rows are partitioned.
 
 The k-means of `pyspark.ml` is not used: it takes neither given starting centres nor a rule for
 ties, and one-hot points are tied all the time.
@@ -14,78 +13,40 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditroll.frames import column, columns, constant, local_frame
-from creditroll.functions.indicators import level_number
 from creditroll.functions.randomness import uniform
+from creditroll.models.centres import (
+    Centres,
+    WideCoordinates,
+    collect_narrow,
+    slot_columns,
+    with_nearest,
+    with_shares,
+)
 from creditroll.operators.cleaning import complete_rows
-from creditroll.operators.encoding import Levels, fit_levels, slots
-from creditroll.operators.joins import lookup_join
+from creditroll.operators.encoding import distinct_levels, slots
+from creditroll.operators.joins import lookup_join, union_all
 from creditroll.operators.ranking import top_rows_per_group
 from creditroll.scratch import materialize
 
-# Squared distances this close to the least count as tied; the lowest-numbered centre wins.
-TIED_DISTANCE = 1e-9
-
 POINTS_PER_TASK = 20_000
 
 
-def _slot_columns(levels: Levels) -> dict[str, Column]:
-    """For each column, the slot of the row's one, from 1; 0 for a value without a level."""
-    found, offset = {}, 0
-    for index, (name, values) in enumerate(levels.items()):
-        number = F.nullif(level_number(column(name), values), F.lit(0))
-        found[f"_slot_{index}"] = F.coalesce(number + offset, F.lit(0))
-        offset += len(values)
-    return found
-
-
-def _with_nearest(df: DataFrame, slot_names: Sequence[str], k: int) -> DataFrame:
-    """Add `cluster_id` and `squared_distance`, given `k` centres in the column `_distance_table`.
+class WideTally(NamedTuple):
+    """What an iteration found in the wide columns. `squares` sums the squared level counts of
+    each cluster, and `total_squares` those of all rows."""
 
-    The expressions are text because every iteration builds them, and text takes one JVM call.
-    """
-    distances, choices = {}, []
-    for index in range(k):
-        name, centre = f"_distance_{index}", f"_distance_table[{index}]"
-        terms = [f"element_at({centre}, -1)", *[f"{centre}[{slot}]" for slot in slot_names]]
-        distances[name] = f"{' + '.join(terms)} AS {name}"
-        choices.append(f"if({name} <= _least + {TIED_DISTANCE}, {index + 1}, NULL)")
-    least = f"array_min(array({', '.join(distances)}))::DOUBLE AS _least"
-    cluster_id = f"coalesce({', '.join([*choices, 'NULL::INT'])})"
-    # A generator keeps a later filter on `cluster_id` from copying the distances into itself.
-    nearest = f"inline(array(struct({cluster_id} AS cluster_id, _least AS squared_distance)))"
-    measured = df.selectExpr("*", *distances.values()).selectExpr("*", least)
-    return measured.selectExpr("*", nearest).drop("_distance_table", "_least", *distances)
-
-
-@dataclass(frozen=True, eq=False)
-class Centres:
-    """A row of `coordinates` per centre, with a column per slot of `levels`."""
-
-    levels: Levels
-    coordinates: np.ndarray
-
-    def distance_table(self) -> list[list[float]]:
-        """Per centre: 0, what a one in each slot adds to the squared distance, and the squared
-        distance of a point without any ones."""
-        return [
-            [0.0, *(1 - 2 * centre).tolist(), float(centre @ centre)] for centre in self.coordinates
-        ]
-
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Add the nearest centre's `cluster_id`, from 1, and the `squared_distance` to it.
-
-        Works on a batch or a stream. A value without a level sets none of its column's indicators.
-        """
-        row_slots = _slot_columns(self.levels)
-        table = constant(self.distance_table(), "array<array<double>>")
-        encoded = df.withColumns({**row_slots, "_distance_table": table})
-        return _with_nearest(encoded, list(row_slots), len(self.coordinates)).drop(*row_slots)
+    means: WideCoordinates | None
+    has_moved: bool
+    squares: Sequence[int]
+    total_squares: int
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,39 +54,49 @@ class Clustering:
     """The outcome of one start: the clusters that its last iteration assigned."""
 
     centres: Centres
+    sizes: np.ndarray
     level_counts: np.ndarray
     first_row_ids: np.ndarray
+    wide: WideTally
     iterations: int
 
-    @property
-    def sizes(self) -> np.ndarray:
-        return self.level_counts.sum(axis=1) // len(self.centres.levels)
-
-    @property
+    @cached_property
     def means(self) -> Centres:
         """Each centre moved to the mean of its rows. A centre without rows stays."""
         sizes = self.sizes[:, None]
         moved = self.level_counts / np.maximum(sizes, 1)
-        return Centres(self.centres.levels, np.where(sizes > 0, moved, self.centres.coordinates))
+        coordinates = np.where(sizes > 0, moved, self.centres.coordinates)
+        return Centres(self.centres.levels, coordinates, self.wide.means)
 
     @property
+    def is_settled(self) -> bool:
+        """Whether every centre is the mean of its rows already."""
+        is_same = np.array_equal(self.means.coordinates, self.centres.coordinates)
+        return is_same and not self.wide.has_moved
+
+    @cached_property
     def within_ss(self) -> list[Fraction]:
         """Each cluster's summed squared distances to its mean."""
-        return [self._sum_of_squares(counts) for counts in self.level_counts]
+        clusters = zip(self.sizes.tolist(), self.level_counts, self.wide.squares, strict=True)
+        return [self._sum_of_squares(*cluster) for cluster in clusters]
 
     @property
     def total_ss(self) -> Fraction:
         """The summed squared distances of all rows to their common mean."""
-        return self._sum_of_squares(self.level_counts.sum(axis=0))
+        size, level_counts = int(self.sizes.sum()), self.level_counts.sum(axis=0)
+        return self._sum_of_squares(size, level_counts, self.wide.total_squares)
 
-    def _sum_of_squares(self, level_counts: np.ndarray) -> Fraction:
-        counts = level_counts.tolist()
-        size = sum(counts) // len(self.centres.levels)
-        return sum(counts) - Fraction(sum(count * count for count in counts), max(size, 1))
+    def _sum_of_squares(self, size: int, level_counts: np.ndarray, wide_squares: int) -> Fraction:
+        ones = size * (len(self.centres.levels) + len(self.centres.share_names))
+        squares = wide_squares + sum(count * count for count in level_counts.tolist())
+        return ones - Fraction(squares, max(size, 1))
 
 
 class Points:
-    """The distinct combinations of some categories, each weighted by its number of rows."""
+    """The distinct combinations of some categories, each weighted by its number of rows.
+
+    `levels` holds the narrow columns only.
+    """
 
     def __init__(self, df: DataFrame, names: Sequence[str], row_id: str = "row_id"):
         combinations = (
@@ -133,11 +104,12 @@ class Points:
             .groupBy(*columns(names))
             .agg(F.count("*").alias("_n"), F.min(column(row_id)).alias("_first_row_id"))
         )
-        stored = materialize(combinations)
-        self.levels = fit_levels(stored, names)
-        row_slots = _slot_columns(self.levels)
-        self._slot_names = list(row_slots)
-        self._table = stored.coalesce(stored.count() // POINTS_PER_TASK + 1).withColumns(row_slots)
+        self.names = list(names)
+        self._stored = materialize(combinations)
+        self.count = self._stored.count()
+        self.levels, _ = collect_narrow(distinct_levels(self._stored, names), names)
+        self._slots = slot_columns(self.levels)
+        self._wide_names = [name for name in names if name not in self.levels]
 
     def first(self, k: int) -> Centres:
         """Centres at the first `k` distinct points in row order, or at all if there are fewer."""
@@ -145,47 +117,38 @@ class Points:
 
     def commonest(self, k: int) -> Centres:
         """Centres at the `k` points with the most rows; ties go to the smaller values."""
-        return self._leading([F.desc("_n"), *self._slot_names], k)
+        return self._leading([F.desc("_n"), *columns(self.names)], k)
 
     def random(self, k: int, starts: int, seed: int) -> list[Centres]:
         """For each start, centres at `k` different points, each drawn as likely as it has rows.
 
-        The draw keeps the smallest exponential keys (Efraimidis and Spirakis 2006).
+        The draw keeps the smallest exponential keys (Efraimidis and Spirakis 2006), so the centres
+        for a smaller `k` are the first of those for a larger one.
         """
-        draw = uniform(F.xxhash64(F.lit(seed), "_start", *columns(self.levels)))
+        values = columns(self.names)
+        draw = uniform(F.xxhash64(F.lit(seed), "_start", *values))
         entries = self._once_per_start(starts).withColumn("_key", -F.log(draw) / F.col("_n"))
-        drawn = top_rows_per_group(entries, ["_start"], ["_key", *self._slot_names], k, "_place")
-        rows = sorted(drawn.select("_start", "_place", *self._slot_names).collect())
+        drawn = top_rows_per_group(entries, ["_start"], ["_key", *values], k, "_place")
+        rows = sorted(drawn.select("_start", "_place", *values).collect())
         if len(rows) < k * starts:
             raise ValueError(
                 f"{k} clusters need at least {k} distinct combinations of "
-                f"{', '.join(self.levels)}, but there are {len(rows) // starts}"
+                f"{', '.join(self.names)}, but there are {len(rows) // starts}"
             )
-        return [self._at([row[2:] for row in rows[i : i + k]]) for i in range(0, len(rows), k)]
+        return [self._at(rows[at : at + k]) for at in range(0, len(rows), k)]
 
     def assign(self, df: DataFrame, centres: Centres) -> DataFrame:
         """`Centres.assign` for the rows behind these points, measuring each point only once."""
-        nearest = centres.assign(self._table.select(*columns(self.levels)))
-        return lookup_join(df, nearest, list(self.levels), "left")
-
-    def _once_per_start(self, starts: int) -> DataFrame:
-        return self._table.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-
-    def _leading(self, order: Sequence[Column | str], k: int) -> Centres:
-        return self._at(self._table.orderBy(*order).limit(k).select(*self._slot_names).collect())
-
-    def _at(self, points: Sequence[Sequence[int]]) -> Centres:
-        coordinates = np.zeros((len(points), len(slots(self.levels))))
-        for centre, point in zip(coordinates, points, strict=True):
-            centre[np.array(point) - 1] = 1
-        return Centres(self.levels, coordinates)
+        nearest = centres.assign(self._stored.select(*columns(self.names)))
+        return lookup_join(df, nearest, self.names, "left")
 
     def refine(
         self, starts: Sequence[Centres], iterations: int, allow_empty: bool = True
     ) -> list[Clustering]:
         """Run Lloyd's algorithm from every start, until it settles or `iterations` are done.
 
-        Without `allow_empty`, a start also ends before an iteration that would empty a cluster.
+        Starts may differ in their number of centres. Without `allow_empty`, a start also ends
+        before an iteration that would empty a cluster.
         """
         outcomes: dict[int, Clustering] = {}
         moving = dict(enumerate(starts))
@@ -198,34 +161,133 @@ class Points:
                 if start in outcomes and not allow_empty and not clustering.sizes.all():
                     continue
                 outcomes[start] = clustering
-                if not np.array_equal(clustering.means.coordinates, clustering.centres.coordinates):
+                if not clustering.is_settled:
                     moving[start] = clustering.means
         return [outcomes[start] for start in range(len(starts))]
 
-    def _iterate(self, starts: Sequence[Centres], iteration: int) -> list[Clustering]:
-        """One iteration. It collects a count per start, cluster and slot: the size of the model."""
-        k, width = starts[0].coordinates.shape
+    @cached_property
+    def _wide_levels(self) -> DataFrame:
+        return materialize(distinct_levels(self._stored, self._wide_names))
+
+    def _once_per_start(self, starts: int) -> DataFrame:
+        points = self._stored.coalesce(self.count // POINTS_PER_TASK + 1).withColumns(self._slots)
+        return points.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+
+    def _leading(self, order: Sequence[Column | str], k: int) -> Centres:
+        return self._at(self._stored.orderBy(*order).limit(k).collect())
+
+    def _at(self, points: Sequence[Row]) -> Centres:
+        values = {name: [point[name] for point in points] for name in self.names}
+        ones = [[value == level for value in values[name]] for name, level in slots(self.levels)]
+        coordinates = np.array(ones, dtype=float).reshape(len(ones), len(points)).T
+        if not self._wide_names:
+            return Centres(self.levels, coordinates)
+        chosen = constant(values, "map<string, array<string>>")[F.col("column_name")]
+        shares = F.transform(chosen, lambda value: (value == F.col("level_value")).cast("double"))
+        table = self._wide_levels.withColumn("shares", shares)
+        lengths = np.full(len(points), float(len(self._wide_names)))
+        return Centres(self.levels, coordinates, WideCoordinates(self._wide_names, table, lengths))
+
+    def _with_centres(
+        self, entries: DataFrame, starts: Sequence[Centres]
+    ) -> tuple[DataFrame, list[str]]:
+        """Join each entry to the centres of its `_start`, and give the SQL of its distances."""
+        k = max(map(len, starts))
+        if self._wide_names:
+            shares = union_all(
+                start.wide.table.withColumn("_start", F.lit(index))
+                for index, start in enumerate(starts)
+            )
+            entries = with_shares(entries, shares, self._wide_names, by=["_start"])
         tables = local_frame(
-            self._table.sparkSession,
-            enumerate(start.distance_table() for start in starts),
+            entries.sparkSession,
+            enumerate(start.distance_table(k) for start in starts),
             "_start int, _distance_table array<array<double>>",
         )
-        entries = self._once_per_start(len(starts)).join(F.broadcast(tables), "_start")
-        counts = (
-            _with_nearest(entries, self._slot_names, k)
-            .withColumn("_slot", F.explode(F.array(*self._slot_names)))
+        return entries.join(F.broadcast(tables), "_start"), starts[0].distances(k)
+
+    def _iterate(self, starts: Sequence[Centres], iteration: int) -> list[Clustering]:
+        assigned = with_nearest(*self._with_centres(self._once_per_start(len(starts)), starts))
+        if self._wide_names:
+            assigned = materialize(assigned)
+        counts, first_row_ids = self._count_slots(assigned, starts)
+        sizes, level_counts = counts[:, :, 0], counts[:, :, 1:]
+        if self._wide_names:
+            tallies = _tally_wide(assigned, starts, sizes)
+        else:
+            tallies = [WideTally(None, False, [0] * len(start), 0) for start in starts]
+        outcomes = zip(starts, tallies, sizes, level_counts, first_row_ids, strict=True)
+        return [
+            Clustering(start, *[values[: len(start)] for values in per_cluster], tally, iteration)
+            for start, tally, *per_cluster in outcomes
+        ]
+
+    def _count_slots(
+        self, assigned: DataFrame, starts: Sequence[Centres]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per start and cluster, the rows in each narrow slot (slot 0: all) and the first row."""
+        found = (
+            assigned.withColumn("_slot", F.explode(F.array(F.lit(0), *self._slots)))
             .groupBy("_start", "cluster_id", "_slot")
             .agg(F.sum("_n"), F.min("_first_row_id"))
         )
-        start, cluster, slot, n, first = [values.to_numpy() for values in counts.toArrow()]
-        level_counts = np.zeros((len(starts), k, width), dtype=np.int64)
-        level_counts[start, cluster - 1, slot - 1] = n
-        first_row_ids = np.full((len(starts), k), np.iinfo(np.int64).max)
+        start, cluster, slot, n, first = [values.to_numpy() for values in found.toArrow()]
+        shape = len(starts), max(map(len, starts))
+        counts = np.zeros((*shape, 1 + len(slots(self.levels))), dtype=np.int64)
+        counts[start, cluster - 1, slot] = n
+        first_row_ids = np.full(shape, np.iinfo(np.int64).max)
         np.minimum.at(first_row_ids, (start, cluster - 1), first)
-        return [
-            Clustering(*outcome, iteration)
-            for outcome in zip(starts, level_counts, first_row_ids, strict=True)
-        ]
+        return counts, first_row_ids
+
+
+def _tally_wide(
+    assigned: DataFrame, starts: Sequence[Centres], sizes: np.ndarray
+) -> list[WideTally]:
+    """Move the wide coordinates of all starts. Only a few sums per centre are collected."""
+    k, table = sizes.shape[1], materialize(_count_wide_levels(assigned, starts[0], sizes))
+    counts = [F.col("total"), *[F.col("counts")[index] for index in range(k)]]
+    summaries = table.groupBy("_start").agg(
+        F.bool_or(F.col("shares") != F.col("previous")),
+        *[F.sum(count.cast("decimal(19, 0)") * count) for count in counts],
+    )
+    tallies = []
+    for index, has_moved, total_squares, *sums in sorted(summaries.collect()):
+        before, squares = starts[index].wide, [int(value) for value in sums[: len(starts[index])]]
+        lengths = before.squared_lengths.copy()
+        for cluster in np.flatnonzero(sizes[index]):
+            lengths[cluster] = squares[cluster] / int(sizes[index, cluster]) ** 2
+        own = table.filter(F.col("_start") == index).select(*before.table.columns)
+        means = WideCoordinates(before.names, own, lengths)
+        tallies.append(WideTally(means, has_moved, squares, int(total_squares)))
+    return tallies
+
+
+def _count_wide_levels(assigned: DataFrame, centres: Centres, sizes: np.ndarray) -> DataFrame:
+    """Per start and wide level: its `counts` by cluster, and its `previous` and new `shares`."""
+    levels = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            column(name).alias("level_value"),
+            F.col(shares).alias("previous"),
+        )
+        for name, shares in zip(centres.wide.names, centres.share_names, strict=True)
+    ]
+    counts = [f"sum(if(cluster_id = {index + 1}, _n, 0))" for index in range(sizes.shape[1])]
+    size = constant(sizes.tolist(), "array<array<bigint>>")[F.col("_start")]
+
+    def moved(share: Column, cluster: Column) -> Column:
+        return F.coalesce(F.try_divide(F.col("counts")[cluster], size[cluster]), share)
+
+    return (
+        assigned.select("_start", "cluster_id", "_n", F.inline(F.array(*levels)))
+        .groupBy("_start", "column_name", "level_value")
+        .agg(
+            F.array(*map(F.expr, counts)).alias("counts"),
+            F.sum("_n").alias("total"),
+            F.first("previous").alias("previous"),
+        )
+        .withColumn("shares", F.transform("previous", moved))
+    )
 
 
 @dataclass(frozen=True)
@@ -246,9 +308,19 @@ class KMeansFit:
         best = self.best
         return np.lexsort((best.first_row_ids, -best.sizes)).tolist()
 
+    @property
+    def numbers(self) -> list[int]:
+        """For each index in the arrays of `best`, the number of its cluster."""
+        return (np.argsort(self.order) + 1).tolist()
+
+    @property
+    def means(self) -> Centres:
+        """The means of cluster 1, 2 and so on."""
+        return self.best.means.take(self.order)
+
     def label(self, df: DataFrame) -> DataFrame:
         """Add `cluster_id` to rows that were clustered."""
-        numbers = constant((np.argsort(self.order) + 1).tolist(), "array<int>")
+        numbers = constant(self.numbers, "array<int>")
         assigned = self.points.assign(df, self.best.centres).drop("squared_distance")
         return assigned.withColumn("cluster_id", numbers[F.col("cluster_id") - 1])
 

@@ -63,7 +63,7 @@ def lump(df: DataFrame, vocabularies: Levels) -> DataFrame:
 
 def fit_levels(df: DataFrame, names: Sequence[str], most_levels: int = MOST_LEVELS) -> Levels:
     """Collect the levels of the named columns, or raise `ValueError` if there are too many."""
-    found = _distinct_levels(df, names).take(most_levels + 1)
+    found = distinct_levels(df, names).take(most_levels + 1)
     if len(found) > most_levels:
         raise ValueError(
             f"{', '.join(names)} have more than {most_levels} levels; lump them before encoding"
@@ -74,7 +74,8 @@ def fit_levels(df: DataFrame, names: Sequence[str], most_levels: int = MOST_LEVE
     return levels
 
 
-def _distinct_levels(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def distinct_levels(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """`column_name, level_value` for every level of the named columns, in no order."""
     values = df.unpivot([], columns(names), "column_name", "level_value")
     return values.filter(F.col("level_value").isNotNull()).distinct()
 
@@ -87,7 +88,7 @@ def slots(levels: Levels) -> list[tuple[str, str]]:
 def level_table(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """`slot_no, column_name, level_value` for any number of levels, in the order of `slots`."""
     column_no = level_number(F.col("column_name"), names)
-    found = materialize(_distinct_levels(df, names))
+    found = materialize(distinct_levels(df, names))
     numbered = with_position(found, [column_no, "level_value"], "slot_no")
     return numbered.select(F.col("slot_no").cast("int"), "column_name", "level_value")
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,12 +52,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a table that has one row per key and is probably, but not surely, small.
 
-    The table is measured. It is broadcast if it fits, and joined by `balanced_join` if not.
+    The table is measured. It is broadcast if it fits, and joined by `balanced_join` if not. The
+    keys of a stream cannot be counted in advance, so each of its batches is joined without salt.
     """
     table = materialize(table)
     if size_in_bytes(table) <= broadcast_bytes:
         return null_safe_join(rows, F.broadcast(table), keys, how)
     log.info("The lookup table on %s is too large to broadcast", ", ".join(keys))
+    if rows.isStreaming:
+        return null_safe_join(rows, table.hint("merge"), keys, how)
     return balanced_join(rows, table, keys, how)
 
 
@@ -136,3 +140,8 @@ def possible_matches(
 def complement(df: DataFrame, chosen: DataFrame, row_id: str = "row_id") -> DataFrame:
     """The rows that were not chosen, by identity: an equal row with another id stays."""
     return df.join(chosen.select(column(row_id)), row_id, "left_anti").select(*columns(df.columns))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns."""
+    return reduce(DataFrame.unionByName, frames)

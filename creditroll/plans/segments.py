@@ -8,15 +8,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.frames import local_frame
+from creditroll.frames import constant, local_frame
 from creditroll.functions.labels import OTHER
-from creditroll.models.kmeans import Centres, Clustering, KMeansFit, Points, fit_kmeans
+from creditroll.models.centres import Centres
+from creditroll.models.kmeans import Clustering, KMeansFit, Points, fit_kmeans
 from creditroll.operators.cleaning import complete_rows, drop_rows_with_value, first_per_key
-from creditroll.operators.encoding import Levels, fit_levels, fit_vocabularies, lump, slots
+from creditroll.operators.encoding import Levels, fit_vocabularies, lump
 from creditroll.operators.joins import balanced_join
 from creditroll.operators.ordering import sort_order
 from creditroll.operators.profiling import distinct_counts
@@ -78,9 +78,6 @@ class SegmentInput:
         """The credits with rare countries and directors as `Other`."""
         return lump(self.unlumped, self.vocabularies)
 
-    def levels(self) -> Levels:
-        return fit_levels(self.features, CATEGORIES)
-
     def points(self) -> Points:
         return Points(self.features, CATEGORIES)
 
@@ -105,16 +102,14 @@ class Segmentation:
 
     def centres(self) -> DataFrame:
         """The share of each segment's rows that have each level."""
-        sizes, means = self.fit.best.sizes.tolist(), self.fit.best.means
-        rows = [
-            (number, *slot, float(share), sizes[index])
-            for number, index in self._numbered()
-            for slot, share in zip(slots(means.levels), means.coordinates[index], strict=True)
-        ]
-        return self._frame(
-            rows,
-            "cluster_id int, column_name string, level_value string, centre double, "
-            "cluster_rows bigint",
+        means = self.fit.means.to_frame(self.source.unlumped.sparkSession)
+        sizes = constant(self.fit.best.sizes[self.fit.order].tolist(), "array<bigint>")
+        return means.select("*", F.posexplode("shares").alias("index", "centre")).select(
+            (F.col("index") + 1).alias("cluster_id"),
+            "column_name",
+            "level_value",
+            "centre",
+            sizes[F.col("index")].alias("cluster_rows"),
         )
 
     def starts(self) -> DataFrame:
@@ -238,9 +233,7 @@ def write_segments(
     }
     for name, profile in profiles.items():
         Table(spark, f"{out_dir}/{name}").commit(profile)
-    means = segmentation.fit.best.means
-    numbered = Centres(means.levels, means.coordinates[segmentation.fit.order])
-    SegmentModel(numbered).save(spark, f"{out_dir}/model")
+    SegmentModel(segmentation.fit.means).save(spark, f"{out_dir}/model")
     return labelled
 
 
@@ -252,18 +245,22 @@ class SegmentModel:
 
     def label(self, credits: DataFrame) -> DataFrame:
         """The `director_credits` of a batch or stream, lumped and with the nearest `cluster_id`."""
-        known = {name: self.centres.levels[name] for name in VOCABULARY_SIZES}
+        known = self._vocabularies(credits.sparkSession)
         return self.centres.assign(lump(director_credits(credits), known))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the model at `path`."""
-        row = (dict(self.centres.levels), self.centres.coordinates.tolist())
-        schema = "levels map<string, array<string>>, centres array<array<double>>"
-        Table(spark, path).commit(local_frame(spark, [row], schema))
+        """Replace the model at `path`: a row per level, with its share of each segment."""
+        Table(spark, path).commit(self.centres.to_frame(spark))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SegmentModel:
         """The model last saved at `path`."""
-        saved = Table(spark, path).latest().first()
-        levels = {name: saved.levels[name] for name in CATEGORIES}
-        return cls(Centres(levels, np.array(saved.centres)))
+        return cls(Centres.from_frame(Table(spark, path).latest(), CATEGORIES))
+
+    def _vocabularies(self, spark: SparkSession) -> Levels:
+        """The levels of the lumped columns, which the vocabulary sizes of the fit bound."""
+        known = {name: [] for name in VOCABULARY_SIZES}
+        levels = self.centres.to_frame(spark).select("column_name", "level_value")
+        for name, value in levels.filter(F.col("column_name").isin(list(known))).collect():
+            known[name].append(value)
+        return known

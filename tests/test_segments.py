@@ -1,3 +1,4 @@
+import math
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -6,7 +7,9 @@ import pytest
 
 from creditroll.frames import local_frame
 from creditroll.models import kmeans
-from creditroll.models.kmeans import Centres, Points, fit_kmeans
+from creditroll.models.centres import Centres
+from creditroll.models.kmeans import Points, fit_kmeans
+from creditroll.operators import joins
 from creditroll.plans.segments import CATEGORIES, FEATURES, SegmentModel, write_segments
 from creditroll.queries import segments, streams
 from creditroll.queries.common_sql import FEED_ROWS
@@ -69,6 +72,63 @@ def test_a_fit_does_not_depend_on_partitions(spark, many_partitions, monkeypatch
         assert np.array_equal(one.level_counts, other.level_counts)
 
 
+@pytest.mark.parametrize("wide_levels, narrow", [(5, ["x", "z"]), (1, [])])
+def test_wide_columns_give_the_same_fit(spark, monkeypatch, wide_levels, narrow):
+    rng = np.random.default_rng(2)
+    letters = list("aab"), list("aabcdefg"), list("abc")
+    df, names = words(spark, ["".join(map(rng.choice, letters)) for _ in range(200)])
+    unseen, _ = words(spark, ["aab", "a?c", "???"])
+
+    def outcome():
+        fit = fit_kmeans(Points(df, names), k=3, starts=2, iterations=3, seed=1)
+        starts = [(start.within_ss, start.total_ss, start.iterations) for start in fit.starts]
+        means = fit.means.to_frame(spark)
+        tables = fit.label(df), means, Centres.from_frame(means, names).assign(unseen)
+        return list(fit.points.levels), starts, [table.collect() for table in tables]
+
+    _, expected_starts, expected_tables = outcome()
+    monkeypatch.setattr("creditroll.models.centres.WIDE_LEVELS", wide_levels)
+    collected, starts, tables = outcome()
+    assert (collected, starts) == (narrow, expected_starts)
+    for table, expected in zip(tables, expected_tables, strict=True):
+        assert_same_rows(table, expected)
+
+
+def test_a_wide_centre_without_rows_stays_where_it_is(spark, monkeypatch):
+    monkeypatch.setattr("creditroll.models.centres.WIDE_LEVELS", 1)
+    df, names = words(spark, list("aaab"))
+    table = Centres({"x": ["a", "b"]}, np.array([[1.0, 0.0], [9.0, 9.0]])).to_frame(spark)
+    (clustering,) = Points(df, names).refine([Centres.from_frame(table, names)], iterations=10)
+    expected = [("x", "a", [0.75, 9.0]), ("x", "b", [0.25, 9.0])]
+    assert_same_rows(clustering.means.to_frame(spark), expected)
+    assert clustering.iterations == 2
+
+
+def test_a_stream_is_assigned_to_centres_that_are_too_large_to_broadcast(
+    spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("creditroll.models.centres.WIDE_LEVELS", 1)
+    monkeypatch.setattr(joins, "size_in_bytes", lambda df: math.inf)
+    df, names = words(spark, list("abc"))
+    df.write.parquet(f"{tmp_path}/in")
+    arriving = spark.readStream.schema(df.schema).parquet(f"{tmp_path}/in")
+    writer = Points(df, names).first(2).assign(arriving).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log").awaitTermination()
+    expected = [(0, "a", 1, 0.0), (1, "b", 2, 0.0), (2, "c", 1, 2.0)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
+def test_a_catalogue_with_25000_genres_is_segmented_without_collecting_them(spark, tmp_path):
+    rows = [credit(i, genre=f"g{i}", country="AB"[i % 5 == 0]) for i in range(25_000)]
+    labelled = write_segments(frame(spark, rows), str(tmp_path), clusters=2)
+    sizes = labelled.groupBy("cluster_id", "country").count()
+    assert_same_rows(sizes, [(1, "A", 20_000), (2, "B", 5_000)])
+    model = SegmentModel.load(spark, tmp_path / "model")
+    assert "genre" not in model.centres.levels and model.centres.wide.table.count() == 25_000
+    relabelled = model.label(frame(spark, rows[:2])).select("row_id", "cluster_id")
+    assert_same_rows(relabelled, [(0, 2), (1, 1)])
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_refinement_and_its_stream_equal_lloyds_algorithm_on_single_rows(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
