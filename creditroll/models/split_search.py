@@ -1,8 +1,8 @@
 """The Spark side of tree fitting: score every test of many nodes of many trees in one pass.
 
 The rows are read once and reduced to cells, one per tree and combination of predictor values. A
-pass joins the cells to the regions of the nodes being searched, sums a histogram per node and
-predictor, and collects the best test of each histogram, after Panda et al. (2009).
+pass routes the cells to the nodes being searched, sums a histogram per node and predictor, and
+collects the best test of each histogram, after Panda et al. (2009).
 
 MLlib's tree is not used: it takes thresholds from a sample, cannot prune by complexity, and needs
 a separate run over the rows for each resample.
@@ -10,20 +10,21 @@ a separate run over the rows for each resample.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.frames import column, columns, constant, local_frame
 from creditroll.functions.arithmetic import ROUNDING_SLACK
 from creditroll.functions.indicators import level_number
 from creditroll.models.tree import Node, Split
+from creditroll.models.tree_routing import CodeTest, Routes
 from creditroll.operators.cleaning import complete_rows
 from creditroll.operators.encoding import fit_levels
 from creditroll.scratch import materialize
@@ -66,7 +67,7 @@ _TESTS = """
 
 _BEST_TEST_PER_PREDICTOR = f"""{_TESTS},
     compared AS (SELECT *, max(gain) OVER (PARTITION BY node_no, predictor) AS best FROM tests)
-    SELECT node_no, predictor, min(value) AS value, min(threshold) AS threshold,
+    SELECT node_no, predictor, max(gain) AS gain, min(value) AS value, min(threshold) AS threshold,
         min_by(n, value) AS n, min_by(total, value) AS total,
         min_by(whole_squares, value) AS whole_squares, min_by(rest_squares, value) AS rest_squares,
         min_by(cell_squares, value) AS cell_squares
@@ -163,17 +164,15 @@ class SplitSearch:
         cells = materialize(self._sum_cells())
         sums = [F.sum(name).alias(name) for name in _SUMMED]
         trees = cells.groupBy("tree_no").agg(F.count("*").alias("cells"), *sums).collect()
-        self.roots = {tree.tree_no: self._to_sums(tree) for tree in trees}
+        self.roots = {tree.tree_no: self._to_sums(tree.asDict()) for tree in trees}
         self._cells = cells.coalesce(sum(tree.cells for tree in trees) // CELLS_PER_TASK + 1)
 
     def best_splits(self, nodes: Sequence[OpenNode]) -> list[Finding | None]:
         """For each node the allowed test that lowers its error most, or None if none does."""
-        findings = [[] for _ in nodes]
-        for test in sorted(self._search(_BEST_TEST_PER_PREDICTOR, nodes).collect()):
-            passing = self._to_sums(test)
-            failing = nodes[test.node_no].sums.without(passing)
-            findings[test.node_no].append(Finding(self._to_split(test), passing, failing))
-        return [min(found, key=Finding.remaining_error, default=None) for found in findings]
+        tests = [[] for _ in nodes]
+        for test in self._search(_BEST_TEST_PER_PREDICTOR, nodes).toArrow().to_pylist():
+            tests[test["node_no"]].append(test)
+        return [self._best_of(found, node) for found, node in zip(tests, nodes, strict=True)]
 
     def first_splits(self) -> DataFrame:
         """Every allowed test on all rows, with the share of the squared error that it removes."""
@@ -209,7 +208,11 @@ class SplitSearch:
             F.posexplode("_held_out").alias("tree_no", "n"),
         )
         labels = "candidate_no int, prediction double"
-        return self._join_regions(held_out.filter(F.col("n") > 0), leaves, labels)
+        nodes = [
+            (tree_no, candidate_no, path, (candidate_no, prediction))
+            for tree_no, candidate_no, prediction, path in leaves
+        ]
+        return self._join_nodes(held_out.filter(F.col("n") > 0), nodes, labels)
 
     def _sum_cells(self) -> DataFrame:
         n, written = F.col("n"), F.col("_target").cast("decimal(27, 9)")
@@ -233,57 +236,49 @@ class SplitSearch:
 
     def _search(self, statement: str, nodes: Sequence[OpenNode]) -> DataFrame:
         labelled = [
-            (tree_no, node_no, sums.n, Decimal(int(sums.total * SCALE)), path)
+            (tree_no, None, path, (node_no, sums.n, Decimal(int(sums.total * SCALE))))
             for node_no, (tree_no, path, sums) in enumerate(nodes)
         ]
         labels = "node_no int, node_n bigint, node_total decimal(38, 0)"
-        cells = self._join_regions(self._cells, labelled, labels)
+        cells = self._join_nodes(self._cells, labelled, labels)
         settings = {"categories": len(self._levels), "leaf": max(self.spec.least_rows_per_leaf, 1)}
         return cells.sparkSession.sql(statement, args=settings, cells=cells)
 
-    def _join_regions(self, df: DataFrame, nodes: Iterable[tuple], labels: str) -> DataFrame:
-        """Join rows to the nodes whose region holds them.
-
-        A node is `(tree_no, *labels, path)`. Its region says which levels and which interval of
-        numbers its path allows. Being data, regions leave the plan the same from pass to pass.
-        """
-        fields, inside = ["region_tree_no int", labels], ["tree_no = region_tree_no"]
-        for index, name in enumerate(self.spec.predictors):
-            allowed, code = f"allowed_{index}", f"codes[{index}]"
-            if name in self._levels:
-                fields.append(f"{allowed} array<boolean>")
-                inside.append(f"{allowed}[int({code}) - 1]")
-            else:
-                fields.append(f"{allowed} array<double>")
-                inside.append(f"{allowed}[0] <= {code} AND {code} < {allowed}[1]")
-        rows = [
-            (*node, *[self._allowed(name, path) for name in self.spec.predictors])
-            for *node, path in nodes
-        ]
-        regions = local_frame(df.sparkSession, rows, ", ".join(fields))
-        return df.join(F.broadcast(regions), F.expr(" AND ".join(inside)))
-
-    def _allowed(self, name: str, path: Path) -> list:
-        tests = [(split, passed) for split, passed in path if split.column == name]
-        if name in self._levels:
-            return [
-                all((level == split.level) == passed for split, passed in tests)
-                for level in self._levels[name]
-            ]
-        return [
-            max((split.threshold for split, passed in tests if not passed), default=-math.inf),
-            min((split.threshold for split, passed in tests if passed), default=math.inf),
-        ]
-
-    def _to_sums(self, row: Row) -> Sums:
-        squares = int(row.whole_squares) + Fraction(row.rest_squares) / SCALE**2
-        return Sums(row.n, Fraction(row.total) / SCALE, squares, row.cell_squares / SCALE**2)
-
-    def _to_split(self, test: Row) -> Split:
-        name = self.spec.predictors[test.predictor]
+    def _join_nodes(self, df: DataFrame, nodes: Iterable[tuple], schema: str) -> DataFrame:
+        """Give rows the labels of the nodes that they reach: `(tree_no, walk, path, labels)`."""
+        routes, stops, coded = Routes(self.n_trees), [], cache(self._to_code_test)
+        for tree_no, walk, path, labels in nodes:
+            tests = [(coded(split), passed) for split, passed in path]
+            stops.append((routes.add(tree_no, walk, tests), *labels))
+        labelled = local_frame(df.sparkSession, stops, f"stop int, {schema}")
+        return routes.with_stops(df).join(F.broadcast(labelled), "stop")
+
+    def _to_code_test(self, split: Split) -> CodeTest:
+        predictor = self.spec.predictors.index(split.column)
+        if split.column in self._levels:
+            return CodeTest(predictor, self._levels[split.column].index(split.level) + 1, sign=0)
+        return CodeTest(predictor, split.threshold, sign=-1)
+
+    def _best_of(self, tests: Sequence[dict], node: OpenNode) -> Finding | None:
+        """Exact sums decide among the tests whose gains are equal but for rounding."""
+        least_gain = max((test["gain"] for test in tests), default=0) * (1 - ROUNDING_SLACK)
+        findings = []
+        for test in sorted(tests, key=lambda test: test["predictor"]):
+            if test["gain"] > least_gain:
+                passing = self._to_sums(test)
+                findings.append(Finding(self._to_split(test), passing, node.sums.without(passing)))
+        return min(findings, key=Finding.remaining_error, default=None)
+
+    def _to_sums(self, row: dict) -> Sums:
+        n, total, whole_squares, rest_squares, cell_squares = [row[name] for name in _SUMMED]
+        squares = Fraction(int(whole_squares) * SCALE**2 + int(rest_squares), SCALE**2)
+        return Sums(n, Fraction(int(total), SCALE), squares, cell_squares / SCALE**2)
+
+    def _to_split(self, test: dict) -> Split:
+        name = self.spec.predictors[test["predictor"]]
         if name in self._levels:
-            return Split(name, level=self._levels[name][int(test.value) - 1])
-        return Split(name, threshold=test.threshold)
+            return Split(name, level=self._levels[name][int(test["value"]) - 1])
+        return Split(name, threshold=test["threshold"])
 
 
 def _count_outcomes(df: DataFrame, spec: TreeSpec, resamples: Resamples | None) -> DataFrame:
