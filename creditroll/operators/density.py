@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from creditroll.frames import column, columns
 from creditroll.operators.cleaning import complete_rows
 from creditroll.operators.joins import lookup_join
-from creditroll.operators.statistics import frequencies, summarise_frequencies
-from creditroll.scratch import materialize, write_scratch
+from creditroll.operators.statistics import frequencies, ranked_frequencies, summarise_ranked
+from creditroll.scratch import write_scratch
 
 GRID_POINTS = 512
 SMALLEST_DENSITY = 1e-12
@@ -74,14 +74,13 @@ def binned_density(df: DataFrame, name: str, points: int = GRID_POINTS) -> DataF
 
 
 def _curves(table: DataFrame, by: Sequence[str], points: int) -> DataFrame:
-    table = materialize(table)
-    summary = materialize(summarise_frequencies(table, by))
-    low, high = summary.agg(F.min("min"), F.max("max")).fillna(0.0).first()
+    ranked = ranked_frequencies(table, by)
+    table = ranked.select(*columns(by), "value", "n")
+    low, high = table.agg(F.min("value"), F.max("value")).fillna(0.0).first()
     step = (high - low) / (points - 1)
 
-    groups = summary.filter(F.col("n_values") >= 2).select(
-        *columns(by), F.struct("n_values", _bandwidth().alias("bandwidth")).alias("group")
-    )
+    group = F.struct("n_values", "min", _bandwidth().alias("bandwidth")).alias("group")
+    groups = summarise_ranked(ranked, by).filter(F.col("n_values") >= 2).select(*columns(by), group)
     if by:
         kernels = lookup_join(table, groups, by)
     else:
@@ -91,23 +90,19 @@ def _curves(table: DataFrame, by: Sequence[str], points: int) -> DataFrame:
     grid_value = low + (high - low) * (F.col("point_no") - 1) / (points - 1)
     z = (grid_value - F.col("value")) / bandwidth
     height = F.exp(-z * z / 2) / (math.sqrt(2 * math.pi) * bandwidth)
-    reached = _points_within(F.col("value"), KERNEL_REACH * bandwidth, low, step, points)
+    # A group's least value reaches the whole grid, so that its curve has every point.
+    is_least = F.col("value") == F.col("group.min")
+    reach = F.when(is_least, high - low).otherwise(KERNEL_REACH * bandwidth)
+    reached = _points_within(F.col("value"), reach, low, step, points)
     terms = kernels.withColumn("point_no", F.explode(reached)).select(
         *columns(by),
         "point_no",
         bandwidth,
         (height * F.col("n") / F.col("group.n_values")).alias("term"),
     )
-    zeros = groups.select(
-        *columns(by),
-        F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point_no"),
-        bandwidth,
-        F.lit(0.0).alias("term"),
-    )
     total = F.sum("term")
     return (
-        terms.unionByName(zeros)
-        .groupBy(*columns(by), "point_no", "bandwidth")
+        terms.groupBy(*columns(by), "point_no", "bandwidth")
         .agg(F.when(total >= SMALLEST_DENSITY, total).otherwise(0.0).alias("density"))
         .select(*columns(by), "point_no", grid_value.alias("grid_value"), "bandwidth", "density")
     )

@@ -32,11 +32,8 @@ def quantile(p: float) -> Column:
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
-def summarise_frequencies(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group of a frequency table: `n_rows, n_values, mean, sd, min, q25, median, q75, max`.
-
-    A null `value` counts in `n_rows` only. `sd` has the divisor n - 1.
-    """
+def ranked_frequencies(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Store a frequency table and add the running totals that `summarise_ranked` reads."""
     value, n = F.col("value"), F.col("n")
     amounts = table.withColumns(
         {
@@ -45,7 +42,15 @@ def summarise_frequencies(table: DataFrame, by: Sequence[str] = ()) -> DataFrame
             "mass": F.coalesce(value * n, F.lit(0.0)),
         }
     )
-    ranked = with_running_totals(amounts, ["n", "mass"], ["value"], by)
+    return with_running_totals(amounts, ["n", "mass"], ["value"], by)
+
+
+def summarise_ranked(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group of `ranked_frequencies`: `n_rows, n_values, mean, sd, min, q25, median, q75, max`.
+
+    A null `value` counts in `n_rows` only. `sd` has the divisor n - 1.
+    """
+    value, n = F.col("value"), F.col("n")
     mean = F.try_divide("mass_total", "n_total")
     is_constant = F.min(value) == F.max(value)
     squares = F.when(is_constant, 0.0).otherwise(F.sum(n * (value - mean) ** 2))
@@ -63,9 +68,10 @@ def summarise_frequencies(table: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def summarise(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """`summarise_frequencies` for a column. Groups without a value are kept, with nulls."""
+    """`summarise_ranked` for a column. Groups without a value are kept, with nulls."""
     value = F.nanvl(column(name).cast("double"), F.lit(None)).alias("value")
-    return summarise_frequencies(df.groupBy(*columns(by), value).agg(F.count("*").alias("n")), by)
+    table = df.groupBy(*columns(by), value).agg(F.count("*").alias("n"))
+    return summarise_ranked(ranked_frequencies(table, by), by)
 
 
 def correlation_matrix(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
