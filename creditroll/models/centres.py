@@ -7,7 +7,6 @@ table that is joined on, so the number of levels has no limit. Distances are the
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -63,20 +62,15 @@ def with_shares(
     return df
 
 
-def with_nearest(df: DataFrame, distances: Sequence[str]) -> DataFrame:
-    """Add `cluster_id` and `squared_distance`, given the SQL of the distance to each centre."""
-    names = [f"_distance_{index}" for index in range(len(distances))]
-    choices = [
-        f"if({name} <= _least + {TIED_DISTANCE}, {number}, NULL)"
-        for number, name in enumerate(names, start=1)
-    ]
-    least = f"array_min(array({', '.join(names)}))::DOUBLE AS _least"
-    cluster_id = f"coalesce({', '.join([*choices, 'NULL::INT'])})"
+def with_nearest(df: DataFrame, distances: Column) -> DataFrame:
+    """Add `cluster_id` and `squared_distance`, given the array of distances to all centres."""
+    is_nearest = f"transform(_distances, distance -> distance <= _least + {TIED_DISTANCE})"
+    cluster_id = f"if(_least IS NULL, NULL, int(array_position({is_nearest}, true)))"
     # A generator keeps a later filter on `cluster_id` from copying the distances into itself.
     nearest = f"inline(array(struct({cluster_id} AS cluster_id, _least AS squared_distance)))"
-    named = [f"{distance} AS {name}" for distance, name in zip(distances, names, strict=True)]
-    measured = df.selectExpr("*", *named).selectExpr("*", least)
-    return measured.selectExpr("*", nearest).drop("_distance_table", "_least", *names)
+    measured = df.withColumn("_distances", distances)
+    compared = measured.withColumn("_least", F.array_min("_distances"))
+    return compared.selectExpr("*", nearest).drop("_distances", "_least")
 
 
 @dataclass(frozen=True, eq=False)
@@ -113,28 +107,26 @@ class Centres:
             wide = WideCoordinates(wide.names, table, wide.squared_lengths[indices])
         return Centres(self.levels, self.coordinates[indices], wide)
 
-    def distance_table(self, k: int) -> list[list[float]]:
+    def distance_table(self) -> list[list[float]]:
         """Per centre: 0, what a one in each slot adds to the squared distance, and the squared
-        distance of a point without any ones. Infinitely far centres fill the table up to `k`."""
+        distance of a point without any ones."""
         lengths = (self.coordinates**2).sum(axis=1)
         if self.wide:
             lengths += self.wide.squared_lengths
-        table = np.column_stack([np.zeros(len(self)), 1 - 2 * self.coordinates, lengths])
-        return table.tolist() + [[math.inf] * table.shape[1]] * (k - len(self))
+        return np.column_stack([np.zeros(len(self)), 1 - 2 * self.coordinates, lengths]).tolist()
 
-    def distances(self, k: int) -> list[str]:
-        """The SQL of each squared distance, for rows with slots, shares and `_distance_table`.
+    def distances(self, table: Column) -> Column:
+        """The squared distances of a row with slots and shares, given a `distance_table`.
 
-        The expressions are text because every iteration builds them, and text takes one JVM call.
+        Being one array, they leave the size of the plan independent of the number of centres.
         """
 
-        def distance(index: int) -> str:
-            centre = f"_distance_table[{index}]"
-            narrow = [f"{centre}[_slot_{number}]" for number in range(len(self.levels))]
-            wide = [f"coalesce(1 - 2 * get({name}, {index}), 0)" for name in self.share_names]
-            return " + ".join([f"element_at({centre}, -1)", *narrow, *wide])
+        def distance(centre: Column, index: Column) -> Column:
+            narrow = [centre[F.col(f"_slot_{number}")] for number in range(len(self.levels))]
+            wide = [F.coalesce(1 - 2 * F.col(name)[index], F.lit(0.0)) for name in self.share_names]
+            return sum([*narrow, *wide], F.element_at(centre, -1))
 
-        return [distance(index) for index in range(k)]
+        return F.transform(table, distance)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the nearest centre's `cluster_id`, from 1, and the `squared_distance` to it.
@@ -144,9 +136,9 @@ class Centres:
         if self.wide:
             df = with_shares(df, self.wide.table, self.wide.names)
         row_slots = slot_columns(self.levels)
-        table = constant(self.distance_table(len(self)), "array<array<double>>")
-        encoded = df.withColumns({**row_slots, "_distance_table": table})
-        return with_nearest(encoded, self.distances(len(self))).drop(*row_slots, *self.share_names)
+        distances = self.distances(constant(self.distance_table(), "array<array<double>>"))
+        assigned = with_nearest(df.withColumns(row_slots), distances)
+        return assigned.drop(*row_slots, *self.share_names)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """All coordinates as a table of `SHARES_SCHEMA`."""

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditroll.frames import column, columns, constant, local_frame
+from creditroll.frames import column, columns, constant
 from creditroll.functions.randomness import uniform
 from creditroll.models.centres import (
     Centres,
@@ -36,7 +36,8 @@ from creditroll.operators.joins import lookup_join, union_all
 from creditroll.operators.ranking import top_rows_per_group
 from creditroll.scratch import materialize
 
-POINTS_PER_TASK = 20_000
+# A point counts once for each start.
+POINTS_PER_TASK = 50_000
 
 
 class WideTally(NamedTuple):
@@ -165,13 +166,30 @@ class Points:
                     moving[start] = clustering.means
         return [outcomes[start] for start in range(len(starts))]
 
+    def distances_to_means(self, clusterings: Sequence[Clustering]) -> DataFrame:
+        """Per `clustering_no`, from 0, and point: its values, `n_rows`, `cluster_id` and
+        `to_means`, an array that starts with its squared distance to each cluster's mean."""
+        centres = [clustering.centres for clustering in clusterings]
+        assigned = with_nearest(*self._measure(self._once_per_start(len(centres)), centres))
+        members = assigned.drop(*centres[0].share_names)
+        measured, distances = self._measure(members, [found.means for found in clusterings])
+        return measured.select(
+            F.col("_start").alias("clustering_no"),
+            *columns(self.names),
+            F.col("_n").alias("n_rows"),
+            "cluster_id",
+            distances.alias("to_means"),
+        )
+
     @cached_property
     def _wide_levels(self) -> DataFrame:
         return materialize(distinct_levels(self._stored, self._wide_names))
 
     def _once_per_start(self, starts: int) -> DataFrame:
-        points = self._stored.coalesce(self.count // POINTS_PER_TASK + 1).withColumns(self._slots)
-        return points.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+        tasks = self.count * starts // POINTS_PER_TASK + 1
+        points = self._stored.repartition(tasks) if tasks > 1 else self._stored.coalesce(1)
+        start = F.explode(F.sequence(F.lit(0), F.lit(starts - 1)))
+        return points.withColumns(self._slots).withColumn("_start", start)
 
     def _leading(self, order: Sequence[Column | str], k: int) -> Centres:
         return self._at(self._stored.orderBy(*order).limit(k).collect())
@@ -188,26 +206,20 @@ class Points:
         lengths = np.full(len(points), float(len(self._wide_names)))
         return Centres(self.levels, coordinates, WideCoordinates(self._wide_names, table, lengths))
 
-    def _with_centres(
-        self, entries: DataFrame, starts: Sequence[Centres]
-    ) -> tuple[DataFrame, list[str]]:
-        """Join each entry to the centres of its `_start`, and give the SQL of its distances."""
-        k = max(map(len, starts))
+    def _measure(self, entries: DataFrame, starts: Sequence[Centres]) -> tuple[DataFrame, Column]:
+        """The entries with any wide shares, and their distances to the centres of `_start`."""
         if self._wide_names:
             shares = union_all(
                 start.wide.table.withColumn("_start", F.lit(index))
                 for index, start in enumerate(starts)
             )
             entries = with_shares(entries, shares, self._wide_names, by=["_start"])
-        tables = local_frame(
-            entries.sparkSession,
-            enumerate(start.distance_table(k) for start in starts),
-            "_start int, _distance_table array<array<double>>",
-        )
-        return entries.join(F.broadcast(tables), "_start"), starts[0].distances(k)
+        tables = [start.distance_table() for start in starts]
+        own_table = constant(tables, "array<array<array<double>>>")[F.col("_start")]
+        return entries, starts[0].distances(own_table)
 
     def _iterate(self, starts: Sequence[Centres], iteration: int) -> list[Clustering]:
-        assigned = with_nearest(*self._with_centres(self._once_per_start(len(starts)), starts))
+        assigned = with_nearest(*self._measure(self._once_per_start(len(starts)), starts))
         if self._wide_names:
             assigned = materialize(assigned)
         counts, first_row_ids = self._count_slots(assigned, starts)
