@@ -1,10 +1,16 @@
 """Analyses on catalogues small enough to work out by hand."""
 
+import math
+
 import pytest
 
-from creditroll.plans import rankings, trends
-from creditroll.plans.catalogue import film_table
-from creditroll.plans.rating_model import train_rating_model
+from creditroll.models.tree_growth import fit_tree
+from creditroll.models.tree_tuning import tune_by_cross_validation
+from creditroll.operators.profiling import glance
+from creditroll.plans import profiles, rankings, rating_model, segments, trends
+from creditroll.plans.catalogue import distinct_credits, film_table
+from creditroll.plans.rating_model import SPEC, train_rating_model
+from creditroll.queries.rating_model import rating_features
 from creditroll.sources.tables import read_credits, read_model_credits
 from tests.support.catalogues import credit, frame
 from tests.support.compare import assert_same_rows
@@ -49,6 +55,75 @@ def test_low_rated_titles_are_strictly_below_the_cut_and_filtered_first(spark):
     assert_same_rows(low, [("C", 3.0, 1), ("B", 5.6, 2)])
 
 
+def test_country_shares_count_films_and_lump_rare_and_missing_countries(spark):
+    countries = [("A", 1999), ("A", 1990), ("B", 1995), (None, 1991), ("B", None)]
+    rows = [{"country": country, "release_year": year} for country, year in countries]
+    films = film_table(catalogue(spark, *rows, {"title": "Film 0", "country": "B"}))
+    assert_same_rows(
+        profiles.country_share_by_decade(films, countries=1),
+        [("1990s", "A", 2, 0.5), ("1990s", "Other", 2, 0.5), ("NAs", "Other", 1, 1.0)],
+    )
+
+
+def test_neither_a_repeat_nor_a_missing_value_makes_a_title_conflict(spark):
+    ratings = [("A", 6.0), ("A", 6.0), ("A", None), (None, 1.0), (None, 1.0), (None, 2.0)]
+    credits = catalogue(spark, *[{"title": title, "rating": rating} for title, rating in ratings])
+    assert_same_rows(profiles.title_conflicts(credits), [(None, 3, 2, 1, 2, 1, 1)])
+
+
+def test_a_glance_shows_the_first_five_distinct_credits(spark):
+    credits = catalogue(spark, *[{"title": "A", "rating": r} for r in (9, 9, None, 7.5, 1, 2, 3)])
+    ratings = distinct_credits(credits).select("row_id", "rating")
+    leading = ["9.0", "NA", "7.5", "1.0", "2.0"]
+    assert_same_rows(glance(ratings), [("rating", 1, "double", 6, leading)])
+
+
+def test_the_design_matrix_leaves_out_each_first_level_and_ends_with_the_year(spark):
+    rows = catalogue(spark, {"genre": "b"}, {"genre": "a"}, {"genre": "B", "release_year": 1980})
+    assert_same_rows(
+        rating_model.design_matrix(rows).select("row_id", "features"),
+        [(0, [0.0, 1.0, 2000.0]), (1, [1.0, 0.0, 2000.0]), (2, [0.0, 0.0, 1980.0])],
+    )
+
+
+def test_a_splits_gain_is_its_share_of_the_squared_error(spark):
+    cells = [("a", 2000, 2.0), ("b", 2000, 5.0), ("a", 2003, 8.0)] * 7
+    rows = catalogue(spark, *[{"genre": g, "release_year": y, "rating": r} for g, y, r in cells])
+    by_genre = ("genre", "b", None, 7, 5.0, 14, 5.0, 0.0)
+    by_year = ("release_year", None, 2001.5, 14, 3.5, 7, 8.0, 0.75)
+    assert_same_rows(rating_model.split_gains(rows), [by_genre, by_year])
+
+
+def test_baselines_skip_the_rows_whose_value_has_no_mean(spark):
+    known = catalogue(spark, {"genre": "a", "rating": 2.0}, {"genre": "b", "rating": 6.0})
+    scored = [{"genre": "a", "rating": 3.0}, {"genre": "c", "rating": 7.0, "country": None}]
+    rows = catalogue(spark, *[{**row, "company": "New"} for row in scored])
+    assert_same_rows(
+        rating_model.baseline_errors(known, rows),
+        [
+            ("overall", 2, 2.0, 5.0, math.sqrt(5)),
+            ("genre", 1, 1.0, 1.0, 1.0),
+            ("country", 1, 1.0, 1.0, 1.0),
+            ("company", 0, None, None, None),
+        ],
+    )
+
+
+def test_the_fanout_squares_the_rows_of_each_repeated_named_key(spark):
+    equal = [{"title": "A"}, {"title": "A"}, {"title": "A", "runtime": 1.0}, {"title": None}]
+    credits = catalogue(spark, *equal, {"rating": 1.0}, {"genre": "Other"}, {"genre": "Other"})
+    fanout = segments.join_fanout(segments.SegmentInput.of(credits, ["title"]).features)
+    assert_same_rows(fanout, [("Aland", "Drama", "Pat", 6.0, 2000, 3, 2, 9)])
+
+
+def test_cross_validated_errors_are_within_a_tenth_of_the_training_errors(spark, medium_dir):
+    features = rating_features(spark, medium_dir)
+    tree = fit_tree(features, SPEC)
+    for cp, rmse, _ in tune_by_cross_validation(features, SPEC).candidates:
+        error = sum(leaf.squared_error for leaf in tree.pruned(cp).leaves.values())
+        assert rmse == pytest.approx(math.sqrt(error / tree.nodes[1].n_rows), rel=0.1)
+
+
 def test_held_out_errors_are_within_a_tenth_of_the_training_error(spark, medium_dir):
     extracts = read_credits(spark, medium_dir), read_model_credits(spark, medium_dir)
     training = train_rating_model(*extracts)
