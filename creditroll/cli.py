@@ -12,13 +12,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditroll.models.tree_tuning import tune_by_bootstrap, tune_by_cross_validation
+from creditroll.models.tree_tuning import CP_GRID, tune_by_bootstrap, tune_by_cross_validation
 from creditroll.operators.sampling import SEED
 from creditroll.plans import rating_model, segments
 from creditroll.plans.catalogue import SAMPLED_SHARE, film_table, sample_credits
 from creditroll.plans.deliveries import merge_deliveries
 from creditroll.plans.ingest import Ingest
+from creditroll.plans.learning_curve import TRAIN_PERCENTS, rating_learning_curve
+from creditroll.plans.recommendations import TITLES_PER_FILM, similar_titles
 from creditroll.plans.report import edition_of, write_edition
+from creditroll.plans.segment_counts import CLUSTER_COUNTS, choose_segment_count
 from creditroll.queries.index import all_queries
 from creditroll.schema import (
     CREDIT_SCHEMA,
@@ -117,6 +120,20 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     training.report().show()
 
 
+def learning_curve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write and show the rating model's errors by share of training rows and by complexity."""
+    curve = rating_learning_curve(
+        _extract(spark, args),
+        _extract(spark, args, args.model_credits, MODEL_EXTRACT_SCHEMA),
+        train_percents=args.train_percents,
+        grid=args.cp,
+        vocabulary_size=args.top_values,
+        seed=args.seed,
+    )
+    Table(spark, args.out).commit(curve)
+    curve.show(len(args.train_percents) * len(args.cp))
+
+
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict a rating for every film that has none, with a saved model."""
     model = rating_model.RatingModel.load(spark, args.model)
@@ -124,21 +141,38 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     print(Table(spark, args.out).commit(scores))
 
 
+def _segment_settings(args: argparse.Namespace) -> dict:
+    return {
+        "starts": args.starts,
+        "seed": args.seed,
+        "first_year": args.first_year,
+        "vocabulary_sizes": {"country": args.top_countries, "director_name": args.top_directors},
+    }
+
+
 def segment(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cluster recent director credits, and write the segments, their profiles and their model."""
     labelled = segments.write_segments(
-        _extract(spark, args),
-        args.out,
-        args.profile,
-        clusters=args.clusters,
-        starts=args.starts,
-        seed=args.seed,
-        first_year=args.first_year,
-        vocabulary_sizes={"country": args.top_countries, "director_name": args.top_directors},
+        _extract(spark, args), args.out, args.profile, args.clusters, **_segment_settings(args)
     )
     segments.mean_ratings(labelled).show()
 
 
+def choose_segments(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare numbers of segments, and label the credits by the best-separated one."""
+    candidates = choose_segment_count(
+        _extract(spark, args), args.out, args.clusters, **_segment_settings(args)
+    )
+    scores = candidates.select("n_clusters", "within_ss", "mean_silhouette", "is_chosen")
+    scores.distinct().orderBy("n_clusters").show(len(args.clusters))
+
+
+def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write for every recent film the others most like it in country, genre and director."""
+    similar = similar_titles(_extract(spark, args), args.titles, args.first_year)
+    print(Table(spark, args.out).commit(similar))
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new deliveries into the stored distinct credits and film table."""
     feed = read_table(spark, args.feed, FEED_SCHEMA)
@@ -165,6 +199,26 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=40)
 
 
+def _add_model_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--model-credits", help="the extract to train on; by default the main one")
+    sub.add_argument(
+        "--top-values",
+        type=int,
+        default=rating_model.VOCABULARY_SIZE,
+        help="how many countries, genres and companies the model tells apart",
+    )
+    sub.add_argument("--seed", type=int, default=SEED)
+
+
+def _add_segment_options(sub: argparse.ArgumentParser) -> None:
+    sizes = segments.VOCABULARY_SIZES
+    sub.add_argument("--starts", type=int, default=segments.STARTS)
+    sub.add_argument("--seed", type=int, default=segments.SEED)
+    sub.add_argument("--first-year", type=int, default=segments.FIRST_YEAR)
+    sub.add_argument("--top-countries", type=int, default=sizes["country"])
+    sub.add_argument("--top-directors", type=int, default=sizes["director_name"])
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creditroll", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -185,7 +239,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, out_help: str, out_required: bool = True) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("--out", required=out_required, help=out_help)
         sub.set_defaults(run=run)
         return sub
@@ -208,30 +263,23 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--seed", type=int, default=SEED)
 
     sub = extract_command(train, "folder of the model")
-    sub.add_argument("--model-credits", help="the extract to train on; by default the main one")
+    _add_model_options(sub)
     tuning = sub.add_mutually_exclusive_group()
     tuning.add_argument("--tuning", choices=TUNINGS, default="bootstrap")
     tuning.add_argument("--cp", type=float, nargs="+", help="complexities to cross-validate")
     sub.add_argument("--train-share", type=float, default=rating_model.TRAIN_SHARE)
-    sub.add_argument(
-        "--top-values",
-        type=int,
-        default=rating_model.VOCABULARY_SIZE,
-        help="how many countries, genres and companies the model tells apart",
-    )
-    sub.add_argument("--seed", type=int, default=SEED)
+
+    sub = extract_command(learning_curve, "folder of the curve")
+    _add_model_options(sub)
+    sub.add_argument("--cp", type=float, nargs="+", default=CP_GRID, help="complexities to compare")
+    sub.add_argument("--train-percents", type=int, nargs="+", default=TRAIN_PERCENTS)
 
     sub = extract_command(score, "folder of the predictions")
     sub.add_argument("--model", required=True, help="folder of the rating model")
 
     sub = extract_command(segment, "folder of the segments")
-    sizes = segments.VOCABULARY_SIZES
+    _add_segment_options(sub)
     sub.add_argument("--clusters", type=int, default=segments.CLUSTERS)
-    sub.add_argument("--starts", type=int, default=segments.STARTS)
-    sub.add_argument("--seed", type=int, default=segments.SEED)
-    sub.add_argument("--first-year", type=int, default=segments.FIRST_YEAR)
-    sub.add_argument("--top-countries", type=int, default=sizes["country"])
-    sub.add_argument("--top-directors", type=int, default=sizes["director_name"])
     sub.add_argument(
         "--profile",
         type=int,
@@ -240,6 +288,14 @@ def build_parser() -> argparse.ArgumentParser:
         help="the segments whose mix of countries is written",
     )
 
+    sub = extract_command(choose_segments, "folder of the candidates and the labelled credits")
+    _add_segment_options(sub)
+    sub.add_argument("--clusters", type=int, nargs="+", default=CLUSTER_COUNTS)
+
+    sub = extract_command(recommend, "folder of the recommendations")
+    sub.add_argument("--titles", type=int, default=TITLES_PER_FILM, help="how many per film")
+    sub.add_argument("--first-year", type=int, default=segments.FIRST_YEAR)
+
     sub = extract_command(merge, "folder to write or resume")
     sub.add_argument("--feed", required=True, help="a Parquet table of delivered credits")
 

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.frames import column, local_frame
@@ -20,6 +19,7 @@ from creditroll.functions.randomness import draw_counts, fold_number
 from creditroll.models.split_search import Resamples, SplitSearch, TreeSpec
 from creditroll.models.tree import Complexity, RegressionTree
 from creditroll.models.tree_growth import NODES_PER_PASS, grow_trees
+from creditroll.operators.joins import union_all
 from creditroll.operators.metrics import error_metrics
 from creditroll.operators.sampling import SEED
 
@@ -85,22 +85,32 @@ def tune_by_cross_validation(
     return _tune(search, lambda tree: sorted(set(grid), reverse=True))
 
 
-def _tune(
-    search: SplitSearch, complexities_for: Callable[[RegressionTree], list[Complexity]]
-) -> TunedTree:
-    full_tree, *resampled_trees = grow_trees(search, lambda tree: complexities_for(tree)[-1])
-    complexities = complexities_for(full_tree)
+def held_out_errors(
+    search: SplitSearch, trees: Sequence[RegressionTree], complexities: Sequence[Complexity]
+) -> list[Row]:
+    """The `error_metrics` of each resample's tree, at each complexity, on the rows it left out.
+
+    `tree_no` counts the resamples from 1, and `candidate_no` the complexities from 0.
+    """
     leaves = [
         (tree_no, candidate_no, leaf.mean, tree.path_to(leaf_id))
-        for tree_no, tree in enumerate(resampled_trees, start=1)
+        for tree_no, tree in enumerate(trees, start=1)
         for candidate_no, cp in enumerate(complexities)
         for leaf_id, leaf in tree.pruned(cp).leaves.items()
     ]
     # Each part's leaves are broadcast, so parts are bounded like the passes that grew them.
     parts = [leaves[at : at + NODES_PER_PASS] for at in range(0, len(leaves) or 1, NODES_PER_PASS)]
-    predictions = reduce(DataFrame.unionByName, map(search.held_out_predictions, parts))
+    predictions = union_all(map(search.held_out_predictions, parts))
     keys = ["candidate_no", "tree_no"]
-    errors = error_metrics(predictions, "actual", by=keys, weight="n").collect()
+    return error_metrics(predictions, "actual", by=keys, weight="n").collect()
+
+
+def _tune(
+    search: SplitSearch, complexities_for: Callable[[RegressionTree], list[Complexity]]
+) -> TunedTree:
+    full_tree, *resampled_trees = grow_trees(search, lambda tree: complexities_for(tree)[-1])
+    complexities = complexities_for(full_tree)
+    errors = held_out_errors(search, resampled_trees, complexities)
 
     def mean_error(candidate_no: int, metric: str) -> float | None:
         values = [row[metric] for row in errors if row.candidate_no == candidate_no]

@@ -50,7 +50,7 @@ def lookup_join(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join `rows` to a table that has one row per key and is probably, but not surely, small.
+    """Join `rows` to a table that has few rows per key and is probably, but not surely, small.
 
     The table is measured. It is broadcast if it fits, and joined by `balanced_join` if not. The
     keys of a stream cannot be counted in advance, so each of its batches is joined without salt.

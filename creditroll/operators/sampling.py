@@ -7,7 +7,7 @@ would send all k through one task, so the k-th key is found by counting and the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +52,24 @@ def with_split(
     df: DataFrame, train_share: float = 0.7, seed: int = SEED, row_id: str = "row_id"
 ) -> DataFrame:
     """Add `split_name`: `train` for exactly `floor(n * train_share)` random rows, else `test`."""
-    _require_share(train_share)
+    (is_training,) = training_filters(df, [train_share], seed, row_id)
+    return df.withColumn("split_name", F.when(is_training, TRAIN).otherwise(TEST))
+
+
+def training_filters(
+    df: DataFrame, train_shares: Sequence[float], seed: int = SEED, row_id: str = "row_id"
+) -> list[Column]:
+    """For each share, whether `with_split` trains on a row of `df`."""
+    for share in train_shares:
+        _require_share(share)
     key = random_key(column(row_id), seed, "split")
     ids = write_scratch(df.select(column(row_id)))
-    cut = _largest_drawn_key(ids, key, lambda n: math.floor(n * train_share))
-    return df.withColumn("split_name", F.when(key <= F.lit(cut), TRAIN).otherwise(TEST))
+
+    def is_training(share: float) -> Column:
+        cut = _largest_drawn_key(ids, key, lambda n: math.floor(n * share))
+        return F.lit(False) if cut is None else key <= cut
+
+    return [is_training(share) for share in train_shares]
 
 
 def with_folds(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditroll.models.tree_tuning import tune_by_bootstrap, tune_by_cross_validation
 from creditroll.operators.sampling import TEST, with_bootstrap_draws, with_folds, with_split
-from creditroll.plans import rating_model
+from creditroll.plans import learning_curve, rating_model
 from creditroll.plans.catalogue import distinct_credit_values
 from creditroll.plans.rating_model import SPEC, RatingModel, Tuner
 from creditroll.queries.catalogue import film_table
@@ -161,6 +161,11 @@ def rating_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_model.train_rating_model(*_extracts(spark, data_dir), path).report()
 
 
+def rating_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test errors at three complexities, when 10% to 90% of the rows train."""
+    return learning_curve.rating_learning_curve(*_extracts(spark, data_dir))
+
+
 def tuned_rating_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the tuned tree: the rules behind each `leaf_id` of `rating_predictions`."""
     training = rating_model.train_rating_model(*_extracts(spark, data_dir))

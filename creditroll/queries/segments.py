@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.operators.encoding import level_table, with_indicator_array, with_indicator_names
-from creditroll.plans import segments
+from creditroll.plans import recommendations, segments
+from creditroll.plans.segment_counts import choose_segment_count
 from creditroll.plans.segments import CATEGORIES, SegmentInput, segment
 from creditroll.queries.common_sql import DISTINCT_CREDITS, lumped, numbered_repeats, regular_name
 from creditroll.scratch import scratch_folder
@@ -122,6 +123,12 @@ def segment_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.write_segments(read_credits(spark, data_dir), scratch_folder(spark, "segments"))
 
 
+def segment_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments for every count from 2 to 20, with their scores and the best-separated count."""
+    out_dir = scratch_folder(spark, "segment-counts")
+    return choose_segment_count(read_credits(spark, data_dir), out_dir)
+
+
 def segment_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tight the clusters of each of the ten random starts are, and which start is kept."""
     return segment(_source(spark, data_dir)).starts()
@@ -169,3 +176,29 @@ SEGMENT_JOIN_FANOUT_SQL = f"""
     FROM feature_rows WHERE 'Other' NOT IN (country, genre, director_name)
     GROUP BY 1, 2, 3, 4, 5 HAVING count(*) > 1
 """
+
+
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film since 1970, the three most like it in country, genre and director."""
+    return recommendations.similar_titles(read_credits(spark, data_dir))
+
+
+SIMILAR_TITLES_SQL = """
+    WITH films AS (
+        SELECT * FROM credits
+        WHERE credit_role = 'director' AND release_year >= 1970 AND NOT isnan(rating)
+            AND COLUMNS(['title', 'country', 'genre', 'person_name']) IS NOT NULL
+        QUALIFY row_id = min(row_id) OVER (PARTITION BY title)),
+    pairs AS (
+        SELECT a.row_id, b.row_id AS similar_row_id, b.rating AS similar_rating,
+            (a.country = b.country)::INT + (a.genre = b.genre)::INT
+                + (a.person_name = b.person_name)::INT AS n_shared
+        FROM films a JOIN films b ON a.row_id <> b.row_id),
+    best AS (
+        SELECT *, row_number() OVER (PARTITION BY row_id
+            ORDER BY n_shared DESC, similar_rating DESC, similar_row_id) AS place
+        FROM pairs WHERE n_shared > 0 QUALIFY place <= 3)
+    SELECT a.row_id, a.title, place::INT AS place, similar_row_id, b.title AS similar_title,
+        similar_rating, n_shared
+    FROM best JOIN films a USING (row_id) JOIN films b ON b.row_id = similar_row_id
+"""

@@ -10,7 +10,7 @@ from creditroll.queries.index import all_queries
 from creditroll.schema import EXTRACT_SCHEMA, MODEL_EXTRACT_SCHEMA
 from creditroll.sources.commits import Table
 from creditroll.sources.csv_export import read_csv_export
-from tests.support.catalogues import HEADER
+from tests.support.catalogues import HEADER, credit, frame
 from tests.support.compare import assert_same_rows, sql_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -94,6 +94,20 @@ def test_the_split_and_the_complexities_can_be_chosen(tmp_path, capsys):
     assert "|train|80|" in shown and "|test|20|" in shown and "|1|0.25|" in shown
 
 
+def test_recommendations_curves_and_segment_counts_take_their_options(spark, tmp_path):
+    rows = [credit(n, genre="ABC"[n % 3], release_year=1960 + n) for n in range(20)]
+    credits = tmp_path / "credits"
+    frame(spark, rows).write.parquet(str(credits))
+
+    run("recommend", credits=credits, titles=2, first_year=1975, out=tmp_path / "similar")
+    assert Table(spark, tmp_path / "similar").latest().count() == 5 * 2
+    run("learning-curve", credits=credits, train_percents=25, cp=0.5, out=tmp_path / "curve")
+    assert Table(spark, tmp_path / "curve").latest().first()[:5] == (25, 1, 0.5, 5, 15)
+    run("choose-segments", credits=credits, clusters=3, first_year=1960, out=tmp_path / "counts")
+    sizes = Table(spark, tmp_path / "counts/labelled").latest().groupBy("cluster_id").count()
+    assert_same_rows(sizes, [(1, 7), (2, 7), (3, 6)])
+
+
 def test_merging_keeps_the_film_table_current(spark, small_dir, tmp_path):
     feed = f"{small_dir}/credit_feed.parquet"
     run("merge", credits=f"{small_dir}/credits.parquet", feed=feed, out=tmp_path)
