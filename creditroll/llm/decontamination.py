@@ -4,18 +4,18 @@ Of the hashed k-grams in every window of words, only the least is kept as a fing
 that share a window keep the same k-gram of it, so joining the fingerprints misses nothing. Each hit
 is extended word by word in both directions, which also discards chance matches.
 
-A fingerprint carries the few words around it. Documents are therefore read once and never
-shuffled, as long as the benchmark measures small enough to broadcast. Everything runs in the JVM.
+A fingerprint carries the few words around it, so texts are never shuffled to extend a hit. A small
+Bloom filter keeps most fingerprints that have no partner out of the join. All of it runs in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.frames import column
+from creditroll.frames import column, constant
 from creditroll.llm.expressions import (
     document_key,
     let,
@@ -28,6 +28,7 @@ from creditroll.llm.expressions import (
     words_of,
 )
 from creditroll.operators.joins import BROADCAST_BYTES, lookup_join
+from creditroll.scratch import materialize
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
@@ -39,6 +40,9 @@ WORD = f"[^{_SEPARATORS}]+"
 
 _POSITION_MASK = 2**31 - 1
 
+# The filter has at most this many longs. For a larger benchmark it only lets more pass.
+_MOST_FILTER_SLOTS = 2**16
+
 
 def find_contamination(
     docs: DataFrame,
@@ -61,7 +65,7 @@ def find_contamination(
     hits = _hits(docs, benchmark, window_words, doc_id, text, broadcast_bytes)
     counted = docs.select(
         document_key(doc_id, text).alias("document"),
-        F.size(_words(text)).cast("long").alias("n_words"),
+        F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("n_words"),
     )
     spans = F.coalesce("hit_spans", F.array())
     return lookup_join(counted, hits, ["document"], "left", broadcast_bytes).select(
@@ -101,18 +105,28 @@ def _hits(
     if window_words < 1:
         raise ValueError(f"A window needs at least one word, not {window_words}")
     items = benchmark.select(column("item_id"), _words("text").alias("words"))
-    items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
-    # Short items need shorter windows. There are at most `window_words` lengths.
-    found = items.filter("length > 0").select("length").distinct().collect()
-    lengths = sorted(length for (length,) in found) or [window_words]
-
-    own_length = [F.when(F.col("length") == n, _fingerprints(F.col("words"), n)) for n in lengths]
-    known = items.select("item_id", "length", F.inline(F.coalesce(*own_length))).drop("position")
+    length = F.least(F.size("words"), F.lit(window_words))
+    items = items.withColumns({"length": length, "window": _window_for(length, window_words)})
+    found = items.filter("length > 0").groupBy("window").agg(F.max("length")).collect()
+    reaches = dict(found) or {window_words: window_words}
+
+    def of_item(window: int) -> Column:
+        own = _fingerprints(F.col("words"), window, reaches[window])
+        # A short item must occur whole, so its first fingerprint is enough to find it.
+        needed = own if window == window_words else F.slice(own, 1, 1)
+        return F.when(F.col("window") == window, needed)
+
+    known = items.select("item_id", "length", F.inline(F.coalesce(*map(of_item, reaches))))
     known = known.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    all_lengths = let(_words(text), lambda w: F.concat(*[_fingerprints(w, n) for n in lengths]))
-    seen = docs.select(document_key(doc_id, text).alias("document"), F.inline(all_lengths))
+    known = materialize(known.drop("position").distinct())
+    may_match = _bloom_filter(known)
 
-    matches = lookup_join(seen, known.distinct(), ["fingerprint"], "inner", broadcast_bytes)
+    def of_document(words: Column) -> Column:
+        return F.concat(*[_fingerprints(words, *sizes, may_match) for sizes in reaches.items()])
+
+    key = document_key(doc_id, text).alias("document")
+    seen = docs.select(key, F.inline(let(_words(text), of_document)))
+    matches = lookup_join(seen, known, ["fingerprint"], "inner", broadcast_bytes)
     extended = span(
         F.col("position") - _shared_words("before", "item_before"),
         F.col("position") + _shared_words("onward", "item_onward"),
@@ -129,42 +143,70 @@ def _words(text: str) -> Column:
     return words_of(lower_ascii(text_of(text)), WORD)
 
 
-def _fingerprints(words: Column, length: int) -> Column:
-    """The k-gram of least hash, the leftmost among equals, of every window of `length` words.
+def _window_for(length: Column, window_words: int) -> Column:
+    """The window by which a passage of `length` words is sought.
 
-    Each comes with all words that such a window can reach: those `before` it, nearest first, and
-    those from its first word `onward`.
+    Each size of window costs a pass over the documents' words, so short items share powers of two.
     """
-    gram_words = min(GRAM_WORDS, length)
-    choices = length - gram_words + 1
+    sizes = [*(2**power for power in range(window_words.bit_length())), window_words]
+    return F.greatest(*[F.when(length >= size, size) for size in sizes])
+
+
+def _bloom_filter(known: DataFrame) -> Callable[[Column], Column]:
+    """A test that passes every known fingerprint and few others, judging by its upper half."""
+    slots = min(known.count() // 2 + 1, _MOST_FILTER_SLOTS)
+
+    def slot_and_bit(fingerprint: Column) -> tuple[Column, Column]:
+        slot, bit = F.shiftrightunsigned(fingerprint, 38) % slots, F.shiftright(fingerprint, 32)
+        return slot.cast("int"), bit.bitwiseAND(63).cast("int")
+
+    placed = known.select(*slot_and_bit(F.col("fingerprint"))).toDF("slot", "bit")
+    filled = dict(placed.groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, bit))")).collect())
+    bits = constant([filled.get(slot, 0) for slot in range(slots)], "array<long>")
+
+    def may_match(fingerprint: Column) -> Column:
+        slot, bit = slot_and_bit(fingerprint)
+        return F.bit_get(bits[slot], bit) == 1
+
+    return may_match
+
+
+def _fingerprints(
+    words: Column, window: int, reach: int, wanted: Callable[[Column], Column] | None = None
+) -> Column:
+    """The k-gram of least hash, the leftmost among equals, of every `window` words, if `wanted`.
+
+    Each comes with the words that a passage of `reach` words from such a window's start can cover:
+    those `before` it, nearest first, and those from its first word `onward`.
+    """
+    gram_words = min(GRAM_WORDS, window)
+    choices = window - gram_words + 1
 
     def hash_at(at: Column) -> Column:
-        return F.xxhash64(F.lit(length), *[words[at + offset] for offset in range(gram_words)])
+        return F.xxhash64(F.lit(window), *[words[at + offset] for offset in range(gram_words)])
 
     def ranked_at(at: Column) -> Column:
         return hash_at(at).bitwiseAND(~_POSITION_MASK) + at
 
-    def least_positions(ranked: Column) -> Column:
-        def least_from(at: Column) -> Column:
-            least = F.array_min(F.array(*[ranked[at + offset] for offset in range(choices)]))
-            return least.bitwiseAND(_POSITION_MASK).cast("int")
-
-        return F.transform(window_starts(words, length), least_from)
-
-    def without_repeats(chosen: Column) -> Column:
-        return F.filter(chosen, lambda at, index: ~at.eqNullSafe(F.get(chosen, index - 1)))
+    def minima(ranked: Column) -> Column:
+        return F.transform(
+            window_starts(words, window),
+            lambda at: F.array_min(F.array(*[ranked[at + offset] for offset in range(choices)])),
+        )
 
     def words_around(at: Column, offsets: Iterable[int]) -> Column:
         return F.concat_ws(" ", *[F.get(words, at + offset) for offset in offsets])
 
     ranked = F.transform(window_starts(words, gram_words), ranked_at)
+    least = let(ranked, minima) if choices > 1 else ranked
+    chosen = F.array_distinct(F.filter(least, wanted) if wanted else least)
     return F.transform(
-        let(let(ranked, least_positions), without_repeats),
+        F.transform(chosen, lambda rank: rank.bitwiseAND(_POSITION_MASK).cast("int")),
         lambda at: F.struct(
             hash_at(at).alias("fingerprint"),
             at.alias("position"),
             words_around(at, range(-1, -choices, -1)).alias("before"),
-            words_around(at, range(length)).alias("onward"),
+            words_around(at, range(reach)).alias("onward"),
         ),
     )
 

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from creditroll.frames import local_frame
-from creditroll.llm import queries
+from creditroll.llm import decontamination, queries
 from creditroll.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.checks import assert_plan_lacks, assert_rows, sql_rows, write_corpus
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
@@ -39,6 +39,25 @@ def test_winnowing_misses_no_window_of_any_length(spark, tmp_path):
     assert_equals_sql(spark, write_corpus(tmp_path, rows, items))
 
 
+@pytest.mark.parametrize("filter_slots", [1, 2**16])
+def test_short_items_match_only_whole_however_full_the_filter(
+    spark, tmp_path, monkeypatch, filter_slots
+):
+    monkeypatch.setattr(decontamination, "_MOST_FILTER_SLOTS", filter_slots)
+    passages = [prose(n, n % 12 + 1).split() for n in range(240)]
+    pieces = [piece for words in passages for piece in (words, words[1:], words[:-1])]
+    rows = [(n, "x " * (n % 2) + " ".join(p) + " y" * (n % 5)) for n, p in enumerate(pieces)]
+    items = [(n, " ".join(words)) for n, words in enumerate(passages)]
+    assert_equals_sql(spark, write_corpus(tmp_path, rows, items))
+
+
+@pytest.mark.parametrize(("window_words", "n_hit"), [(1, 12), (4, 9), (7, 9), (12, 0)])
+def test_the_window_sets_the_shortest_passage_that_counts(spark, window_words, n_hit):
+    docs = documents(spark, [(1, COUNTING.replace(" four", " x four"))])
+    found = find_contamination(docs, benchmark(spark, [(7, COUNTING)]), window_words)
+    assert found.first().n_hit == n_hit
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_hits_are_extended_to_the_whole_shared_passage(spark, broadcast_bytes):
     rows = [
