@@ -74,15 +74,15 @@ def assign_shards(
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str, text: str = "text") -> None:
     """Write the documents as `assign_shards` placed them: a Parquet folder `shard=N` per shard.
 
-    Rows gain `slot` and are stored in its order. The path must not exist yet.
+    Rows gain `slot` and are stored in its order, also from file to file by name, so any number of
+    tasks can share the writing of a large shard. The path must not exist yet.
     """
     rows = docs.select(_row_hash(docs, text).alias("row_hash"), F.struct("*").alias("row"))
     places = assignment.select("row_hash", "shard", "slot")
     placed = balanced_join(places, rows.dropDuplicates(["row_hash"]), ["row_hash"])
     own = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     flat = placed.select(*[F.col("row")[name].alias(name) for name in own], "shard", "slot")
-    ordered = flat.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    flat.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _row_hash(docs: DataFrame, text: str) -> Column:

@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import pyarrow.parquet as pq
 import pytest
 
 from creditroll.frames import local_frame
@@ -73,6 +74,16 @@ def test_written_shards_hold_every_row_with_its_columns(spark, tmp_path):
     assert_rows(written.select(*place), placed.select(*place).collect())
 
 
+def test_one_shard_is_written_by_many_tasks_in_the_order_of_its_slots(
+    spark, many_partitions, tmp_path
+):
+    docs = documents(spark, [(n, f"text {n}") for n in range(200)])
+    write_shards(docs, assign_shards(docs, ["doc_id"], shards=1), str(tmp_path / "shards"))
+    files = sorted(tmp_path.glob("shards/shard=0/*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(200))
+
+
 @pytest.mark.parametrize("sizes", [{}, {"shards": 0}, {"shards": 2, "target_bytes": 9}])
 def test_the_size_of_shards_is_given_in_one_way(spark, sizes):
     with pytest.raises(ValueError, match="either"):
