@@ -27,6 +27,27 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of unsigned 64-bit keys, ignoring as many low bits as it takes to number them.
+
+    Each key carries its number in those bits, as `sort` is some times faster than `argsort`.
+    """
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    numbered = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    numbered.sort()
+    return (numbered & low_bits).view(np.int64)
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exact order of unsigned 64-bit hashes, and the hashes in that order."""
+    order = rough_order(hashes)
+    hashes = hashes[order]
+    if (hashes[:-1] <= hashes[1:]).all():
+        return order, hashes
+    correction = np.argsort(hashes, kind="stable")
+    return order[correction], hashes[correction]
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to `limit` at most. A larger item stands alone."""
     ends = np.cumsum(sizes)

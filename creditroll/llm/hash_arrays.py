@@ -18,7 +18,7 @@ import pyarrow.fs as pafs
 import xxhash
 from pyspark import SparkFiles
 
-from creditroll.llm.arrays import runs
+from creditroll.llm.arrays import rough_order, runs
 
 # Shards that a task keeps mapped for one table: well under an operating system's usual limit.
 MAPPED_SHARDS = 8192
@@ -91,12 +91,14 @@ class HashArrays:
     def reader(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from hashes to their rows, with zeros for those that the table lacks."""
         open_shard = functools.lru_cache(MAPPED_SHARDS)(self.open)
+        bits = self.shards.bit_length()
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
             # By shard and then by hash, so that each file is read from front to back.
-            order = np.argsort(self.shard_of(hashes) << 32 | (hashes >> 32).view(np.int64))
-            starts, repeats = runs(hashes[order])
-            distinct = hashes[order[starts]]
+            order = rough_order(self.shard_of(hashes).view(np.uint64) << 64 - bits | hashes >> bits)
+            hashes = hashes[order]
+            starts, repeats = runs(hashes)
+            distinct = hashes[starts]
             numbers = self.shard_of(distinct)
             rows = np.empty((len(distinct), self.width), np.int64)
             for start, count in zip(*runs(numbers), strict=True):

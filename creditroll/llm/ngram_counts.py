@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditroll.llm import blocks
-from creditroll.llm.arrays import ranges, runs
+from creditroll.llm.arrays import ranges, rough_order, runs, sort_hashes
 from creditroll.llm.batches import pieces
 from creditroll.llm.hash_arrays import HashArrays, hash_rows
 from creditroll.scratch import write_scratch
@@ -190,17 +190,16 @@ def _summed(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     They come in the order of their first words, which then compress to almost nothing.
     """
-    hashes = hash_rows(records["words"])
-    order = np.argsort(hashes)
-    starts, sizes = runs(hashes[order])
-    by_first_word = np.argsort(records["words"][:, 0][order[starts]])
+    order, hashes = sort_hashes(hash_rows(records["words"]))
+    starts, sizes = runs(hashes)
+    by_first_word = rough_order(records["words"][:, 0][order[starts]].view(np.uint64) << 32)
     starts, sizes = starts[by_first_word], sizes[by_first_word]
     chosen, repeated = order[starts], np.flatnonzero(sizes > 1)
     summed = records.take(chosen)
     copies = records.take(order[ranges(starts[repeated], sizes[repeated])])["row"]
     so_far = copies.cumsum(axis=0).take(sizes[repeated].cumsum() - 1, axis=0)
     summed["row"][repeated] = np.diff(so_far, axis=0, prepend=0)
-    return summed, hashes[chosen]
+    return summed, hashes[starts]
 
 
 def _every_shard(dealt: DataFrame, table: HashArrays) -> GroupedData:
