@@ -27,25 +27,49 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
-def rough_order(keys: np.ndarray) -> np.ndarray:
-    """The order of unsigned 64-bit keys, ignoring as many low bits as it takes to number them.
+def rough_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of unsigned 64-bit keys by their leading bits, and those bits in that order.
 
-    Each key carries its number in those bits, as `sort` is some times faster than `argsort`.
+    Each key gives up its lowest bits to its number, as `sort` is some times faster than `argsort`.
     """
-    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
-    numbered = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    bits = len(keys).bit_length()
+    numbered = keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)
     numbered.sort()
-    return (numbered & low_bits).view(np.int64)
+    return (numbered & 2**bits - 1).view(np.int64), numbered >> bits
 
 
-def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The exact order of unsigned 64-bit hashes, and the hashes in that order."""
-    order = rough_order(hashes)
+def group_hashes(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A rough order by `keys` in which equal hashes stand together, and the hashes in that order.
+
+    Equal hashes must have equal keys.
+    """
+    order, leads = rough_sort(keys)
     hashes = hashes[order]
-    if (hashes[:-1] <= hashes[1:]).all():
-        return order, hashes
-    correction = np.argsort(hashes, kind="stable")
-    return order[correction], hashes[correction]
+    mixed = np.unique(leads[1:][(leads[1:] == leads[:-1]) & (hashes[1:] != hashes[:-1])])
+    firsts = np.searchsorted(leads, mixed)
+    places = ranges(firsts, np.searchsorted(leads, mixed, side="right") - firsts)
+    sources = places[np.lexsort((hashes[places], leads[places]))]
+    order[places], hashes[places] = order[sources], hashes[sources]
+    return order, hashes
+
+
+def search_hashes(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """`np.searchsorted` in a table of at least one unsigned 64-bit hash, touching few of its pages.
+
+    Hashes are evenly spread, so a few interpolations lead close to a place and a short binary
+    search finds it. The rare place that was not that close is searched for in full.
+    """
+    density, heights = len(table) / 2**64, wanted.astype(np.float64)
+    guesses = heights * density
+    for _ in range(3):
+        guesses += (heights - table.take(guesses.astype(np.int64), mode="clip")) * density
+    below = guesses.astype(np.int64) - 8
+    for step in (8, 4, 2, 1):
+        below += step * (table.take(below + step, mode="clip") < wanted)
+    places = below + 1
+    missed = (table.take(below, mode="clip") >= wanted) | (table.take(places, mode="clip") < wanted)
+    places[missed] = np.searchsorted(table, wanted[missed])
+    return places
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -21,18 +21,21 @@ BLOCK_SCHEMA = "bucket long, block binary"
 
 def pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket that has records, which keep their order within it."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets, text_bytes = buckets[order], _text_bytes(records.dtype)
-    matrix = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
+    if (buckets[1:] < buckets[:-1]).any():
+        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+        buckets, records = buckets[order], records.take(order)
+    text_bytes = _text_bytes(records.dtype)
+    matrix = records.view(np.uint8).reshape(-1, records.itemsize)
     is_stored = np.bitwise_or.reduce(matrix[:, text_bytes:], axis=0) > 0
-    planes = np.ascontiguousarray(matrix[:, text_bytes + np.flatnonzero(is_stored)].T)
+    stored = text_bytes + np.flatnonzero(is_stored)
 
     # Only text has repeats that are worth a deeper search.
     compressor = zstandard.ZstdCompressor(level=3 if text_bytes else 1)
     starts, lengths = runs(buckets)
     blocks = []
     for rows in map(slice, starts, starts + lengths):
-        parts = [matrix[rows, :text_bytes].tobytes(), *planes[:, rows]]
+        planes = np.ascontiguousarray(matrix[rows, stored].T)
+        parts = [matrix[rows, :text_bytes].tobytes(), *planes]
         stream = compressor.compressobj(size=sum(map(len, parts)))
         body = [stream.compress(p) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for p in parts]
         blocks.append(b"".join([np.packbits(is_stored), *body, stream.flush()]))

@@ -18,7 +18,7 @@ import pyarrow.fs as pafs
 import xxhash
 from pyspark import SparkFiles
 
-from creditroll.llm.arrays import rough_order, runs
+from creditroll.llm.arrays import rough_sort, runs, search_hashes
 
 # Shards that a task keeps mapped for one table: well under an operating system's usual limit.
 MAPPED_SHARDS = 8192
@@ -42,7 +42,7 @@ class Shard:
         if not len(self.keys):
             return np.zeros((len(hashes), self.rows.shape[1]), np.int64)
         wanted = hashes >> self.row_bits << self.row_bits
-        places = np.searchsorted(self.keys, wanted)
+        places = search_hashes(self.keys, wanted)
         rest = self.keys.take(places, mode="clip") ^ wanted
         numbers = rest.view(np.int64) if self.row_bits else places
         rows = self.rows.take(numbers, axis=0, mode="clip")
@@ -61,6 +61,11 @@ class HashArrays:
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) % self.shards
 
+    def by_shard(self, hashes: np.ndarray, then: np.ndarray) -> np.ndarray:
+        """Keys that order hashes by their shards, and within a shard by the top bits of `then`."""
+        bits = self.shards.bit_length()
+        return self.shard_of(hashes).view(np.uint64) << 64 - bits | then >> bits
+
     def write(self, number: int, hashes: np.ndarray, rows: np.ndarray, share_rows: bool) -> None:
         """Store a shard. It appears whole or not at all, so its task can be retried."""
         if share_rows:
@@ -91,11 +96,10 @@ class HashArrays:
     def reader(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from hashes to their rows, with zeros for those that the table lacks."""
         open_shard = functools.lru_cache(MAPPED_SHARDS)(self.open)
-        bits = self.shards.bit_length()
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
             # By shard and then by hash, so that each file is read from front to back.
-            order = rough_order(self.shard_of(hashes).view(np.uint64) << 64 - bits | hashes >> bits)
+            order, _ = rough_sort(self.by_shard(hashes, hashes))
             hashes = hashes[order]
             starts, repeats = runs(hashes)
             distinct = hashes[starts]

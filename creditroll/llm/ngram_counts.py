@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditroll.llm import blocks
-from creditroll.llm.arrays import ranges, rough_order, runs, sort_hashes
+from creditroll.llm.arrays import group_hashes, ranges, runs
 from creditroll.llm.batches import pieces
 from creditroll.llm.hash_arrays import HashArrays, hash_rows
 from creditroll.scratch import write_scratch
@@ -35,6 +35,9 @@ _END_TOKEN = "END"
 
 _RECORDS_PER_STEP = 750_000
 
+# N-grams are ordered by this many low bits of their first word's id, and then by hash.
+_FIRST_WORD_BITS = 22
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -181,19 +184,19 @@ def _shards(batches: Batches, dtype: np.dtype) -> Iterator[tuple[int, np.ndarray
 
 
 def _dealt(records: np.ndarray, table: HashArrays) -> pa.RecordBatch:
-    records, hashes = _summed(records)
+    records, hashes = _summed(records, table)
     return blocks.pack(table.shard_of(hashes), records)
 
 
-def _summed(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(records: np.ndarray, table: HashArrays | None = None) -> tuple[np.ndarray, np.ndarray]:
     """One record for each n-gram, with the sum of its rows, and its hash.
 
-    They come in the order of their first words, which then compress to almost nothing.
+    They come by shard of `table`, if any, and by first word, which compresses to almost nothing.
     """
-    order, hashes = sort_hashes(hash_rows(records["words"]))
+    hashes, first_words = hash_rows(records["words"]), records["words"][:, 0].view(np.uint64)
+    keys = first_words << 64 - _FIRST_WORD_BITS | hashes >> _FIRST_WORD_BITS
+    order, hashes = group_hashes(hashes, table.by_shard(hashes, keys) if table else keys)
     starts, sizes = runs(hashes)
-    by_first_word = rough_order(records["words"][:, 0][order[starts]].view(np.uint64) << 32)
-    starts, sizes = starts[by_first_word], sizes[by_first_word]
     chosen, repeated = order[starts], np.flatnonzero(sizes > 1)
     summed = records.take(chosen)
     copies = records.take(order[ranges(starts[repeated], sizes[repeated])])["row"]

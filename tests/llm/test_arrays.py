@@ -1,13 +1,30 @@
 import numpy as np
 import pytest
 
-from creditroll.llm.arrays import sort_hashes
+from creditroll.llm.arrays import group_hashes, runs, search_hashes
+
+BOUNDS = [4, 2**14, 2**64]
+
+
+def random_hashes(count, bound):
+    return np.random.default_rng(count).integers(bound, size=count, dtype=np.uint64)
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 1024, 5000])
-@pytest.mark.parametrize("bound", [4, 2**14, 2**64])
-def test_hashes_are_sorted_exactly_even_if_only_their_low_bits_differ(count, bound):
-    hashes = np.random.default_rng(count).integers(bound, size=count, dtype=np.uint64)
-    order, ordered = sort_hashes(hashes)
-    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
-    assert ordered.tolist() == sorted(hashes.tolist())
+@pytest.mark.parametrize("bound", BOUNDS)
+def test_equal_hashes_stand_together_even_if_keys_hardly_differ(count, bound):
+    hashes = np.tile(random_hashes(count, bound), 2)
+    for keys in (hashes, hashes << 62):
+        order, grouped = group_hashes(hashes, keys)
+        assert sorted(order) == list(range(len(hashes)))
+        assert grouped.tolist() == hashes[order].tolist()
+        assert len(runs(grouped)[0]) == len(set(hashes.tolist()))
+
+
+@pytest.mark.parametrize("count", [1, 2, 17, 50_000])
+@pytest.mark.parametrize("bound", BOUNDS)
+def test_interpolation_finds_the_places_of_a_binary_search(count, bound):
+    table = np.sort(random_hashes(count, bound))
+    extremes = np.array([0, 2**64 - 1], np.uint64)
+    wanted = np.concatenate([table, table + 1, table - 1, random_hashes(999, 2**64), extremes])
+    assert search_hashes(table, wanted).tolist() == np.searchsorted(table, wanted).tolist()
