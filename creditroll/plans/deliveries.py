@@ -1,7 +1,8 @@
 """Keeping the stored distinct credits and the stored film table current from daily deliveries.
 
-A delivery writes only what it changes. Of the stored credits it reads only their stored
-fingerprints and, unless it is very large itself, shuffles only those that it may match.
+A delivery writes only what it changes. Of all stored credits it reads only the fingerprints. Their
+values, which alone decide whether a credit is known, are read only from the files with a match.
+Unless the delivery is very large itself, only the credits that it may match are shuffled.
 """
 
 from __future__ import annotations
@@ -83,9 +84,8 @@ class CreditStore:
                 *fingerprint(columns(CREDIT_COLUMNS)),
             )
         )
-        stored = self._credits.everything().select(*FINGERPRINT_COLUMNS)
-        known = possible_matches(stored, arrived, stored.columns)
-        self._credits.commit(arrived.join(known, stored.columns, "left_anti"))
+        known = self._candidates(arrived).select(*CREDIT_COLUMNS)
+        self._credits.commit(null_safe_join(arrived, known, CREDIT_COLUMNS, "left_anti"))
 
     def merge_feed(self, feed: DataFrame, deliveries: int = DELIVERIES_PER_RUN) -> None:
         """Merge all of the feed. Any day may have gained rows since the last run, however old."""
@@ -99,6 +99,15 @@ class CreditStore:
             if number not in done:
                 self._films.upsert(self._changed_films(number), number)
 
+    def _candidates(self, arrived: DataFrame) -> DataFrame:
+        """Stored credits, among them all that share a fingerprint with one that has arrived."""
+        keys, file = list(FINGERPRINT_COLUMNS), F.col("_metadata.file_path")
+        stored = self._credits.everything()
+        located = possible_matches(stored.select(*keys, file.alias("file")), arrived, keys)
+        # These are no more than Spark has listed in this process for the scan.
+        files = located.join(arrived, keys, "left_semi").select("file").distinct().collect()
+        return possible_matches(stored.filter(file.isin([f for (f,) in files])), arrived, keys)
+
     def _changed_films(self, number: int) -> DataFrame:
         film = F.struct(*FILM_ATTRIBUTES)
         changes = (

@@ -2,7 +2,9 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from creditroll.functions.fingerprints import FINGERPRINT_COLUMNS
 from creditroll.plans.deliveries import CreditStore, merge_deliveries, split_into_deliveries
 from creditroll.queries.catalogue import CREDITS_MERGE_SQL, FILM_TABLE_UPSERT_SQL
 from creditroll.schema import FEED_SCHEMA
@@ -65,10 +67,32 @@ def test_a_day_that_comes_after_later_ones_is_merged(spark, tmp_path):
     assert_same_rows(store.credits().select("first_id"), [(1,), (2,), (3,)])
 
 
-def test_a_merge_reads_only_the_stored_fingerprints(spark, inputs, tmp_path):
-    store = CreditStore(spark, tmp_path)
-    store.start(inputs[0])
-    with mock.patch.object(Table, "commit") as commit:
-        store.merge(inputs[1])
-    scans = re.findall("ReadSchema: struct<(.*)>", physical_plan(commit.call_args.args[0]))
-    assert scans == ["_fingerprint_1:bigint,_fingerprint_2:bigint"]
+def test_a_new_credit_is_stored_even_if_its_fingerprint_is_known(
+    inputs, awkward_dir, tmp_path, monkeypatch
+):
+    all_alike = [F.lit(0).cast("long").alias(name) for name in FINGERPRINT_COLUMNS]
+    monkeypatch.setattr("creditroll.plans.deliveries.fingerprint", lambda _: all_alike)
+    assert_is_current(merge_deliveries(*inputs, tmp_path), awkward_dir)
+
+
+def test_a_merge_scans_only_fingerprints_and_reads_values_only_where_they_match(spark, tmp_path):
+    def delivery(*days):
+        return frame(spark, [message(day, day, title=f"day {day}") for day in days], FEED_SCHEMA)
+
+    store, kind = CreditStore(spark, tmp_path / "störe [1] 5%"), type(delivery())
+    store.start(frame(spark, []))
+    store.merge(delivery(1))
+    store.merge(delivery(2))
+    with (
+        mock.patch.object(Table, "commit") as commit,
+        mock.patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect,
+    ):
+        store.merge(delivery(2, 3))
+    plans = "\n".join(physical_plan(call.args[0]) for call in collect.call_args_list)
+    scans = set(re.findall("ReadSchema: struct<(.*)>", plans))
+    assert scans == {"_fingerprint_1:bigint,_fingerprint_2:bigint"}
+
+    # The damage is made up for the test: reading a file without a match would now fail.
+    for file in tmp_path.glob("*/credits/commit-00000001-*/*.parquet"):
+        file.write_bytes(b"damaged")
+    assert_same_rows(commit.call_args.args[0].select("first_id"), [(3,)])
