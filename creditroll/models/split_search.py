@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 from fractions import Fraction
 from functools import cache
 from typing import NamedTuple
@@ -24,7 +23,7 @@ from creditroll.frames import column, columns, constant, local_frame
 from creditroll.functions.arithmetic import ROUNDING_SLACK
 from creditroll.functions.indicators import level_number
 from creditroll.models.tree import Node, Split
-from creditroll.models.tree_routing import CodeTest, Routes
+from creditroll.models.tree_routing import DEAD_END, CodeTest, Routes
 from creditroll.operators.cleaning import complete_rows
 from creditroll.operators.encoding import fit_levels
 from creditroll.scratch import materialize
@@ -42,37 +41,40 @@ _SUMMED = ("n", "total", "whole_squares", "rest_squares", "cell_squares")
 
 Path = Sequence[tuple[Split, bool]]
 
-# `tests` has a row per node, predictor and allowed test. A category's test passes the rows with
-# one value, and a number's test the rows up to it. As text, it takes one JVM call per pass.
+# `tests` has a row per node's `stop`, predictor and allowed test. A category's test passes the rows
+# with one value, and a number's test the rows up to it. As text, it takes one JVM call per pass.
 _TESTS = """
     WITH histograms AS (
-        SELECT node_no, node_n, node_total, predictor, value, predictor >= :categories AS is_number,
+        SELECT stop, predictor, value, predictor >= :categories AS is_number,
             sum(n) AS n, sum(total) AS total, sum(whole_squares) AS whole_squares,
             sum(rest_squares) AS rest_squares, sum(cell_squares) AS cell_squares
-        FROM {cells} LATERAL VIEW posexplode(codes) AS predictor, value
-        GROUP BY node_no, node_n, node_total, predictor, value),
+        FROM {cells} LATERAL VIEW posexplode(if(stop = :dead_end, NULL, codes)) AS predictor, value
+        GROUP BY stop, predictor, value),
     passing AS (
-        SELECT node_no, node_n, node_total, predictor, value, is_number,
+        SELECT stop, predictor, value, is_number,
+            sum(n) OVER node AS node_n, sum(total) OVER node AS node_total,
             if(is_number, (value + lead(value) OVER upto) / 2, NULL) AS threshold,
             if(is_number, sum(n) OVER upto, n) AS n,
             if(is_number, sum(total) OVER upto, total) AS total,
             if(is_number, sum(whole_squares) OVER upto, whole_squares) AS whole_squares,
             if(is_number, sum(rest_squares) OVER upto, rest_squares) AS rest_squares,
             if(is_number, sum(cell_squares) OVER upto, cell_squares) AS cell_squares
-        FROM histograms WINDOW upto AS (PARTITION BY node_no, predictor ORDER BY value)),
+        FROM histograms WINDOW upto AS (PARTITION BY stop, predictor ORDER BY value),
+            node AS (PARTITION BY stop, predictor ORDER BY value
+                ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
     tests AS (
         SELECT *, pow(total * node_n - node_total * n, 2) / node_n / n / (node_n - n) AS gain
         FROM passing WHERE (is_number OR value > 1) AND least(n, node_n - n) >= :leaf)
 """
 
 _BEST_TEST_PER_PREDICTOR = f"""{_TESTS},
-    compared AS (SELECT *, max(gain) OVER (PARTITION BY node_no, predictor) AS best FROM tests)
-    SELECT node_no, predictor, max(gain) AS gain, min(value) AS value, min(threshold) AS threshold,
+    compared AS (SELECT *, max(gain) OVER (PARTITION BY stop, predictor) AS best FROM tests)
+    SELECT stop, predictor, max(gain) AS gain, min(value) AS value, min(threshold) AS threshold,
         min_by(n, value) AS n, min_by(total, value) AS total,
         min_by(whole_squares, value) AS whole_squares, min_by(rest_squares, value) AS rest_squares,
         min_by(cell_squares, value) AS cell_squares
     FROM compared WHERE gain > best * (1 - {ROUNDING_SLACK})
-    GROUP BY node_no, predictor
+    GROUP BY stop, predictor
 """
 
 
@@ -169,16 +171,18 @@ class SplitSearch:
 
     def best_splits(self, nodes: Sequence[OpenNode]) -> list[Finding | None]:
         """For each node the allowed test that lowers its error most, or None if none does."""
-        tests = [[] for _ in nodes]
-        for test in self._search(_BEST_TEST_PER_PREDICTOR, nodes).toArrow().to_pylist():
-            tests[test["node_no"]].append(test)
-        return [self._best_of(found, node) for found, node in zip(tests, nodes, strict=True)]
+        found, stops = self._search(_BEST_TEST_PER_PREDICTOR, nodes)
+        tests = {stop: [] for stop in stops}
+        for test in found.toArrow().to_pylist():
+            tests[test["stop"]].append(test)
+        return [self._best_of(tests[stop], node) for stop, node in zip(stops, nodes, strict=True)]
 
     def first_splits(self) -> DataFrame:
         """Every allowed test on all rows, with the share of the squared error that it removes."""
         root = self.roots.get(ALL_ROWS)
         root_error = root.squared_error() * SCALE**2 if root else 0
-        tests = self._search(f"{_TESTS} FROM tests", [OpenNode(ALL_ROWS, [], root)] if root else [])
+        nodes = [OpenNode(ALL_ROWS, [], root)] if root else []
+        tests, _ = self._search(f"{_TESTS} FROM tests", nodes)
 
         predictor, scale = F.col("predictor"), float(SCALE)
         levels = constant(list(self._levels.values()), "array<array<string>>")
@@ -196,7 +200,7 @@ class SplitSearch:
             F.try_divide("gain", F.lit(float(root_error))).alias("gain"),
         )
 
-    def held_out_predictions(self, leaves: Iterable[tuple[int, int, float, Path]]) -> DataFrame:
+    def held_out_predictions(self, leaves: Sequence[tuple[int, int, float, Path]]) -> DataFrame:
         """Predict the rows that each resample left out, without reading them again.
 
         Leaves are given as `(tree_no, candidate_no, prediction, path)`. Returns the first three
@@ -207,12 +211,11 @@ class SplitSearch:
             F.col("_target").alias("actual"),
             F.posexplode("_held_out").alias("tree_no", "n"),
         )
-        labels = "candidate_no int, prediction double"
-        nodes = [
-            (tree_no, candidate_no, path, (candidate_no, prediction))
-            for tree_no, candidate_no, prediction, path in leaves
-        ]
-        return self._join_nodes(held_out.filter(F.col("n") > 0), nodes, labels)
+        paths = [(tree_no, candidate_no, path) for tree_no, candidate_no, _, path in leaves]
+        routed, stops = self._route(held_out.filter(F.col("n") > 0), paths)
+        rows = [(stop, *leaf[1:3]) for stop, leaf in zip(stops, leaves, strict=True)]
+        schema = "stop int, candidate_no int, prediction double"
+        return routed.join(F.broadcast(local_frame(routed.sparkSession, rows, schema)), "stop")
 
     def _sum_cells(self) -> DataFrame:
         n, written = F.col("n"), F.col("_target").cast("decimal(27, 9)")
@@ -234,24 +237,24 @@ class SplitSearch:
             .select("tree_no", "codes", *_SUMMED)
         )
 
-    def _search(self, statement: str, nodes: Sequence[OpenNode]) -> DataFrame:
-        labelled = [
-            (tree_no, None, path, (node_no, sums.n, Decimal(int(sums.total * SCALE))))
-            for node_no, (tree_no, path, sums) in enumerate(nodes)
+    def _search(self, statement: str, nodes: Sequence[OpenNode]) -> tuple[DataFrame, list[int]]:
+        """The statement on the cells of the nodes, and the `stop` that stands for each node."""
+        cells, stops = self._route(self._cells, [(node.tree_no, None, node.path) for node in nodes])
+        settings = {
+            "categories": len(self._levels),
+            "leaf": max(self.spec.least_rows_per_leaf, 1),
+            "dead_end": DEAD_END,
+        }
+        return cells.sparkSession.sql(statement, args=settings, cells=cells), stops
+
+    def _route(self, df: DataFrame, nodes: Iterable[tuple]) -> tuple[DataFrame, list[int]]:
+        """The rows with the `stop` that they reach, and that of each `(tree_no, walk, path)`."""
+        routes, coded = Routes(self.n_trees), cache(self._to_code_test)
+        stops = [
+            routes.add(tree_no, walk, [(coded(split), passed) for split, passed in path])
+            for tree_no, walk, path in nodes
         ]
-        labels = "node_no int, node_n bigint, node_total decimal(38, 0)"
-        cells = self._join_nodes(self._cells, labelled, labels)
-        settings = {"categories": len(self._levels), "leaf": max(self.spec.least_rows_per_leaf, 1)}
-        return cells.sparkSession.sql(statement, args=settings, cells=cells)
-
-    def _join_nodes(self, df: DataFrame, nodes: Iterable[tuple], schema: str) -> DataFrame:
-        """Give rows the labels of the nodes that they reach: `(tree_no, walk, path, labels)`."""
-        routes, stops, coded = Routes(self.n_trees), [], cache(self._to_code_test)
-        for tree_no, walk, path, labels in nodes:
-            tests = [(coded(split), passed) for split, passed in path]
-            stops.append((routes.add(tree_no, walk, tests), *labels))
-        labelled = local_frame(df.sparkSession, stops, f"stop int, {schema}")
-        return routes.with_stops(df).join(F.broadcast(labelled), "stop")
+        return routes.with_stops(df), stops
 
     def _to_code_test(self, split: Split) -> CodeTest:
         predictor = self.spec.predictors.index(split.column)

@@ -1,6 +1,6 @@
 """Sending rows down many trees at once, to chosen nodes.
 
-A row walks from the root, one test per level, and is then joined to its node by number. Its cost
+A row walks from the root, one test per level, and ends at the number of its node. Its cost
 grows with the depth of the tree and not with the number of nodes. The tests are constant arrays,
 so Spark compiles the same code for every pass, and no routed rows are stored between passes.
 """
