@@ -54,13 +54,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    tokenizer, ids = BpeTokenizer(tokenizer_path(ENCODING_VOCABULARY)), F.col("ids")
-    docs = read_documents(spark, data_dir)
-    return docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids")).select(
+    tokens = BpeTokenizer(tokenizer_path(ENCODING_VOCABULARY)).round_trip(F.col("text"))
+    docs, ids = read_documents(spark, data_dir), F.col("tokens.ids")
+    return docs.select("doc_id", tokens.alias("tokens")).select(
         "doc_id",
         _count(ids).alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
