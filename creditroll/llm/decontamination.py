@@ -5,7 +5,7 @@ that share a window keep the same k-gram of it, so joining the fingerprints miss
 is extended word by word in both directions, which also discards chance matches.
 
 A fingerprint carries the few words around it, so texts are never shuffled to extend a hit. A small
-Bloom filter keeps most fingerprints that have no partner out of the join. All of it runs in the JVM.
+Bloom filter keeps most fingerprints that have no partner out of the join. It all runs in the JVM.
 """
 
 from __future__ import annotations
