@@ -18,6 +18,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - starts_of(lengths), lengths) + np.arange(lengths.sum())
 
 
+def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each sequence of integers; 0 for an empty one."""
+    so_far = np.cumulative_sum(values, dtype=np.int64, include_initial=True)
+    return np.diff(so_far[np.cumulative_sum(lengths, include_initial=True)])
+
+
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of each run of equal values, or of equal rows of a matrix."""
     differs = values[1:] != values[:-1]

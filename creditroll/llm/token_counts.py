@@ -2,7 +2,7 @@
 
 The distinct pre-tokens of a batch of texts lie end to end in one array of symbols. In each round,
 every pre-token merges its pair of lowest rank, all at once. A pre-token with nothing left to merge
-leaves the array, and its surviving symbols are its tokens.
+leaves the array, and its surviving symbols are its tokens (see `merge_rounds`).
 """
 
 from __future__ import annotations
@@ -17,16 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from creditroll.llm.arrays import bytes_and_offsets, starts_of
+from creditroll.llm.arrays import bytes_and_offsets, sums_of
 from creditroll.llm.batches import batch_function
-from creditroll.llm.bpe import merge_symbols
 from creditroll.llm.expressions import text_of, valid_text
-
-# Rounds cost the square of a pre-token's length, so a longer one makes the same merges by a queue.
-LONGEST_IN_ROUNDS = 256
+from creditroll.llm.merge_rounds import ABSORBED, PairMerger
 
 _SPACE_MARK = "\u2581"
-_NO_MERGE = np.iinfo(np.int32).max
 _PROBE = "  It's 1234 naïve  unsegmentedwords,\n\n\tUPPER <s> case… 漢字 and 🙂\U0010fffd. "
 
 
@@ -48,7 +44,11 @@ def token_count(text: Column, model_path: str) -> Column:
 
 
 def with_token_counts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """Add `n_bytes` (UTF-8) and `n_tokens` to every row, repeated or not, with no shuffle."""
+    """Add `n_bytes` (UTF-8) and `n_tokens` to every row, repeated or not, with no shuffle.
+
+    Both are 0 for a null or empty text, and replace input columns of these names. An empty table
+    stays empty. A task needs up to about 40 times the bytes of its longest text.
+    """
     return docs.withColumns(
         {
             "n_bytes": F.octet_length(text_of(text)).cast("long"),
@@ -70,24 +70,20 @@ class _Counter:
         }
         scores = np.array([library.get_score(number) for number in range(len(library))])
         ranks = np.unique(-scores, return_inverse=True)[1].tolist()
-        self.merges = {
+        merges = {
             (pieces[piece[:cut]], pieces[piece[cut:]]): (ranks[number], number)
             for piece, number in pieces.items()
             for cut in range(1, len(piece))
             if piece[:cut] in pieces and piece[cut:] in pieces
         }
 
-        # This symbol merges with nothing. It ends each pre-token and stands for unknown characters.
+        # This symbol merges with nothing, and stands for unknown characters.
         self.inert = len(library)
         self.symbol_of = np.full(sys.maxunicode + 1, self.inert, np.int32)
         for piece, number in pieces.items():
             if len(piece) == 1:
                 self.symbol_of[ord(piece)] = number
-        table = np.array(
-            sorted((self._pair_key(*pair), *merge) for pair, merge in self.merges.items())
-            + [(self._pair_key(self.inert, self.inert), _NO_MERGE, self.inert)]
-        )
-        self.pair_keys, self.pair_ranks, self.pair_results = np.ascontiguousarray(table.T)
+        self.merger = PairMerger(merges, self.inert)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         marked = map(self.library.normalize, texts.to_pylist())
@@ -103,55 +99,16 @@ class _Counter:
         pre_tokens = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers).dictionary_encode()
 
         counts = self._count_pre_tokens(pre_tokens.dictionary)[pre_tokens.indices.to_numpy()]
-        tokens_before = np.cumulative_sum(counts, include_initial=True)
-        return pa.array(np.diff(tokens_before[np.searchsorted(bounds, text_bounds)]))
+        return pa.array(sums_of(counts, np.diff(np.searchsorted(bounds, text_bounds))))
 
     def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
         joined = bytes_and_offsets(pre_tokens)[0].tobytes().decode()
         code_points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        symbols = self.symbol_of[code_points].astype(np.int64)
+        symbols = self.symbol_of[code_points]
         lengths = pc.utf8_length(pre_tokens).to_numpy()
-        starts = starts_of(lengths)
-
-        counts = np.empty(len(lengths), np.int64)
-        short = lengths <= LONGEST_IN_ROUNDS
-        counts[short] = self._survivors(symbols[np.repeat(short, lengths)], lengths[short])
-        for long in np.flatnonzero(~short):
-            own = symbols[starts[long] : starts[long] + lengths[long]]
-            counts[long] = len(merge_symbols(own.tolist(), self.merges))
+        tokens = (self.merger.merge(symbols, lengths) != ABSORBED).view(np.int8)
 
         # An unknown character survives as one symbol but is spelt with a token for each byte.
-        unknown = np.flatnonzero(symbols == self.inert)
-        extra_bytes = np.searchsorted([0x80, 0x800, 0x10000], code_points[unknown], side="right")
-        np.add.at(counts, np.searchsorted(starts, unknown, side="right") - 1, extra_bytes)
-        return counts
-
-    def _survivors(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols are left of each sequence once it has made all its merges."""
-        counts = lengths.astype(np.int64)
-        merging = np.arange(len(counts))
-        symbols = np.insert(symbols, np.cumsum(counts), self.inert)
-        pairs = self._find_pairs(symbols, np.roll(symbols, -1))
-        while merging.size:
-            sizes = counts[merging] + 1
-            ranked = self.pair_ranks[pairs] << 32 | np.arange(len(pairs))
-            lowest = np.minimum.reduceat(ranked, starts_of(sizes))
-            goes_on = lowest >> 32 != _NO_MERGE
-            at = lowest[goes_on] & 0xFFFFFFFF
-            symbols[at] = self.pair_results[pairs[at]]
-            pairs[at - 1] = self._find_pairs(symbols[at - 1], symbols[at])
-            pairs[at] = self._find_pairs(symbols[at], symbols[at + 2])
-            stays = np.repeat(goes_on, sizes)
-            stays[at + 1] = False
-            symbols, pairs, merging = symbols[stays], pairs[stays], merging[goes_on]
-            counts[merging] -= 1
-        return counts
-
-    def _find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Each pair's row in the table of merges; the last row stands for no merge."""
-        keys = self._pair_key(left, right)
-        rows = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[rows] == keys, rows, -1)
-
-    def _pair_key(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
-        return left * (self.inert + 1) + right
+        unknown = symbols == self.inert
+        tokens[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], code_points[unknown], "right")
+        return sums_of(tokens, lengths)
