@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,9 +28,9 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
 
 def piece_slices(values: pa.Array) -> Iterator[slice]:
-    """Cut strings, binaries or lists of integers, none of them null, between whole values."""
+    """Cut lists of numbers, or strings or binaries that are not null, between whole values."""
     if pa.types.is_list(values.type):
-        sizes = 4 * pc.list_value_length(values).to_numpy()
+        sizes = 4 * pc.list_value_length(values).fill_null(0).to_numpy()
     else:
         sizes = pc.binary_length(values).to_numpy()
     return bounded_slices(sizes + _BYTES_PER_ROW, PIECE_BYTES)
@@ -52,3 +52,29 @@ def batch_function(
         pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of the batches as Python values, one batch at a time."""
+    for batch in batches:
+        yield from zip(*[values.to_pylist() for values in batch.columns], strict=True)
+
+
+def batches_of(
+    rows: Iterable[Sequence], schema: pa.Schema, bytes_of: Callable[[Sequence], int]
+) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about a piece each, given the bytes of their long values."""
+
+    def batch(held: list[Sequence]) -> pa.RecordBatch:
+        columns = map(pa.array, zip(*held, strict=True), schema.types)
+        return pa.record_batch(list(columns), schema=schema)
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += bytes_of(row) + _BYTES_PER_ROW * len(row)
+        if size >= PIECE_BYTES:
+            yield batch(held)
+            held, size = [], 0
+    if held:
+        yield batch(held)

@@ -125,7 +125,7 @@ class _PreTokenIds(dict):
             (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
             for rank, (left, right) in enumerate(pairs)
         }
-        alphabet = _byte_alphabet().items()
+        alphabet = byte_alphabet().items()
         self.inner = {byte: vocabulary[letter] for letter, byte in alphabet}
         self.final = {byte: vocabulary[letter + word_end] for letter, byte in alphabet}
 
@@ -167,7 +167,7 @@ class _Decoder:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         is_byte_level = (parsed["decoder"] or {}).get("type") == "ByteLevel"
-        byte_of = _byte_alphabet()
+        byte_of = byte_alphabet()
         strings = {
             number: bytes(map(byte_of.__getitem__, token)) if is_byte_level else token.encode()
             for token, number in dict(parsed["model"]["vocab"]).items()
@@ -190,7 +190,7 @@ def _packed(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """Vocabularies spell a visible byte as itself, and the other bytes in turn from U+0100."""
     visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
     hidden = [byte for byte in range(0x100) if byte not in visible]

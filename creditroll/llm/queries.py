@@ -6,6 +6,7 @@ state the same results in DuckDB's SQL, where that is practical, and the tests c
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 from operator import or_
 
@@ -20,15 +21,27 @@ from creditroll.llm.html_text import with_main_text
 from creditroll.llm.language_model import LanguageModel
 from creditroll.llm.licence_training import train_licence_model
 from creditroll.llm.licences import with_licences
+from creditroll.llm.packing import pack_texts, piece_tokens
 from creditroll.llm.sharding import assign_shards
 from creditroll.llm.simhash import near_duplicate_groups
 from creditroll.llm.suffix_dedup import with_repeated_spans, without_spans
-from creditroll.llm.tables import read_benchmark, read_documents, read_pages, tokenizer_path
+from creditroll.llm.tables import (
+    read_benchmark,
+    read_documents,
+    read_embeddings,
+    read_pages,
+    tokenizer_path,
+)
 from creditroll.llm.token_counts import with_token_counts
+from creditroll.llm.vector_codes import Codebooks
+from creditroll.operators.joins import lookup_join
+from creditroll.scratch import write_scratch
 
 COUNTING_MODEL = "piece_bpe_32k.model"
 ENCODING_VOCABULARY = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT_ID = 1
 SHARDS = 8
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
@@ -236,5 +249,44 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finite embedding as a code of eight bytes, with its own error and that of its label.
+
+    The digest of the codebooks tells whether two tables of codes can be compared.
+    """
+    vectors = read_embeddings(spark, data_dir)
+    codebooks = Codebooks.train(vectors)
+    coded = write_scratch(codebooks.with_codes(vectors).select("vec_id", "label", "code", "error"))
+    label_errors = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    components = ",".join(str(value) for book in codebooks.by_part() for value in book.flat)
+    return lookup_join(coded, label_errors, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    sequences = pack_texts(
+        read_documents(spark, data_dir),
+        tokenizer_path(ENCODING_VOCABULARY),
+        END_OF_DOCUMENT_ID,
+        SEQUENCE_TOKENS,
+    )
+    piece = F.col("piece")
+    return sequences.withColumn("piece", F.explode("pieces")).select(
+        "piece.doc_id",
+        "piece.start",
+        "piece.length",
+        F.crc32(piece_tokens(F.col("tokens"), piece)).alias("ids_crc32"),
+        "piece.doc_tokens",
+        "sequence_id",
+        "piece.offset",
+    )
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("long")

@@ -29,6 +29,16 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "benchmark"), ["item_id", "text"])
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of one length, each with a class label."""
+    return _read(spark, table_path(data_dir, "embeddings"), ["vec_id", "embedding", "label"])
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats, with a row for each turn."""
+    return _read(spark, table_path(data_dir, "conversations"), ["conv_id", "turn", "role", "text"])
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in `folder`, by default the one that `TOKENIZER_DIR` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

@@ -13,7 +13,8 @@ CLASHING_NAMES = (
     "_document _found _measures _notices _rejected_by _scores _spans bucket content document "
     "fingerprint first item_id key length licences n_bytes n_tokens n_words node place position "
     "rejected_by repeated_spans root row row_hash score shard size slot spans start text_hash "
-    "token_ids unit version words odd.name"
+    "token_ids unit version words odd.name _coded border code error is_old lane pieces segment "
+    "serial tokens weight"
 ).split()
 
 

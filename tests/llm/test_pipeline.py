@@ -11,7 +11,8 @@ from tests.llm.corpora import odd_rows, prose, with_clashing_columns
 DOCUMENT_QUERIES = [
     query
     for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and name[0] != "_" and query is not queries.page_texts
+    if query.__module__ == queries.__name__ and name[0] != "_"
+    if query not in (queries.page_texts, queries.vector_codes)
 ]
 
 
