@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Sequence
-from itertools import chain, count
+from itertools import count
 from typing import Any
 
 import pyarrow as pa
@@ -14,9 +15,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def sql_name(name: str) -> str:
+    """Any column name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """Any text as an SQL literal, which neither a variable nor a placeholder can be read into."""
+    return "'" + re.sub(r"[\\'$]|_(?=_)", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
+
+
+def sql_constant(value: Any, data_type: str) -> str:
+    """`constant` as SQL."""
+    return f"from_json({sql_text(json.dumps(value, separators=(',', ':')))}, '{data_type}')"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql_name(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:
@@ -25,13 +41,18 @@ def columns(names: Iterable[str]) -> list[Column]:
 
 
 def distinct_names(names: Iterable[str]) -> list[str]:
-    """Append `.1`, `.2` and so on until Spark, which ignores case, can tell all names apart."""
-    chosen: dict[str, str] = {}
+    """Names that Spark, which ignores case, can tell apart: `a, a, a.1` give `a, a.2, a.1`.
+
+    The first of each name keeps it, and the others take the first free of `.1`, `.2` and so on.
+    """
+    names = list(names)
+    reserved, suffixes, chosen = {name.lower() for name in names}, {}, []
     for name in names:
-        candidates = chain([name], (f"{name}.{number}" for number in count(1)))
-        free = next(candidate for candidate in candidates if candidate.lower() not in chosen)
-        chosen[free.lower()] = free
-    return list(chosen.values())
+        if (stem := name.lower()) in suffixes:
+            name += next(f".{n}" for n in suffixes[stem] if f"{stem}.{n}" not in reserved)
+        suffixes.setdefault(stem, count(1))
+        chosen.append(name)
+    return chosen
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditroll.frames import column, columns, distinct_names, local_frame, require_columns
 from creditroll.functions.fingerprints import fingerprint
 from creditroll.functions.labels import regular_name
+from creditroll.operators.joins import null_safe_join
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -53,18 +54,23 @@ def first_per_key(
     return numbered.filter(F.col("_arrival") == 1).drop("_arrival")
 
 
-def complete_rows(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """The rows without a null or NaN in the named columns, or in any column.
-
-    `dropna` means the same, but its predicate is not pushed down to the scan.
-    """
+def is_complete(df: DataFrame, names: Sequence[str]) -> Column:
+    """Whether a row of `df` has neither null nor NaN in the named columns."""
     types = dict(df.dtypes)
     keep = F.lit(True)
-    for name in df.columns if names is None else names:
+    for name in names:
         keep &= column(name).isNotNull()
         if types.get(name) in ("double", "float"):
             keep &= ~F.isnan(column(name))
-    return df.filter(keep)
+    return keep
+
+
+def complete_rows(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """The rows without a null or NaN in the named columns, or in any column.
+
+    `dropna` means the same, but its predicate is not pushed down to the scan.
+    """
+    return df.filter(is_complete(df, df.columns if names is None else names))
 
 
 def drop_rows_with_value(
@@ -85,8 +91,37 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*names)
 
 
+def regular_names(spark: SparkSession, names: Sequence[str]) -> list[str]:
+    """The `regular_name` of each name."""
+    table = local_frame(spark, enumerate(names), "position int, name string")
+    return [row[1] for row in sorted(table.select("position", regular_name(table.name)).collect())]
+
+
 def with_regular_column_names(df: DataFrame) -> DataFrame:
     """Rename every column to its `regular_name`, numbering names that then repeat."""
-    names = local_frame(df.sparkSession, enumerate(df.columns), "position int, name string")
-    regular = sorted(names.select("position", regular_name(F.col("name"))).collect())
-    return df.toDF(*distinct_names(name for _, name in regular))
+    return df.toDF(*distinct_names(regular_names(df.sparkSession, df.columns)))
+
+
+def with_distinct_names(
+    df: DataFrame, name: str, order: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Make the texts in column `name` differ within each group: `a, a, a.1` give `a, a.2, a.1`.
+
+    The first of each text keeps it, and the others take the first free of `.1`, `.2` and so on.
+    Numbered names of different texts cannot clash, so a repeat only has to step over the numbers
+    that were there to begin with, and needs to know nothing of the other repeats but their count.
+    """
+    stem, taken, repeat = (unused_name(df, own) for own in ("_stem", "_taken", "_repeat"))
+    parts = [F.regexp_extract(column(name), r"(?s)\A(.*)\.([1-9][0-9]{0,17})\z", n) for n in (1, 2)]
+    in_use = (
+        df.filter(parts[1] != "")
+        .groupBy(*columns(within), parts[0].alias(stem))
+        .agg(F.sort_array(F.collect_set(parts[1].try_cast("long"))).alias(taken))
+    )
+    earlier = F.row_number().over(Window.partitionBy(*columns([*within, name])).orderBy(order)) - 1
+    keys = {**{group: group for group in within}, name: stem}
+    joined = null_safe_join(df.withColumn(repeat, earlier.cast("long")), in_use, keys, "left")
+    free = F.aggregate(taken, F.col(repeat), lambda n, used: n + (used <= n).cast("long"))
+    numbered = F.concat_ws(".", column(name), F.coalesce(free, F.col(repeat)).cast("string"))
+    distinct = F.when(F.col(repeat) > 0, numbered).otherwise(column(name))
+    return joined.withColumn(name, distinct).drop(taken, repeat)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from creditroll.frames import column, columns
+from creditroll.frames import column, columns, require_columns, unused_name
 from creditroll.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -20,16 +20,28 @@ BROADCAST_BYTES = 64 * 2**20
 # A key that yields fewer joined rows than this is not worth spreading over tasks.
 HOT_KEY_ROWS = 100_000
 
+# Keys that have the same names on both sides, or each left key with its name on the right.
+Keys = Sequence[str] | Mapping[str, str]
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on equally named keys, keeping the left side's copy of them."""
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """Join on the keys, keeping the left side's copy of them under its names."""
+    right, keys = _under_left_names(right, keys)
     renames = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
     condition = [column(key).eqNullSafe(F.col(renamed)) for key, renamed in renames.items()]
     return left.join(right.withColumnsRenamed(renames), condition, how).drop(*renames.values())
 
 
+def _under_left_names(right: DataFrame, keys: Keys) -> tuple[DataFrame, list[str]]:
+    """The right side with its keys renamed. Another column of a key's name gets an underscore."""
+    if not isinstance(keys, Mapping):
+        return right, list(keys)
+    require_columns(right, keys.values(), "The right side")
+    others = [name for name in right.columns if name not in keys.values()]
+    renamed = [unused_name(right, name) if name in keys else name for name in others]
+    return right.select(*columns([*keys.values(), *others])).toDF(*keys, *renamed), list(keys)
+
+
 def size_in_bytes(df: DataFrame) -> int:
     """Measure, by reading all of `df`, about how much memory it takes as a join's hash table."""
     size = F.lit(32 + 8 * len(df.columns)).cast("long")
@@ -46,7 +58,7 @@ def size_in_bytes(df: DataFrame) -> int:
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
-    keys: Sequence[str],
+    keys: Keys,
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
@@ -67,7 +79,7 @@ def lookup_join(
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
-    keys: Sequence[str],
+    keys: Keys,
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
@@ -79,6 +91,7 @@ def balanced_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A balanced join is 'inner' or 'left', not {how!r}")
+    right, keys = _under_left_names(right, keys)
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _hot_keys(left, right, keys, 4 * tasks, hot_key_rows)
     if hot.isEmpty():

@@ -2,8 +2,10 @@ import math
 from itertools import product
 
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 
-from creditroll.frames import local_frame
+from creditroll.frames import distinct_names, local_frame
 from creditroll.operators import cleaning
 from creditroll.operators.profiling import distinct_counts, null_counts
 from tests.support.compare import assert_same_rows
@@ -62,3 +64,31 @@ def test_regular_column_names_work_with_the_other_operators(spark):
     distinct = cleaning.distinct_rows(cleaning.nan_to_null(renamed))
     assert_same_rows(null_counts(distinct, names), zip(names, [1, 0], strict=True))
     assert_same_rows(distinct_counts(distinct, names), zip(names, [1, 1], strict=True))
+
+
+def assigned_one_by_one(names):
+    used, assigned = set(names), []
+    for position, name in enumerate(names):
+        if name in names[:position]:
+            name = next(f"{name}.{n}" for n in range(1, len(used) + 1) if f"{name}.{n}" not in used)
+        used.add(name)
+        assigned.append(name)
+    return assigned
+
+
+HEADERS = st.lists(st.sampled_from("a a a a.1 a.1 a.2 a.4 a.1.1 a.01 a. b".split()), max_size=15)
+
+
+@given(st.lists(HEADERS, min_size=60, max_size=60))
+@example([["a", "a", "a.1"]])
+def test_a_files_names_always_differ_and_first_occurrences_stay(spark, files):
+    assert assigned_one_by_one(["a", "a", "a.1"]) == ["a", "a.2", "a.1"]
+    expected = list(map(assigned_one_by_one, files))
+    assert all(len(set(names)) == len(names) for names in expected)
+    assert list(map(distinct_names, files)) == expected
+
+    def rows(lists):
+        return [(file, *field) for file, names in enumerate(lists) for field in enumerate(names)]
+
+    df = local_frame(spark, rows(files), "file int, position int, name string")
+    assert_same_rows(cleaning.with_distinct_names(df, "name", "position", ["file"]), rows(expected))

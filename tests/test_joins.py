@@ -20,6 +20,14 @@ def test_a_lookup_table_is_broadcast_only_if_it_fits(sides, limit, is_broadcast)
     assert_same_rows(joined, [("a", 1, 10), ("a", 2, 10), (None, 3, 30), ("b", 4, None)])
 
 
+@pytest.mark.parametrize("join", [joins.null_safe_join, joins.lookup_join, joins.balanced_join])
+def test_keys_may_have_other_names_on_the_right(sides, join):
+    left, right = sides
+    joined = join(left, right.toDF("code", "key"), {"key": "code"})
+    assert joined.columns == ["key", "x", "key_"]
+    assert_same_rows(joined, [("a", 1, 10), ("a", 2, 10), (None, 3, 30)])
+
+
 def test_size_counts_long_text_even_inside_arrays(spark):
     df = local_frame(spark, [("x" * 1000, ["y" * 2000]), (None, None)], "a string, b array<string>")
     assert 3000 < joins.size_in_bytes(df) < 3200
