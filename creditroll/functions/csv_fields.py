@@ -20,6 +20,11 @@ _INSIDE_QUOTES = r'(?<=")(?:[^"]++|"")*+(?=")'
 _WITHOUT_QUOTES = r'(?<!")[^,]*+'
 FIELD_PATTERN = rf'[ \t]*+"?({_INSIDE_QUOTES}|{_WITHOUT_QUOTES})"?[ \t]*+,'
 
+# A field that opens with a quote must end with the one that closes it. Any other may hold quotes.
+_SOUND_FIELD = r'[ \t]*+(?:"(?:[^"]++|"")*+"[ \t]*+|(?!")[^,]*+)'
+
+FIELD_COUNT, UNCLOSED_QUOTE = "field_count", "unclosed_quote"
+
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -36,6 +41,15 @@ def record_fields(record: Column) -> Column:
     return F.transform(fields, lambda field: F.btrim(field, F.lit(" \t")))
 
 
+def is_sound_record(record: Column, width: int) -> Column:
+    """Whether the record has this many fields and closes its quotes."""
+    return record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD}){{{width - 1}}}+\z")
+
+
+def has_unclosed_quote(record: Column) -> Column:
+    return record.contains('"') & ~record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
+
+
 def text_or_null(text: Column) -> Column:
     """Null for the two ways in which CSV marks a missing value: empty text and `NA`."""
     return F.when(~text.isin("", MISSING_TEXT), text)
@@ -56,3 +70,26 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, BooleanType):
         return F.when(text.isin(*TRUE_TEXTS), True).when(text.isin(*FALSE_TEXTS), False)
     raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}")
+
+
+def problem(kind: str, column_no: Column | int, found: Column) -> Column:
+    """A struct that describes a flaw of a field, or of a whole record if `column_no` is 0."""
+    return F.struct(
+        F.lit(column_no).alias("column_no"),
+        F.lit(kind).alias("problem"),
+        found.cast("string").alias("found_text"),
+    )
+
+
+def shape_problem(record: Column, n_fields: Column, width: Column | int) -> Column:
+    """The `problem` of a record that leaves a quote open or has not `width` fields, or null."""
+    unclosed = F.when(has_unclosed_quote(record), problem(UNCLOSED_QUOTE, 0, F.lit(None)))
+    return unclosed.when(n_fields != width, problem(FIELD_COUNT, 0, n_fields))
+
+
+def value_problem(text: Column, data_type: DataType, column_no: Column | int) -> Column:
+    """The `problem` of a text that is not missing and yet no value of its type, or null."""
+    kind = "bad_boolean" if isinstance(data_type, BooleanType) else "bad_number"
+    can_fail = F.lit(not isinstance(data_type, StringType))
+    is_unreadable = can_fail & text.isNotNull() & typed_value(text, data_type).isNull()
+    return F.when(is_unreadable, problem(kind, column_no, text))

@@ -4,7 +4,7 @@ An ingest folder holds three tables, to which each load adds one commit with the
 
 - `files`: every file seen, with its headers and whether it was accepted or set aside;
 - `rows`: the typed records of the accepted files;
-- `problems`: every wrong header, wrong field count and unreadable number, with its raw record.
+- `problems`: every wrong header or field count, unclosed quote and bad number, with its record.
 
 `files` is written first and fixes what a load covers, so a restart finishes exactly that load.
 A file is loaded once: later runs pick up files with new names and refuse a known file that has
@@ -51,9 +51,9 @@ class Ingest:
                 self.problems.commit(record_problems(flawed, files), number)
         return numbers[-1]
 
-    def load_files(self, path: str, multi_line: bool = True) -> int:
+    def load_files(self, path: str, multi_line: bool = False) -> int:
         """`load` for CSV files in storage. Only new files are read; their rows come last."""
-        read = partial(read_records, self.spark, path, len(self.schema), multi_line=multi_line)
+        read = partial(read_records, self.spark, path, multi_line=multi_line)
         if not self.records.commits():
             self.records.commit(read())
         number = self.load(self.records.latest())

@@ -1,25 +1,40 @@
-"""Reading CSV files with Spark's reader while keeping their row order.
+"""Reading CSV files with Spark's reader, keeping their row order and accounting for every record.
 
-With `multi_line`, quoted fields may hold line breaks and each file is read by one task. Without it
-a large file is read in parallel splits, and every line is a record. Blank lines are skipped.
+Every line is a record, so a large file is read in parallel splits. With `multi_line`, quoted fields
+may hold line breaks and each file is read by one task. Blank lines are skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, StructType
 
 from creditroll.frames import distinct_names, local_frame
-from creditroll.functions.csv_fields import text_or_null, typed_value
-from creditroll.operators.cleaning import first_per_key, with_regular_column_names
+from creditroll.functions.csv_fields import (
+    FIELD_COUNT,
+    UNCLOSED_QUOTE,
+    has_unclosed_quote,
+    is_sound_record,
+    problem,
+    record_fields,
+    text_or_null,
+    typed_value,
+    value_problem,
+)
+from creditroll.operators.cleaning import first_per_key, regular_names
 from creditroll.operators.joins import lookup_join
 from creditroll.operators.ordering import with_running_totals
-from creditroll.scratch import write_scratch
+from creditroll.scratch import materialize, write_scratch
 from creditroll.sources.csv_records import header_of, with_headers
 
+log = logging.getLogger(__name__)
+
 # Doubled quotes and trimmed fields. A fixed line ending keeps line breaks inside quotes as they
 # are, and the carriage return of a CRLF file is trimmed like any trailing space.
 READ_OPTIONS = {
@@ -29,91 +44,140 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": True,
 }
 
+EMPTY_FILE = "empty_file"
+
+# Spark hands over a record's own text only if the record does not fit the declared layout. So that
+# none fits, the layout has this many more fields than are read.
+_SPARE_FIELDS = 1021
+
+
+@dataclass(frozen=True)
+class CsvScan:
+    """The typed `rows` of some files, their `problems`, and the `counts` of those by kind.
+
+    A problem is `(file_name, row_id, column_no, problem, found_text, line_text)`.
+    """
+
+    rows: DataFrame
+    problems: DataFrame
+    counts: Mapping[str, int]
+
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` and `file_size` of each file at `path`, without reading any."""
+    """The `file_name` and `file_size` of each file at `path` that has any bytes, unread."""
     files = spark.read.format("binaryFile").load(str(path))
     return files.select(F.col("_metadata.file_path").alias("file_name"), "_metadata.file_size")
 
 
+def file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` of every file at `path`, from the listing that Spark makes for a scan."""
+    listed = spark.read.format("binaryFile").load(str(path)).inputFiles()
+    names = [(re.sub(r"^(\w+):///", r"\1:/", name),) for name in listed]
+    return local_frame(spark, names, "file_name string")
+
+
 def read_records(
-    spark: SparkSession,
-    path: str,
-    width: int,
-    only: Sequence[str] | None = None,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, only: Sequence[str] | None = None, multi_line: bool = False
 ) -> DataFrame:
     """The CSV files at `path`, or `only` the named ones, as `RECORD_SCHEMA` and `file_size`.
 
-    `line_id` counts the records through the files in order of their paths. A record of `width`
-    fields is spelt with the fewest quotes, and any other is left as it stands in the file.
+    Files may differ in their layouts. Records are left as they stand, and `line_id` counts them
+    through the files in order of their paths.
     """
-    rows = _numbered_rows(spark, path, width, multi_line, only)
-    spelt = F.to_csv(F.struct(*_field_names(width)), {"escape": '"'})
-    line_text = F.coalesce(F.btrim("uneven_record", F.lit("\ufeff\r\n")), spelt)
-    return rows.select("line_id", "file_name", line_text.alias("line_text"), "file_size")
+    too_wide = F.raise_error(F.concat(F.lit("Cannot read the record that begins "), "field_0"))
+    records = _parsed(spark, path, 1, multi_line)
+    if only is not None:
+        records = records.filter(F.col("file_name").isin(list(only)))
+    texts = records.withColumn("line_text", F.coalesce("record", too_wide))
+    numbered = _numbered(texts.drop("field_0", "record"))
+    return numbered.select("line_id", "file_name", "line_text", "file_size")
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multi_line: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """The typed rows of CSV files that share one header, with a `row_id` in file order.
+    """The rows of `scan_csv`, with a warning in the log if there were problems.
 
-    The fields of `schema` are found by their names or headers, in any order, and a value that does
-    not fit its type is null. Without a schema, every column is read under its `regular_name` and
-    with the type that all its values have.
+    An unclosed quote can swallow or tear rows, so it raises `ValueError`; if `strict`, all do.
     """
-    width = len(spark.read.csv(str(path), multiLine=multi_line, **READ_OPTIONS).columns)
-    fields = [F.btrim(name, F.lit(" \t")) for name in _field_names(width)]
-    rows = _numbered_rows(spark, path, width, multi_line)
-    files = first_per_key(rows, ["file_name"], ["line_id"])
+    scan = scan_csv(spark, path, schema, multi_line)
+    summary = ", ".join(f"{count} {kind}" for kind, count in sorted(scan.counts.items()))
+    if fatal := [kind for kind in scan.counts if strict or kind == UNCLOSED_QUOTE]:
+        first = scan.problems.filter(F.col("problem").isin(fatal)).orderBy("row_id").first()
+        message = f"{first.file_name}: {first.problem} at {first.line_text!r:.80} (all: {summary})"
+        if first.problem == UNCLOSED_QUOTE and not multi_line:
+            message += "; fields with line breaks need the multi-line option"
+        raise ValueError(message)
+    if summary:
+        log.warning("Problems in %s: %s. `scan_csv` lists them.", path, summary)
+    return scan.rows
+
+
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
+) -> CsvScan:
+    """Read CSV files that share one header, once. Rows get a `row_id` in file order.
+
+    The fields of `schema` are found by their names or headers, in any order. Without a schema,
+    every column is read under its `regular_name` and with the type that all its values have.
+
+    No record is dropped: an absent field or a value that does not fit its type is null, and surplus
+    fields are ignored. Each of these is a problem, as are an unclosed quote and a file without even
+    a header. If all files are empty, there are no rows, and no columns but those asked for.
+    """
+    width = len(spark.read.csv(str(path), multiLine=multi_line, **READ_OPTIONS).columns) or 1
+    records, counts = _checked_records(_parsed(spark, path, width, multi_line), width)
+    fields = [F.btrim(f"field_{position}", F.lit(" \t")) for position in range(width)]
+    files = materialize(first_per_key(records, ["file_name"], ["line_id"]))
     headers = _shared_headers(files, fields)
     header_ids = files.select("file_name", F.col("line_id").alias("header_id"))
-    data = lookup_join(rows, header_ids, ["file_name"]).filter("line_id > header_id")
+    records = lookup_join(records, header_ids, ["file_name"])
+    is_data = F.col("line_id") > F.col("header_id")
 
     texts = [text_or_null(field) for field in fields]
     if schema is None:
-        named = local_frame(spark, [], ", ".join(f"{name} int" for name in _field_names(width)))
-        names = with_regular_column_names(named.toDF(*headers)).columns
-        values = list(map(typed_value, texts, _common_types(data, texts)))
+        names, positions = regular_names(spark, headers), range(len(headers))
+        types = _common_types(records.filter(is_data), texts)[: len(headers)]
     else:
-        schema = with_headers(schema, {name: name for name in headers})
-        if missing := [header_of(field) for field in schema if header_of(field) not in headers]:
-            raise ValueError(f"{path} lacks the headers: {', '.join(missing)}")
-        names = schema.names
-        values = [typed_value(texts[headers.index(header_of(f))], f.dataType) for f in schema]
-    return data.select("line_id", *values).toDF(*distinct_names(["row_id", *names]))
+        names, types = schema.names, [field.dataType for field in schema]
+        positions = _positions(schema, headers, path) if headers else [0] * len(schema)
+    chosen = [(texts[at], kind, at + 1) for at, kind in zip(positions, types, strict=True)]
+    rows = records.filter(is_data).select("line_id", *[typed_value(*own[:2]) for own in chosen])
+
+    of_values = [F.when(is_data, value_problem(*own)) for own in chosen if schema is not None]
+    of_files = file_names(spark, path).join(files, "file_name", "left_anti")
+    later = _problem_rows(records, of_values).unionByName(
+        of_files.withColumn("problem", F.lit(EMPTY_FILE)), allowMissingColumns=True
+    )
+    return CsvScan(
+        rows.toDF(*distinct_names(["row_id", *names])),
+        _problem_rows(records, [F.col("flaw")]).unionByName(later),
+        counts | dict(later.groupBy("problem").count().collect()),
+    )
 
 
-def _field_names(width: int) -> list[str]:
-    return [f"field_{position}" for position in range(width)]
+def _parsed(spark: SparkSession, path: str, width: int, multi_line: bool) -> DataFrame:
+    """All records, headers too: their first `width` fields, their text, and where they lie."""
+    names = [f"field_{position}" for position in range(width + _SPARE_FIELDS)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "record"]))
+    reader.options(columnNameOfCorruptRecord="record", columnPruning=False, **READ_OPTIONS)
+    return reader.csv(str(path), multiLine=multi_line).select(
+        *names[:width],
+        F.btrim("record", F.lit("\ufeff\r\n")).alias("record"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
 
 
-def _numbered_rows(
-    spark: SparkSession, path: str, width: int, multi_line: bool, only: Sequence[str] | None = None
-) -> DataFrame:
-    """All records as text fields, headers too. Only the sizes of the files' splits are shuffled."""
-    layout = ", ".join(f"{name} string" for name in [*_field_names(width), "uneven_record"])
-    parsed = spark.read.csv(
-        str(path),
-        layout,
-        multiLine=multi_line,
-        columnNameOfCorruptRecord="uneven_record",
-        **READ_OPTIONS,
-    )
-    file_name = F.col("_metadata.file_path")
-    if only is not None:
-        parsed = parsed.filter(file_name.isin(list(only)))
+def _numbered(records: DataFrame) -> DataFrame:
+    """Store the records and add `line_id`. Only the sizes of the files' splits are shuffled."""
     # Serial numbers depend on how splits are packed into tasks, so they are fixed by storing them.
-    rows = write_scratch(
-        parsed.select(
-            "*",
-            file_name.alias("file_name"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
+    rows = write_scratch(records.withColumn("serial", F.monotonically_increasing_id()))
     split = ["file_name", "split"]
     sizes = rows.groupBy(*split).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
     shifts = with_running_totals(sizes, ["n"], split).select(
@@ -122,16 +186,45 @@ def _numbered_rows(
     return lookup_join(rows, shifts, split).withColumn("line_id", F.col("serial") + F.col("shift"))
 
 
+def _checked_records(parsed: DataFrame, width: int) -> tuple[DataFrame, dict[str, int]]:
+    """The `_numbered` records with their `flaw`, which are counted in the pass that reads them."""
+    record, observation = F.col("record"), Observation()
+    flaw = (
+        F.when(is_sound_record(record, width), None)
+        .when(has_unclosed_quote(record), problem(UNCLOSED_QUOTE, 0, F.lit(None)))
+        .otherwise(problem(FIELD_COUNT, 0, F.size(record_fields(record))))
+    )
+    found = F.col("flaw.problem")
+    checked = parsed.withColumn("flaw", flaw).withColumn("record", F.when(~found.isNull(), record))
+    tallies = [F.count_if(found == kind).alias(kind) for kind in (UNCLOSED_QUOTE, FIELD_COUNT)]
+    numbered = _numbered(checked.observe(observation, *tallies))
+    return numbered, {kind: count for kind, count in observation.get.items() if count}
+
+
+def _problem_rows(records: DataFrame, problems: Sequence[Column]) -> DataFrame:
+    none = F.when(F.lit(False), problem("", 0, F.lit(None)))
+    found = F.inline(F.array_compact(F.array(none, *problems)))
+    row_id, line_text = F.col("line_id").alias("row_id"), F.col("record").alias("line_text")
+    return records.select("file_name", row_id, found, line_text)
+
+
 def _shared_headers(files: DataFrame, fields: Sequence[Column]) -> list[str]:
     """The header fields, given each file's first record. Raises `ValueError` if they differ."""
     # A byte-order mark hides the first field's quotes from the reader.
     first = F.regexp_replace(fields[0], '(?s)^\ufeff\\s*"?(.*?)"?$', "$1")
     headers = F.transform(F.array(first, *fields[1:]), lambda text: F.coalesce(text, F.lit("")))
-    kinds = files.groupBy(headers.alias("headers"), F.isnull("uneven_record"))
+    kinds = files.groupBy(headers.alias("headers"), F.isnull("flaw"))
     found = kinds.agg(F.min("file_name").alias("file_name")).orderBy("file_name").take(2)
     if len(found) > 1:
         raise ValueError(f"{found[1].file_name} has another header than the first file")
-    return found[0].headers
+    return found[0].headers if found else []
+
+
+def _positions(schema: StructType, headers: Sequence[str], path: str) -> list[int]:
+    wanted = [header_of(field) for field in with_headers(schema, {name: name for name in headers})]
+    if missing := [header for header in wanted if header not in headers]:
+        raise ValueError(f"{path} lacks the headers: {', '.join(missing)}")
+    return [headers.index(header) for header in wanted]
 
 
 def _common_types(data: DataFrame, texts: Sequence[Column]) -> list[DataType]:

@@ -10,12 +10,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from creditroll.frames import column, columns, constant
-from creditroll.functions.csv_fields import record_fields, text_or_null, typed_value
-from creditroll.functions.labels import numbered_repeats, regular_name
-from creditroll.operators.cleaning import first_per_key
+from creditroll.functions.csv_fields import (
+    problem,
+    record_fields,
+    shape_problem,
+    text_or_null,
+    typed_value,
+    value_problem,
+)
+from creditroll.functions.labels import regular_name
+from creditroll.operators.cleaning import first_per_key, with_distinct_names
 from creditroll.operators.joins import lookup_join
 from creditroll.scratch import materialize
 
@@ -51,21 +58,13 @@ def check_headers(records: DataFrame, schema: StructType) -> DataFrame:
     return file_headers(records).withColumn("is_accepted", is_accepted)
 
 
-def _data_records(records: DataFrame, files: DataFrame) -> DataFrame:
+def data_records(records: DataFrame, files: DataFrame) -> DataFrame:
     """The non-empty records after the header of each listed file, split into `_fields`."""
     joined = lookup_join(records.filter(F.col("line_text") != ""), files, ["file_name"])
     data = joined.filter(F.col("line_id") != F.col("header_id"))
     return data.withColumn("_fields", record_fields(F.col("line_text")))
 
 
-def _problem(kind: str, column_no: int, found: Column) -> Column:
-    return F.struct(
-        F.lit(column_no).alias("column_no"),
-        F.lit(kind).alias("problem"),
-        found.cast("string").alias("found_text"),
-    )
-
-
 def parse_records(records: DataFrame, files: DataFrame, schema: StructType) -> DataFrame:
     """Read the data records of the accepted `files` by position, with a declared schema.
 
@@ -73,17 +72,14 @@ def parse_records(records: DataFrame, files: DataFrame, schema: StructType) -> D
     record and is read by `record_problems`. No record is dropped: a bad or absent field is null.
     """
     accepted = files.filter("is_accepted").select("file_name", "header_id")
-    width = F.size("_fields")
-    values, problems = {}, [F.when(width != len(schema), _problem("field_count", 0, width))]
+    values, problems = {}, [shape_problem(F.col("line_text"), F.size("_fields"), len(schema))]
     for column_no, field in enumerate(schema, start=1):
         text = text_or_null(F.get("_fields", column_no - 1))
         values[field.name] = typed_value(text, field.dataType)
-        if not isinstance(field.dataType, StringType):
-            kind = "bad_boolean" if isinstance(field.dataType, BooleanType) else "bad_number"
-            is_unreadable = text.isNotNull() & column(field.name).isNull()
-            problems.append(F.when(is_unreadable, _problem(kind, column_no, text)))
+        flaw = value_problem(text, field.dataType, column_no)
+        problems.append(F.when(column(field.name).isNull(), flaw))
 
-    typed = _data_records(records, accepted).withColumns(values)
+    typed = data_records(records, accepted).withColumns(values)
     has_problem = F.size("problems") > 0
     return typed.withColumn("problems", F.array_compact(F.array(*problems))).select(
         F.col("line_id").alias("row_id"),
@@ -99,7 +95,7 @@ def record_problems(parsed: DataFrame, files: DataFrame) -> DataFrame:
         F.col("header_id").alias("line_id"),
         "file_name",
         "line_text",
-        _problem("header", 0, F.size("headers")).alias("found"),
+        problem("header", 0, F.size("headers")).alias("found"),
     )
     # A plain explode would make Spark test for problems, and so parse each record, twice.
     of_records = parsed.select(
@@ -125,9 +121,10 @@ def _header_fields(files: DataFrame) -> DataFrame:
 
 
 def column_names(records: DataFrame) -> DataFrame:
-    """Each file's header fields, each with a `clean_name` that is its `regular_name`."""
-    name = numbered_repeats(regular_name(F.col("header_text")), "column_no", within=["file_name"])
-    return _header_fields(file_headers(records)).withColumn("clean_name", name)
+    """Each file's header fields, each with a `clean_name`: its `regular_name`, made distinct."""
+    fields = _header_fields(file_headers(records))
+    named = fields.withColumn("clean_name", regular_name(F.col("header_text")))
+    return with_distinct_names(materialize(named), "clean_name", "column_no", ["file_name"])
 
 
 def column_types(records: DataFrame) -> DataFrame:
@@ -137,7 +134,7 @@ def column_types(records: DataFrame) -> DataFrame:
     """
     files = materialize(file_headers(records))
     widths = files.select("file_name", "header_id", F.size("headers").alias("width"))
-    fields = _data_records(records, widths).select(
+    fields = data_records(records, widths).select(
         "file_name", F.posexplode(F.slice("_fields", 1, F.col("width"))).alias("position", "text")
     )
     text = text_or_null(F.col("text"))
