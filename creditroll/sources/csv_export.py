@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +13,7 @@ from creditroll.functions.labels import MISSING_TEXT
 from creditroll.operators.cleaning import nan_to_null
 from creditroll.sources import storage
 from creditroll.sources.commits import Table
+from creditroll.sources.exports import current_export, publish
 
 # A header, NA for null, doubled quotes and no trimming. A fixed line ending keeps the reader from
 # rewriting line breaks inside quotes.
@@ -31,8 +31,6 @@ CSV_OPTIONS = {
 # A file with quoted line breaks is read by one task, so files are kept to a task's size.
 RECORDS_PER_FILE = 1_000_000
 
-CURRENT = "current"
-
 
 def _with_missing_as_null(df: DataFrame) -> DataFrame:
     texts = [name for name, data_type in df.dtypes if data_type == "string"]
@@ -64,17 +62,12 @@ class CsvTable(Table):
 def export_csv(df: DataFrame, path: str) -> str:
     """Export `df` to the folder `path/current`, which any tool can read, and return that folder.
 
-    An earlier export stays there until this one is complete, and is then kept as `_replaced-*`.
+    An earlier export stays there until this one is complete. After a stop at any point, the next
+    read or export finds one of the two whole.
     """
-    path, stamp = str(path).rstrip("/"), uuid.uuid4().hex
-    spark, staged, current = df.sparkSession, f"{path}/_staged-{stamp}", f"{path}/{CURRENT}"
-    _csv_writer(df).save(staged)
-    if storage.exists(spark, current):
-        storage.rename(spark, current, f"{path}/_replaced-{stamp}")
-    storage.rename(spark, staged, current)
-    return current
+    return publish(df.sparkSession, path, _csv_writer(df).save)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current export at `path`. Headers or values that do not fit `schema` are an error."""
-    return _read_folders(spark, [storage.literal(f"{path}/{CURRENT}")], schema)
+    return _read_folders(spark, [storage.literal(current_export(spark, path))], schema)

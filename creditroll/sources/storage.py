@@ -20,6 +20,19 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Like `full_uri`, but with its characters as they are, which is how Spark takes a path."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    file_system, located = locate(spark, path)
+    entries = file_system.listStatus(located) if file_system.exists(located) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = locate(spark, path)
     return file_system.exists(located)

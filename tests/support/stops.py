@@ -6,6 +6,7 @@ from unittest import mock
 
 import pytest
 
+from creditroll.sources import storage
 from creditroll.sources.commits import Table
 
 
@@ -27,5 +28,20 @@ def stopped_while_writing(table_name, writes_before=0):
             yield
 
 
+@contextmanager
+def stopped_before_rename(renames_before):
+    """Expect a job to die when it has made this many renames and is about to make another."""
+    rename, renames = storage.rename, itertools.count()
+
+    def rename_or_stop(*arguments):
+        if next(renames) == renames_before:
+            raise RuntimeError("stopped for the test")
+        rename(*arguments)
+
+    with mock.patch.object(storage, "rename", rename_or_stop):
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            yield
+
+
 def complete_commits(folder):
     return sorted(folder.rglob("_SUCCESS"))

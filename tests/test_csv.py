@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from creditroll.frames import local_frame
 from creditroll.sources.csv_export import export_csv, read_csv_export
-from creditroll.sources.csv_files import read_csv, read_records
+from creditroll.sources.csv_files import read_csv, read_records, scan_csv
 from tests.support.catalogues import ODD_TEXTS
 from tests.support.compare import assert_same_rows
+from tests.support.stops import stopped_before_rename
 
 texts = st.one_of(st.none(), st.text(alphabet='a ,"\\\n\r\t#\0\ufeffNAé', max_size=6))
 numbers = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False))
@@ -43,6 +44,25 @@ def test_a_newer_export_replaces_an_older_one(spark, tmp_path):
     assert_same_rows(spark.read.csv(f"{tmp_path}/current", header=True), [("0",), ("1",)])
 
 
+@pytest.mark.parametrize("renames_before", [0, 1])
+def test_a_stopped_export_leaves_a_whole_one_for_the_next_read_and_export(
+    spark, tmp_path, renames_before
+):
+    def exported_rows():
+        return read_csv_export(spark, tmp_path, spark.range(0).schema).count()
+
+    export_csv(spark.range(5), tmp_path)
+    with stopped_before_rename(renames_before):
+        export_csv(spark.range(2), tmp_path)
+    assert exported_rows() == 5
+
+    with pytest.raises(Exception, match="fails"):
+        export_csv(spark.range(1).selectExpr("string(raise_error('fails')) AS id"), tmp_path)
+    assert (tmp_path / "current").exists() and exported_rows() == [5, 2][renames_before]
+    export_csv(spark.range(3), tmp_path)
+    assert exported_rows() == 3
+
+
 @pytest.fixture
 def tiny_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", 150)
@@ -57,7 +77,7 @@ def test_order_and_quoted_line_breaks_are_kept(spark, tmp_path, tiny_splits, lin
     for name, part in (("b.csv", rows[30:]), ("a.csv", rows[:30])):
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file, lineterminator=line_ending).writerows([("n", "title"), *part])
-    read = read_csv(spark, tmp_path, StructType.fromDDL("title string, n int"))
+    read = read_csv(spark, tmp_path, StructType.fromDDL("title string, n int"), multi_line=True)
     assert [(row.n, row.title) for row in sorted(read.collect())] == rows
 
 
@@ -99,17 +119,54 @@ def test_files_that_cannot_be_read_whole_are_an_error(spark, tmp_path, second_fi
 
 def test_order_is_kept_over_the_splits_of_a_file(spark, tmp_path, tiny_splits):
     (tmp_path / "a.csv").write_text("\n".join(["n", *map(str, range(500))]))
-    read = read_csv(spark, tmp_path, multi_line=False)
+    read = read_csv(spark, tmp_path)
     assert_same_rows(read, [(number + 2, float(number)) for number in range(500)])
 
 
 def test_stray_quotes_and_very_long_records_lose_no_rows(spark, tmp_path):
-    titles, long = ['12" single', "B", "C", '7" single', "E"], "line\n" * 12_000 + "end"
+    titles, long = ['12" single', "B", "C", '7" single', "E"], "line\n" * 600_000 + "end"
     (tmp_path / "a.csv").write_text("\n".join(["title", *titles, f'"{long}"']))
-    assert [row.title for row in sorted(read_csv(spark, tmp_path).collect())] == [*titles, long]
+    read = read_csv(spark, tmp_path, multi_line=True, strict=True)
+    assert [row.title for row in sorted(read.collect())] == [*titles, long]
 
 
-def test_records_are_numbered_and_uneven_ones_are_left_as_they_stand(spark, tmp_path):
+def test_records_of_any_width_are_numbered_and_left_as_they_stand(spark, tmp_path):
     (tmp_path / "a.csv").write_text('x,y\n"1\n2", "b"\n\n3\r\n"4",5,6')
-    records = read_records(spark, tmp_path, width=2).select("line_id", "line_text")
-    assert_same_rows(records, [(1, "x,y"), (2, '"1\n2",b'), (3, "3"), (4, '"4",5,6')])
+    records = read_records(spark, tmp_path, multi_line=True).select("line_id", "line_text")
+    assert_same_rows(records, [(1, "x,y"), (2, '"1\n2", "b"'), (3, "3"), (4, '"4",5,6')])
+
+
+@pytest.mark.parametrize("multi_line, n_rows", [(False, 5), (True, 2)])
+def test_an_unclosed_quote_is_an_error_or_a_listed_problem(spark, tmp_path, multi_line, n_rows):
+    (tmp_path / "a.csv").write_text('n,title\n1,A\n2,"B\n3,C\n4,D\n5,E\n')
+    with pytest.raises(ValueError, match="a.csv: unclosed_quote at '2,"):
+        read_csv(spark, tmp_path, multi_line=multi_line)
+    scan = scan_csv(spark, tmp_path, multi_line=multi_line)
+    assert (scan.counts, scan.rows.count()) == ({"unclosed_quote": 1}, n_rows)
+
+
+def test_uneven_records_bad_values_and_empty_files_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "a b.csv").write_text("n,title\n1\nx,B\n3,C,surplus\n")
+    (tmp_path / "empty.csv").touch()
+    schema = StructType.fromDDL("title string, n int")
+    scan = scan_csv(spark, tmp_path, schema)
+    assert_same_rows(scan.rows, [(2, None, 1), (3, "B", None), (4, "C", 3)])
+    assert_same_rows(
+        scan.problems.drop("file_name"),
+        [
+            (2, 0, "field_count", "1", "1"),
+            (3, 1, "bad_number", "x", None),
+            (4, 0, "field_count", "3", "3,C,surplus"),
+            (None, None, "empty_file", None, None),
+        ],
+    )
+    read_csv(spark, tmp_path, schema)
+    assert "1 bad_number, 1 empty_file, 2 field_count" in caplog.text
+
+
+@pytest.mark.parametrize("schema, multi_line", [(None, False), ("n int", True)])
+def test_only_empty_files_give_no_rows(spark, tmp_path, schema, multi_line):
+    (tmp_path / "empty.csv").touch()
+    scan = scan_csv(spark, tmp_path, schema and StructType.fromDDL(schema), multi_line)
+    assert scan.rows.columns == ["row_id", "n"][: 1 + bool(schema)]
+    assert scan.rows.isEmpty() and scan.counts == {"empty_file": 1}
