@@ -1,8 +1,8 @@
 """Keeping the stored distinct credits and the stored film table current from daily deliveries.
 
-A delivery writes only what it changes. Of all stored credits it reads only the fingerprints. Their
-values, which alone decide whether a credit is known, are read only from the files with a match.
-Unless the delivery is very large itself, only the credits that it may match are shuffled.
+Both tables are bucketed, the credits by all their values and the films by title. A delivery is
+dealt into the same buckets and the stored rows stream past it, so only the delivery is shuffled,
+however large either is. It writes only what it changes.
 """
 
 from __future__ import annotations
@@ -14,21 +14,20 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.frames import columns
-from creditroll.functions.fingerprints import FINGERPRINT_COLUMNS, fingerprint
 from creditroll.operators.cleaning import first_per_key
-from creditroll.operators.joins import null_safe_join, possible_matches
 from creditroll.plans.catalogue import distinct_credits
 from creditroll.schema import CREDIT_COLUMNS
-from creditroll.scratch import materialize
-from creditroll.sources.commits import Table
-from creditroll.sources.keyed_table import KeyedTable
+from creditroll.sources.bucketed_table import KEY_HASH, BucketedTable
 
 FILM_ATTRIBUTES = ("origin", "release_year", "rating", "genre", "company")
 
 # Every delivery scans the stored table, so a backlog of many days is applied in few deliveries.
 DELIVERIES_PER_RUN = 2
 
+# A task scans a bucket, which starts at about 100 MB. Spark allows no more buckets by default.
+CREDITS_PER_BUCKET = 2_500_000
+MOST_BUCKETS = 100_000
+
 
 def split_into_deliveries(feed: DataFrame, most: int = DELIVERIES_PER_RUN) -> list[DataFrame]:
     """The feed as at most `most` deliveries of whole days of `received_at`, oldest first."""
@@ -52,15 +51,18 @@ class CreditStore:
     `origin` and `first_id` say where a credit was first seen. Stored credits never change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._credits = Table(spark, f"{folder}/credits")
-        self._films = KeyedTable(Table(spark, f"{folder}/films"), ["title"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
+        """A new store gets this many `buckets` for good; an existing one keeps its own."""
+        self._credits = BucketedTable(spark, f"{folder}/credits", CREDIT_COLUMNS, buckets)
+        self._films = BucketedTable(spark, f"{folder}/films", ["title"], self._credits.buckets)
 
     def credits(self) -> DataFrame:
         return self._credits.everything().select("origin", "first_id", *CREDIT_COLUMNS)
 
     def films(self) -> DataFrame:
-        return self._films.current()
+        """The newest row of every title. They all lie in one bucket, so nothing is shuffled."""
+        newest = first_per_key(self._films.by_bucket(), [KEY_HASH, "title"], [F.desc("commit_no")])
+        return newest.select("title", *FILM_ATTRIBUTES, "n_credits")
 
     def start(self, credits: DataFrame) -> None:
         """Write the starting table, unless it is stored already."""
@@ -69,23 +71,18 @@ class CreditStore:
             F.col("row_id").alias("first_id"),
             F.lit(None).cast("timestamp_ntz").alias("received_at"),
             *CREDIT_COLUMNS,
-            *fingerprint(columns(CREDIT_COLUMNS)),
         )
         self._credits.commit(rows, 0)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's credits that are not stored. A second time there are none."""
-        arrived = materialize(
-            first_per_key(delivery, CREDIT_COLUMNS, ["received_at", "feed_id"]).select(
-                F.lit("feed").alias("origin"),
-                F.col("feed_id").alias("first_id"),
-                "received_at",
-                *CREDIT_COLUMNS,
-                *fingerprint(columns(CREDIT_COLUMNS)),
-            )
+        arrived = first_per_key(delivery, CREDIT_COLUMNS, ["received_at", "feed_id"]).select(
+            F.lit("feed").alias("origin"),
+            F.col("feed_id").alias("first_id"),
+            "received_at",
+            *CREDIT_COLUMNS,
         )
-        known = self._candidates(arrived).select(*CREDIT_COLUMNS)
-        self._credits.commit(null_safe_join(arrived, known, CREDIT_COLUMNS, "left_anti"))
+        self._credits.commit(self._credits.look_up(arrived).filter("stored IS NULL").drop("stored"))
 
     def merge_feed(self, feed: DataFrame, deliveries: int = DELIVERIES_PER_RUN) -> None:
         """Merge all of the feed. Any day may have gained rows since the last run, however old."""
@@ -94,49 +91,46 @@ class CreditStore:
 
     def update_films(self) -> None:
         """Upsert each merge that the film table lacks: insert new titles, recount known ones."""
-        done = self._films.versions.commits()
+        done = self._films.commits()
         for number in self._credits.commits():
             if number not in done:
-                self._films.upsert(self._changed_films(number), number)
-
-    def _candidates(self, arrived: DataFrame) -> DataFrame:
-        """Stored credits, among them all that share a fingerprint with one that has arrived."""
-        keys, file = list(FINGERPRINT_COLUMNS), F.col("_metadata.file_path")
-        stored = self._credits.everything()
-        located = possible_matches(stored.select(*keys, file.alias("file")), arrived, keys)
-        # These are no more than Spark has listed in this process for the scan.
-        files = located.join(arrived, keys, "left_semi").select("file").distinct().collect()
-        return possible_matches(stored.filter(file.isin([f for (f,) in files])), arrived, keys)
+                self._films.commit(self._changed_films(number), number)
 
     def _changed_films(self, number: int) -> DataFrame:
-        film = F.struct(*FILM_ATTRIBUTES)
-        changes = (
-            self._credits.read(number)
-            .groupBy("title")
-            .agg(
-                F.min_by(film, F.struct("received_at", "first_id")).alias("film"),
-                F.count("*").alias("n_credits"),
-            )
-        )
+        first = F.min_by(F.struct(*FILM_ATTRIBUTES), F.struct("received_at", "first_id"))
+        by_title = self._credits.read(number).groupBy("title")
+        changes = by_title.agg(first.alias("film"), F.count("*").alias("n_credits"))
         if number > 0:
-            changes = materialize(changes)
-            stored = self._films.replaced_by(changes, number).select(
-                "title", film.alias("stored_film"), F.col("n_credits").alias("stored_credits")
-            )
-            changes = null_safe_join(changes, stored, ["title"], "left").withColumns(
+            versions, stored = self._films.look_up(changes), F.col("stored")
+            stored_film = F.struct(*[stored[name].alias(name) for name in FILM_ATTRIBUTES])
+            newest = first_per_key(versions, [KEY_HASH, "title"], [F.desc("stored.commit_no")])
+            changes = newest.withColumns(
                 {
-                    "film": F.coalesce("stored_film", "film"),
-                    "n_credits": F.col("n_credits") + F.coalesce("stored_credits", F.lit(0)),
+                    "film": F.when(stored.isNull(), F.col("film")).otherwise(stored_film),
+                    "n_credits": F.col("n_credits") + F.coalesce(stored["n_credits"], F.lit(0)),
                 }
             )
         return changes.select("title", "film.*", "n_credits")
 
 
+def buckets_for(credits: DataFrame) -> int:
+    """Enough buckets for a store that starts from this extract, and one for every core at least."""
+    cores = credits.sparkSession.sparkContext.defaultParallelism
+    return min(max(math.ceil(credits.count() / CREDITS_PER_BUCKET), cores), MOST_BUCKETS)
+
+
 def merge_deliveries(
-    credits: DataFrame, feed: DataFrame, out_dir: str, deliveries: int = DELIVERIES_PER_RUN
+    credits: DataFrame,
+    feed: DataFrame,
+    out_dir: str,
+    deliveries: int = DELIVERIES_PER_RUN,
+    buckets: int | None = None,
 ) -> CreditStore:
-    """Start the store in `out_dir` from an extract, or resume it, and merge the feed into it."""
-    store = CreditStore(credits.sparkSession, out_dir)
+    """Start the store in `out_dir` from an extract, or resume it, and merge the feed into it.
+
+    Give `buckets` for a store that will grow far beyond the extract.
+    """
+    store = CreditStore(credits.sparkSession, out_dir, buckets or buckets_for(credits))
     store.start(credits)
     store.merge_feed(feed, deliveries)
     return store

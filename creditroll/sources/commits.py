@@ -51,11 +51,9 @@ class Table:
         elif folder := self._find(f"{number:08d}").get(number):
             log.info("Keeping %s, which is complete", folder)
             return folder
-        folder = f"{self.path}/commit-{number:08d}-{uuid.uuid4().hex[:8]}"
-        writer = self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(folder)
+        folder = self._new_folder(number)
+        self._save(df, folder)
         log.info("Wrote %s", folder)
-        self.schema = self.schema or df.schema
         return folder
 
     def read(self, number: int) -> DataFrame:
@@ -85,6 +83,16 @@ class Table:
         self.schema = self.schema or df.schema
         return df
 
+    def _new_folder(self, number: int) -> str:
+        return f"{self.path}/commit-{number:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _save(self, df: DataFrame, folder: str) -> None:
+        self._marked_writer(df).save(folder)
+        self.schema = self.schema or df.schema
+
+    def _marked_writer(self, df: DataFrame) -> DataFrameWriter:
+        return self._writer(df).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         return df.write.format("parquet")
 

@@ -1,14 +1,15 @@
 import re
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from creditroll.frames import local_frame
 from creditroll.functions.fingerprints import FINGERPRINT_COLUMNS
 from creditroll.plans.deliveries import CreditStore, merge_deliveries, split_into_deliveries
 from creditroll.queries.catalogue import CREDITS_MERGE_SQL, FILM_TABLE_UPSERT_SQL
 from creditroll.schema import FEED_SCHEMA
-from creditroll.sources.commits import Table
+from creditroll.sources import bucketed_table
+from creditroll.sources.bucketed_table import BucketedTable
 from creditroll.sources.tables import read_credit_feed, read_credits
 from tests.support.catalogues import frame, message
 from tests.support.compare import assert_same_rows, physical_plan, sql_rows
@@ -71,28 +72,32 @@ def test_a_new_credit_is_stored_even_if_its_fingerprint_is_known(
     inputs, awkward_dir, tmp_path, monkeypatch
 ):
     all_alike = [F.lit(0).cast("long").alias(name) for name in FINGERPRINT_COLUMNS]
-    monkeypatch.setattr("creditroll.plans.deliveries.fingerprint", lambda _: all_alike)
+    monkeypatch.setattr(bucketed_table, "fingerprint", lambda _: all_alike)
     assert_is_current(merge_deliveries(*inputs, tmp_path), awkward_dir)
 
 
-def test_a_merge_scans_only_fingerprints_and_reads_values_only_where_they_match(spark, tmp_path):
-    def delivery(*days):
-        return frame(spark, [message(day, day, title=f"day {day}") for day in days], FEED_SCHEMA)
-
-    store, kind = CreditStore(spark, tmp_path / "störe [1] 5%"), type(delivery())
-    store.start(frame(spark, []))
-    store.merge(delivery(1))
-    store.merge(delivery(2))
-    with (
-        mock.patch.object(Table, "commit") as commit,
-        mock.patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect,
-    ):
-        store.merge(delivery(2, 3))
-    plans = "\n".join(physical_plan(call.args[0]) for call in collect.call_args_list)
-    scans = set(re.findall("ReadSchema: struct<(.*)>", plans))
-    assert scans == {"_fingerprint_1:bigint,_fingerprint_2:bigint"}
-
-    # The damage is made up for the test: reading a file without a match would now fail.
-    for file in tmp_path.glob("*/credits/commit-00000001-*/*.parquet"):
-        file.write_bytes(b"damaged")
-    assert_same_rows(commit.call_args.args[0].select("first_id"), [(3,)])
+@pytest.mark.parametrize("hashed_bytes, join", [(2**20, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_only_the_delivery_is_shuffled(spark, tmp_path, monkeypatch, hashed_bytes, join):
+    monkeypatch.setattr(bucketed_table, "HASHED_BYTES_PER_BUCKET", hashed_bytes)
+    session, path = spark.newSession(), tmp_path / "störe [1] 5% it's"
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for rows in ([("a", 1), (None, 2)], [("a", None), ("b", 1)]):
+        table = BucketedTable(spark, path, ["x", "y"], buckets=3)
+        table.commit(local_frame(spark, rows, "x string, y int"))
+
+    table = BucketedTable(session, path, ["x", "y"], buckets=5)
+    found = table.look_up(local_frame(session, [(None, 2), ("b", 1), ("b", 2)], "x string, y int"))
+    plan = physical_plan(found)
+    assert table.buckets == 3 and join in plan and "Bucketed: true" in plan
+    assert len(re.findall("Exchange", plan)) == 1 and plan.index("Exchange") < plan.index("RDD")
+    assert ("Sort " in plan) == (join == "SortMergeJoin")
+    expected = [(None, 2, 0), ("b", 1, 1), ("b", 2, None)]
+    assert_same_rows(found.select("x", "y", "stored.commit_no"), expected)
+
+
+def test_the_film_table_is_read_without_a_shuffle(spark, tmp_path):
+    feed = frame(spark, [message(n, n, title="A", rating=6.0 + n) for n in (0, 1)], FEED_SCHEMA)
+    merge_deliveries(frame(spark, []), feed, tmp_path, buckets=2).update_films()
+    films = CreditStore(spark, tmp_path).films()
+    assert "Exchange" not in physical_plan(films)
+    assert_same_rows(films.select("title", "rating", "n_credits"), [("A", 6.0, 2)])
