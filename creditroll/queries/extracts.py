@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.plans.catalogue import sample_credits
 from creditroll.plans.ingest import ingest_extract
+from creditroll.plans.reconciliation import CREDIT_HEADERS, reconcile_records
 from creditroll.plans.report import write_reports
-from creditroll.queries.common_sql import CREDIT_ROWS, numbered_repeats, regular_name
-from creditroll.schema import CREDIT_SCHEMA, EXTRACT_SCHEMA
+from creditroll.queries.common_sql import CREDIT_ROWS, regular_name
+from creditroll.schema import CREDIT_COLUMNS, CREDIT_SCHEMA, EXTRACT_SCHEMA
 from creditroll.scratch import scratch_folder
 from creditroll.sources import csv_records
 from creditroll.sources.csv_export import export_csv, read_csv_export
@@ -95,10 +96,15 @@ def extract_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTRACT_COLUMN_NAMES_SQL = f"""
-    WITH {_RECORDS}
+    WITH {_RECORDS},
+    stems AS (
+        SELECT *, list(stem) OVER (PARTITION BY file_name) AS taken,
+            row_number() OVER (PARTITION BY file_name, stem ORDER BY column_no) AS occurrence
+        FROM (SELECT *, {regular_name("header_text")} AS stem FROM header_fields))
     SELECT file_name, column_no, header_text,
-        {numbered_repeats("stem", "file_name, stem", "column_no")} AS clean_name
-    FROM (SELECT *, {regular_name("header_text")} AS stem FROM header_fields)
+        list_prepend(stem, [stem || '.' || n FOR n IN range(1, len(taken))
+            IF NOT list_contains(taken, stem || '.' || n)])[occurrence] AS clean_name
+    FROM stems
 """
 
 
@@ -123,6 +129,52 @@ EXTRACT_COLUMN_TYPES_SQL = f"""
 """
 
 
+def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw record, of any layout, is a stored credit, changed, new or unreadable."""
+    records, stored = read_extract_lines(spark, data_dir), read_credits(spark, data_dir)
+    return reconcile_records(records, stored, scratch_folder(spark, "reconciliation")).statuses
+
+
+# Values are compared as texts here, numbers after they have been read and written again.
+EXTRACT_RECONCILIATION_SQL = rf"""
+    WITH {_RECORDS}, {CREDIT_ROWS},
+    layouts AS (
+        SELECT file_name, len(texts) AS width,
+            [list_position(texts, header) FOR header IN {list(CREDIT_HEADERS.values())}] AS places,
+            [n FOR n IN range(1, 12) IF places[n] IS NOT NULL] AS present,
+            [n FOR n IN [1, 10, 11]::BIGINT[] IF places[n] IS NOT NULL] AS keyed
+        FROM headers),
+    placed AS (
+        SELECT *, [fields[place] FOR place IN places] AS given
+        FROM data_records JOIN layouts USING (file_name)),
+    delivered AS (
+        SELECT *, [given[1],
+            if(regexp_full_match(given[2], '[+-]?\d+'), try_cast(given[2] AS INT)::VARCHAR, NULL),
+            (({_as_number("given[3]")}) + 0)::VARCHAR, (({_as_number("given[4]")}) + 0)::VARCHAR
+        ] || given[5:] AS own
+        FROM placed),
+    kept AS (
+        SELECT row_id, [nullif(nullif(trim(text, E' \t'), ''), 'NA')
+            FOR text IN [{", ".join(f"{name}::VARCHAR" for name in CREDIT_COLUMNS)}]] AS known
+        FROM credit_rows),
+    firsts AS (
+        SELECT chosen, list_select(known, chosen) AS probe, min(row_id) AS row_id
+        FROM kept, (SELECT DISTINCT unnest([present, keyed]) AS chosen FROM layouts) GROUP BY ALL),
+    judged AS (
+        SELECT delivered.*, coalesce(whole.row_id, by_key.row_id) AS found_id,
+            CASE WHEN len(fields) <> width OR list_count(own) < list_count(given) THEN 'malformed'
+                WHEN keyed = [] THEN 'no_key' WHEN whole.row_id IS NOT NULL THEN 'same'
+                WHEN by_key.row_id IS NOT NULL THEN 'changed' ELSE 'new' END AS status
+        FROM delivered
+        LEFT JOIN firsts whole ON whole.chosen = present AND whole.probe = list_select(own, present)
+        LEFT JOIN firsts by_key ON by_key.chosen = keyed AND by_key.probe = list_select(own, keyed))
+    SELECT line_id, file_name, status, row_id AS match_row_id,
+        if(row_id IS NULL, NULL, list_select({list(CREDIT_COLUMNS)},
+            [n FOR n IN present IF own[n] IS DISTINCT FROM known[n]])) AS changed_columns
+    FROM judged LEFT JOIN kept ON row_id = if(status IN ('same', 'changed'), found_id, NULL)
+"""
+
+
 def catalogue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all reports on the raw extract, and return the number of rows in each."""
     return write_reports(read_extract_lines(spark, data_dir), scratch_folder(spark, "report"))

@@ -38,6 +38,7 @@ def test_query_matches_its_sql(spark, request, name, folder):
     [
         "extract_ingest",
         "extract_column_types",
+        "extract_reconciliation",
         "film_table_upsert",
         "repeated_credits",
         "year_levels",
