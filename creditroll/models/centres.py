@@ -110,7 +110,7 @@ class Centres:
     def distance_table(self) -> list[list[float]]:
         """Per centre: 0, what a one in each slot adds to the squared distance, and the squared
         distance of a point without any ones."""
-        lengths = (self.coordinates**2).sum(axis=1)
+        lengths = np.ascontiguousarray(self.coordinates**2).sum(axis=1)
         if self.wide:
             lengths += self.wide.squared_lengths
         return np.column_stack([np.zeros(len(self)), 1 - 2 * self.coordinates, lengths]).tolist()

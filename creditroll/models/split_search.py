@@ -1,8 +1,9 @@
 """The Spark side of tree fitting: score every test of many nodes of many trees in one pass.
 
 The rows are read once and reduced to cells, one per tree and combination of predictor values. A
-pass routes the cells to the nodes being searched, sums a histogram per node and predictor, and
-collects the best test of each histogram, after Panda et al. (2009).
+pass routes the cells to the nodes being searched and sums their histograms, after Panda et al.
+(2009). Small histograms of 64-bit sums are compared by `split_histograms`. If a number has very
+many values or the sums need decimals, they are compared in Spark. The trees are the same each way.
 
 MLlib's tree is not used: it takes thresholds from a sample, cannot prune by complexity, and needs
 a separate run over the rows for each resample.
@@ -12,8 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import cache
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from creditroll.frames import column, columns, constant, local_frame
 from creditroll.functions.arithmetic import ROUNDING_SLACK
 from creditroll.functions.indicators import level_number
-from creditroll.models.tree import Node, Split
+from creditroll.models.split_histograms import SUMMED, HistogramSearch
+from creditroll.models.tree import ROOT, RegressionTree, Split
 from creditroll.models.tree_routing import DEAD_END, CodeTest, Routes
+from creditroll.models.tree_sums import DECIMALS, SCALE, Finding, OpenNode, Place, Sums
 from creditroll.operators.cleaning import complete_rows
 from creditroll.operators.encoding import fit_levels
 from creditroll.scratch import materialize
@@ -33,13 +35,15 @@ ALL_ROWS = 0
 
 CELLS_PER_TASK = 25_000
 
-# Targets are summed as whole numbers of billionths, whatever the other rows hold. Such sums are
-# exact, so every run grows the same tree. To fit 38 digits, a square is summed in two parts: that
-# of the target's integer part, `whole_squares`, and the `rest_squares` in squared billionths.
-SCALE = 10**9
-_SUMMED = ("n", "total", "whole_squares", "rest_squares", "cell_squares")
+# Bounds what a pass broadcasts and collects. Further nodes wait for the next pass.
+NODES_PER_PASS = 16_384
 
-Path = Sequence[tuple[Split, bool]]
+# With more distinct numbers than this, histograms are not collected.
+MOST_NUMBERS = 20_000
+
+# To fit 38 digits, a square is summed in two parts: that of the target's integer part,
+# `whole_squares`, and the `rest_squares` in squared billionths.
+_DECIMAL_SUMS = ("n", "total", "whole_squares", "rest_squares", "cell_squares")
 
 # `tests` has a row per node's `stop`, predictor and allowed test. A category's test passes the rows
 # with one value, and a number's test the rows up to it. As text, it takes one JVM call per pass.
@@ -64,7 +68,8 @@ _TESTS = """
                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
     tests AS (
         SELECT *, pow(total * node_n - node_total * n, 2) / node_n / n / (node_n - n) AS gain
-        FROM passing WHERE (is_number OR value > 1) AND least(n, node_n - n) >= :leaf)
+        FROM passing WHERE (is_number OR value > 1)
+            AND least(n, node_n - n) >= from_json(:leaf, 'array<int>')[stop])
 """
 
 _BEST_TEST_PER_PREDICTOR = f"""{_TESTS},
@@ -105,47 +110,6 @@ class Resamples(NamedTuple):
     draws: Column
 
 
-class Sums(NamedTuple):
-    """Sums of the target over rows. `cell_squares` squares each row's cell mean in its place."""
-
-    n: int
-    total: Fraction
-    squares: Fraction
-    cell_squares: float
-
-    def without(self, part: Sums) -> Sums:
-        return Sums(*[whole - share for whole, share in zip(self, part, strict=True)])
-
-    def squared_error(self) -> Fraction:
-        return self.squares - self.total**2 / self.n
-
-    def to_node(self) -> Node:
-        return Node(self.n, float(self.total / self.n), self.squared_error())
-
-    def removable_error(self) -> float:
-        """No subtree removes more than the error between cells. Rounding is allowed for."""
-        return self.cell_squares * (1 + 1e-9) - self.total**2 / self.n
-
-
-class OpenNode(NamedTuple):
-    """A node to be searched: its tree, the tests above it and the sums of its rows."""
-
-    tree_no: int
-    path: Path
-    sums: Sums
-
-
-class Finding(NamedTuple):
-    """A test, with the sums of the rows that pass it and of those that fail it."""
-
-    split: Split
-    passing: Sums
-    failing: Sums
-
-    def remaining_error(self) -> Fraction:
-        return self.passing.squared_error() + self.failing.squared_error()
-
-
 class SplitSearch:
     """The cells of the tree on all complete rows and of one tree per resample.
 
@@ -157,21 +121,29 @@ class SplitSearch:
         self.n_trees = 1 + (resamples.count if resamples else 0)
         outcomes = materialize(_count_outcomes(df, spec, resamples))
         self._levels = fit_levels(outcomes, spec.categories) if spec.categories else {}
-        _require_summable(outcomes)
-
         codes = [level_number(column(name), self._levels[name]) for name in spec.categories]
-        coded = F.array(*codes, *columns(spec.numbers)).cast("array<double>").alias("codes")
-        self._outcomes = outcomes.select(coded, "_target", "_drawn", "_held_out")
+        coded = F.array(*[code.cast("double") for code in [*codes, *columns(spec.numbers)]])
+        self._outcomes = outcomes.select(coded.alias("codes"), "_target", "_drawn", "_held_out")
 
-        cells = materialize(self._sum_cells())
-        sums = [F.sum(name).alias(name) for name in _SUMMED]
+        numbers, unit = _distinct_numbers(outcomes, spec.numbers), _integer_unit(outcomes)
+        self._unit = None if numbers is None else unit
+        cells = materialize(self._sum_cells(self._unit))
+        sums = [F.sum(name).alias(name) for name in cells.columns[2:]]
         trees = cells.groupBy("tree_no").agg(F.count("*").alias("cells"), *sums).collect()
         self.roots = {tree.tree_no: self._to_sums(tree.asDict()) for tree in trees}
         self._cells = cells.coalesce(sum(tree.cells for tree in trees) // CELLS_PER_TASK + 1)
 
+        self._histograms, self.nodes_per_pass = None, NODES_PER_PASS
+        if self._unit:
+            route, values = partial(self._route, self._cells), {**self._levels, **numbers}
+            self._histograms = HistogramSearch(route, values, len(self._levels), self._unit)
+            self.nodes_per_pass = min(NODES_PER_PASS, self._histograms.nodes_per_pass)
+
     def best_splits(self, nodes: Sequence[OpenNode]) -> list[Finding | None]:
         """For each node the allowed test that lowers its error most, or None if none does."""
-        found, stops = self._search(_BEST_TEST_PER_PREDICTOR, nodes)
+        if self._histograms:
+            return self._histograms.best_splits(nodes)
+        found, stops = self._search(_BEST_TEST_PER_PREDICTOR, self._cells, nodes)
         tests = {stop: [] for stop in stops}
         for test in found.toArrow().to_pylist():
             tests[test["stop"]].append(test)
@@ -179,10 +151,10 @@ class SplitSearch:
 
     def first_splits(self) -> DataFrame:
         """Every allowed test on all rows, with the share of the squared error that it removes."""
-        root = self.roots.get(ALL_ROWS)
-        root_error = root.squared_error() * SCALE**2 if root else 0
-        nodes = [OpenNode(ALL_ROWS, [], root)] if root else []
-        tests, _ = self._search(f"{_TESTS} FROM tests", nodes)
+        root, place = self.roots.get(ALL_ROWS), Place(ALL_ROWS, None, ROOT, RegressionTree({}))
+        root_error = root.to_node().squared_error * SCALE**2 if root else 0
+        nodes = [OpenNode(place, root, max(self.spec.least_rows_per_leaf, 1))] if root else []
+        tests, _ = self._search(f"{_TESTS} FROM tests", self._sum_cells(None), nodes)
 
         predictor, scale = F.col("predictor"), float(SCALE)
         levels = constant(list(self._levels.values()), "array<array<string>>")
@@ -200,60 +172,61 @@ class SplitSearch:
             F.try_divide("gain", F.lit(float(root_error))).alias("gain"),
         )
 
-    def held_out_predictions(self, leaves: Sequence[tuple[int, int, float, Path]]) -> DataFrame:
+    def held_out_predictions(self, leaves: Sequence[Place]) -> DataFrame:
         """Predict the rows that each resample left out, without reading them again.
 
-        Leaves are given as `(tree_no, candidate_no, prediction, path)`. Returns the first three
-        with each `actual` value that reaches the leaf and its number of rows, `n`.
+        Returns each leaf's `tree_no`, its walk as `candidate_no` and its `prediction`, with each
+        `actual` value that reaches the leaf and its number of rows, `n`.
         """
         held_out = self._outcomes.select(
             "codes",
             F.col("_target").alias("actual"),
             F.posexplode("_held_out").alias("tree_no", "n"),
         )
-        paths = [(tree_no, candidate_no, path) for tree_no, candidate_no, _, path in leaves]
-        routed, stops = self._route(held_out.filter(F.col("n") > 0), paths)
-        rows = [(stop, *leaf[1:3]) for stop, leaf in zip(stops, leaves, strict=True)]
+        routed, stops = self._route(held_out.filter(F.col("n") > 0), leaves)
+        rows = [
+            (stop, leaf.walk, leaf.tree.nodes[leaf.node_id].mean)
+            for stop, leaf in zip(stops, leaves, strict=True)
+        ]
         schema = "stop int, candidate_no int, prediction double"
         return routed.join(F.broadcast(local_frame(routed.sparkSession, rows, schema)), "stop")
 
-    def _sum_cells(self) -> DataFrame:
+    def _sum_cells(self, unit: int | None) -> DataFrame:
+        """The cells, with sums in multiples of `unit` billionths, or else in decimals."""
         n, written = F.col("n"), F.col("_target").cast("decimal(27, 9)")
-        target, whole = (written * SCALE).cast("decimal(38, 0)"), F.round(written)
-        scaled = whole * SCALE
+        if unit:
+            target = (written * (SCALE // unit)).cast("long")
+            squares = [F.sum(n * target * target), F.ceil(F.sum(n * target) ** 2 / F.sum(n))]
+        else:
+            target, whole = (written * SCALE).cast("decimal(38, 0)"), F.round(written)
+            rest = n * (target - whole * SCALE) * (target + whole * SCALE)
+            squares = [F.sum(n * whole * whole), F.sum(rest), F.sum(n * target) ** 2 / F.sum(n)]
+        names = SUMMED if unit else _DECIMAL_SUMS
+        sums = zip([F.sum(n), F.sum(n * target), *squares], names, strict=True)
         codes = [F.col("codes")[index] for index in range(len(self.spec.predictors))]
         return (
             self._outcomes.select("codes", "_target", F.posexplode("_drawn").alias("tree_no", "n"))
             .filter(n > 0)
             .groupBy("tree_no", *codes)
-            .agg(
-                F.array(*codes).alias("codes"),
-                F.sum(n).alias("n"),
-                F.sum(n * target).alias("total"),
-                F.sum(n * whole * whole).alias("whole_squares"),
-                F.sum(n * (target - scaled) * (target + scaled)).alias("rest_squares"),
-                (F.sum(n * target) ** 2 / F.sum(n)).alias("cell_squares"),
-            )
-            .select("tree_no", "codes", *_SUMMED)
+            .agg(F.array(*codes).alias("codes"), *[total.alias(name) for total, name in sums])
+            .select("tree_no", "codes", *names)
         )
 
-    def _search(self, statement: str, nodes: Sequence[OpenNode]) -> tuple[DataFrame, list[int]]:
+    def _search(
+        self, statement: str, cells: DataFrame, nodes: Sequence[OpenNode]
+    ) -> tuple[DataFrame, list[int]]:
         """The statement on the cells of the nodes, and the `stop` that stands for each node."""
-        cells, stops = self._route(self._cells, [(node.tree_no, None, node.path) for node in nodes])
-        settings = {
-            "categories": len(self._levels),
-            "leaf": max(self.spec.least_rows_per_leaf, 1),
-            "dead_end": DEAD_END,
-        }
+        cells, stops = self._route(cells, [node.place for node in nodes])
+        least_rows = [0] * (max(stops, default=0) + 1)
+        for stop, node in zip(stops, nodes, strict=True):
+            least_rows[stop] = node.least_rows
+        settings = {"categories": len(self._levels), "leaf": str(least_rows), "dead_end": DEAD_END}
         return cells.sparkSession.sql(statement, args=settings, cells=cells), stops
 
-    def _route(self, df: DataFrame, nodes: Iterable[tuple]) -> tuple[DataFrame, list[int]]:
-        """The rows with the `stop` that they reach, and that of each `(tree_no, walk, path)`."""
-        routes, coded = Routes(self.n_trees), cache(self._to_code_test)
-        stops = [
-            routes.add(tree_no, walk, [(coded(split), passed) for split, passed in path])
-            for tree_no, walk, path in nodes
-        ]
+    def _route(self, df: DataFrame, places: Iterable[Place]) -> tuple[DataFrame, list[int]]:
+        """The rows with the `stop` that they reach, and the stop of each place."""
+        routes = Routes(self.n_trees, self._to_code_test)
+        stops = list(map(routes.add, places))
         return routes.with_stops(df), stops
 
     def _to_code_test(self, split: Split) -> CodeTest:
@@ -270,12 +243,13 @@ class SplitSearch:
             if test["gain"] > least_gain:
                 passing = self._to_sums(test)
                 findings.append(Finding(self._to_split(test), passing, node.sums.without(passing)))
-        return min(findings, key=Finding.remaining_error, default=None)
+        return max(findings, key=Finding.gain, default=None)
 
     def _to_sums(self, row: dict) -> Sums:
-        n, total, whole_squares, rest_squares, cell_squares = [row[name] for name in _SUMMED]
-        squares = Fraction(int(whole_squares) * SCALE**2 + int(rest_squares), SCALE**2)
-        return Sums(n, Fraction(int(total), SCALE), squares, cell_squares / SCALE**2)
+        if self._unit:
+            return Sums.of_units(self._unit, *[row[name] for name in SUMMED])
+        n, total, whole_squares, rest_squares, cell_squares = [row[name] for name in _DECIMAL_SUMS]
+        return Sums(n, int(total), int(whole_squares) * SCALE**2 + int(rest_squares), cell_squares)
 
     def _to_split(self, test: dict) -> Split:
         name = self.spec.predictors[test["predictor"]]
@@ -298,9 +272,30 @@ def _count_outcomes(df: DataFrame, spec: TreeSpec, resamples: Resamples | None)
     )
 
 
-def _require_summable(outcomes: DataFrame) -> None:
-    """Raise `ValueError` if a sum could pass 38 digits. Ratings reach that at 10^13 rows or so."""
-    n, size = F.array_max("_drawn").cast("double"), F.abs("_target") + 1
-    bounds = F.sum(n * size**2), F.sum(n * size) * F.greatest(F.sum(n), F.lit(SCALE)) * SCALE
-    if (outcomes.agg(F.greatest(*bounds)).first()[0] or 0) >= 1e36:
+def _distinct_numbers(outcomes: DataFrame, names: Sequence[str]) -> dict[str, list[float]] | None:
+    """The ascending values of each named column, or None if they are more than `MOST_NUMBERS`."""
+    values = F.array(*[column(name).cast("double") for name in names]).cast("array<double>")
+    found = outcomes.select(F.posexplode(values)).distinct().take(MOST_NUMBERS + 1)
+    if len(found) > MOST_NUMBERS:
+        return None
+    return {name: sorted(v for own, v in found if own == at) for at, name in enumerate(names)}
+
+
+def _integer_unit(outcomes: DataFrame) -> int | None:
+    """The billionths of the targets' last decimal place, if all sums in that unit fit 64 bits.
+
+    Raises `ValueError` if a sum could even pass 38 digits. Ratings reach that at 10^13 rows or so.
+    """
+    n, size = "double(array_max(_drawn))", "(abs(_target) + 1)"
+    fraction = "substring_index(string(try_cast(abs(_target) AS decimal(27, 9)) + 1), '.', -1)"
+    rows, sizes, squares, decimals = outcomes.selectExpr(
+        f"sum({n})",
+        f"sum({n} * {size})",
+        f"sum({n} * pow({size}, 2))",
+        f"max(length(trim(TRAILING '0' FROM {fraction})))",
+    ).first()
+    if not rows:
+        return None
+    if max(squares, sizes * max(rows, SCALE) * SCALE) >= 1e36:
         raise ValueError("The targets are too large to be summed exactly")
+    return 10 ** (DECIMALS - decimals) if squares * 100**decimals < 2**62 else None

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.frames import column, local_frame
+from creditroll.frames import local_frame, sql_constant, sql_name, sql_text, unused_name
 
 ROOT = 1
 NODE_SCHEMA = (
@@ -19,6 +19,9 @@ NODE_SCHEMA = (
     "split_column string, split_level string, split_threshold double"
 )
 
+# The code for more nodes than this would be too long for the JVM to compile well.
+MOST_COMPILED_NODES = 127
+
 Complexity = float | Fraction
 
 
@@ -34,10 +37,10 @@ class Split(NamedTuple):
     level: str | None = None
     threshold: float | None = None
 
-    def passes(self) -> Column:
+    def sql(self) -> str:
         if self.threshold is None:
-            return column(self.column) == self.level
-        return column(self.column) < self.threshold
+            return f"{sql_name(self.column)} = {sql_text(self.level)}"
+        return f"{sql_name(self.column)} < double('{self.threshold!r}')"
 
 
 @dataclass(frozen=True)
@@ -87,12 +90,15 @@ class RegressionTree:
         """The error that a split must remove to be kept: the share `cp` of the root's."""
         return Fraction(str(cp)) * self.nodes[ROOT].squared_error
 
-    def path_to(self, node_id: int) -> list[tuple[Split, bool]]:
-        """The tests above a node, each with whether the node's rows pass it."""
-        if node_id == ROOT:
-            return []
-        parent = node_id // 2
-        return [*self.path_to(parent), (self.nodes[parent].split, node_id % 2 == 0)]
+    def truncated(self, depth: int) -> RegressionTree:
+        """The tree that would have grown with at most `depth` tests above each leaf."""
+        return RegressionTree(
+            {
+                node_id: replace(node, split=None) if node_id >> depth else node
+                for node_id, node in self.nodes.items()
+                if node_id >> depth <= 1
+            }
+        )
 
     def pruned(self, cp: Complexity) -> RegressionTree:
         """The smallest subtree with the least error plus `split_cost` per leaf (Breiman 1984)."""
@@ -136,22 +142,59 @@ class RegressionTree:
             top = _Branch(top.gain + stronger.gain, top.n_splits + stronger.n_splits)
         return [top, *reversed(below)]
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add `leaf_id` and `prediction`, to a batch or a stream. A null fails every test."""
-        leaf_id = self._by_leaf(ROOT, lambda leaf: leaf)
-        prediction = self._by_leaf(ROOT, lambda leaf: self.nodes[leaf].mean)
-        return df.withColumns(
-            {"leaf_id": leaf_id.cast("long"), "prediction": prediction.cast("double")}
-        )
-
-    def _by_leaf(self, node_id: int, value: Callable[[int], float]) -> Column:
-        if not self.nodes:
-            return F.lit(None)
-        split = self.nodes[node_id].split
-        if split is None:
-            return F.lit(value(node_id))
-        passing, failing = (self._by_leaf(child, value) for child in children(node_id))
-        return F.when(split.passes(), passing).otherwise(failing)
+    def predict(
+        self, df: DataFrame, leaf_id: str = "leaf_id", prediction: str = "prediction"
+    ) -> DataFrame:
+        """Add each row's leaf and its mean, to a batch or a stream. A null fails every test."""
+        number = unused_name(df, "_leaf_no")
+        own_id, mean = map(F.expr, self.outcome_sql(number))
+        outcomes = {leaf_id: own_id, prediction: mean}
+        return df.withColumn(number, F.expr(self.leaf_sql())).withColumns(outcomes).drop(number)
+
+    def leaf_sql(self) -> str:
+        """SQL for the position of a row's leaf among the nodes in order of their ids.
+
+        A small tree is nested `CASE`s, which Spark compiles. A large one is walked through constant
+        arrays, so that the size of the plan does not depend on it.
+        """
+        numbers = {node_id: number for number, node_id in enumerate(sorted(self.nodes))}
+
+        def cases(node_id: int) -> str:
+            if not (split := self.nodes[node_id].split):
+                return str(numbers[node_id])
+            passing, failing = map(cases, children(node_id))
+            return f"CASE WHEN {split.sql()} THEN {passing} ELSE {failing} END"
+
+        if len(numbers) > MOST_COMPILED_NODES:
+            return self._walk_sql(numbers)
+        return cases(ROOT) if numbers else "int(NULL)"
+
+    def outcome_sql(self, leaf: str) -> tuple[str, str]:
+        """SQL for the id and for the mean of the node at the position that `leaf_sql` gave."""
+        ids = sorted(self.nodes)
+        means = sql_constant([self.nodes[node_id].mean for node_id in ids], "array<double>")
+        return f"{sql_constant(ids, 'array<bigint>')}[{leaf}]", f"{means}[{leaf}]"
+
+    def _walk_sql(self, numbers: Mapping[int, int]) -> str:
+        def of_node(values: Iterable, data_type: str) -> str:
+            return f"{sql_constant(list(values), f'array<{data_type}>')}[_node]"
+
+        splits = [self.nodes[node_id].split or Split(None) for node_id in numbers]
+        level = of_node((split.level for split in splits), "string")
+        threshold = of_node((split.threshold for split in splits), "double")
+        is_number = {split.column: split.level is None for split in splits if split.column}
+        names = list(is_number)
+        tested = of_node((names.index(s.column) if s.column else -1 for s in splits), "int")
+
+        def value(wants_number: bool, data_type: str) -> str:
+            own = [sql_name(n) if is_number[n] == wants_number else "NULL" for n in names]
+            return f"get(array({', '.join(f'{data_type}({name})' for name in own)}), {tested})"
+
+        # A node's failing child follows its passing one. A leaf fails and leads to itself.
+        failing = of_node((numbers.get(children(at)[1], own) for at, own in numbers.items()), "int")
+        passes = f"{value(False, 'string')} = {level} OR {value(True, 'double')} < {threshold}"
+        steps = f"array_repeat(0, {max(numbers).bit_length() - 1})"
+        return f"aggregate({steps}, 0, (_node, _step) -> {failing} - if({passes}, 1, 0))"
 
     def to_rows(self) -> list[tuple]:
         """One row of `NODE_SCHEMA` per node."""

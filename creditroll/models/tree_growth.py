@@ -7,50 +7,50 @@ split can lead to strong ones.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from creditroll.models.split_search import ALL_ROWS, Finding, OpenNode, SplitSearch, Sums, TreeSpec
+from creditroll.models.split_search import ALL_ROWS, SplitSearch, TreeSpec
 from creditroll.models.tree import ROOT, Complexity, Node, RegressionTree, children
+from creditroll.models.tree_sums import Finding, OpenNode, Place, Sums
 
 log = logging.getLogger(__name__)
 
 DEFAULT_CP = 0.01
 
-# Bounds what a pass broadcasts and collects. Further leaves wait for the next pass.
-NODES_PER_PASS = 4096
-
 
 class _GrowingTree:
     """A tree under construction. It remembers the leaves that may split but are not searched."""
 
-    def __init__(self, search: SplitSearch, tree_no: int):
-        self._spec = search.spec
-        self._tree_no = tree_no
+    def __init__(self, spec: TreeSpec, tree_no: int, walk: int, root: Sums | None):
+        self._spec = spec
         self._nodes: dict[int, Node] = {}
         self._unsearched: dict[int, Sums] = {}
         # The error that a node's split removes or, for an unsearched leaf, the most that it can.
         self._gains: dict[int, float] = {}
         self.tree = RegressionTree(self._nodes)
-        if tree_no in search.roots:
-            self._add_leaf(ROOT, search.roots[tree_no])
+        self._root = Place(tree_no, walk, ROOT, self.tree)
+        if root:
+            self._add_leaf(ROOT, root)
 
     def take_for_search(self, node_id: int) -> OpenNode:
         del self._gains[node_id]
-        return OpenNode(self._tree_no, self.tree.path_to(node_id), self._unsearched.pop(node_id))
+        least_rows = max(self._spec.least_rows_per_leaf, 1)
+        return OpenNode(self._root.at(node_id), self._unsearched.pop(node_id), least_rows)
 
     def split(self, node_id: int, finding: Finding) -> None:
-        self._nodes[node_id] = replace(self._nodes[node_id], split=finding.split)
+        leaf = self._nodes[node_id]
+        self._nodes[node_id] = Node(leaf.n_rows, leaf.mean, leaf.squared_error, finding.split)
         for child, sums in zip(children(node_id), (finding.passing, finding.failing), strict=True):
             self._add_leaf(child, sums)
-        self._gains[node_id] = float(self.tree.gain(node_id))
+        self._gains[node_id] = float(finding.gain())
 
     def _add_leaf(self, node_id: int, sums: Sums) -> None:
-        self._nodes[node_id] = sums.to_node()
+        leaf = self._nodes[node_id] = sums.to_node()
         is_shallow = node_id.bit_length() <= self._spec.greatest_depth
-        if is_shallow and sums.n >= self._spec.least_rows_to_split and sums.squared_error():
+        least_rows = max(self._spec.least_rows_to_split, 2 * self._spec.least_rows_per_leaf)
+        if is_shallow and sums.n >= least_rows and leaf.squared_error:
             self._unsearched[node_id] = sums
             self._gains[node_id] = sums.removable_error()
 
@@ -60,18 +60,47 @@ class _GrowingTree:
         Suppose that one split of each removed all its removable error. A branch that would not
         pay for its splits even then is certain to be pruned.
         """
-        if not self._nodes:
-            return []
-        cost = float(self.tree.split_cost(cp))
-
-        def best_case(node_id: int) -> tuple[float, list[int]]:
-            saving, leaves = self._gains.get(node_id, 0.0) - cost, [node_id]
-            if self._nodes[node_id].split:
-                (pass_saving, passing), (fail_saving, failing) = map(best_case, children(node_id))
-                saving, leaves = saving + pass_saving + fail_saving, passing + failing
-            return (saving, leaves) if saving > 0 else (0.0, [])
-
-        return best_case(ROOT)[1]
+        if not (self._unsearched and cp):
+            return list(self._unsearched)
+        cost, leaves = float(self.tree.split_cost(cp)), []
+
+        def best_saving(node_id: int) -> float:
+            saving, known = self._gains[node_id] - cost, len(leaves)
+            if node_id in self._unsearched:
+                leaves.append(node_id)
+            for child in children(node_id):
+                if child in self._gains:
+                    saving += best_saving(child)
+            if saving > 0:
+                return saving
+            del leaves[known:]
+            return 0.0
+
+        best_saving(ROOT)
+        return leaves
+
+
+def grow_forests(
+    search: SplitSearch, specs: Sequence[TreeSpec], least_cp: Callable[[RegressionTree], Complexity]
+) -> list[list[RegressionTree]]:
+    """`grow_trees` under the limits of each spec, all in the same passes."""
+    forests = [
+        [_GrowingTree(spec, no, walk, search.roots.get(no)) for no in range(search.n_trees)]
+        for walk, spec in enumerate(specs)
+    ]
+    while True:
+        leaves = []
+        for forest in forests:
+            cp = least_cp(forest[ALL_ROWS].tree)
+            leaves += [(tree, leaf) for tree in forest for leaf in tree.leaves_worth_searching(cp)]
+        if not leaves:
+            return [[growing.tree for growing in forest] for forest in forests]
+        batch = leaves[: search.nodes_per_pass]
+        log.info("Searching %d leaves of %d trees", len(batch), len(specs) * search.n_trees)
+        findings = search.best_splits([growing.take_for_search(leaf) for growing, leaf in batch])
+        for (growing, leaf), finding in zip(batch, findings, strict=True):
+            if finding:
+                growing.split(leaf, finding)
 
 
 def grow_trees(
@@ -81,20 +110,7 @@ def grow_trees(
 
     `least_cp` tells from the all-rows tree so far the least cp at which the trees will be pruned.
     """
-    forest = [_GrowingTree(search, tree_no) for tree_no in range(search.n_trees)]
-    while True:
-        cp = least_cp(forest[ALL_ROWS].tree)
-        leaves = [
-            (growing, leaf) for growing in forest for leaf in growing.leaves_worth_searching(cp)
-        ]
-        if not leaves:
-            return [growing.tree for growing in forest]
-        batch = leaves[:NODES_PER_PASS]
-        log.info("Searching %d leaves of %d trees", len(batch), len(forest))
-        findings = search.best_splits([growing.take_for_search(leaf) for growing, leaf in batch])
-        for (growing, leaf), finding in zip(batch, findings, strict=True):
-            if finding:
-                growing.split(leaf, finding)
+    return grow_forests(search, [search.spec], least_cp)[0]
 
 
 def fit_tree(df: DataFrame, spec: TreeSpec, cp: Complexity = DEFAULT_CP) -> RegressionTree:

@@ -7,13 +7,16 @@ so Spark compiles the same code for every pass, and no routed rows are stored be
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable
+from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.frames import constant
+from creditroll.frames import sql_constant
+from creditroll.models.tree import ROOT, Split
+from creditroll.models.tree_sums import Place
 
 # Where a row ends that is bound for none of the chosen nodes.
 DEAD_END = 0
@@ -30,41 +33,42 @@ class CodeTest(NamedTuple):
 class Routes:
     """The paths to some nodes of `n_trees` trees, merged where they begin alike."""
 
-    def __init__(self, n_trees: int):
-        self._roots: list[dict[Hashable, int]] = [{} for _ in range(n_trees)]
+    def __init__(self, n_trees: int, coded: Callable[[Split], CodeTest]):
+        self._coded = cache(coded)
+        self._roots: list[list[int]] = [[] for _ in range(n_trees)]
+        self._stops: dict[tuple, int] = {}
         self._tests = [CodeTest()]
         # For each stop, where its failing and its passing rows go. A last stop leads to itself.
         self._onward = [[DEAD_END, DEAD_END]]
         self._depth = 0
 
-    def add(self, tree_no: int, walk: Hashable, path: Iterable[tuple[CodeTest, bool]]) -> int:
-        """The stop at the end of a path. No node of a `walk` may lie above another one of it."""
-        if walk not in self._roots[tree_no]:
-            self._roots[tree_no][walk] = self._new_stop()
-        stop = self._roots[tree_no][walk]
-        for depth, (test, passed) in enumerate(path, start=1):
-            if stop in self._onward[stop]:
-                self._tests[stop], self._onward[stop] = test, [DEAD_END, DEAD_END]
-            if self._onward[stop][passed] == DEAD_END:
-                self._onward[stop][passed] = self._new_stop()
-            stop, self._depth = self._onward[stop][passed], max(self._depth, depth)
+    def add(self, place: Place) -> int:
+        """The stop of a node. No node of a walk may lie above another one of it."""
+        if known := self._stops.get(place.key):
+            return known
+        stop = self._stops[place.key] = self._new_stop()
+        self._depth = max(self._depth, place.node_id.bit_length() - 1)
+        if place.node_id == ROOT:
+            self._roots[place.tree_no].append(stop)
+            return stop
+        above = self.add(place.at(place.node_id // 2))
+        if above in self._onward[above]:
+            self._tests[above] = self._coded(place.tree.nodes[place.node_id // 2].split)
+            self._onward[above] = [DEAD_END, DEAD_END]
+        self._onward[above][place.node_id % 2 == 0] = stop
         return stop
 
     def with_stops(self, df: DataFrame) -> DataFrame:
         """Rows with `tree_no` and `codes`, once per walk of their tree, with its last `stop`."""
         predictors, values, signs = zip(*self._tests, strict=True)
-
-        def step(stop: Column, _: Column) -> Column:
-            code = F.col("codes")[constant(predictors, "array<int>")[stop]]
-            sign = F.signum(code - constant(values, "array<double>")[stop])
-            passed = sign == constant(signs, "array<double>")[stop]
-            return constant(self._onward, "array<array<int>>")[stop][passed.cast("int")]
-
-        roots = constant([list(walks.values()) for walks in self._roots], "array<array<int>>")
-        started = df.withColumn("stop", F.explode(roots[F.col("tree_no")]))
-        reached = F.aggregate(F.array_repeat(F.lit(0), self._depth), "stop", step)
+        predictor = f"{sql_constant(predictors, 'array<int>')}[at]"
+        value, sign = (f"{sql_constant(own, 'array<double>')}[at]" for own in (values, signs))
+        onward = sql_constant([stop for pair in self._onward for stop in pair], "array<int>")
+        step = f"{onward}[2 * at + int(signum(codes[{predictor}] - {value}) = {sign})]"
+        reached = f"aggregate(array_repeat(0, {self._depth}), stop, (at, _) -> {step})"
+        root = f"explode({sql_constant(self._roots, 'array<array<int>>')}[tree_no]) AS stop"
         # Were the stop nullable, a join on it would walk every row a second time to check that.
-        return started.withColumn("stop", F.coalesce(reached, F.lit(DEAD_END)))
+        return df.selectExpr("*", root).withColumn("stop", F.expr(f"nvl({reached}, {DEAD_END})"))
 
     def _new_stop(self) -> int:
         stop = len(self._tests)

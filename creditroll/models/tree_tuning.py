@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from creditroll.frames import column, local_frame
 from creditroll.functions.randomness import draw_counts, fold_number
-from creditroll.models.split_search import Resamples, SplitSearch, TreeSpec
+from creditroll.models.split_search import NODES_PER_PASS, Resamples, SplitSearch, TreeSpec
 from creditroll.models.tree import Complexity, RegressionTree
-from creditroll.models.tree_growth import NODES_PER_PASS, grow_trees
+from creditroll.models.tree_growth import grow_trees
+from creditroll.models.tree_sums import Place
 from creditroll.operators.joins import union_all
 from creditroll.operators.metrics import error_metrics
 from creditroll.operators.sampling import SEED
@@ -92,11 +93,18 @@ def held_out_errors(
 
     `tree_no` counts the resamples from 1, and `candidate_no` the complexities from 0.
     """
+    return errors_of_candidates(search, [[t.pruned(cp) for t in trees] for cp in complexities])
+
+
+def errors_of_candidates(
+    search: SplitSearch, candidates: Sequence[Sequence[RegressionTree]]
+) -> list[Row]:
+    """`held_out_errors` for any candidates, each given as its tree on every resample."""
     leaves = [
-        (tree_no, candidate_no, leaf.mean, tree.path_to(leaf_id))
-        for tree_no, tree in enumerate(trees, start=1)
-        for candidate_no, cp in enumerate(complexities)
-        for leaf_id, leaf in tree.pruned(cp).leaves.items()
+        Place(tree_no, candidate_no, leaf_id, tree)
+        for tree_no, trees in enumerate(zip(*candidates, strict=True), start=1)
+        for candidate_no, tree in enumerate(trees)
+        for leaf_id in tree.leaves
     ]
     # Each part's leaves are broadcast, so parts are bounded like the passes that grew them.
     parts = [leaves[at : at + NODES_PER_PASS] for at in range(0, len(leaves) or 1, NODES_PER_PASS)]

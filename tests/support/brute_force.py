@@ -107,6 +107,16 @@ def errors(residuals):
     return len(residuals), float(np.mean(np.abs(residuals))), mse, math.sqrt(mse)
 
 
+def cross_validated_rmse(rows, spec, fold):
+    """The mean error of unpruned trees over the folds that the column `fold` numbers."""
+    first_levels, rmses = {c: min(row[c] for row in rows) for c in spec.categories}, []
+    for number in {row[fold] for row in rows}:
+        nodes = full_tree([row for row in rows if row[fold] != number], spec, first_levels)
+        held_out = [row for row in rows if row[fold] == number]
+        rmses.append(errors([row[spec.target] - predict(nodes, row)[1] for row in held_out])[3])
+    return float(np.mean(rmses))
+
+
 def indicator_matrix(rows, slots):
     return np.array([[row[name] == level for name, level in slots] for row in rows], dtype=float)
 

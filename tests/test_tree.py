@@ -2,11 +2,13 @@ import random
 from dataclasses import replace
 from fractions import Fraction
 from statistics import fmean
+from unittest import mock
 
 import pytest
 
 from creditroll.frames import local_frame
-from creditroll.models import split_search, tree_growth
+from creditroll.models import split_search
+from creditroll.models.split_histograms import HistogramSearch
 from creditroll.models.split_search import TreeSpec
 from creditroll.models.tree import RegressionTree, Split
 from creditroll.models.tree_growth import fit_tree
@@ -57,12 +59,29 @@ def test_the_tree_does_not_depend_on_partitions_or_on_the_size_of_passes(
 ):
     df = table(spark, noisy_rows(4, 200))
     monkeypatch.setattr(split_search, "CELLS_PER_TASK", 10)
-    monkeypatch.setattr(tree_growth, "NODES_PER_PASS", 2)
+    monkeypatch.setattr(split_search, "NODES_PER_PASS", 2)
     expected = brute_force.pruned(brute_force.full_tree(dicts(df), SPEC), 0.02)
     actual = fit_tree(df.repartition(5), SPEC, 0.02)
     assert_same_rows(actual.to_rows(), brute_force.node_rows(expected))
 
 
+def test_only_the_smaller_of_two_siblings_is_summed(spark):
+    with mock.patch.object(
+        HistogramSearch, "_sum", autospec=True, side_effect=HistogramSearch._sum
+    ) as summing:
+        nodes = fit_tree(table(spark, noisy_rows(8, 150)), SPEC, 0).nodes
+    _, *summed = [place.node_id for call in summing.call_args_list for place in call.args[1]]
+    assert len(summed) > 5 and not {node_id ^ 1 for node_id in summed} & set(summed)
+    assert all(nodes[node_id].n_rows <= nodes[node_id ^ 1].n_rows for node_id in summed)
+
+
+def test_histograms_that_are_too_large_to_collect_give_the_same_tree(spark, monkeypatch):
+    monkeypatch.setattr(split_search, "MOST_NUMBERS", 3)
+    df = table(spark, noisy_rows(9, 120))
+    expected = brute_force.node_rows(brute_force.full_tree(dicts(df), SPEC))
+    assert_same_rows(fit_tree(df, SPEC, 0).to_rows(), expected)
+
+
 def test_a_weak_split_is_kept_for_the_strong_ones_below_it(spark):
     rows = [("p", "x", 1, 1.0), ("p", "y", 1, 9.0), ("q", "x", 1, 9.0), ("q", "y", 1, 1.1)] * 10
     tree = fit_tree(table(spark, rows), SPEC, 0.1)
