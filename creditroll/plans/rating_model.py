@@ -9,11 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.frames import local_frame, require_columns
 from creditroll.functions.arithmetic import stable_sum
+from creditroll.ml.feature import LumperModel
+from creditroll.ml.regression import TreeRegressorModel
+from creditroll.ml.stages import portable
 from creditroll.models.split_search import SplitSearch, TreeSpec
 from creditroll.models.tree import NODE_SCHEMA, Complexity, RegressionTree
 from creditroll.models.tree_growth import DEFAULT_CP, fit_tree
@@ -33,6 +37,7 @@ from creditroll.operators.sampling import SEED, TRAIN, with_split
 from creditroll.plans.catalogue import distinct_credit_values
 from creditroll.schema import EXTRACT_SCHEMA, MODEL_EXTRACT_SCHEMA
 from creditroll.sources.commits import Table
+from creditroll.sources.exports import publish
 
 SPEC = TreeSpec("rating", categories=("country", "genre", "company"), numbers=("release_year",))
 VOCABULARY_SIZE = 10
@@ -109,6 +114,18 @@ class RatingModel:
         row = (dict(self.vocabularies), self.tree.to_rows())
         Table(spark, path).commit(local_frame(spark, [row], schema))
 
+    def pipeline(self) -> PipelineModel:
+        """The lumping and the tree as a `pyspark.ml` pipeline, which takes unlumped rows."""
+        tree = TreeRegressorModel(
+            labelCol=SPEC.target, categoryCols=SPEC.categories, numberCols=SPEC.numbers
+        )
+        tree.tree = self.tree
+        return PipelineModel([LumperModel(vocabularies=dict(self.vocabularies)), tree])
+
+    def export(self, spark: SparkSession, path: str) -> str:
+        """Publish the `portable` pipeline, and return the folder for `PipelineModel.load`."""
+        return publish(spark, path, portable(self.pipeline()).save)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
         """The model last saved at `path`."""
