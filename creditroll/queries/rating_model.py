@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from creditroll.models.tree_tuning import tune_by_bootstrap, tune_by_cross_validation
 from creditroll.operators.sampling import TEST, with_bootstrap_draws, with_folds, with_split
-from creditroll.plans import learning_curve, rating_model
+from creditroll.plans import feature_export, learning_curve, rating_model
 from creditroll.plans.catalogue import distinct_credit_values
+from creditroll.plans.model_selection import select_rating_model
 from creditroll.plans.rating_model import SPEC, RatingModel, Tuner
 from creditroll.queries.catalogue import film_table
-from creditroll.queries.common_sql import DISTINCT_CREDITS, lumped
+from creditroll.queries.common_sql import DISTINCT_CREDITS, FEED_ROWS, lumped
+from creditroll.schema import TITLED_MODEL_EXTRACT_SCHEMA
 from creditroll.scratch import scratch_folder
-from creditroll.sources.tables import read_credits, read_model_credits
+from creditroll.sources.tables import read_credit_feed, read_credits, read_model_credits
 
 _FEATURES = f"""{DISTINCT_CREDITS},
     feature_rows AS (
@@ -81,6 +83,58 @@ RATING_DESIGN_MATRIX_SQL = f"""
 """
 
 
+def feature_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model extract as a sparse design matrix, and the feed encoded by its saved encoder."""
+    matrix, delivery = scratch_folder(spark, "features"), scratch_folder(spark, "features")
+    rows = read_model_credits(spark, data_dir, TITLED_MODEL_EXTRACT_SCHEMA)
+    feature_export.export_feature_matrix(rows, "rating", matrix, leave_out=["row_id", "title"])
+    messages = read_credit_feed(spark, data_dir).select("feed_id", *rows.columns[2:]).distinct()
+    feature_export.export_delivery(messages, "rating", matrix, delivery)
+
+    def exported(path: str, origin: str, source_id: str) -> DataFrame:
+        vector = F.unwrap_udt(F.col("features"))
+        return feature_export.read_feature_matrix(spark, path).select(
+            F.lit(origin).alias("origin"),
+            F.col(source_id).alias("source_id"),
+            "rating",
+            vector["size"].alias("n_features"),
+            vector["indices"].alias("positions"),
+            vector["values"].alias("entries"),
+            "unseen_columns",
+        )
+
+    return exported(matrix, "model", "row_id").unionByName(exported(delivery, "feed", "feed_id"))
+
+
+_TEXT_PREDICTORS = TITLED_MODEL_EXTRACT_SCHEMA.names[4:]
+
+FEATURE_MATRIX_EXPORT_SQL = f"""
+    WITH {FEED_ROWS},
+    sources AS (
+        SELECT origin, source_id, rating, release_year, [{", ".join(_TEXT_PREDICTORS)}] AS texts
+        FROM (SELECT 'model' AS origin, row_id AS source_id, * FROM model_credits
+                WHERE NOT isnan(rating)
+            UNION ALL BY NAME SELECT 'feed' AS origin, feed_id AS source_id, * FROM feed_rows)
+        WHERE release_year IS NOT NULL AND list_count(texts) = len(texts)),
+    cells AS (SELECT *, generate_subscripts(texts, 1) AS n, unnest(texts) AS text FROM sources),
+    levels AS (
+        SELECT n, text, text > min(text) OVER (PARTITION BY n) AS is_coded
+        FROM cells WHERE origin = 'model' GROUP BY n, text),
+    numbered AS (SELECT *, (sum(is_coded::INT) OVER (ORDER BY n, text))::INT AS place FROM levels),
+    gathered AS (
+        SELECT origin, source_id, rating, release_year,
+            coalesce(list(place ORDER BY n) FILTER (is_coded), []) AS ones,
+            coalesce(list(n ORDER BY n) FILTER (is_coded IS NULL), []) AS unseen
+        FROM cells LEFT JOIN numbered USING (n, text) GROUP BY ALL)
+    SELECT origin, source_id, rating,
+        (SELECT 1 + count(*) FROM levels WHERE is_coded)::INT AS n_features,
+        if(release_year = 0, [], [0]) || ones AS positions,
+        if(release_year = 0, [], [release_year::DOUBLE]) || [1::DOUBLE FOR one IN ones] AS entries,
+        list_select({_TEXT_PREDICTORS}, unseen) AS unseen_columns
+    FROM gathered
+"""
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's rows, split exactly and repeatably into 70% for training and the rest."""
     return with_split(rating_features(spark, data_dir))
@@ -161,6 +215,13 @@ def rating_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_model.train_rating_model(*_extracts(spark, data_dir), path).report()
 
 
+def rating_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine limits on depth and leaf size, compared on folds by row and on folds by film."""
+    rows = read_model_credits(spark, data_dir, TITLED_MODEL_EXTRACT_SCHEMA)
+    path = scratch_folder(spark, "rating-model")
+    return select_rating_model(read_credits(spark, data_dir), rows, path)
+
+
 def rating_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test errors at three complexities, when 10% to 90% of the rows train."""
     return learning_curve.rating_learning_curve(*_extracts(spark, data_dir))

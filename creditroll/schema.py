@@ -31,10 +31,11 @@ CREDIT_COLUMNS = tuple(CREDIT_SCHEMA.names)
 # `row_id` is a row's position in its extract: unique, never null, lower comes first.
 EXTRACT_SCHEMA = StructType([StructField("row_id", LongType()), *CREDIT_SCHEMA])
 
-# What the rating model needs of the second extract, on which it trains.
-MODEL_EXTRACT_SCHEMA = StructType(
-    [field for field in EXTRACT_SCHEMA if field.name not in ("title", "runtime", "contains_genre")]
+# The second extract, on which the rating model trains. Only folds by film need its titles.
+TITLED_MODEL_EXTRACT_SCHEMA = StructType(
+    [field for field in EXTRACT_SCHEMA if field.name not in ("runtime", "contains_genre")]
 )
+MODEL_EXTRACT_SCHEMA = StructType([f for f in TITLED_MODEL_EXTRACT_SCHEMA if f.name != "title"])
 
 # Credits delivered after the extract. Messages with the same `feed_id` are copies.
 FEED_SCHEMA = StructType(

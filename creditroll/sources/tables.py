@@ -32,9 +32,11 @@ def read_credits(spark: SparkSession, data_dir: str, keep_nan: bool = False) ->
     return read_table(spark, table_path(data_dir, "credits"), EXTRACT_SCHEMA, keep_nan)
 
 
-def read_model_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_model_credits(
+    spark: SparkSession, data_dir: str, schema: StructType = MODEL_EXTRACT_SCHEMA
+) -> DataFrame:
     """The second extract, on which the rating model trains."""
-    return read_table(spark, table_path(data_dir, "model_credits"), MODEL_EXTRACT_SCHEMA)
+    return read_table(spark, table_path(data_dir, "model_credits"), schema)
 
 
 def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
