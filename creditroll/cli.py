@@ -14,12 +14,13 @@ from pyspark.sql.types import StructType
 
 from creditroll.models.tree_tuning import CP_GRID, tune_by_bootstrap, tune_by_cross_validation
 from creditroll.operators.sampling import SEED
-from creditroll.plans import rating_model, segments
+from creditroll.plans import feature_export, model_selection, rating_model, segments
 from creditroll.plans.catalogue import SAMPLED_SHARE, film_table, sample_credits
 from creditroll.plans.deliveries import merge_deliveries
 from creditroll.plans.ingest import Ingest
 from creditroll.plans.learning_curve import TRAIN_PERCENTS, rating_learning_curve
 from creditroll.plans.recommendations import TITLES_PER_FILM, similar_titles
+from creditroll.plans.reconciliation import CREDIT_HEADERS, CREDIT_KEYS, reconcile_files
 from creditroll.plans.report import edition_of, write_edition
 from creditroll.plans.segment_counts import CLUSTER_COUNTS, choose_segment_count
 from creditroll.queries.index import all_queries
@@ -29,6 +30,7 @@ from creditroll.schema import (
     FEED_SCHEMA,
     MODEL_EXTRACT_SCHEMA,
     RECORD_SCHEMA,
+    TITLED_MODEL_EXTRACT_SCHEMA,
 )
 from creditroll.session import build_session
 from creditroll.sources.commits import Table
@@ -99,6 +101,15 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     write_edition(credits, args.out, edition_of(credits, args.out)).show(truncate=False)
 
 
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check delivered CSV files of any layout against the credits, and show each file's counts."""
+    headers = CREDIT_HEADERS | dict(args.header)
+    run = reconcile_files(
+        args.csv, _extract(spark, args), args.out, headers, args.keys, multi_line=args.multi_line
+    )
+    run.files.drop("columns").orderBy("file_name").show(truncate=False)
+
+
 def sample(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export an exact, repeatable sample of the distinct credits as CSV."""
     drawn = sample_credits(_extract(spark, args), args.fraction, args.seed)
@@ -120,6 +131,30 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     training.report().show()
 
 
+def select_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Choose the rating tree's depth and leaf size on folds by film, and save the winner."""
+    trials = model_selection.select_rating_model(
+        _extract(spark, args),
+        _extract(spark, args, args.model_credits, TITLED_MODEL_EXTRACT_SCHEMA),
+        args.out,
+        args.depths,
+        args.leaf_sizes,
+        seed=args.seed,
+        vocabulary_size=args.top_values,
+    )
+    trials.show(len(args.depths) * len(args.leaf_sizes))
+
+
+def features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export any Parquet table as a sparse design matrix, with a new encoder or a saved one."""
+    table, target = spark.read.parquet(args.table), args.target
+    if args.like:
+        print(feature_export.export_delivery(table, target, args.like, args.out, args.format))
+    else:
+        export = feature_export.export_feature_matrix
+        print(export(table, target, args.out, args.leave_out, args.format))
+
+
 def learning_curve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write and show the rating model's errors by share of training rows and by complexity."""
     curve = rating_learning_curve(
@@ -176,7 +211,7 @@ def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new deliveries into the stored distinct credits and film table."""
     feed = read_table(spark, args.feed, FEED_SCHEMA)
-    merge_deliveries(_extract(spark, args), feed, args.out).update_films()
+    merge_deliveries(_extract(spark, args), feed, args.out, buckets=args.buckets).update_films()
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -231,10 +266,9 @@ def build_parser() -> argparse.ArgumentParser:
         help="the header that a column has in your CSV files, if not the usual one",
     )
     parser.add_argument(
-        "--single-line",
-        dest="multi_line",
-        action="store_false",
-        help="no CSV field holds a line break, so large files can be read in parallel splits",
+        "--multi-line",
+        action="store_true",
+        help="quoted CSV fields may hold line breaks; each file is then read by one task",
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -258,6 +292,10 @@ def build_parser() -> argparse.ArgumentParser:
         if run is report:
             source.add_argument("--credits", help=EXTRACT_HELP)
 
+    sub = extract_command(reconcile, "folder of the statuses, malformed records and file counts")
+    sub.add_argument("--csv", required=True, help="a CSV file, a folder of them or a pattern")
+    sub.add_argument("--keys", nargs="+", default=CREDIT_KEYS, help="columns that identify a row")
+
     sub = extract_command(sample, "folder of the export")
     sub.add_argument("--fraction", type=float, default=SAMPLED_SHARE)
     sub.add_argument("--seed", type=int, default=SEED)
@@ -269,6 +307,19 @@ def build_parser() -> argparse.ArgumentParser:
     tuning.add_argument("--cp", type=float, nargs="+", help="complexities to cross-validate")
     sub.add_argument("--train-share", type=float, default=rating_model.TRAIN_SHARE)
 
+    sub = extract_command(select_model, "folder of the model")
+    _add_model_options(sub)
+    sub.add_argument("--depths", type=int, nargs="+", default=model_selection.DEPTHS)
+    sub.add_argument("--leaf-sizes", type=int, nargs="+", default=model_selection.LEAF_SIZES)
+
+    sub = command(features, "folder of the export")
+    sub.add_argument("--table", required=True, help="any Parquet table")
+    sub.add_argument("--target", required=True, help="the column to be predicted")
+    encoder = sub.add_mutually_exclusive_group()
+    encoder.add_argument("--leave-out", nargs="+", default=[], help="columns that predict nothing")
+    encoder.add_argument("--like", help="an earlier export, whose encoder is used as it is")
+    sub.add_argument("--format", choices=feature_export.FORMATS, default=feature_export.PARQUET)
+
     sub = extract_command(learning_curve, "folder of the curve")
     _add_model_options(sub)
     sub.add_argument("--cp", type=float, nargs="+", default=CP_GRID, help="complexities to compare")
@@ -298,6 +349,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = extract_command(merge, "folder to write or resume")
     sub.add_argument("--feed", required=True, help="a Parquet table of delivered credits")
+    sub.add_argument("--buckets", type=int, help="of a new store; by default as the extract needs")
 
     sub = command(stream, "folder to write or resume")
     sub.add_argument("job", choices=[*STREAMS, *MODEL_STREAMS])

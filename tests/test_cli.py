@@ -35,7 +35,7 @@ def test_a_query_can_be_written_to_a_table(spark, small_dir, tmp_path):
 
 def test_ingested_files_feed_the_other_jobs(spark, tmp_path):
     (tmp_path / "raw.csv").write_text(f'{HEADER}\n"A\nB",1999,,,,,,,,,\n"A\nB",1999,,,,,,,,,\n')
-    run("ingest", csv=tmp_path / "raw.csv", out=tmp_path / "ingested")
+    run("--multi-line", "ingest", csv=tmp_path / "raw.csv", out=tmp_path / "ingested")
     run("sample", credits=tmp_path / "ingested", fraction=1, out=tmp_path / "sample")
     exported = read_csv_export(spark, tmp_path / "sample", EXTRACT_SCHEMA)
     assert_same_rows(exported, [(2, "A\nB", 1999, *[None] * 9)])
@@ -60,7 +60,8 @@ def test_a_model_trained_from_csv_scores_films_and_the_feed(spark, small_dir, tm
         csv.writer(file).writerows([[field.metadata["header"] for field in fields], *rows])
     credits, model = f"{small_dir}/credits.parquet", tmp_path / "model"
 
-    run("train", credits=credits, model_credits=tmp_path / "model.csv", tuning="cv", out=model)
+    options = {"model_credits": tmp_path / "model.csv", "tuning": "cv"}
+    run("--multi-line", "train", credits=credits, out=model, **options)
     assert "n_leaves" in capsys.readouterr().out
     run("score", credits=credits, model=model, out=tmp_path / "scores")
     feed = f"{small_dir}/credit_feed.parquet"
@@ -108,6 +109,22 @@ def test_recommendations_curves_and_segment_counts_take_their_options(spark, tmp
     assert_same_rows(sizes, [(1, 7), (2, 7), (3, 6)])
 
 
+def test_reconciling_selecting_and_exporting_features(spark, tmp_path, capsys):
+    credits = tmp_path / "credits"
+    frame(spark, [credit(n, release_year=1990 + n) for n in range(9)]).write.parquet(str(credits))
+    (tmp_path / "raw.csv").write_text("Film\nFilm 1\nFilm 9\nFilm 9")
+
+    run("--header=title=Film", "reconcile", credits=credits, csv=tmp_path / "raw.csv", out=tmp_path)
+    assert "raw.csv|false|0|3|0|0|1|0|2|" in capsys.readouterr().out.replace(" ", "")
+    run("select-model", credits=credits, depths=1, leaf_sizes=2, out=tmp_path / "model")
+    assert "|1|2|1|0.0|0.0|0.0|true|" in capsys.readouterr().out.replace(" ", "")
+    spark.range(3).selectExpr("id AS y", "id AS x").write.parquet(str(tmp_path / "any"))
+    options = {"table": tmp_path / "any", "target": "y"}
+    run("features", out=tmp_path / "matrix", **options)
+    run("features", like=tmp_path / "matrix", out=tmp_path / "again", **options)
+    assert spark.read.parquet(f"{tmp_path}/again/current/rows").count() == 3
+
+
 def test_merging_keeps_the_film_table_current(spark, small_dir, tmp_path):
     feed = f"{small_dir}/credit_feed.parquet"
     run("merge", credits=f"{small_dir}/credits.parquet", feed=feed, out=tmp_path)
