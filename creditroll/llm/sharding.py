@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -21,9 +21,6 @@ from creditroll.operators.joins import balanced_join
 from creditroll.operators.ordering import with_position, with_running_totals
 from creditroll.scratch import releasing_shuffles, write_scratch
 
-# Equal texts stay together unless they take more than this share of a shard.
-LARGEST_WHOLE_GROUP = 0.05
-
 
 def assign_shards(
     docs: DataFrame,
@@ -32,41 +29,50 @@ def assign_shards(
     shards: int | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
+    spread_copies: bool = False,
 ) -> DataFrame:
     """One row `(doc_id, row_hash, size, text_crc32, shard, slot)` for each input row.
 
     Give either `target_bytes` per shard or the number of `shards`. A document's size is its UTF-8
     bytes plus one for a separator, so a null or empty text has size 1. Slots count from 0 in each
-    shard, in the order of the ids. A shard stays empty only if there are too few documents, or one
-    is larger than a shard; documents are never cut.
+    shard, in the order of the ids. Documents are never cut.
+
+    Equal texts always share a shard, and go where the least of their metadata belongs. If they are
+    larger than a shard, they get one of the last to themselves and the tree deals out the others.
+    With `spread_copies`, every row is placed alone, which keeps even such shards near the target.
 
     A numeric dimension is as wide as its range and any other as its distinct values, each relative
-    to the whole corpus. Null is the least value, and ties are cut in the order of a hash, so one
-    value may span many shards. Equal texts go where the least of their metadata belongs; a large
-    group of them is spread, even if its rows are equal in every column. Ids may be null or repeat.
-    The result does not depend on how the input is stored.
+    to the whole tree. Null is the least value, and ties are cut in the order of a hash, so one
+    value may span many shards. Ids may be null or repeat, and an empty table gives no rows. The
+    result does not depend on how the input is stored. Texts are only measured, one at a time.
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
         raise ValueError("Give either target_bytes or shards, as a positive number")
     require_columns(docs, [doc_id, text, *dimensions])
     content = text_of(text).cast("binary")
     axes = {f"axis_{number}": column(name) for number, name in enumerate(dimensions)}
+    alone = [_row_hash(docs, text), F.monotonically_increasing_id()] if spread_copies else []
     narrow = docs.select(
         column(doc_id).alias("doc_id"),
         _row_hash(docs, text).alias("row_hash"),
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
-        F.xxhash64(content).alias("text_hash"),
+        F.struct(F.xxhash64(content), *alone).alias("unit"),
         F.struct(*[value.alias(axis) for axis, value in axes.items()], F.lit(0)).alias("point"),
-        F.monotonically_increasing_id().alias("serial"),
     )
     with releasing_shuffles(docs.sparkSession):
         rows = write_scratch(narrow)
-        total = rows.agg(F.sum("size")).first()[0] or 0
-        shards = shards or max(1, math.ceil(total / target_bytes))
-        rows = write_scratch(_with_units(rows, LARGEST_WHOLE_GROUP * total / shards))
         units = rows.groupBy("unit").agg(F.sum("size").alias("size"), F.min("point").alias("point"))
-        leaves = _grow_tree(units.select("unit", "size", "point.*"), list(axes), shards)
+        units = write_scratch(units.select("unit", "size", "point.*"))
+        total = units.agg(F.sum("size")).first()[0] or 0
+        shards = shards or max(1, math.ceil(total / target_bytes))
+        tree_shards, tree_bytes = _share_of_tree(units, shards, total)
+        fits = F.col("size") <= tree_bytes // tree_shards
+        # The units that do not fit are fewer than the shards.
+        own = F.row_number().over(Window.orderBy(F.desc("size"), "unit")) + (tree_shards - 1)
+        leaves = _grow_tree(units.filter(fits), list(axes), tree_shards).unionByName(
+            units.filter(~fits).withColumn("shard", own), allowMissingColumns=True
+        )
         placed = balanced_join(rows, leaves.select("unit", "shard"), ["unit"])
         return _with_slots(placed.select("doc_id", "row_hash", "size", "text_crc32", "shard"))
 
@@ -92,19 +98,17 @@ def _row_hash(docs: DataFrame, text: str) -> Column:
     return F.struct(F.xxhash64(column(text)).alias("text"), F.xxhash64(described).alias("others"))
 
 
-def _with_units(rows: DataFrame, largest_whole: float) -> DataFrame:
-    """Add the `unit` that moves as one: all rows of a text, or each alone if they are too large."""
-    groups = rows.groupBy("text_hash").agg(F.sum("size").alias("group_size"))
-    # Each takes a fixed share of a shard, so they are at most twenty times as many as the shards.
-    large = groups.filter(F.col("group_size") > largest_whole)
-    member = F.when(F.col("group_size").isNotNull(), F.struct("row_hash", "serial"))
-    unit = F.struct("text_hash", member.alias("member"))
-    return rows.join(F.broadcast(large), "text_hash", "left").withColumn("unit", unit)
+def _share_of_tree(units: DataFrame, shards: int, total: int) -> tuple[int, int]:
+    """The shards and bytes that are left once every unit above a fair share has its own shard."""
+    for (size,) in units.select("size").orderBy(F.desc("size")).limit(shards - 1).collect():
+        if size * shards > total:
+            shards, total = shards - 1, total - size
+    return shards, total
 
 
 def _grow_tree(units: DataFrame, axes: Sequence[str], shards: int) -> DataFrame:
     """Add each unit's `shard`. A node is its first `shard` and its number of `leaves`."""
-    units = write_scratch(units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
+    units = units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
     root_widths = None
     for _ in range((shards - 1).bit_length()):
         widths = [_width(units, axis) for axis in axes]
@@ -129,7 +133,7 @@ def _grow_tree(units: DataFrame, axes: Sequence[str], shards: int) -> DataFrame:
 
 def _width(units: DataFrame, axis: str) -> Column:
     if not isinstance(units.schema[axis].dataType, NumericType):
-        return (F.approx_count_distinct(F.xxhash64(axis)) - 1).alias(axis)
+        return (F.count_distinct(F.xxhash64(axis)) - 1).alias(axis)
     value = F.col(axis).cast("double")
     finite = F.when(F.abs(value) < math.inf, value)
     return F.coalesce(F.max(finite) - F.min(finite), F.lit(0.0)).alias(axis)

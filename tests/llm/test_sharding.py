@@ -3,6 +3,7 @@ from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
 from creditroll.frames import local_frame
 from creditroll.llm import queries
@@ -21,7 +22,7 @@ def shard_sizes(rows):
     return sizes
 
 
-def test_shards_are_near_equal_and_small_groups_of_copies_stay_together(spark, medium_dir):
+def test_shards_are_near_equal_and_all_groups_of_copies_stay_together(spark, medium_dir):
     rows = queries.shard_assignment(spark, medium_dir).collect()
     sizes = shard_sizes(rows)
     target, largest = sizes.total() / 8, max(row.size for row in rows)
@@ -30,7 +31,40 @@ def test_shards_are_near_equal_and_small_groups_of_copies_stay_together(spark, m
     groups = defaultdict(list)
     for row in rows:
         groups[row.size, row.text_crc32].append(row.shard)
-    assert all(len(set(s)) == 1 for (size, _), s in groups.items() if size * len(s) <= target / 20)
+    assert all(len(set(s)) == 1 for s in groups.values())
+
+
+def plain_tree(units, first, leaves, root_widths=None):
+    """The shard of each unit `(text, size, point)`, by recursion in memory."""
+    if leaves == 1 or not units:
+        return {text: first for text, _, _ in units}
+    axes = list(zip(*[point for *_, point in units], strict=True))
+    widths = [len(set(own)) - 1 if isinstance(own[0], str) else max(own) - min(own) for own in axes]
+    root_widths = root_widths or widths
+    axis = max(range(len(axes)), key=lambda number: widths[number] / (root_widths[number] or 1))
+    left_leaves, sides, so_far = (leaves + 1) // 2, ([], []), 0
+    median = sum(size for _, size, _ in units) * left_leaves / leaves
+    for unit in sorted(units, key=lambda u: (u[2][axis], xxh64_intdigest(u[0], 42) ^ 2**63)):
+        sides[so_far + unit[1] / 2 > median].append(unit)
+        so_far += unit[1]
+    left = plain_tree(sides[0], first, left_leaves, root_widths)
+    return left | plain_tree(sides[1], first + left_leaves, leaves - left_leaves, root_widths)
+
+
+def test_the_query_equals_a_plain_recursive_tree(spark, medium_dir):
+    docs, copies = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist(), defaultdict(list)
+    for doc in docs:
+        copies[doc["text"].encode()].append([doc[name] for name in queries.SHARD_DIMENSIONS])
+    units = [(text, (len(text) + 1) * len(points), min(points)) for text, points in copies.items()]
+    shards = plain_tree(units, 0, 8)
+    expected = [(doc["doc_id"], shards[doc["text"].encode()]) for doc in docs]
+    assert_rows(queries.shard_assignment(spark, medium_dir).select("doc_id", "shard"), expected)
+
+
+def test_copies_that_are_larger_than_a_shard_get_their_own(spark):
+    rows = enumerate(["same text"] * 40 + [f"text {n:04}" for n in range(60)] + ["also same"] * 20)
+    placed = assign_shards(documents(spark, rows), ["doc_id"], shards=6).collect()
+    assert shard_sizes(placed) == dict(enumerate([150, 150, 150, 150, 400, 200]))
 
 
 def test_every_odd_row_is_placed_once(spark, tmp_path):
@@ -58,9 +92,10 @@ def test_one_row_repeated_and_one_hot_value_are_spread_to_reach_the_target(spark
     values = [1.0, 1.0, 1.0, None, float("nan"), float("inf")]
     rows = [(0, "same text", 1.0)] * 200 + [(n, f"text {n:04}", values[n % 6]) for n in range(300)]
     docs = local_frame(spark, rows, "doc_id long, text string, value double")
-    placed = assign_shards(docs.repartition(5), ["value"], target_bytes=1000)
+    options = {"target_bytes": 1000, "spread_copies": True}
+    placed = assign_shards(docs.repartition(5), ["value"], **options)
     assert shard_sizes(placed.collect()) == {shard: 1000 for shard in range(5)}
-    assert_rows(assign_shards(docs.coalesce(1), ["value"], target_bytes=1000), placed.collect())
+    assert_rows(assign_shards(docs.coalesce(1), ["value"], **options), placed.collect())
 
 
 def test_written_shards_hold_every_row_with_its_columns(spark, tmp_path):
