@@ -1,7 +1,12 @@
-"""Stripping a page's markup down to lines of text and blank lines."""
+"""Stripping a page's markup down to lines of text and blank lines.
+
+Only what a reader would not see as text is removed. The names of elements remove nothing: they set
+a block apart and lower its weight, and the distribution of text then decides (see `html_text`).
+"""
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -23,17 +28,25 @@ CONTAINERS = set("article center div main section td".split())
 FURNITURE = set("aside dialog footer form header menu nav".split())
 WIDGETS = set("audio button canvas object select svg template video".split())
 
-# Words in a class, id or role that name something other than the article.
-FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+# Words in a class, id or role that suggest something other than the article, or the article itself.
+ADVERT_WORDS = set("ad ads advert advertisement advertising adverts sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | set(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies dialog disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo related replies reply share sharing sidebar signup "
+    "social subscribe toolbar topbar widget".split()
 )
+CONTENT_WORDS = set("article blog content entry layout main post story wrap wrapper".split())
+
 # After one of these, a class tells the page's state or topic, as in `has-sidebar` or `tag-menu`.
 STATE_WORDS = set("category has is no tag with without".split())
 
+# What text weighs in furniture, and in an element that may as well wrap the article.
+FURNITURE_WEIGHT = 1 / 6
+DOUBTFUL_WEIGHT = 1 / 2
+
+SENTENCE_END = re.compile("[.!?…。！？][\"'”’»)]?$")
+
 _TAG = re.compile(
     r"""<(?:(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)",
@@ -44,24 +57,43 @@ _NAME_PART = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _BLOCKS = TEXT_BLOCKS | CONTAINERS | FURNITURE
+_NAMEABLE = _BLOCKS - {"body", "th", "tr"}
 
 
-class Line(NamedTuple):
-    """A block of text. Its `length` leaves out links, so that a list of links weighs nothing.
+@dataclass(slots=True, eq=False, repr=False)
+class Box:
+    """The page, a container, or another block that is named like furniture.
 
-    `article` numbers the enclosing element that the page marks as an article, or is 0. Lines in
-    containers of the same tags and classes have the same `layout`.
+    Boxes are numbered as they open, and hold those up to `last`. Boxes under the same tags and
+    classes have the same `layout`. `furniture` and `article` are the innermost such around it.
     """
 
+    parent: Box | None = None
+    number: int = 0
+    last: float = math.inf
+    layout: int = 0
+    has_class: bool = False
+    has_blocks: bool = False
+    weight: float = 1
+    marks: frozenset[str] = frozenset()
+    furniture: Box | None = None
+    article: Box | None = None
+
+    def holds(self, other: Box) -> bool:
+        return self.number <= other.number <= self.last
+
+
+class Line(NamedTuple):
+    """A block of text. Its `length` leaves out links unless they read as prose."""
+
     text: str = ""
     length: int = 0
-    is_headline: bool = False
-    article: int = 0
-    layout: int = 0
+    tag: str = ""
+    box: Box | None = None
 
 
 def strip_markup(html: str) -> list[Line]:
-    """The page's lines, without scripts, styles, comments and what is marked as page furniture."""
+    """The page's lines, without scripts, styles, comments, controls and hidden elements."""
     page, position = _Page(), 0
     while tag := _TAG.search(html, position):
         page.add_text(html[position : tag.start()])
@@ -79,15 +111,12 @@ def strip_markup(html: str) -> list[Line]:
     return page.lines
 
 
-@dataclass(slots=True)
-class _Element:
-    tag: str = ""
-    is_dropped: bool = False
-    is_title_area: bool = False
+class _Element(NamedTuple):
+    tag: str
+    block_tag: str
+    box: Box
+    is_hidden: bool = False
     is_link: bool = False
-    article: int = 0
-    layout: int = 0
-    has_blocks: bool = False
 
 
 class _Page:
@@ -95,25 +124,20 @@ class _Page:
 
     The edge of a container is one blank line if it holds only text and two if it holds blocks.
     Paragraphs in containers of their own thus stay together, while parts of the layout fall apart.
+    The edge of an article or of furniture is a whole window.
     """
 
     def __init__(self):
         self.lines: list[Line] = []
-        self.stack = [_Element()]
+        self.stack = [_Element("", "", Box(has_blocks=True))]
         self.open_tags: Counter[str] = Counter()
         self.parts: list[str] = []
-        self.unlinked_length = 0
-        self.articles = 0
+        self.unlinked_length = self.links = self.boxes = 0
 
     def add_text(self, raw: str) -> None:
-        element = self.stack[-1]
-        if not raw or element.is_dropped:
-            return
-        in_headline = self.open_tags["h1"] > 0
-        if in_headline or not element.is_title_area:
+        if raw and not self.stack[-1].is_hidden:
             self.parts.append(text := unescape(raw))
-            if in_headline or not element.is_link:
-                self.unlinked_length += len(text.strip())
+            self.unlinked_length += 0 if self.stack[-1].is_link else len(text.strip())
 
     def open(self, tag: str, raw_attributes: str) -> None:
         if tag in _BLOCKS:
@@ -123,26 +147,14 @@ class _Page:
         attributes = {
             name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(raw_attributes)
         }
-        parent = self.stack[-1]
-        marks = _furniture_marks(tag, attributes)
-        # An article's own header holds its headline, among bylines and buttons.
-        is_title_area = marks == {"header"} and parent.article > 0
-        element = _Element(
-            tag,
-            parent.is_dropped or (bool(marks) and not is_title_area),
-            parent.is_title_area or is_title_area,
-            parent.is_link or (tag == "a" and "href" in attributes),
-            parent.article,
-            parent.layout,
-        )
-        if tag in CONTAINERS:
-            self._add_blanks(1)
-            element.layout = hash((parent.layout, tag, *map(attributes.get, ("class", "id"))))
-        if not parent.article and (tag == "article" or attributes.get("itemprop") == "articleBody"):
-            self._add_blanks(WINDOW_LINES)
-            element.article = self.articles = self.articles + 1
-        self.stack.append(element)
+        parent, is_link = self.stack[-1], tag == "a" and "href" in attributes
+        is_hidden = parent.is_hidden or tag in WIDGETS or _is_invisible(tag, attributes)
+        can_be_box = tag in _NAMEABLE and not is_hidden
+        box = self._box(tag, attributes, parent.box) if can_be_box else parent.box
+        block_tag = tag if tag in _BLOCKS else parent.block_tag
+        self.stack.append(_Element(tag, block_tag, box, is_hidden, parent.is_link or is_link))
         self.open_tags[tag] += 1
+        self.links += is_link
 
     def close(self, tag: str) -> None:
         """End the innermost element of this name and all that are still open within it."""
@@ -153,19 +165,23 @@ class _Page:
                 self.end_line()
             element = self.stack.pop()
             self.open_tags[element.tag] -= 1
-            if element.article != self.stack[-1].article:
-                self._add_blanks(WINDOW_LINES)
-            elif element.tag in CONTAINERS and not element.is_dropped:
-                self._add_blanks(1 + element.has_blocks)
+            if element.box is not self.stack[-1].box:
+                element.box.last = self.boxes
+                self._add_edge(element.box, 1 + element.box.has_blocks)
             if element.tag == tag:
                 return
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            element, is_headline = self.stack[-1], self.open_tags["h1"] > 0
-            length = min(self.unlinked_length, len(text))
-            self.lines.append(Line(text, length, is_headline, element.article, element.layout))
-        self.parts, self.unlinked_length = [], 0
+            _, tag, box, *_ = self.stack[-1]
+            is_paragraph = self.links <= 1 and (tag == "p" or tag in HEADINGS)
+            is_prose = is_paragraph or SENTENCE_END.search(text[-2:])
+            # A header within a container holds that one's heading, among bylines and buttons.
+            if tag in HEADINGS and box.furniture and box.furniture.marks == {"header"}:
+                box = box.furniture.parent if box.furniture.parent.parent else box
+            length = len(text) if is_prose else min(self.unlinked_length, len(text))
+            self.lines.append(Line(text, length, tag, box))
+        self.parts, self.unlinked_length, self.links = [], 0, 0
 
     def _begin_block(self, tag: str) -> None:
         self.end_line()
@@ -175,28 +191,49 @@ class _Page:
         self.close("p")
         if tag in ("li", "dd", "dt", "td", "th") and self.stack[-1].tag == tag:
             self.close(tag)
-        parent = self.stack[-1]
-        if parent.tag in CONTAINERS and not parent.has_blocks:
-            parent.has_blocks = True
-            self._add_blanks(1)
-
-    def _add_blanks(self, count: int) -> None:
-        """Within an article, containers arrange its own text and do not set anything apart."""
-        if not (self.stack[-1].article or self.stack[-1].is_dropped):
-            self.lines += [Line()] * count
-
-
-def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
-    """The reasons, if any, to take an element for something other than the article."""
-    marks = {tag} & FURNITURE | {tag} & WIDGETS
-    if not attributes or tag in ("html", "body", "main", "h1"):
-        return marks
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        marks.add("hidden")
+        if not (box := self.stack[-1].box).has_blocks:
+            box.has_blocks = True
+            self._add_edge(box, 1)
+
+    def _box(self, tag: str, attributes: dict[str, str], parent: Box) -> Box:
+        """A new box for a container or for furniture, or else the one that the element lies in."""
+        words = _name_words(tag, attributes)
+        marks = frozenset({tag} & FURNITURE | words & FURNITURE_WORDS)
+        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+        if not (marks or is_article or tag in CONTAINERS):
+            return parent
+        self.boxes += 1
+        box = Box(parent, self.boxes, has_class="class" in attributes, marks=marks)
+        box.layout = hash((parent.layout, tag, *map(attributes.get, ("class", "id"))))
+        box.article = box if tag == "article" else parent.article or (box if is_article else None)
+        box.furniture, box.weight = parent.furniture, parent.weight
+        # An article within another is, by the standard, a comment on it.
+        if marks or (tag == "article" and parent.article):
+            may_wrap = tag in ("article", "form", "main") or words & CONTENT_WORDS
+            box.furniture = box
+            box.weight *= DOUBTFUL_WEIGHT if may_wrap else FURNITURE_WEIGHT
+        self._add_edge(box, 1)
+        return box
+
+    def _add_edge(self, box: Box, blanks: int) -> None:
+        """Within an article, plain containers arrange its own text and set nothing apart."""
+        if box is box.furniture or box is box.article:
+            self.lines += [Line()] * WINDOW_LINES
+        elif not box.article:
+            self.lines += [Line()] * blanks
+
+
+def _is_invisible(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is hidden. A page as a whole is so only until a script shows it."""
+    if not attributes or tag in ("html", "body", "main"):
+        return False
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
     # The id of a heading repeats the heading's own words.
-    labels = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    labels, found = ("class", "role") if tag in HEADINGS else ("class", "id", "role"), set()
     for name in " ".join(attributes.get(label, "") for label in labels).split():
         words = {word.lower() for word in _NAME_PART.findall(name)}
-        if words.isdisjoint(STATE_WORDS):
-            marks |= words & FURNITURE_WORDS
-    return marks
+        found |= words if words.isdisjoint(STATE_WORDS) else set()
+    return found

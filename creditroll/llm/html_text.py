@@ -9,8 +9,8 @@ and pretty-printed pages give the same result.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,13 +18,25 @@ from pyspark.sql import Column, DataFrame
 from creditroll.frames import column
 from creditroll.llm.batches import batch_function
 from creditroll.llm.expressions import valid_text
-from creditroll.llm.html_lines import WINDOW_LINES, Line, strip_markup
+from creditroll.llm.html_lines import (
+    ADVERT_WORDS,
+    DOUBTFUL_WEIGHT,
+    HEADINGS,
+    SENTENCE_END,
+    WINDOW_LINES,
+    Box,
+    Line,
+    strip_markup,
+)
 
 # Beside the main stretch, one must reach this share of its peak to count as a surge.
 SURGE_SHARE = 0.25
 
-# An article starts with its headline, so that stretch outweighs a somewhat longer one.
-HEADLINE_WEIGHT = 4
+# A stretch in furniture needs this peak to be the article. Below it, the page has none.
+LEAST_PEAK_IN_FURNITURE = 160
+
+# A stretch weighs this many times its text for holding a headline, and again for being an article.
+HINT_WEIGHT = 4
 
 
 def main_text(html: Column) -> Column:
@@ -41,63 +53,103 @@ def main_text(html: Column) -> Column:
 
 
 def with_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
-    """Add the `main_text` to every row, repeated or not, with no shuffle."""
+    """Add the `main_text` to every row, repeated or not, with no shuffle.
+
+    It replaces an input column of its name, and an empty table stays empty. A task needs up to
+    about 30 times the bytes of its longest page.
+    """
     return pages.withColumn(name, main_text(column(html)))
 
 
-@dataclass(frozen=True)
-class _Stretch:
-    """The lines from a rise of the window sums to their next dive to zero."""
+class Stretch(NamedTuple):
+    """The lines from a rise of the window sums up to their next dive to zero."""
 
-    lines: Sequence[Line]
+    start: int
+    stop: int
     peak: int
 
-    @property
-    def weight(self) -> int:
-        has_headline = any(line.is_headline for line in self.lines)
-        return sum(line.length for line in self.lines) * (HEADLINE_WEIGHT if has_headline else 1)
 
-    @property
-    def longest(self) -> Line:
-        return max(self.lines, key=lambda line: line.length)
+def find_stretches(lengths: Sequence[int]) -> Iterator[Stretch]:
+    """Slide the window down the page; each sum belongs to the last line that it covers."""
+    so_far = list(accumulate([*[0] * WINDOW_LINES, *lengths, *[0] * WINDOW_LINES]))
+    rise = peak = 0
+    for at in range(len(lengths) + WINDOW_LINES):
+        total = so_far[at + WINDOW_LINES] - so_far[at]
+        if total:
+            rise, peak = (rise if peak else at), max(peak, total)
+        elif peak:
+            yield Stretch(rise, at - WINDOW_LINES + 1, peak)
+            peak = 0
 
 
 def extract_main_text(html: str) -> str:
-    """The text of the heaviest stretch and of those that belong with it.
+    """The text from the first surge of the article to its last dive.
 
-    Where a page marks its article, the heaviest stretch is sought there. Pictures and adverts can
-    cut an article apart, so other surges that are laid out like the main one are kept too, and so
-    is a headline that stands just before.
+    The heaviest stretch, the first among equals, is part of the article whatever it lies in.
+    Pictures and adverts can cut an article apart, so it reaches to the stretches that continue the
+    main one. All that lies between them in the article's own box stays, however short.
     """
-    stretches = list(_stretches(strip_markup(html)))
+    lines = strip_markup(html)
+    stretches = list(find_stretches([line.length for line in lines]))
     if not stretches:
         return ""
-    main = max(stretches, key=lambda stretch: (stretch.longest.article > 0, stretch.weight))
-    model = main.longest
-
-    def belongs(stretch: _Stretch) -> bool:
-        surges = stretch.peak >= SURGE_SHARE * main.peak
-        line = stretch.longest
-        return line.article == model.article and (
-            line.article > 0 or (surges and line.layout == model.layout)
-        )
-
-    chosen = [number for number, stretch in enumerate(stretches) if belongs(stretch)]
-    kept = [line for number in chosen for line in stretches[number].lines if line.text]
-    if chosen[0] and not any(line.is_headline for line in kept):
-        kept[:0] = [line for line in stretches[chosen[0] - 1].lines if line.is_headline]
+    article = _Article(lines, max(stretches, key=lambda stretch: _weight(lines, stretch)))
+    if article.home.weight < DOUBTFUL_WEIGHT and article.main.peak < LEAST_PEAK_IN_FURNITURE:
+        return ""
+    parts = [own for before, own in pairwise([None, *stretches]) if article.has(own, before)]
+    in_parts = {at for part in parts for at in range(part.start, part.stop)}
+    kept = [
+        line
+        for at, line in enumerate(lines[parts[0].start : parts[-1].stop], parts[0].start)
+        if article.allows(line) and (at in in_parts or article.surrounds(line))
+    ]
+    if kept[0].tag not in HEADINGS and (number := stretches.index(parts[0])):
+        before = _lines_of(lines, stretches[number - 1])
+        kept[:0] = [line for line in before if line.tag == "h1" and article.allows(line)]
     return " ".join(line.text for line in kept)
 
 
-def _stretches(lines: Sequence[Line]) -> Iterator[_Stretch]:
-    """Slide the window down the page; each sum belongs to the last line that it covers."""
-    lengths = [0] * WINDOW_LINES + [line.length for line in lines] + [0] * WINDOW_LINES
-    so_far = list(accumulate(lengths))
-    rise = peak = 0
-    for at in range(len(lines) + WINDOW_LINES):
-        total = so_far[at + WINDOW_LINES] - so_far[at]
-        if total:
-            rise, peak = (rise if peak else at), max(peak, total)
-        elif peak:
-            yield _Stretch(lines[rise : at - WINDOW_LINES + 1], peak)
-            peak = 0
+class _Article:
+    """What the main stretch tells: the `home` of its longest line, and the `box` around it all."""
+
+    def __init__(self, lines: Sequence[Line], main: Stretch):
+        own = _lines_of(lines, main)
+        self.lines, self.main, self.is_one_block = lines, main, len(own) == 1
+        self.home = max(own, key=lambda line: line.length * line.box.weight).box
+        self.box: Box = self.home.article or self.home
+        while not (self.box.holds(own[0].box) and self.box.holds(own[-1].box)):
+            self.box = self.box.parent
+
+    def allows(self, line: Line) -> bool:
+        """Whether a line has text and lies in no furniture but what wraps the main stretch too."""
+        return bool(line.text) and (not line.box.furniture or line.box.furniture.holds(self.home))
+
+    def surrounds(self, line: Line) -> bool:
+        return bool(self.box.parent) and self.box.holds(line.box)
+
+    def has(self, stretch: Stretch, before: Stretch | None) -> bool:
+        """Whether a stretch is the main one or continues it."""
+        own = list(filter(self.allows, _lines_of(self.lines, stretch)))
+        if stretch == self.main or not own:
+            return bool(own)
+        box = max(own, key=lambda line: line.length).box
+        is_alike = box.layout == self.home.layout and box.article is self.home.article
+        if self.surrounds(own[0]) or box is self.box:
+            return is_alike or box is self.box or box.article is self.box
+
+        # Outside, only a box like the home can continue it. Without a class, that says little.
+        surges = stretch.peak >= SURGE_SHARE * self.main.peak
+        interruption = before and self.lines[before.start].box.furniture
+        if box.has_class or (interruption and interruption.marks & ADVERT_WORDS):
+            return is_alike and (surges or bool(SENTENCE_END.search(own[-1].text[-2:])))
+        return is_alike and surges and self.is_one_block
+
+
+def _lines_of(lines: Sequence[Line], stretch: Stretch) -> list[Line]:
+    return [line for line in lines[stretch.start : stretch.stop] if line.text]
+
+
+def _weight(lines: Sequence[Line], stretch: Stretch) -> float:
+    own = _lines_of(lines, stretch)
+    hints = any(line.tag == "h1" for line in own) + bool(own[0].box.article)
+    return sum(line.length * line.box.weight for line in own) * HINT_WEIGHT**hints

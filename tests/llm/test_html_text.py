@@ -1,12 +1,16 @@
 import re
 from html import unescape
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from creditroll.frames import local_frame
 from creditroll.llm import queries
-from creditroll.llm.html_text import extract_main_text, with_main_text
+from creditroll.llm.html_lines import strip_markup
+from creditroll.llm.html_text import extract_main_text, find_stretches, with_main_text
 from tests.llm.checks import assert_rows
 from tests.llm.corpora import prose
 
@@ -40,6 +44,17 @@ LAYOUTS = {
     "teasers as articles": f"<article><p>{NOISE}</p></article><article>{STORY}</article>",
     "scripts and comments": f"""<title>{NOISE}</title><SCRIPT>x = "<p>{NOISE}</p>"</SCRIPT >
         <style>p > a {{}}</style><!-- <p>{NOISE}</p> --><div title="a > b">{STORY}""",
+    "an unmarked comment": f"<div>{STORY}</div><div><p>{NOISE * 2}.</p></div>",
+    "comments as inner articles": f"<article>{STORY}<article><p>{NOISE * 3}</article></article>",
+    "a short end after an advert": f"""<div class=x><h1>Title</h1><p>{A}<p>{B}</div>
+        <div class=y><p>Buy it now</p></div><div class=x><p>End.</div>
+        <div class=z><p>Imprint.</div>""",
+    "a short end in the same box": f"""<div><h1>Title</h1><p>{A}<p>{B}<div class=ad>{NOISE}</div>
+        <p>End.</div><div><p>Imprint.</p></div>""",
+    "wrapped paragraphs": f"""<div><h1>Title</h1><div><p>{A}</div><div><p>{B}</div>
+        <div><p>End.</div></div><div><p>{NOISE}</div>""",
+    "a lesser headline and a linked end": f"""<article><header><h2>Title</h2><p>By someone</header>
+        <p>{A}</p><p>{B}</p><p><a href=/more>End.</a></p>{MENU}</article>""",
 }
 
 
@@ -49,6 +64,45 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract_main_text(LAYOUTS[layout].replace("><", ">\n\n\n\n<")) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        'div class="content-sidebar-wrap"',
+        'div class="widget Blog"',
+        'div id="sidebar"',
+        "form",
+        'article class="post comments-open"',
+    ],
+)
+def test_no_name_removes_the_main_surge_or_words_of_a_sentence(wrapper):
+    story = f'<p>{A}</p><p>It cost <span class="share-price">42 euros</span>.</p><p>{B}</p>'
+    page = f"<nav>{MENU}</nav><{wrapper}>{story}<aside>{NOISE}</aside></{wrapper.split()[0]}>"
+    assert extract_main_text(f"{page}<div>Imprint.</div>") == f"{A} It cost 42 euros. {B}"
+
+
+def test_a_page_of_furniture_alone_has_no_article():
+    assert extract_main_text(f"<header><h1>Site</h1>{MENU}</header><footer>Imprint.</footer>") == ""
+
+
+def test_the_windows_find_articles_on_pages_that_name_nothing(medium_dir):
+    pages, found = pq.read_table(f"{medium_dir}/pages.parquet")["html"].to_pylist(), 0
+    for page in pages:
+        nameless = re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", page)
+        unwindowed = " ".join(line.text for line in strip_markup(nameless) if line.text)
+        assert unwindowed != extract_main_text(page)
+        found += extract_main_text(nameless) == extract_main_text(page)
+    assert found >= 0.98 * len(pages)
+
+
+@settings(max_examples=300)
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 50])))
+def test_stretches_equal_those_of_summing_every_window(lengths):
+    sums = [sum(lengths[max(at - 2, 0) : at + 1]) for at in range(len(lengths) + 2)]
+    runs = [list(run) for up, run in groupby(range(len(sums)), lambda at: sums[at] > 0) if up]
+    expected = [(run[0], run[-1] - 1, max(sums[at] for at in run)) for run in runs]
+    assert list(find_stretches(lengths)) == expected
+
+
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
     page = "<p>un<b>bro</b>ken &amp;lt; &#233;&#x6F22; 1 < 2\t\n "
     page += "<a href=x>link</a><br>next&nbsp;line"
