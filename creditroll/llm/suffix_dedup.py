@@ -8,6 +8,7 @@ that many documents share spreads over several buckets, whose edges are then com
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from creditroll.frames import column, unused_name
 from creditroll.llm import blocks
 from creditroll.llm.arrays import bytes_and_offsets
 from creditroll.llm.batches import piece_slices, prefer_small_batches
-from creditroll.llm.expressions import SPANS_TYPE, let, merged_spans, span, text_of
+from creditroll.llm.expressions import SPANS_TYPE, let, span, text_of
+from creditroll.llm.spans import maximal_runs
 from creditroll.llm.suffix_sort import SuffixRecords
 from creditroll.operators.joins import lookup_join
 from creditroll.operators.ordering import with_position
@@ -29,8 +31,12 @@ MIN_BYTES = 50
 # A bucket of this many records stands for about 3 MB of text and sorts within 150 MB of memory.
 BUCKET_RECORDS = 200_000
 
-# This bounds the broadcast at about 40 MB. Beyond 3 TB of text, buckets grow instead.
-MOST_SPLITTERS = 2**20
+# A task deals its records into at most this many ranges, or its blocks would be too small to
+# compress. Beyond about 6 GB of text each range is dealt out again, and beyond 12 TB once more.
+MOST_RANGES = 2048
+
+# So many buckets make a task, unless the session asks for more shuffle partitions than that gives.
+BUCKETS_PER_TASK = 16
 
 _SAMPLES_PER_BUCKET = 250
 _WINDOWS_PER_SAMPLE = 64
@@ -51,7 +57,10 @@ def with_repeated_spans(
     document with a smaller integer id. Repeats within one document therefore stay. Null, empty and
     shorter texts have no spans. Rows with the same id are each judged against the smaller ids and
     not against each other. A row without an id neither loses text nor makes another lose any.
-    `bucket_records` sizes the tasks and has no effect on the result.
+    The spans replace an input column of their name, and an empty table stays empty.
+
+    `bucket_records` sizes the tasks and has no effect on the result. Beside a bucket, a task needs
+    a few times the bytes of its longest text, however repetitive that is.
     """
     if not 1 <= min_bytes <= 10_000:
         raise ValueError(f"min_bytes must be between 1 and 10,000, not {min_bytes}")
@@ -123,33 +132,89 @@ def _whole_characters(content: Column, spans: Column) -> Column:
 
 def _repeated_spans(texts: DataFrame, suffixes: SuffixRecords, bucket_records: int) -> DataFrame:
     """One row `(doc_id, version, spans)` for each text that repeats anything."""
-    context = texts.sparkSession.sparkContext
-    splitters = context.broadcast(_splitters(texts, suffixes, bucket_records))
-
-    def deal(batches):
-        for records in _records(batches, suffixes):
-            buckets = np.searchsorted(splitters.value, suffixes.range_keys(records))
-            yield blocks.pack(buckets, records)
 
     def sort_bucket(bucket):
         unpacked = blocks.unpack(bucket["block"], suffixes.dtype)
         repeats = suffixes.repeats(np.concatenate(list(unpacked)))
         return pa.concat_tables(map(_as_findings, repeats)).combine_chunks()
 
-    buckets = texts.mapInArrow(deal, blocks.BLOCK_SCHEMA).groupBy("bucket")
+    buckets = _dealt(texts, suffixes, bucket_records).groupBy("bucket")
     findings = write_scratch(buckets.applyInArrow(sort_bucket, _FINDINGS_SCHEMA))
 
     edges = findings.filter(F.col("window").isNotNull())
     earliest = edges.groupBy("window").agg(F.min("doc_id").alias("earliest"))
     across = lookup_join(edges, earliest, ["window"]).filter("doc_id > earliest").drop("earliest")
     repeats = findings.filter(F.col("window").isNull()).unionByName(across)
-    spans = F.collect_set(span(F.col("start"), F.col("stop"))).alias("spans")
-    per_text = repeats.groupBy("doc_id", "version").agg(spans)
-    return per_text.withColumn("spans", merged_spans(F.col("spans")))
+    return maximal_runs(repeats, ["doc_id", "version"])
+
 
+def _dealt(texts: DataFrame, suffixes: SuffixRecords, bucket_records: int) -> DataFrame:
+    """Blocks of all records, partitioned by `bucket`. Bucket n follows the n-th splitter.
 
-def _splitters(texts: DataFrame, suffixes: SuffixRecords, bucket_records: int) -> np.ndarray:
-    """Every so many range keys of a sorted sample, so that about `bucket_records` lie between."""
+    Each level deals ranges of buckets into narrower ones, and a range goes by its first bucket.
+    Only the first level's splitters are collected; the others are joined to their ranges.
+    """
+    spark, splitters = texts.sparkSession, _splitters(texts, suffixes, bucket_records)
+    n_buckets = splitters.count() + 1
+    levels = next(levels for levels in count(1) if MOST_RANGES**levels >= n_buckets)
+    fan_out = next(ranges for ranges in count(1) if ranges**levels >= n_buckets)
+    widths = [fan_out**level for level in reversed(range(levels))]
+    tasks = max(n_buckets // BUCKETS_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    coarsest = splitters.filter(F.col("number") % widths[0] == 0).select("key").collect()
+    first_keys = _sorted_keys(key for (key,) in coarsest)
+
+    def deal(batches):
+        for records in _records(batches, suffixes):
+            ranges = np.searchsorted(first_keys, suffixes.range_keys(records))
+            yield blocks.pack(widths[0] * ranges, records)
+
+    dealt = texts.mapInArrow(deal, blocks.BLOCK_SCHEMA).withColumn("lane", F.spark_partition_id())
+    for wide, narrow in pairwise(widths):
+        dealt = _dealt_again(dealt, splitters, suffixes, wide, narrow, tasks)
+    return dealt.drop("lane").repartition(tasks, "bucket")
+
+
+def _dealt_again(
+    dealt: DataFrame,
+    splitters: DataFrame,
+    suffixes: SuffixRecords,
+    wide: int,
+    narrow: int,
+    tasks: int,
+) -> DataFrame:
+    """Cut each range of `wide` buckets into ranges of `narrow` ones.
+
+    A range is shared among as many lanes as it has buckets. A block's lane follows from the task
+    that read its text, so a retried task sends its records the same way.
+    """
+    number, lanes = F.col("number"), ["bucket", "lane"]
+    inner = splitters.filter((number % narrow == 0) & (number % wide != 0))
+    keys = inner.groupBy(number - number % wide).agg(F.collect_list("key")).toDF("bucket", "keys")
+    keys = keys.withColumn("lane", F.expr(f"explode(sequence(0, {wide - 1}))"))
+
+    def deal(lane, own):
+        if not (len(lane) and len(own)):
+            return lane
+        first, cuts = own["bucket"][0].as_py(), _sorted_keys(own["keys"][0].as_py())
+        packed = [
+            blocks.pack(first + narrow * np.searchsorted(cuts, suffixes.range_keys(part)), part)
+            for part in _regrouped(blocks.unpack(lane["block"], suffixes.dtype))
+        ]
+        found = pa.Table.from_batches(packed)
+        return found.append_column("lane", pa.repeat(lane["lane"][0], len(found)))
+
+    shared = dealt.withColumn("lane", F.col("lane") % wide).repartition(tasks, *lanes)
+    grouped = shared.groupBy(*lanes).cogroup(keys.repartition(tasks, *lanes).groupBy(*lanes))
+    return grouped.applyInArrow(deal, f"{blocks.BLOCK_SCHEMA}, lane int")
+
+
+def _sorted_keys(keys: Iterable[bytes]) -> np.ndarray:
+    return np.sort(np.array(list(map(bytes, keys)), np.bytes_))
+
+
+def _splitters(texts: DataFrame, suffixes: SuffixRecords, bucket_records: int) -> DataFrame:
+    """Every so many range `key`s of a sorted sample, by `number`, with a bucket between two."""
     thinning = max(1, bucket_records // _SAMPLES_PER_BUCKET)
     stride = _WINDOWS_PER_SAMPLE * thinning
     first = F.pmod(F.xxhash64("doc_id", "version"), F.lit(stride)).cast("int")
@@ -169,24 +234,32 @@ def _splitters(texts: DataFrame, suffixes: SuffixRecords, bucket_records: int) -
 
     sample = texts.select("doc_id", "version", F.inline(excerpts))
     keys = with_position(write_scratch(sample.mapInArrow(range_keys, "key binary")), ["key"])
-    step = max(bucket_records // thinning, -(-keys.count() // MOST_SPLITTERS))
-    chosen = keys.filter(F.col("place") % step == 0).select("key").collect()
-    return np.sort(np.array([bytes(key) for (key,) in chosen], np.bytes_))
+    step = bucket_records // thinning
+    return keys.filter(F.col("place") % step == 0).selectExpr(f"place div {step} AS number", "key")
 
 
 def _records(batches: Iterable[pa.RecordBatch], suffixes: SuffixRecords) -> Iterator[np.ndarray]:
     """The suffix records of texts, or of excerpts that begin at `origin`, in bounded arrays."""
-    held, count = [], 0
-    for batch in batches:
-        for piece in map(batch.__getitem__, piece_slices(batch["content"])):
-            places = {name: piece[name].to_numpy() for name in piece.schema.names[:-1]}
-            for records in suffixes.of_texts(*bytes_and_offsets(piece["content"]), **places):
-                held.append(records)
-                count += len(records)
-                if count >= BUCKET_RECORDS:
-                    records, held, count = np.concatenate(held), [], 0
-                    yield records
-    if count:
+
+    def in_steps() -> Iterator[np.ndarray]:
+        for batch in batches:
+            for piece in map(batch.__getitem__, piece_slices(batch["content"])):
+                places = {name: piece[name].to_numpy() for name in piece.schema.names[:-1]}
+                yield from suffixes.of_texts(*bytes_and_offsets(piece["content"]), **places)
+
+    return _regrouped(in_steps())
+
+
+def _regrouped(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The records of small arrays in arrays of about a bucket's size."""
+    held, n_held = [], 0
+    for records in parts:
+        held.append(records)
+        n_held += len(records)
+        if n_held >= BUCKET_RECORDS:
+            records, held, n_held = np.concatenate(held), [], 0
+            yield records
+    if n_held:
         yield np.concatenate(held)
 
 

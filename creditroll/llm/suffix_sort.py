@@ -164,17 +164,42 @@ class SuffixRecords:
             is_repeat = _has_earlier(keys[order], records["doc_id"][rows])
             yield self._spans(records[rows[is_repeat]], start, start)
             undecided = rows[~is_repeat & on_edge[rows]]
-            yield self._spans(records[undecided], start, start) | {"window": windows[undecided]}
+            _, sizes = runs(keys[order])
+            kinds = np.repeat(np.arange(len(sizes)), sizes)[~is_repeat & on_edge[rows]]
+            firsts, spans = self._joined_spans(records[undecided], start, start, kinds)
+            yield spans | {"window": windows[undecided[firsts]]}
 
     def _spans(
         self, records: np.ndarray, first: np.ndarray | int, last: np.ndarray | int
     ) -> dict[str, np.ndarray]:
-        origin = records["anchor"] - self.reach
-        return {
-            "doc_id": records["doc_id"],
-            "version": records["version"],
-            "start": origin + first,
-            "stop": origin + last + self.length,
+        return self._joined_spans(records, first, last, np.zeros(len(records), np.int64))[1]
+
+    def _joined_spans(
+        self,
+        records: np.ndarray,
+        first: np.ndarray | int,
+        last: np.ndarray | int,
+        kinds: np.ndarray,
+    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The windows' spans, joined where they touch in one text and are of one kind.
+
+        In a run of one byte every position has a record, and they all become one span. Also returns
+        the record with which each span begins.
+        """
+        origin = records["anchor"].astype(np.int64) - self.reach
+        owners = np.stack([kinds, records["doc_id"], records["version"]])
+        order = np.lexsort([origin + first, *owners])
+        _, sizes = runs(owners.T[order])
+        # With the owners laid far apart on one line, a running maximum serves them all.
+        shift = np.repeat(np.arange(len(sizes)) << 32, sizes)
+        starts = (origin + first)[order]
+        reached = np.maximum.accumulate((origin + last + self.length)[order] + shift)
+        begins, counts = runs(np.cumsum(starts + shift > np.roll(reached, 1)))
+        return order[begins], {
+            "doc_id": owners[1, order[begins]],
+            "version": owners[2, order[begins]],
+            "start": starts[begins].astype(np.int32),
+            "stop": (reached - shift)[begins + counts - 1].astype(np.int32),
         }
 
     def _anchors(self, data: np.ndarray, count: int) -> np.ndarray:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from creditroll.llm import blocks, queries
+from creditroll.llm import blocks, queries, suffix_dedup
 from creditroll.llm.suffix_dedup import remove_repeated_passages, with_repeated_spans
 from creditroll.llm.suffix_sort import SuffixRecords, multikey_quicksort
 from tests.llm.checks import assert_rows, sha256, write_corpus
@@ -61,6 +61,26 @@ def test_a_passage_in_most_documents_survives_only_in_the_first(spark):
     assert found.filter("size(repeated_spans) = 0").count() == 1
 
 
+def test_ranges_are_dealt_again_until_buckets_are_small(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MOST_RANGES", 4)
+    rows = [(n, f"{prose(n, 40)} {prose(n % 7, 20)}") for n in range(100)]
+    docs, suffixes = documents(spark, rows), SuffixRecords(50)
+    assert_rows(with_repeated_spans(docs, bucket_records=60), brute_force_spans(rows))
+
+    texts = docs.selectExpr("doc_id", "0L AS version", "binary(text) AS content")
+    dealt = suffix_dedup._dealt(texts, suffixes, 60).toArrow()
+    unpacked = blocks.unpack(dealt["block"], suffixes.dtype)
+    sizes = np.bincount(dealt["bucket"], list(map(len, unpacked)))
+    assert len(sizes) > 4**2 and 0 < sizes.min() and sizes.max() <= 2 * 60
+
+
+def test_a_bucket_gives_a_few_spans_for_a_run_of_one_byte():
+    suffixes, data, ids = SuffixRecords(50), np.full(50_100, 45, np.uint8), np.array([1, 2])
+    records = np.concatenate(list(suffixes.of_texts(data, np.array([0, 100, 50_100]), ids, ids)))
+    found = [zip(own["doc_id"], own["start"], own["stop"]) for own in suffixes.repeats(records)]
+    assert sorted(span for spans in found for span in spans) == [(1, 0, 100), (2, 0, 50_000)]
+
+
 def test_a_repeat_needs_fifty_bytes_in_one_earlier_document(spark):
     text = "".join(map(chr, range(40, 120)))
     rows = [(1, text[:30]), (2, text[30:]), (3, text * 2), (4, text[:49]), (5, f"~{text[:50]}~")]
