@@ -2,7 +2,9 @@
 
 Of the hashed k-grams in every window of words, only the least is kept as a fingerprint. Two texts
 that share a window keep the same k-gram of it, so joining the fingerprints misses nothing. Each hit
-is extended word by word in both directions, which also discards chance matches.
+is extended to the few windows around it that the benchmark has for its fingerprint, and those are
+looked up among the benchmark's distinct windows, which discards chance matches. Both joins have one
+row per key on the benchmark's side, so items with a common stem multiply nothing.
 
 A fingerprint carries the few words around it, so texts are never shuffled to extend a hit. A small
 Bloom filter keeps most fingerprints that have no partner out of the join. It all runs in the JVM.
@@ -10,7 +12,7 @@ Bloom filter keeps most fingerprints that have no partner out of the join. It al
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +22,14 @@ from creditroll.llm.expressions import (
     document_key,
     let,
     lower_ascii,
-    merged_spans,
-    span,
     text_of,
     total_length,
     window_starts,
     words_of,
 )
+from creditroll.llm.spans import maximal_runs
 from creditroll.operators.joins import BROADCAST_BYTES, lookup_join
-from creditroll.scratch import materialize
+from creditroll.scratch import materialize, write_scratch
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
@@ -61,8 +62,10 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing. An item without an id hits words but is
     not listed. Each document is judged by its own text, whether or not its id is null or repeated.
+    Other columns are ignored, and an empty table gives no rows. A task needs up to about 50 times
+    the bytes of its longest text.
     """
-    hits = _hits(docs, benchmark, window_words, doc_id, text, broadcast_bytes)
+    hits = _hits(docs, benchmark, window_words, doc_id, text, broadcast_bytes, ["item_ids"])
     counted = docs.select(
         document_key(doc_id, text).alias("document"),
         F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("n_words"),
@@ -100,8 +103,9 @@ def _hits(
     doc_id: str,
     text: str,
     broadcast_bytes: int,
+    sets: Sequence[str] = (),
 ) -> DataFrame:
-    """`(document, hit_spans, item_ids)` for each distinct document in which a window occurs."""
+    """`(document, hit_spans, *sets)` for each distinct document in which a window occurs."""
     if window_words < 1:
         raise ValueError(f"A window needs at least one word, not {window_words}")
     items = benchmark.select(column("item_id"), _words("text").alias("words"))
@@ -110,15 +114,8 @@ def _hits(
     found = items.filter("length > 0").groupBy("window").agg(F.max("length")).collect()
     reaches = dict(found) or {window_words: window_words}
 
-    def of_item(window: int) -> Column:
-        own = _fingerprints(F.col("words"), window, reaches[window])
-        # A short item must occur whole, so its first fingerprint is enough to find it.
-        needed = own if window == window_words else F.slice(own, 1, 1)
-        return F.when(F.col("window") == window, needed)
-
-    known = items.select("item_id", "length", F.inline(F.coalesce(*map(of_item, reaches))))
-    known = known.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    known = materialize(known.drop("position").distinct())
+    windows = materialize(_distinct_windows(items.filter("length > 0"), window_words))
+    known = materialize(_fingerprints_of(windows, reaches))
     may_match = _bloom_filter(known)
 
     def of_document(words: Column) -> Column:
@@ -127,16 +124,45 @@ def _hits(
     key = document_key(doc_id, text).alias("document")
     seen = docs.select(key, F.inline(let(_words(text), of_document)))
     matches = lookup_join(seen, known, ["fingerprint"], "inner", broadcast_bytes)
-    extended = span(
-        F.col("position") - _shared_words("before", "item_before"),
-        F.col("position") + _shared_words("onward", "item_onward"),
+    start = F.col("position") - F.col("words_before")
+    extended = F.slice(F.split("around", " "), start - F.col("around_start") + 1, F.col("length"))
+    candidates = (
+        matches.select("*", F.inline("extents"))
+        .filter(start >= F.col("around_start"))
+        .select("document", start.alias("start"), F.array_join(extended, " ").alias("passage"))
     )
-    hits = matches.withColumn("hit", extended).filter("hit.stop - hit.start >= length")
-    gathered = hits.groupBy("document").agg(
-        F.collect_set("hit").alias("hit_spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    return gathered.withColumn("hit_spans", merged_spans(F.col("hit_spans")))
+    passages = windows.select("passage", "length", *sets)
+    hits = lookup_join(write_scratch(candidates), passages, ["passage"], "inner", broadcast_bytes)
+    hits = hits.withColumn("stop", F.col("start") + F.col("length"))
+    return maximal_runs(hits, ["document"], sets).withColumnRenamed("spans", "hit_spans")
+
+
+def _distinct_windows(items: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct `passage` to be sought, with its `length`, its `window` and its `item_ids`."""
+    words, length = F.col("words"), F.col("length")
+
+    def passage_at(at: Column) -> Column:
+        return F.concat_ws(" ", *[F.get(words, at + step) for step in range(window_words)])
+
+    passages = F.transform(window_starts(words, length), passage_at)
+    each = items.select("item_id", "length", "window", F.explode(passages).alias("passage"))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    return each.groupBy("passage", "length", "window").agg(item_ids)
+
+
+def _fingerprints_of(windows: DataFrame, reaches: Mapping[int, int]) -> DataFrame:
+    """Each distinct `fingerprint` with the `extents` of the windows that keep it.
+
+    A short item must occur whole, so its first fingerprint is enough to find it.
+    """
+
+    def first(words: Column) -> Column:
+        own = [F.when(F.col("window") == w, _fingerprints(words, w, w)[0]) for w in reaches]
+        return F.coalesce(*own)
+
+    kept = windows.select("length", let(F.split("passage", " "), first).alias("kept"))
+    extent = F.struct(F.col("kept.position").alias("words_before"), "length")
+    return kept.groupBy("kept.fingerprint").agg(F.collect_set(extent).alias("extents"))
 
 
 def _words(text: str) -> Column:
@@ -176,8 +202,8 @@ def _fingerprints(
 ) -> Column:
     """The k-gram of least hash, the leftmost among equals, of every `window` words, if `wanted`.
 
-    Each comes with the words that a passage of `reach` words from such a window's start can cover:
-    those `before` it, nearest first, and those from its first word `onward`.
+    Each comes with the words `around` it that a passage of `reach` words from such a window's
+    start can cover, and with the position of the first of them.
     """
     gram_words = min(GRAM_WORDS, window)
     choices = window - gram_words + 1
@@ -194,8 +220,8 @@ def _fingerprints(
             lambda at: F.array_min(F.array(*[ranked[at + offset] for offset in range(choices)])),
         )
 
-    def words_around(at: Column, offsets: Iterable[int]) -> Column:
-        return F.concat_ws(" ", *[F.get(words, at + offset) for offset in offsets])
+    def words_around(at: Column) -> Column:
+        return F.concat_ws(" ", *[F.get(words, at + step) for step in range(1 - choices, reach)])
 
     ranked = F.transform(window_starts(words, gram_words), ranked_at)
     least = let(ranked, minima) if choices > 1 else ranked
@@ -205,13 +231,7 @@ def _fingerprints(
         lambda at: F.struct(
             hash_at(at).alias("fingerprint"),
             at.alias("position"),
-            words_around(at, range(-1, -choices, -1)).alias("before"),
-            words_around(at, range(reach)).alias("onward"),
+            words_around(at).alias("around"),
+            F.greatest(at + (1 - choices), F.lit(0)).alias("around_start"),
         ),
     )
-
-
-def _shared_words(left: str, right: str) -> Column:
-    """How many leading words two columns of words have in common."""
-    agree = F.zip_with(words_of(F.col(left)), words_of(F.col(right)), lambda a, b: a.eqNullSafe(b))
-    return F.array_position(F.array_append(agree, False), False) - 1

@@ -1,11 +1,13 @@
 import random
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from creditroll.frames import local_frame
 from creditroll.llm import decontamination, queries
 from creditroll.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.checks import assert_plan_lacks, assert_rows, sql_rows, write_corpus
+from tests.llm.checks import assert_plan_lacks, assert_rows, sha256, sql_rows, write_corpus
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 
 # The benchmark items here are made up for the tests.
@@ -16,8 +18,30 @@ def benchmark(spark, items):
     return local_frame(spark, items, "item_id long, text string")
 
 
+def brute_force(data_dir):
+    """The query's rows, from a dictionary of all the benchmark's windows."""
+
+    def worded(table, key):
+        for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist():
+            lowered = (row["text"] or "").encode().lower()
+            yield row[key], tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
+
+    owners = {}
+    for item_id, words in worded("benchmark", "item_id"):
+        for at in range(max(len(words) - 9, bool(words))):
+            owners.setdefault(words[at : at + 10], set()).add(item_id)
+    lengths = set(map(len, owners))
+    for doc_id, words in worded("documents", "doc_id"):
+        places = [range(at, at + n) for n in lengths for at in range(len(words) - n + 1)]
+        found = [(own, ids) for own in places if (ids := owners.get(words[own.start : own.stop]))]
+        hit = {at for own, _ in found for at in own}
+        items = sorted({str(item) for _, ids in found for item in ids if item is not None})
+        yield doc_id, len(words), len(hit), len(items), sha256(",".join(items)), bool(hit)
+
+
 def assert_equals_sql(spark, data_dir):
     expected = sql_rows(queries.BENCHMARK_OVERLAP_SQL, data_dir)
+    assert sorted(expected, key=repr) == sorted(brute_force(data_dir), key=repr)
     assert {contaminated for *_, contaminated in expected} == {False, True}
     assert_rows(queries.benchmark_overlap(spark, data_dir), expected)
 
@@ -81,6 +105,23 @@ def test_hits_are_extended_to_the_whole_shared_passage(spark, broadcast_bytes):
     assert clean.columns == docs.columns
 
 
+def test_a_stem_that_all_items_share_joins_rows_in_proportion_to_the_documents(spark, monkeypatch):
+    joined, join = [], decontamination.lookup_join
+
+    def counting_join(*arguments):
+        joined.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(decontamination, "lookup_join", counting_join)
+    stem = "which of the following is the best description of"
+    items = benchmark(spark, [(n, f"{stem} item{n} here") for n in range(1000)])
+    rows = [(n, f"{stem} thing{n} there") for n in range(999)]
+    docs = documents(spark, [*rows, (999, f"{stem} item7")])
+    found = find_contamination(docs, items).filter("n_hit > 0")
+    assert_rows(found, [(999, 10, 10, [(0, 10)], [7])])
+    assert max(joined) <= 1000
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, odd_rows())
     assert_rows(drop_contaminated(docs, benchmark(spark, [])), odd_rows())
