@@ -1,9 +1,11 @@
 """From raw documents to token ids for training a language model.
 
-    python corpus_pipeline.py DATA_DIR OUT
+    python corpus_pipeline.py DATA_DIR OUT [--work FOLDER]
 
-Each stage takes the documents that the one before it kept. Its result is stored as Parquet in the
-shared scratch folder, so the loss of an executor costs part of one stage at most.
+Each stage takes the documents that the one before it kept, and its result is stored as Parquet. The
+loss of an executor thus costs part of one stage at most, and so does a restart with the same work
+folder. Every stage leaves an empty table empty and passes other columns on, whatever their names,
+unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -15,23 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.frames import unused_name
+from creditroll.llm.abuse import with_abuse_rule
 from creditroll.llm.bpe import BpeTokenizer
 from creditroll.llm.decontamination import drop_contaminated
 from creditroll.llm.expressions import WORD
-from creditroll.llm.quality import drop_low_quality
+from creditroll.llm.quality import RULES, drop_low_quality
 from creditroll.llm.queries import ENCODING_VOCABULARY
 from creditroll.llm.simhash import drop_near_duplicates
 from creditroll.llm.suffix_dedup import remove_repeated_passages
-from creditroll.llm.tables import read_benchmark, read_documents, tokenizer_path
-from creditroll.scratch import releasing_shuffles, write_scratch
+from creditroll.llm.tables import read_benchmark, read_documents, read_labels, tokenizer_path
+from creditroll.scratch import releasing_shuffles, scratch_folder
 from creditroll.session import build_session
+from creditroll.sources.commits import Table
+from creditroll.sources.storage import exists
+from creditroll.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, among them all null and empty texts."""
-    return drop_low_quality(docs)
+    """Drop the documents that a quality rule rejects, among them all null and empty texts.
+
+    Repeated rows fare alike. If the data folder has `labels`, a rule against abuse is learned too.
+    """
+    return drop_low_quality(docs, with_abuse_rule(RULES, docs, read_labels(spark, data_dir)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,7 +51,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out the passages that a smaller id also has, and bring `n_chars` up to date.
 
-    A document that is left without a word goes, as does one that had none.
+    A document that is left without a word goes, as does one that had none. Rows that share an id
+    take nothing from each other, and a row without an id stays as it is.
     """
     cut = remove_repeated_passages(docs).filter(F.col("text").rlike(WORD))
     if "n_chars" not in docs.columns:
@@ -51,12 +61,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that quote the data folder's benchmark. Texts without words stay."""
+    """Drop the documents that quote the data folder's benchmark.
+
+    Repeated rows fare alike, and texts without words stay.
+    """
     return drop_contaminated(docs, read_benchmark(spark, data_dir))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens` and the `decoded` text to every row. A null text has none."""
+    """Add `token_ids`, `n_tokens` and the `decoded` text to every row, repeated or not.
+
+    They replace input columns of these names. A null or empty text has no tokens.
+    """
     tokens = BpeTokenizer(tokenizer_path(ENCODING_VOCABULARY)).round_trip(F.col("text"))
     name = unused_name(docs, "_tokens")
     ids, decoded = F.col(name)["ids"], F.col(name)["decoded"]
@@ -73,22 +89,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of the data folder. No documents give no rows."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of the data folder. No documents give no rows.
+
+    Results are stored by name under `work_dir`, by default a new scratch folder. A stage that is
+    complete there is not run again, unless the data folder's tables have changed since.
+    """
     docs = read_documents(spark, sf_dir)
+    folder = f"{work_dir or scratch_folder(spark, 'corpus')}/input-{_edition(spark, sf_dir)}"
     with releasing_shuffles(spark):
-        for name, stage in STAGES:
-            log.info("Running %s", name)
-            docs = write_scratch(stage(spark, docs, sf_dir))
+        for number, (name, stage) in enumerate(STAGES, start=1):
+            result = Table(spark, f"{folder}/{number}-{name}")
+            if not result.has(0):
+                log.info("Running %s", name)
+                result.commit(stage(spark, docs, sf_dir), 0)
+            docs = result.read(0)
     return docs
 
 
+def _edition(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and times of the input files, none of which is read."""
+    paths = [table_path(data_dir, name) for name in ("documents", "benchmark", "labels")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = files.load([path for path in paths if exists(spark, path)])
+    digest = listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{digest % 2**64:016x}"
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean, de-duplicate and tokenize a corpus.")
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("out", help="new folder for the tokenized documents")
+    parser.add_argument("--work", help="folder for the stages' results; give it again to resume")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.out)
+    run(build_session(), arguments.data, arguments.work).write.parquet(arguments.out)
 
 
 if __name__ == "__main__":

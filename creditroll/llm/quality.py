@@ -8,7 +8,6 @@ The cascade is one `CASE` expression in the JVM, with no shuffle of the document
 from __future__ import annotations
 
 import logging
-import re
 import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -25,12 +24,6 @@ log = logging.getLogger(__name__)
 SAMPLE_ROWS = 1000
 PHRASE_WORDS = 3
 
-# Common English terms of abuse. A corpus in another language needs a list of its own.
-INSULTS = (
-    "asshole bastard bitch clown cretin disgusting dumbass idiot imbecile jerk loser moron "
-    "pathetic scum scumbag stupid trash worthless"
-).split()
-
 Measure = Callable[[Column], Column]
 
 
@@ -96,14 +89,23 @@ class Rule:
     rejects: Callable[[Column, Column], Column]
 
 
+def plain_words(text: Column) -> Column:
+    """The runs of letters and digits, in lower case."""
+    return words_of(F.lower(text), r"[\p{L}\p{N}]+")
+
+
 def blocked_words(name: str, words: Iterable[str], per_thousand: float = 5) -> Rule:
-    """Rejects texts that use the words, in any case, more than once and at more than this rate."""
-    pattern = rf"(?iu)\b(?:{'|'.join(map(re.escape, words)) or '(?!)'})\b"
-    return Rule(
-        name,
-        lambda text: F.regexp_count(text, F.lit(pattern)),
-        lambda found, words: (found > 1) & (1000 * found > per_thousand * words),
-    )
+    """Rejects texts that use two or more of the words, in any case, at more than this rate.
+
+    One word alone may have a harmless meaning, however often it occurs.
+    """
+    listed = sorted({word.lower() for word in words})
+
+    def n_blocked(text: Column) -> Column:
+        found = F.filter(plain_words(text), lambda word: word.isin(listed))
+        return let(found, lambda own: F.when(F.size(F.array_distinct(own)) > 1, F.size(own)))
+
+    return Rule(name, n_blocked, lambda found, words: 1000 * found > per_thousand * words)
 
 
 # No text that fails one of these is worth training on.
@@ -118,7 +120,6 @@ RULES = (
     Rule("word_length", word_chars, lambda chars, words: ~chars.between(3 * words, 12 * words)),
     Rule("few_letters", n_letter_words, lambda lettered, words: 10 * lettered < 7 * words),
     Rule("repeated_lines", distinct_line_share, lambda share, _: share < 0.5),
-    blocked_words("abusive", INSULTS),
 )
 
 
@@ -144,6 +145,8 @@ def with_quality(
     Each measure in `report` is added for all rows, under its function's name, and the cascade
     reuses it. Rows are judged by their whole texts, so repeated rows fare alike; a null or empty
     text has no words. If several rules reject a text, the one named may differ from run to run.
+    Added columns replace those of the same names, and an empty table stays empty. A task needs up
+    to about 60 times the bytes of its longest text.
     """
     reported = unused_name(docs, "_measures")
     values = [_widened(measure(text_of(text))).alias(measure.__name__) for measure in report]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.llm import quality
+from creditroll.llm.abuse import with_abuse_rule
 from creditroll.llm.bpe import BpeTokenizer
 from creditroll.llm.decontamination import find_contamination
 from creditroll.llm.expressions import text_of, total_length
@@ -29,6 +30,7 @@ from creditroll.llm.tables import (
     read_benchmark,
     read_documents,
     read_embeddings,
+    read_labels,
     read_pages,
     tokenizer_path,
 )
@@ -195,7 +197,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-QUALITY_VERDICTS_SQL = rf"""
+QUALITY_VERDICTS_SQL = r"""
 WITH texts AS MATERIALIZED (
   SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS body,
     regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
@@ -210,6 +212,14 @@ WITH texts AS MATERIALIZED (
   SELECT row_no, count(DISTINCT place + step) AS n
   FROM (FROM phrases QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1), range(3) steps(step)
   GROUP BY row_no
+), uses AS (
+  SELECT row_no, doc_id, unnest(regexp_extract_all(lower(body), '[\pL\pN]+')) AS word FROM texts
+), insults AS (
+  SELECT row_no, count(*) AS n_insults FROM uses
+  WHERE word IN (
+    SELECT word FROM (SELECT DISTINCT * FROM uses) JOIN labels USING (doc_id)
+    GROUP BY word HAVING sum(toxic) >= 0.75 * (count(toxic) + 1))
+  GROUP BY row_no HAVING count(DISTINCT word) > 1
 ), measured AS (
   SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -217,16 +227,15 @@ WITH texts AS MATERIALIZED (
     len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(n, 0) AS n_repeat_words,
     len([w FOR w IN words IF regexp_matches(w, '\pL')]) AS n_letter_words,
-    len([w FOR w IN regexp_extract_all(lower(body), '[\pL\pN_]+') IF w IN {quality.INSULTS}])
-      AS n_insults
-  FROM texts LEFT JOIN repeated USING (row_no)
+    coalesce(n_insults, 0) AS n_insults
+  FROM texts LEFT JOIN repeated USING (row_no) LEFT JOIN insults USING (row_no)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
   n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
   NOT (base_failed OR 10 * n_symbols > n_words
     OR word_chars NOT BETWEEN 3 * n_words AND 12 * n_words
     OR 10 * n_letter_words < 7 * n_words OR 2 * n_dup_lines > n_lines
-    OR n_insults > 1 AND 200 * n_insults > n_words) AS kept
+    OR 200 * n_insults > n_words) AS kept
 FROM measured
 """
 
@@ -241,7 +250,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.n_repeat_words,
     )
     fails = [r.rejects(F.col(r.measure.__name__), F.col("n_words")) for r in quality.BASE_RULES]
-    return quality.with_quality(read_documents(spark, data_dir), report=report).select(
+    docs = read_documents(spark, data_dir)
+    rules = with_abuse_rule(quality.RULES, docs, read_labels(spark, data_dir))
+    return quality.with_quality(docs, rules, report).select(
         "doc_id",
         *[measure.__name__ for measure in report],
         reduce(or_, fails).alias("base_failed"),

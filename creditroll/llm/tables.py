@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.frames import require_columns
-from creditroll.sources.storage import stored_bytes
+from creditroll.sources.storage import exists, stored_bytes
 from creditroll.sources.tables import table_path
 
 # Work on text is heavy, so a table with less than this per core is worth dealing out to all cores.
@@ -29,6 +29,12 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "benchmark"), ["item_id", "text"])
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """Verdicts on whether some of the documents are toxic, if the data folder has any."""
+    path = table_path(data_dir, "labels")
+    return _read(spark, path, ["doc_id", "toxic"]) if exists(spark, path) else None
+
+
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of one length, each with a class label."""
     return _read(spark, table_path(data_dir, "embeddings"), ["vec_id", "embedding", "label"])

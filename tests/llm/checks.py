@@ -41,11 +41,13 @@ def write_corpus(folder, rows, items=()):
     metadata = {"lang": labels, "source": labels, "n_chars": n_chars}
     pq.write_table(pa.table(table("doc_id", rows) | metadata), folder / "documents.parquet")
     pq.write_table(pa.table(table("item_id", items)), folder / "benchmark.parquet")
+    unlabelled = dict.fromkeys(["doc_id", "toxic"], pa.array([], pa.int64()))
+    pq.write_table(pa.table(unlabelled), folder / "labels.parquet")
     return str(folder)
 
 
 def sql_rows(sql, data_dir):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "labels"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir, name)}.parquet'")
         return connection.execute(sql).fetchall()

@@ -1,4 +1,5 @@
 import inspect
+from unittest import mock
 
 import pytest
 
@@ -7,6 +8,7 @@ from creditroll.llm import queries
 from creditroll.llm.tables import read_documents
 from tests.llm.checks import assert_rows, write_corpus
 from tests.llm.corpora import odd_rows, prose, with_clashing_columns
+from tests.support.stops import stopped_while_writing
 
 DOCUMENT_QUERIES = [
     query
@@ -34,6 +36,24 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(row.n_tokens == len(row.token_ids) > 0 and row.decoded for row in result.collect())
 
 
+def test_a_restart_redoes_only_the_unfinished_stages_unless_the_input_changed(
+    spark, tmp_path, monkeypatch
+):
+    def drop_first(spark, docs, data_dir):
+        return docs.orderBy("doc_id").offset(1)
+
+    stages = [(name, mock.Mock(side_effect=drop_first)) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    data_dir, work = write_corpus(tmp_path, [(n, "text") for n in range(6)]), tmp_path / "work"
+    with stopped_while_writing("4-benchmark_decontamination"):
+        corpus_pipeline.run(spark, data_dir, work)
+    assert_rows(corpus_pipeline.run(spark, data_dir, work).select("doc_id"), [(5,)])
+    assert [stage.call_count for _, stage in stages] == [1, 1, 1, 2, 1]
+
+    write_corpus(tmp_path, [(n, "text") for n in range(7)])
+    assert corpus_pipeline.run(spark, data_dir, work).count() == 2
+
+
 @pytest.mark.parametrize(("number", "kept"), list(enumerate([9, 15, 16, 21, 21])))
 def test_every_stage_takes_odd_rows_and_passes_other_columns_on(spark, tmp_path, number, kept):
     data_dir = write_corpus(tmp_path, odd_rows(), [(0, None), (None, prose("item"))])

@@ -1,15 +1,53 @@
+import re
+from collections import Counter
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from creditroll.frames import local_frame
 from creditroll.llm import quality, queries
+from creditroll.llm.abuse import learn_abuse_rule
 from creditroll.llm.quality import Rule, drop_low_quality, order_rules, plan_cascade, with_quality
 from tests.llm.checks import assert_plan_lacks, assert_rows, sql_rows, write_corpus
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
+TABLES = ("documents", "labels")
+
+
+def brute_force(data_dir):
+    """The query's rows, with every rule applied to every document."""
+    docs, labelled = (pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in TABLES)
+    labels = {row["doc_id"]: row["toxic"] for row in labelled}
+    uses = {0: Counter(), 1: Counter(), None: Counter()}
+    for doc in docs:
+        doc["text"] = doc["text"] or ""
+        doc["plain"] = re.findall(r"[^\W_]+", doc["text"].lower())
+        uses[labels.get(doc["doc_id"])].update(set(doc["plain"]))
+    abusive = {word for word, toxic in uses[1].items() if toxic >= 3 * (uses[0][word] + 1)}
+
+    for doc in docs:
+        words = re.findall(r"[^\x20\x09-\x0D]+", doc["text"])
+        lines = [line for line in doc["text"].split("\n") if line.strip(" \t\v\f\r")]
+        phrases = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+        counts, insults = Counter(phrases), [word for word in doc["plain"] if word in abusive]
+        repeated = len({at + n for at, p in enumerate(phrases) if counts[p] > 1 for n in range(3)})
+        n, chars, symbols = len(words), len("".join(words)), sum(map(doc["text"].count, "#*$%&|<>"))
+        dup_lines, base_failed = len(lines) - len(set(lines)), n < 50 or 2 * repeated > n
+        failures = [
+            base_failed,
+            10 * symbols > n,
+            not 3 * n <= chars <= 12 * n,
+            10 * sum(any(map(str.isalpha, word)) for word in words) < 7 * n,
+            2 * dup_lines > len(lines),
+            len(set(insults)) > 1 and 200 * len(insults) > n,
+        ]
+        yield doc["doc_id"], n, chars, symbols, dup_lines, repeated, base_failed, not any(failures)
+
 
 def test_the_query_equals_its_sql(spark, medium_dir, tmp_path):
     for data_dir in (medium_dir, write_corpus(tmp_path, odd_rows())):
         expected = sql_rows(queries.QUALITY_VERDICTS_SQL, data_dir)
+        assert Counter(expected) == Counter(brute_force(data_dir))
         assert_rows(queries.quality_verdicts(spark, data_dir), expected)
 
 
@@ -34,7 +72,19 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         "abusive": " ".join(words) + " you STUPID idiot",
     }
     docs = local_frame(spark, junk.items(), "expected string, text string").repartition(2)
-    assert_rows(with_quality(docs).drop("text"), [(name, name) for name in junk])
+    rules = [*quality.RULES, quality.blocked_words("abusive", ["idiot", "Stupid"])]
+    assert_rows(with_quality(docs, rules).drop("text"), [(name, name) for name in junk])
+
+
+def test_the_learned_abuse_rule_is_precise_on_held_out_labels(spark, medium_dir):
+    docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in TABLES)
+    rule, text = learn_abuse_rule(docs, labels.filter("doc_id % 3 > 0")), F.col("text")
+    is_abusive = rule.rejects(rule.measure(text), quality.n_words(text))
+    held_out = docs.join(labels.filter("doc_id % 3 = 0"), "doc_id")
+    flagged = [row.toxic for row in held_out.filter(is_abusive).collect()]
+    assert all(flagged) and len(flagged) >= 0.4 * held_out.filter("toxic = 1").count()
+    notice = documents(spark, [(1, "Trash is collected on Mondays. Put the trash out by seven.")])
+    assert notice.filter(is_abusive).isEmpty()
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
