@@ -1,4 +1,4 @@
-"""A multinomial logistic regression from a paragraph's word n-grams to a licence family.
+"""A logistic regression for each licence family, on the word n-grams of a paragraph.
 
 The model is a few thousand numbers, so it is applied as one column expression in the JVM.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from creditroll.frames import constant
 from creditroll.llm.expressions import let, ngrams, words_of
+from creditroll.llm.licence_grants import grant_pattern, statements_of
 
 
 def word_ngrams(paragraph: Column) -> Column:
@@ -38,26 +39,47 @@ def feature_numbers(paragraph: Column, vocabulary: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """`weights` has a row for each n-gram of the vocabulary and a column for each class.
+    """`weights` has a row for each n-gram of the vocabulary and a column for each family.
 
-    `templates` lists, for each class, the feature numbers of each of its standard texts.
+    `wordings` lists, for each family, the feature numbers of its standard texts without a name.
+    Families are scored apart, so a paragraph can have several. One that has none is unknown.
     """
 
-    classes: Sequence[str]
+    families: Sequence[str]
     vocabulary: Sequence[str]
     weights: Sequence[Sequence[float]]
     intercepts: Sequence[float]
-    templates: Sequence[Sequence[Sequence[int]]]
+    wordings: Sequence[Sequence[Sequence[int]]]
 
-    def classify(self, paragraph: Column) -> Column:
-        """A struct of the likeliest `family`, its `probability` and its `template_match`.
+    def classify(self, paragraph: Column, min_probability: float) -> Column:
+        """`(family, probability, template_match)` for each family that is at least this likely.
 
-        The match is the largest share of the n-grams of one of the family's templates that the
-        paragraph has. It is null for the unknown class.
+        The match is 1 if the paragraph grants the family by name. Otherwise it is the largest share
+        of the n-grams of one of the family's wordings that the paragraph has.
         """
-        return let(feature_numbers(paragraph, self.vocabulary), self._classify_features)
 
-    def _classify_features(self, features: Column) -> Column:
+        def template_match(features: Column, number: Column) -> Column:
+            shares = F.transform(
+                constant(self.wordings, "array<array<array<int>>>")[number],
+                lambda wording: F.size(F.array_intersect(wording, features)) / F.size(wording),
+            )
+            patterns = constant(list(map(grant_pattern, self.families)), "array<string>")
+            is_granted = F.regexp_like(statements_of(paragraph), patterns[number])
+            return F.greatest(F.array_max(shares), is_granted.cast("double"))
+
+        def verdicts(features: Column) -> Column:
+            return F.transform(
+                self._likely(features, min_probability),
+                lambda found: F.struct(
+                    constant(self.families, "array<string>")[found["number"]].alias("family"),
+                    found["probability"].alias("probability"),
+                    template_match(features, found["number"]).alias("template_match"),
+                ),
+            )
+
+        return let(feature_numbers(paragraph, self.vocabulary), verdicts)
+
+    def _likely(self, features: Column, min_probability: float) -> Column:
         weights = constant(self.weights, "array<array<double>>")
         logits = F.aggregate(
             features,
@@ -65,17 +87,17 @@ class LicenceModel:
             lambda sums, feature: F.zip_with(sums, weights[feature], lambda a, b: a + b),
         )
 
-        def verdict(logits: Column, top: Column) -> Column:
-            best = (F.array_position(logits, top) - 1).cast("int")
-            odds = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-            shares = F.transform(
-                constant(self.templates, "array<array<array<int>>>")[best],
-                lambda template: F.size(F.array_intersect(template, features)) / F.size(template),
-            )
-            return F.struct(
-                constant(self.classes, "array<string>")[best].alias("family"),
-                (1 / odds).alias("probability"),
-                F.array_max(shares).alias("template_match"),
-            )
+        def chance(logit: Column) -> Column:
+            return 1 / (1 + F.exp(-logit))
+
+        def numbered(logit: Column, number: Column) -> Column:
+            return F.struct(number.alias("number"), chance(logit).alias("probability"))
+
+        def likely(bound: Column) -> Column:
+            each = F.transform(bound, numbered)
+            # Most paragraphs are unknown, which their largest logit shows at once.
+            has_any = chance(F.array_max(bound)) >= min_probability
+            found = F.filter(each, lambda own: own["probability"] >= min_probability)
+            return F.when(has_any, found).otherwise(F.array())
 
-        return let(logits, lambda bound: let(F.array_max(bound), lambda top: verdict(bound, top)))
+        return let(logits, likely)

@@ -20,12 +20,22 @@ NAMES = {
     "CC-BY-SA": ["Creative Commons Attribution-ShareAlike", "CC BY-SA"],
     "GPL": ["GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"],
     "ISC": ["ISC License"],
-    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0", "LGPLv3"],
+    "LGPL": [
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+        "LGPLv3",
+    ],
     "MIT": ["MIT License", "Expat License"],
     "MPL": ["Mozilla Public License", "MPL-2.0"],
-    "public-domain": ["CC0", "Creative Commons Zero", "Unlicense"],
+    "public-domain": ["CC0", "CC0 1.0 Universal", "Creative Commons Zero", "Unlicense"],
 }
 
+# Names that mean a licence only where one is granted.
+SHORT_NAMES = {name: [name] for name in "AGPL Apache BSD GPL ISC LGPL MIT MPL".split()}
+
 # The standard wording of the notices and grants, as their stewards publish it.
 WORDINGS = {
     "AGPL": [
@@ -47,16 +57,12 @@ WORDINGS = {
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
-        "SPDX-License-Identifier: ISC",
     ],
     "LGPL": [
         "This library is free software; you can redistribute it and/or modify it under the terms "
         "of the GNU Lesser General Public License as published by the Free Software Foundation",
     ],
-    "MIT": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy",
-        "SPDX-License-Identifier: MIT",
-    ],
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "proprietary": [
         "All rights reserved.",
@@ -81,7 +87,38 @@ CITATIONS = [
     "Use of this source code is governed by a {} that can be found in the LICENSE file.",
     "SPDX-License-Identifier: {}",
     "Copyright (c) the authors. All rights reserved. Licensed under the {}.",
+    "License: {}",
+    "You may copy and modify this file under the terms of the {}, or any later version.",
+    "The contents of this file are subject to the {}.",
+    "Image: a contributor, {}",
+]
+DUAL_CITATIONS = [
+    "Licensed under either the {} or the {}, at your option.",
+    "This project is dual-licensed under {} and {}.",
+    "SPDX-License-Identifier: {} OR {}",
+    "Available under the {} or, alternatively, under the terms of the {}.",
+]
+
+# Ways to name a licence without granting it.
+MENTIONS = [
+    "This work is not licensed under the {}.",
+    "These files are no longer available under the {}.",
+    "The code was never released under the {}.",
+    "Critics argue that the {} is hard to read.",
+    "What is the difference between the {} and other licenses?",
+    "Our terms are compatible with the {}.",
+    "The history of the {} began long ago.",
+    "Many projects choose a license such as the {}.",
+]
+
+# Phrases that the classifier is calibrated on, and so must not have been trained on.
+UNSEEN_CITATIONS = [
+    "All material on this site is made available under the {}.",
+    "We publish our software under the {} for everyone to use.",
+    "Reuse is permitted in line with the {}.",
 ]
+UNSEEN_MENTIONS = ["Our logo is not covered by the {}.", "A lawyer gave a talk on the {}."]
+
 VERSIONS = ["", "", " 3.0", " 4.0", " 4.0 International License", ", Version 2.0", ", version 3"]
 
 # Licences of no family here, and sentences that only sound like notices. Both are `unknown`.
@@ -109,3 +146,9 @@ LOOKALIKES = [
 
 FAMILIES = sorted({*NAMES, *WORDINGS})
 TEMPLATES = {family: NAMES.get(family, []) + WORDINGS.get(family, []) for family in FAMILIES}
+
+# The wordings that identify a family without naming it.
+NAMELESS_WORDINGS = {
+    family: [text for text in texts if not any(name in text for name in NAMES.get(family, []))]
+    for family, texts in WORDINGS.items()
+}

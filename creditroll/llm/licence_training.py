@@ -3,30 +3,36 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.frames import constant
+from creditroll.frames import local_frame
 from creditroll.functions.randomness import uniform
 from creditroll.llm import licence_templates as material
 from creditroll.llm.expressions import text_of
-from creditroll.llm.licence_model import LicenceModel, word_ngrams
+from creditroll.llm.licence_model import LicenceModel, feature_numbers, word_ngrams
 from creditroll.llm.licences import MIN_TEMPLATE_MATCH, PARAGRAPH_BREAK, paragraphs_of
-from creditroll.scratch import materialize
+from creditroll.operators.design import sparse_vector
+from creditroll.scratch import write_scratch
 
-# The bounds of the training set: corpus paragraphs, their length, and notices of each class.
+# The bounds of the training set: corpus paragraphs, and composed notices of each family.
 SAMPLE_PARAGRAPHS = 1000
-LONGEST_SAMPLED = 2000
-NOTICES_PER_CLASS = 120
+NOTICES_PER_FAMILY = 150
 
-_HELD_OUT_SHARE = 0.25
-_CLASSES = [material.UNKNOWN, *material.FAMILIES]
+# One in so many corpus paragraphs is held out, beside the phrases that are set aside for that.
+_HELD_OUT_EVERY = 4
+
+
+class _Example(NamedTuple):
+    text: str
+    families: list[str]
+    held_out: bool
 
 
 def train_licence_model(
@@ -38,35 +44,34 @@ def train_licence_model(
 ) -> LicenceModel:
     """Fit and calibrate the classifier. The result depends on the texts and the seed alone.
 
-    Notices are composed from `licence_templates`, some with a word missing or inside ordinary
-    prose. The unknown class learns from other licences, from lookalikes, and from at most
-    `sample_paragraphs` paragraphs of `docs` that match no template; `docs` may be empty. A quarter
-    of the examples is held out to calibrate the probabilities and the unknown class's intercept.
+    Notices are composed from `licence_templates`: single and dual grants, some with a word missing
+    or inside ordinary prose. The unknown class learns from mentions and denials of the same names,
+    from other licences, and from at most `sample_paragraphs` paragraphs of `docs`, of any length,
+    that match no template; `docs` may be empty. Held-out examples calibrate the probabilities.
     """
-    spark = docs.sparkSession
-    template_grams = _ngrams_of(spark, [t for texts in material.TEMPLATES.values() for t in texts])
-    sample = _sample(docs, text_of(text), sample_paragraphs, paragraph_break, seed)
+    spark, draw = docs.sparkSession, random.Random(seed)
+    examples = list(_composed_examples(draw))
+    templates = [text for texts in material.TEMPLATES.values() for text in texts]
+    grams = _ngrams_of(spark, templates + [example.text for example in examples])
+    vocabulary = sorted(set().union(*grams.values()))
+    number_of = {gram: number for number, gram in enumerate(vocabulary)}
+    numbers = {text: {number_of[gram] for gram in own} for text, own in grams.items()}
+
+    sample = _sample(docs, text_of(text), sample_paragraphs, paragraph_break, seed, vocabulary)
     prose = [
-        paragraph
-        for paragraph, grams in sample
-        if all(len(t & grams) < MIN_TEMPLATE_MATCH * len(t) for t in template_grams.values())
+        own
+        for own in sample
+        if all(len(numbers[t] & own) < MIN_TEMPLATE_MATCH * len(numbers[t]) for t in templates)
     ]
-    draw = random.Random(seed)
-    notices = [(name, notice) for name in _CLASSES for notice in _notices(name, draw)]
-    notice_grams = _ngrams_of(spark, [notice for _, notice in notices])
-    vocabulary = sorted(set().union(*notice_grams.values(), *template_grams.values()))
-
-    embedded = [(name, f"{draw.choice(prose)} {notice}") for name, notice in notices[::3] if prose]
-    examples = [*notices, *embedded, *((material.UNKNOWN, paragraph) for paragraph in prose)]
-    weights, intercepts = _fit(spark, examples, vocabulary, draw)
-    number_of = {gram: number for number, gram in enumerate(vocabulary)}
-    templates = [
-        [sorted(map(number_of.get, template_grams[t])) for t in material.TEMPLATES.get(name, [])]
-        for name in _CLASSES
+    rows = [(numbers[text], *rest) for text, *rest in examples]
+    rows += [(own | draw.choice(prose), *rest) for own, *rest in rows[::3] if prose]
+    rows += [(own, [], number % _HELD_OUT_EVERY == 0) for number, own in enumerate(prose)]
+    *weights, intercepts = _fit(spark, rows, len(vocabulary)).round(3).tolist()
+    wordings = [
+        [sorted(numbers[text]) for text in material.NAMELESS_WORDINGS.get(family, [])]
+        for family in material.FAMILIES
     ]
-    return LicenceModel(
-        _CLASSES, vocabulary, weights.round(3).tolist(), intercepts.round(3).tolist(), templates
-    )
+    return LicenceModel(material.FAMILIES, vocabulary, weights, intercepts, wordings)
 
 
 def calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -86,69 +91,83 @@ def calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return min(product(np.geomspace(0.25, 4, 17), np.linspace(-3, 3, 13)), key=loss)
 
 
-def _fit(
-    spark: SparkSession,
-    examples: Sequence[tuple[str, str]],
-    vocabulary: Sequence[str],
-    draw: random.Random,
-) -> tuple[np.ndarray, np.ndarray]:
-    rows = [
-        {"label": _CLASSES.index(name), "text": text, "held_out": draw.random() < _HELD_OUT_SHARE}
-        for name, text in examples
-    ]
-    labelled = _literal_table(spark, rows, "label: int, text: string, held_out: boolean")
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    encoded = encoder.transform(labelled.withColumn("grams", word_ngrams(F.col("text"))))
-    encoded = materialize(encoded.select("label", "features", "held_out"))
+def _fit(spark: SparkSession, rows: Sequence[tuple], n_grams: int) -> np.ndarray:
+    """Each family's weights as a column, its intercept last, from `(features, families, held_out)`.
+
+    Each family has features of its own, so one binary regression fits all of them apart.
+    """
+    width, n_families = n_grams + 1, len(material.FAMILIES)
+    features = [[*sorted(own), n_grams] for own, _, _ in rows]
+    labels = np.array([[family in own for family in material.FAMILIES] for _, own, _ in rows], int)
+    held_out = np.array([row[2] for row in rows])
+
+    training = [(features[at], labels[at].tolist()) for at in np.flatnonzero(~held_out)]
+    table = local_frame(spark, training, "numbers array<int>, labels array<int>").coalesce(1)
+    stacked = table.select("numbers", F.posexplode("labels").alias("family", "label"))
+    positions = F.transform("numbers", lambda number: F.col("family") * width + number)
+    ones = F.array_repeat(F.lit(1), F.size("numbers"))
+    vector = sparse_vector(n_families * width, positions, ones)
     regression = LogisticRegression(
-        family="multinomial", regParam=1e-4, standardization=False, maxIter=40
-    ).fit(encoded.filter(~F.col("held_out")))
-
-    weights = regression.coefficientMatrix.toArray().T
-    intercepts = regression.interceptVector.toArray()
-    held_out = encoded.filter("held_out").collect()
-    logits = np.array([weights[row.features.indices].sum(axis=0) + intercepts for row in held_out])
-    factor, shift = calibrate(logits, np.array([row.label for row in held_out]))
-    return factor * weights, factor * intercepts + shift * (np.arange(len(intercepts)) == 0)
-
-
-def _notices(name: str, draw: random.Random) -> list[str]:
-    """Examples of one class. Every class is cited in the same ways, so only the name tells."""
-    if name == material.UNKNOWN:
-        names, wordings, count = material.OTHER_NAMES, ["", *material.LOOKALIKES], 3
-    else:
-        names, wordings, count = material.NAMES.get(name), material.WORDINGS.get(name), 1
-
-    def notice() -> str:
-        if names and (not wordings or draw.random() < 0.7):
-            cited = draw.choice(names) + draw.choice(material.VERSIONS)
-            return draw.choice(material.CITATIONS).format(cited)
+        regParam=3e-6, standardization=False, fitIntercept=False, maxIter=40
+    ).fit(write_scratch(stacked.select("label", vector.alias("features"))).coalesce(1))
+
+    weights = regression.coefficients.toArray().reshape(n_families, width).T
+    logits = np.ravel([weights[features[at]].sum(axis=0) for at in np.flatnonzero(held_out)])
+    factor, shift = calibrate(np.stack([0 * logits, logits], axis=1), labels[held_out].ravel())
+    return factor * weights - shift * (np.arange(width) == n_grams)[:, None]
+
+
+def _composed_examples(draw: random.Random) -> Iterator[_Example]:
+    """Every family is cited in the same ways, so only the name tells them apart."""
+
+    def phrased(frames: list[str], *families: str) -> _Example:
+        names = [draw.choice(_names_of(own)) + draw.choice(material.VERSIONS) for own in families]
+        granted = [] if frames in (material.MENTIONS, material.UNSEEN_MENTIONS) else list(families)
+        held_out = frames in (material.UNSEEN_CITATIONS, material.UNSEEN_MENTIONS)
+        return _Example(draw.choice(frames).format(*names), granted, held_out)
+
+    def worded(wordings: Sequence[str], families: list[str]) -> _Example:
         words = draw.choice(wordings).split()
         if len(words) > 10 and draw.random() < 0.5:
             del words[draw.randrange(len(words) // 2)]
-        return draw.choice(["", "Copyright (c) the authors. "]) + " ".join(words)
-
-    return [notice() for _ in range(count * NOTICES_PER_CLASS)]
+        lead = draw.choice(["", "Copyright (c) the authors. "])
+        return _Example(lead + " ".join(words), families, held_out=False)
+
+    for family, _ in product(material.FAMILIES, range(NOTICES_PER_FAMILY // 10)):
+        if family in material.WORDINGS:
+            yield from (worded(material.WORDINGS[family], [family]) for _ in range(3))
+        if family in material.NAMES:
+            yield from (phrased(material.CITATIONS, family) for _ in range(6))
+            yield phrased(material.DUAL_CITATIONS, family, draw.choice([*material.NAMES]))
+            yield phrased(material.MENTIONS, family)
+            yield phrased(material.UNSEEN_CITATIONS, family)
+            if draw.random() < 1 / 6:
+                yield phrased(material.UNSEEN_MENTIONS, family)
+        yield phrased(material.CITATIONS, material.UNKNOWN)
+        yield worded(["", *material.LOOKALIKES], [])
+
+
+def _names_of(family: str) -> list[str]:
+    """The family's names, with the first, its usual one, as often as all others together."""
+    if family == material.UNKNOWN:
+        return material.OTHER_NAMES
+    usual, *others = material.NAMES[family] + material.SHORT_NAMES.get(family, [])
+    return [usual] * len(others) + others
 
 
 def _sample(
-    docs: DataFrame, text: Column, count: int, paragraph_break: str, seed: int
-) -> list[tuple[str, set[str]]]:
-    """At most `count` paragraphs, with their n-grams, drawn by hash from about as many texts."""
+    docs: DataFrame, text: Column, count: int, breaks: str, seed: int, vocabulary: Sequence[str]
+) -> list[set[int]]:
+    """The features of at most `count` paragraphs, drawn by hash from about as many texts."""
     chosen = docs.filter(uniform(F.xxhash64(F.lit(seed), text)) <= count / max(docs.count(), 1))
-    paragraphs = chosen.select(F.explode(paragraphs_of(text, paragraph_break)).alias("text"))
-    short = paragraphs.filter(F.octet_length("text") <= LONGEST_SAMPLED).distinct()
-    drawn = short.orderBy(F.xxhash64(F.lit(seed), "text")).limit(count).collect()
-    return sorted(_ngrams_of(docs.sparkSession, [paragraph for (paragraph,) in drawn]).items())
+    paragraphs = chosen.select(F.explode(paragraphs_of(text, breaks)).alias("text"))
+    key, features = F.xxhash64(F.lit(seed), "text"), feature_numbers(F.col("text"), vocabulary)
+    keyed = paragraphs.select(key.alias("key"), features).distinct()
+    return [set(numbers) for _, numbers in keyed.orderBy("key").limit(count).collect()]
 
 
 def _ngrams_of(spark: SparkSession, texts: Sequence[str]) -> dict[str, set[str]]:
     """Each text's n-grams, by the same expression that scanning uses."""
-    table = _literal_table(spark, [{"text": text} for text in set(texts)], "text: string")
+    table = local_frame(spark, zip(set(texts)), "text string")
     rows = table.select("text", word_ngrams(F.col("text"))).collect()
     return {text: set(grams) for text, grams in rows}
-
-
-def _literal_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
-    table = F.inline(constant(rows, f"array<struct<{fields}>>"))
-    return spark.range(1, numPartitions=1).select(table)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from creditroll.frames import unused_name
 from creditroll.llm.expressions import WORD, text_of
 from creditroll.llm.licence_model import LicenceModel
-from creditroll.llm.licence_templates import UNKNOWN
 
-# Extracted text has a paragraph on each line. For hard-wrapped text, break at r"\n\s*\n".
-PARAGRAPH_BREAK = "\n"
+# A blank line, even in a comment block, or the end of a line that ends a sentence. Other lines are
+# taken to be wrapped, and stay together.
+PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n|(?<=[.!?]\r?\n))"
+
+# Rights are reserved by default, and a grant often begins by saying so.
+RESERVED = "proprietary"
 
 MIN_PROBABILITY = 0.5
 MIN_TEMPLATE_MATCH = 0.8
@@ -33,27 +36,29 @@ def with_licences(
     """Add `licence_notices` and `licences` to every row, from all paragraphs of its text.
 
     A notice `(paragraph, family, probability, template_match, confirmed)` is a paragraph, counted
-    from 0, that the model gives to a family with at least `min_probability`; any other is unknown.
-    It is confirmed if it also holds `min_template_match` of one of the family's standard texts.
-    `licences` are the families of the confirmed notices, sorted.
+    from 0, and a family that the model gives it with at least `min_probability`. It is confirmed if
+    the paragraph also grants that family by name or holds `min_template_match` of its wording.
+    `licences` are the confirmed families, sorted, and `proprietary` only if there is no other.
 
-    A paragraph has one family at most, the earlier in the model on a tie. A null or empty text
-    gives two empty arrays, and repeated rows give equal results.
+    Both replace input columns of these names. A null or empty text gives two empty arrays, repeated
+    rows give equal results, and an empty table stays empty. A task needs up to about 60 times the
+    bytes of its longest paragraph.
     """
 
-    def notice(verdict: Column, number: Column) -> Column:
-        return F.struct(
-            number.alias("paragraph"),
-            *[verdict[name].alias(name) for name in ("family", "probability", "template_match")],
-            (verdict["template_match"] >= min_template_match).alias("confirmed"),
-        )
-
-    verdicts = F.transform(paragraphs_of(text_of(text), paragraph_break), model.classify)
-    notices = F.filter(
-        F.transform(verdicts, notice),
-        lambda found: (found["family"] != UNKNOWN) & (found["probability"] >= min_probability),
-    )
+    def notices_in(paragraph: Column, number: Column) -> Column:
+        def notice(verdict: Column) -> Column:
+            return F.struct(
+                number.alias("paragraph"),
+                *[verdict[own].alias(own) for own in ("family", "probability", "template_match")],
+                (verdict["template_match"] >= min_template_match).alias("confirmed"),
+            )
+
+        return F.transform(model.classify(paragraph, min_probability), notice)
+
+    notices = F.flatten(F.transform(paragraphs_of(text_of(text), paragraph_break), notices_in))
     name = unused_name(docs, "_notices")
-    families = F.filter(F.col(name), lambda found: found["confirmed"])["family"]
-    columns = {"licence_notices": F.col(name), "licences": F.sort_array(F.array_distinct(families))}
+    confirmed = F.filter(F.col(name), lambda found: found["confirmed"])["family"]
+    families = F.sort_array(F.array_distinct(confirmed))
+    stated = F.when(F.size(families) > 1, F.array_remove(families, RESERVED)).otherwise(families)
+    columns = {"licence_notices": F.col(name), "licences": stated}
     return docs.withColumn(name, notices).withColumns(columns).drop(name)

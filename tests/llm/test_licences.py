@@ -1,3 +1,7 @@
+import re
+from itertools import pairwise
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -29,6 +33,11 @@ HELD_OUT = {
     "She studied at MIT and lost her fishing license.": None,
     "The Apache helicopter was shown to the general public.": None,
     "We reserved all the tables on the right.": None,
+    "The logo is not licensed under the MIT License.": None,
+    "I like the Apache License more than my colleagues do.": None,
+    "It was formerly distributed under the GNU GPL, but now comes under the ISC License.": "ISC",
+    "You may use it under the MIT License or the Apache License.": "Apache MIT",
+    "Parts are covered by the\n * Mozilla Public\n * License.": "MPL",
 }
 
 STATED_FAMILIES = {
@@ -47,7 +56,7 @@ def model(spark, corpus_rows):
 
 def test_held_out_sentences_get_their_family_or_none(spark, model):
     scanned = with_licences(documents(spark, enumerate(HELD_OUT)), model)
-    expected = [(text, [family] if family else []) for text, family in HELD_OUT.items()]
+    expected = [(text, (family or "").split()) for text, family in HELD_OUT.items()]
     assert_rows(scanned.select("text", "licences"), expected)
 
 
@@ -65,15 +74,36 @@ def test_the_query_finds_the_corpus_notices_and_no_others(spark, medium_dir):
 def test_notices_are_located_and_need_a_template_to_be_confirmed(spark, model):
     fragment = "Redistribution and use in source and binary forms are permitted provided that"
     first = f"{prose(1, 9)} Released under the MIT License."
-    text = f"{first}\n\nplain\n{fragment}\nAll rights reserved"
+    text = f"{first}\n\nplain.\n{fragment}\n\nAll rights reserved"
     (row,) = with_licences(documents(spark, [(1, text)]), model).collect()
     found = [(notice.paragraph, notice.family, notice.confirmed) for notice in row.licence_notices]
     assert found == [(0, "MIT", True), (2, "BSD", False), (3, "proprietary", True)]
-    assert row.licences == ["MIT", "proprietary"]
+    assert row.licences == ["MIT"]
+
+
+def test_whole_licence_texts_get_their_own_family_and_none_that_they_cite(spark, model):
+    families = {"Artistic": [], "GFDL": [], "CC0": ["public-domain"]}
+    files = sorted(Path("/usr/share/common-licenses").glob("*"))
+    if not files:
+        pytest.skip("This system ships no licence texts")
+    scanned = with_licences(documents(spark, enumerate(map(Path.read_text, files))), model)
+    found = {files[row.doc_id].name: row.licences for row in scanned.collect()}
+    stems = {name: name.split("-")[0] for name in found}
+    assert found == {name: families.get(stem, [stem]) for name, stem in stems.items()}
+
+
+def test_probabilities_equal_those_of_numpy(spark, model):
+    scanned = with_licences(documents(spark, enumerate(HELD_OUT)), model, min_probability=0)
+    for row in scanned.collect():
+        words = re.findall(r"\w+", row.text.lower().replace("licence", "license"))
+        has = np.isin(model.vocabulary, [*words, *map(" ".join, pairwise(words))])
+        expected = 1 / (1 + np.exp(-(has @ np.array(model.weights) + model.intercepts)))
+        assert [notice.family for notice in row.licence_notices] == model.families
+        assert [notice.probability for notice in row.licence_notices] == pytest.approx(expected)
 
 
 def test_odd_rows_state_no_licence_and_keep_their_columns(spark):
-    rows = [*odd_rows(), (7, prose(7, 20_000) + "\nMIT License")]
+    rows = [*odd_rows(), (7, prose(7, 20_000) + ".\nMIT License")]
     docs = with_clashing_columns(documents(spark, rows))
     scanned = with_licences(docs, train_licence_model(docs))
     expected = [*((number, [], "theirs") for number, _ in rows[:-1]), (7, ["MIT"], "theirs")]
