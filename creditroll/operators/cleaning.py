@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditroll.frames import column, columns, distinct_names, local_frame, require_columns
+from creditroll.frames import (
+    column,
+    columns,
+    distinct_names,
+    local_frame,
+    require_columns,
+    unused_name,
+)
 from creditroll.functions.fingerprints import fingerprint
 from creditroll.functions.labels import regular_name
 from creditroll.operators.joins import null_safe_join
