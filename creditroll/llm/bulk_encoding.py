@@ -27,6 +27,9 @@ _PROBES = ["It's  1234 naïve words,\n\n\tUPPER case… 漢字.\nEnd ", "", " It
 # Put before a special token's string, this gives a pre-token that cutting a text never gives.
 _SPECIAL_MARK = "special 1 "
 
+_WORD_END = "\0"
+_WORDS_AT_ONCE = 256
+
 
 class IdLists(NamedTuple):
     """Lists of token ids, end to end."""
@@ -55,7 +58,8 @@ class BulkEncoder:
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._cut = pre_tokenizer(parsed)
-        self._drops_white_space = self._cut(" a\t\n\v\f\rb , ") == ["a", "b", ","]
+        spaced = f" a\t\n\v\f\rb , {2 * _WORD_END} "
+        self._drops_white_space = self._cut(spaced) == spaced.split()
         try:
             self._read_model(parsed["model"])
         except KeyError as error:
@@ -71,10 +75,10 @@ class BulkEncoder:
     def __call__(self, texts: pa.Array) -> IdLists:
         """The ids of texts, none of which is null."""
         if not self._drops_white_space:
-            return self._encode_each(texts)
+            return self._encode_texts(texts)
         words = pc.ascii_split_whitespace(texts)
         distinct = words.flatten().dictionary_encode()
-        encoded = self._encode_each(distinct.dictionary)
+        encoded = self._encode_words(distinct.dictionary)
         return encoded.concatenated(distinct.indices.to_numpy(), words.value_lengths().to_numpy())
 
     def _read_model(self, model: dict) -> None:
@@ -89,16 +93,28 @@ class BulkEncoder:
         self._inner = np.array([vocabulary[letter] for letter in letters], np.int32)
         self._final = np.array([vocabulary[letter + word_end] for letter in letters], np.int32)
 
-    def _encode_each(self, texts: pa.Array) -> IdLists:
-        pre_tokens, counts = [], np.empty(len(texts), np.int64)
-        for number, text in enumerate(texts.to_numpy(zero_copy_only=False)):
-            cut = self._cut_around_specials if self._specials.search(text) else self._cut
-            pre_tokens += (own := cut(text))
-            counts[number] = len(own)
-        distinct = pa.array(pre_tokens, pa.large_string()).dictionary_encode()
-        return self._merge(distinct.dictionary).concatenated(distinct.indices.to_numpy(), counts)
-
-    def _cut_around_specials(self, text: str) -> list[str]:
+    def _encode_texts(self, texts: pa.Array) -> IdLists:
+        cut = pa.array(map(self._pre_tokens, texts.to_pylist()), pa.list_(pa.large_string()))
+        distinct = cut.flatten().dictionary_encode()
+        merged = self._merge(distinct.dictionary)
+        return merged.concatenated(distinct.indices.to_numpy(), cut.value_lengths().to_numpy())
+
+    def _encode_words(self, words: pa.Array) -> IdLists:
+        """Words are cut many at a time, each followed by a pre-token that none of them holds."""
+        end = _WORD_END
+        while pc.any(pc.match_substring(words, end)).as_py():
+            end *= 2
+        strings, pre_tokens = words.to_numpy(zero_copy_only=False), []
+        for start in range(0, len(strings), _WORDS_AT_ONCE):
+            own = f" {end} ".join([*strings[start : start + _WORDS_AT_ONCE], ""])
+            pre_tokens.append(pa.array(self._pre_tokens(own), pa.large_string()))
+        distinct = pa.concat_arrays(pre_tokens).dictionary_encode()
+        numbers = distinct.indices.to_numpy()
+        is_end = numbers == distinct.dictionary.index(end).as_py()
+        counts = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+        return self._merge(distinct.dictionary).concatenated(numbers[~is_end], counts)
+
+    def _pre_tokens(self, text: str) -> list[str]:
         pre_tokens = []
         for part in self._specials.split(text):
             pre_tokens += [_SPECIAL_MARK + part] if part in self._special_ids else self._cut(part)
