@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from heapq import heappop, heappush
 from itertools import groupby
 from typing import NamedTuple
 
@@ -62,13 +63,24 @@ class Subtree(NamedTuple):
 
 
 class _Branch(NamedTuple):
-    """Splits that are pruned together, because the upper ones pay only with the lower ones."""
+    """Splits that are pruned together, because the upper ones pay only with the lower ones.
 
+    The branch with the greatest gain per split is the least. Rounding keeps that order, so exact
+    values are compared only where the rounded ones are equal.
+    """
+
+    rounded_change: float
+    change_per_split: Fraction
     gain: Fraction
     n_splits: int
 
+    @classmethod
+    def of(cls, gain: Fraction, n_splits: int) -> _Branch:
+        change_per_split = gain / -n_splits
+        return cls(float(change_per_split), change_per_split, gain, n_splits)
+
     def gain_per_split(self) -> Fraction:
-        return self.gain / self.n_splits
+        return -self.change_per_split
 
 
 @dataclass(frozen=True)
@@ -83,8 +95,8 @@ class RegressionTree:
 
     def gain(self, node_id: int) -> Fraction:
         """The squared error that an inner node's split removes."""
-        remaining = sum(self.nodes[child].squared_error for child in children(node_id))
-        return self.nodes[node_id].squared_error - remaining
+        passing, failing = (self.nodes[child].squared_error for child in children(node_id))
+        return self.nodes[node_id].squared_error - passing - failing
 
     def split_cost(self, cp: Complexity) -> Fraction:
         """The error that a split must remove to be kept: the share `cp` of the root's."""
@@ -104,25 +116,35 @@ class RegressionTree:
         """The smallest subtree with the least error plus `split_cost` per leaf (Breiman 1984)."""
         if not self.nodes:
             return self
-        cost = self.split_cost(cp)
+        cost, paying = self.split_cost(cp), set()
 
-        def best(node_id: int) -> tuple[Fraction, dict[int, Node]]:
+        def least_error(node_id: int) -> Fraction:
             node = self.nodes[node_id]
             if node.split:
-                (pass_error, passing), (fail_error, failing) = map(best, children(node_id))
-                if pass_error + fail_error + cost < node.squared_error:
-                    return pass_error + fail_error + cost, {node_id: node, **passing, **failing}
-            return node.squared_error, {node_id: replace(node, split=None)}
-
-        return RegressionTree(best(ROOT)[1])
+                error = sum(map(least_error, children(node_id)), cost)
+                if error < node.squared_error:
+                    paying.add(node_id)
+                    return error
+            return node.squared_error
+
+        least_error(ROOT)
+        kept, waiting = {}, [ROOT]
+        while waiting:
+            node_id = waiting.pop()
+            if node_id in paying:
+                kept[node_id] = self.nodes[node_id]
+                waiting += reversed(children(node_id))
+            else:
+                kept[node_id] = replace(self.nodes[node_id], split=None)
+        return RegressionTree(kept)
 
     def pruning_path(self, least_cp: Complexity = 0) -> list[Subtree]:
         """The different results of `pruned` for all cp from `least_cp`, the bare root first."""
         if not self.nodes:
             return []
-        root_error = self.nodes[ROOT].squared_error
+        root_error, cost = self.nodes[ROOT].squared_error, self.split_cost(least_cp)
         path, n_splits, relative_error = [], 0, Fraction(1)
-        branches = self.pruned(least_cp)._branches(ROOT)
+        branches = sorted(own for own in self._branches(ROOT) if own.gain_per_split() > cost)
         for gain_per_split, tied in groupby(branches, key=_Branch.gain_per_split):
             path.append(Subtree(n_splits, gain_per_split / root_error, relative_error))
             for branch in tied:
@@ -131,16 +153,18 @@ class RegressionTree:
         return [*path, Subtree(n_splits, Fraction(str(least_cp)), relative_error)]
 
     def _branches(self, node_id: int) -> list[_Branch]:
-        """The branches at and below a node, the last to be pruned first."""
+        """The branches at and below a node, as a heap that starts with the last to be pruned."""
         if self.nodes[node_id].split is None:
             return []
-        below = [branch for child in children(node_id) for branch in self._branches(child)]
-        below.sort(key=_Branch.gain_per_split)
-        top = _Branch(self.gain(node_id), 1)
-        while below and below[-1].gain_per_split() >= top.gain_per_split():
-            stronger = below.pop()
-            top = _Branch(top.gain + stronger.gain, top.n_splits + stronger.n_splits)
-        return [top, *reversed(below)]
+        fewer, below = sorted(map(self._branches, children(node_id)), key=len)
+        for branch in fewer:
+            heappush(below, branch)
+        top = _Branch.of(self.gain(node_id), 1)
+        while below and below[0].change_per_split <= top.change_per_split:
+            stronger = heappop(below)
+            top = _Branch.of(top.gain + stronger.gain, top.n_splits + stronger.n_splits)
+        heappush(below, top)
+        return below
 
     def predict(
         self, df: DataFrame, leaf_id: str = "leaf_id", prediction: str = "prediction"

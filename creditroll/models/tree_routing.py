@@ -1,12 +1,14 @@
 """Sending rows down many trees at once, to chosen nodes.
 
-A row walks from the root, one test per level, and ends at the number of its node. Its cost
-grows with the depth of the tree and not with the number of nodes. The tests are constant arrays,
-so Spark compiles the same code for every pass, and no routed rows are stored between passes.
+A row walks from the root, one test per level, and takes no further test once it has reached its
+node or left all routes. Its cost grows with the length of that walk and not with the number of
+nodes. The tests are constant arrays, so Spark compiles the same code for every pass, and no routed
+rows are stored between passes.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from functools import cache
 from typing import NamedTuple
@@ -31,47 +33,52 @@ class CodeTest(NamedTuple):
 
 
 class Routes:
-    """The paths to some nodes of `n_trees` trees, merged where they begin alike."""
+    """The paths to some nodes of `n_trees` trees, merged where they begin alike.
+
+    The chosen nodes are stops and the nodes above them are forks, each numbered from 1. A walking
+    row holds the number of its fork, or that of its stop negated.
+    """
 
     def __init__(self, n_trees: int, coded: Callable[[Split], CodeTest]):
         self._coded = cache(coded)
         self._roots: list[list[int]] = [[] for _ in range(n_trees)]
         self._stops: dict[tuple, int] = {}
+        self._forks: dict[tuple, dict[int, int]] = defaultdict(dict)
         self._tests = [CodeTest()]
-        # For each stop, where its failing and its passing rows go. A last stop leads to itself.
-        self._onward = [[DEAD_END, DEAD_END]]
+        # For each fork, where its failing and then its passing rows go.
+        self._onward = [DEAD_END, DEAD_END]
         self._depth = 0
 
     def add(self, place: Place) -> int:
         """The stop of a node. No node of a walk may lie above another one of it."""
         if known := self._stops.get(place.key):
             return known
-        stop = self._stops[place.key] = self._new_stop()
+        stop = self._stops[place.key] = len(self._stops) + 1
         self._depth = max(self._depth, place.node_id.bit_length() - 1)
-        if place.node_id == ROOT:
-            self._roots[place.tree_no].append(stop)
-            return stop
-        above = self.add(place.at(place.node_id // 2))
-        if above in self._onward[above]:
-            self._tests[above] = self._coded(place.tree.nodes[place.node_id // 2].split)
-            self._onward[above] = [DEAD_END, DEAD_END]
-        self._onward[above][place.node_id % 2 == 0] = stop
+        self._connect(place, -stop)
         return stop
 
     def with_stops(self, df: DataFrame) -> DataFrame:
-        """Rows with `tree_no` and `codes`, once per walk of their tree, with its last `stop`."""
+        """Rows with `tree_no` and `codes`, once per walk of their tree, with its `stop`."""
         predictors, values, signs = zip(*self._tests, strict=True)
         predictor = f"{sql_constant(predictors, 'array<int>')}[at]"
         value, sign = (f"{sql_constant(own, 'array<double>')}[at]" for own in (values, signs))
-        onward = sql_constant([stop for pair in self._onward for stop in pair], "array<int>")
+        onward = sql_constant(self._onward, "array<int>")
         step = f"{onward}[2 * at + int(signum(codes[{predictor}] - {value}) = {sign})]"
-        reached = f"aggregate(array_repeat(0, {self._depth}), stop, (at, _) -> {step})"
+        walk = f"aggregate(array_repeat(0, {self._depth}), stop, (at, _) -> if(at > 0, {step}, at))"
         root = f"explode({sql_constant(self._roots, 'array<array<int>>')}[tree_no]) AS stop"
         # Were the stop nullable, a join on it would walk every row a second time to check that.
-        return df.selectExpr("*", root).withColumn("stop", F.expr(f"nvl({reached}, {DEAD_END})"))
+        return df.selectExpr("*", root).withColumn("stop", F.expr(f"nvl(-{walk}, {DEAD_END})"))
 
-    def _new_stop(self) -> int:
-        stop = len(self._tests)
-        self._tests.append(CodeTest())
-        self._onward.append([stop, stop])
-        return stop
+    def _connect(self, place: Place, target: int) -> None:
+        """Add the forks above a node, up to the first one that is known."""
+        node_id, forks = place.node_id, self._forks[place.tree_no, place.walk]
+        while node_id != ROOT:
+            node_id, passes = node_id // 2, node_id % 2 == 0
+            if node_id in forks:
+                self._onward[2 * forks[node_id] + passes] = target
+                return
+            self._onward += [DEAD_END, target] if passes else [target, DEAD_END]
+            target = forks[node_id] = len(self._tests)
+            self._tests.append(self._coded(place.tree.nodes[node_id].split))
+        self._roots[place.tree_no].append(target)
