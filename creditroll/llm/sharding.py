@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from creditroll.frames import column, columns, local_frame, require_columns
+from creditroll.frames import column, columns, constant, require_columns
 from creditroll.llm.expressions import text_of
 from creditroll.operators.joins import balanced_join
 from creditroll.operators.ordering import with_position, with_running_totals
@@ -114,11 +114,11 @@ def _grow_tree(units: DataFrame, axes: Sequence[str], shards: int) -> DataFrame:
         widths = [_width(units, axis) for axis in axes]
         nodes = units.groupBy("shard").agg(F.count("*"), *widths).collect()
         root_widths = root_widths or next(iter(nodes), None)
-        widest = [(node["shard"], _widest_axis(node, root_widths, axes)) for node in nodes]
-        chosen = local_frame(units.sparkSession, widest, "shard int, axis string")
+        widest = {node["shard"]: _widest_axis(node, root_widths, axes) for node in nodes}
+        chosen = constant(list(map(widest.get, range(shards))), "array<string>")[F.col("shard")]
         order = [*[F.when(F.col("axis") == axis, F.col(axis)) for axis in axes], "unit"]
         weighed = with_running_totals(
-            units.join(F.broadcast(chosen), "shard"), ["size"], order, ["shard"], window_rows=0
+            units.withColumn("axis", chosen), ["size"], order, ["shard"], window_rows=0
         )
         left_leaves = F.ceil(F.col("leaves") / 2).cast("int")
         median = F.col("size_total") * (left_leaves / F.col("leaves"))
