@@ -52,7 +52,7 @@ class Ingest:
         return numbers[-1]
 
     def load_files(self, path: str, multi_line: bool = False) -> int:
-        """`load` for CSV files in storage. Only new files are read; their rows come last."""
+        """`load` for CSV files in storage. Only new files are loaded; their rows come last."""
         read = partial(read_records, self.spark, path, multi_line=multi_line)
         if not self.records.commits():
             self.records.commit(read())
@@ -62,12 +62,10 @@ class Ingest:
         listed = materialize(listed.join(known.distinct(), "file_name", "left"))
         _refuse_changed(listed.filter("file_size <> known_size"))
         unseen = listed.filter("known_size IS NULL AND file_size > 0")
-        # Spark holds the listing of all files in this process anyway.
-        names = [row.file_name for row in unseen.collect()]
-        if not names:
+        if unseen.isEmpty():
             return number
         last_id = self.records.everything().agg(F.max("line_id")).first()[0] or 0
-        records = read(only=names)
+        records = read(only=unseen)
         self.records.commit(records.withColumn("line_id", F.col("line_id") + last_id))
         return self.load(self.records.latest())
 

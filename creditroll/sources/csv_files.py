@@ -64,9 +64,16 @@ class CsvScan:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` and `file_size` of each file at `path` that has any bytes, unread."""
-    files = spark.read.format("binaryFile").load(str(path))
-    return files.select(F.col("_metadata.file_path").alias("file_name"), "_metadata.file_size")
+    """`file_name, file_size, modified_at` of each file at `path` that has any bytes, unread."""
+    return spark.read.format("binaryFile").load(str(path)).select(*_file_columns())
+
+
+def _file_columns() -> list[Column]:
+    return [
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.unix_micros("_metadata.file_modification_time").alias("modified_at"),
+    ]
 
 
 def file_names(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +84,9 @@ def file_names(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, path: str, only: Sequence[str] | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, only: DataFrame | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """The CSV files at `path`, or `only` the named ones, as `RECORD_SCHEMA` and `file_size`.
+    """The CSV files at `path`, or `only` some of `list_files`, as `RECORD_SCHEMA` and `file_size`.
 
     Files may differ in their layouts. Records are left as they stand, and `line_id` counts them
     through the files in order of their paths.
@@ -87,12 +94,22 @@ def read_records(
     too_wide = F.raise_error(F.concat(F.lit("Cannot read the record that begins "), "field_0"))
     records = _parsed(spark, path, 1, multi_line)
     if only is not None:
-        records = records.filter(F.col("file_name").isin(list(only)))
+        records = _of_files(records, only)
     texts = records.withColumn("line_text", F.coalesce("record", too_wide))
     numbered = _numbered(texts.drop("field_0", "record"))
     return numbered.select("line_id", "file_name", "line_text", "file_size")
 
 
+def _of_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of the listed files, however many those are.
+
+    Spark opens only the files whose names and times lie within the listed ones'. A join decides.
+    """
+    for name in ("file_name", "modified_at"):
+        records = records.filter(F.col(name).between(*files.agg(F.min(name), F.max(name)).first()))
+    return lookup_join(records, files.select("file_name"), ["file_name"])
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -168,8 +185,7 @@ def _parsed(spark: SparkSession, path: str, width: int, multi_line: bool) -> Dat
     return reader.csv(str(path), multiLine=multi_line).select(
         *names[:width],
         F.btrim("record", F.lit("\ufeff\r\n")).alias("record"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_size").alias("file_size"),
+        *_file_columns(),
         F.col("_metadata.file_block_start").alias("split"),
     )
 
@@ -177,7 +193,8 @@ def _parsed(spark: SparkSession, path: str, width: int, multi_line: bool) -> Dat
 def _numbered(records: DataFrame) -> DataFrame:
     """Store the records and add `line_id`. Only the sizes of the files' splits are shuffled."""
     # Serial numbers depend on how splits are packed into tasks, so they are fixed by storing them.
-    rows = write_scratch(records.withColumn("serial", F.monotonically_increasing_id()))
+    rows = records.drop("modified_at").withColumn("serial", F.monotonically_increasing_id())
+    rows = write_scratch(rows)
     split = ["file_name", "split"]
     sizes = rows.groupBy(*split).agg(F.count("*").alias("n"), F.max("serial").alias("last"))
     shifts = with_running_totals(sizes, ["n"], split).select(

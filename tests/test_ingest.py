@@ -1,3 +1,6 @@
+import gzip
+import os
+
 import pytest
 
 from creditroll.plans.ingest import Ingest, ingest_extract
@@ -81,6 +84,27 @@ def test_files_from_storage_are_loaded_once_and_in_order_of_arrival(spark, tmp_p
     assert_same_rows(ingest.credits().select("row_id", "title"), [(2, "B"), (4, "A")])
 
 
+def test_known_files_among_the_new_ones_are_not_loaded_again(spark, tmp_path):
+    raw, ingest = tmp_path / "raw", Ingest(spark, tmp_path / "out")
+    raw.mkdir()
+
+    def deliver(name, content, second):
+        (raw / name).write_bytes(content)
+        os.utime(raw / name, (second, second))
+
+    old = gzip.compress(f"{HEADER}\nB".encode())
+    deliver("b.csv.gz", old, 1_000)
+    deliver("c.csv", f"{HEADER}\nC".encode(), 3_000)
+    ingest.load_files(raw)
+    # Made-up damage, which would fail the load if a file older than all new ones were opened.
+    deliver("b.csv.gz", bytes(len(old)), 1_000)
+    deliver("a.csv", f"{HEADER}\nA".encode(), 2_000)
+    deliver("d.csv", f"{HEADER}\nD".encode(), 4_000)
+    assert ingest.load_files(raw) == 1
+    titles = ingest.credits().select("row_id", "title")
+    assert_same_rows(titles, [(2, "B"), (4, "C"), (6, "A"), (8, "D")])
+
+
 def test_stray_quotes_lose_no_rows_and_a_grown_file_is_refused(spark, tmp_path):
     titles, file = ['12" single', "B", "C", '7" single', "E"], tmp_path / "raw.csv"
     file.write_text("\n".join([HEADER, *[title + "," * 10 for title in titles]]))
