@@ -1,7 +1,8 @@
 """Read-only tables from 64-bit hashes to rows of integers, as sorted arrays that workers map.
 
 A table is a folder of shard files, and a hash belongs to the shard of its remainder. Only the pages
-that a lookup touches are read, and all workers of a machine share them.
+that a lookup touches are read, and all workers of a machine share them. Shards in a remote store
+are mapped from a local cache of bounded size.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import os
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from creditroll.llm.arrays import rough_sort, runs, search_hashes
 # Shards that a task keeps mapped for one table: well under an operating system's usual limit.
 MAPPED_SHARDS = 8192
 
+# An executor copies remote shards until it holds this much. Further ones are read when needed.
+CACHE_BYTES = 16 * 2**30
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -36,6 +41,7 @@ class Shard:
     keys: np.ndarray
     rows: np.ndarray
     row_bits: int
+    is_mapped: bool
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros if the shard lacks it."""
@@ -86,16 +92,24 @@ class HashArrays:
         file_system.move(unfinished, path)
 
     def open(self, number: int) -> Shard:
-        """Map a shard into memory."""
-        with pa.memory_map(self._mappable_path(number)) as mapped:
-            words = np.frombuffer(mapped.read_buffer(), "<i8")
+        """Map a shard into memory, or read it there if it is remote and the cache is full."""
+        file_system, path = self._locate(number)
+        mappable = self._mappable_path(file_system, path)
+        with pa.memory_map(mappable) if mappable else file_system.open_input_file(path) as source:
+            words = np.frombuffer(source.read_buffer(), "<i8")
         count, row_bits = words[:2].tolist()
         keys, rows = words[2 : 2 + count], words[2 + count :]
-        return Shard(keys.view("<u8"), rows.reshape(-1, self.width), row_bits)
+        return Shard(keys.view("<u8"), rows.reshape(-1, self.width), row_bits, bool(mappable))
 
     def reader(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from hashes to their rows, with zeros for those that the table lacks."""
-        open_shard = functools.lru_cache(MAPPED_SHARDS)(self.open)
+        mapped: dict[int, Shard] = {}
+
+        def open_shard(number: int) -> Shard:
+            shard = mapped.get(number) or self.open(number)
+            if shard.is_mapped and len(mapped) < MAPPED_SHARDS:
+                mapped[number] = shard
+            return shard
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
             # By shard and then by hash, so that each file is read from front to back.
@@ -118,21 +132,25 @@ class HashArrays:
         file_system, folder = pafs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
         return file_system, f"{folder}/shard-{number:08d}"
 
-    def _mappable_path(self, number: int) -> str:
+    def _mappable_path(self, file_system: pafs.FileSystem, path: str) -> str | None:
         """The file itself if it is mounted, or else a copy among the executor's Spark files.
 
-        The copy is only a cache: an executor that replaces a lost one fetches it again.
+        The copy is only a cache: an executor that replaces a lost one fetches it again. Once that
+        holds `CACHE_BYTES` there is no copy. Nothing is evicted, because lookups sweep all shards
+        in turn and would push out each one before its next use.
         """
-        file_system, path = self._locate(number)
         if isinstance(file_system, pafs.LocalFileSystem):
             return path
-        name = xxhash.xxh128_hexdigest(f"{self.uri}/{number}".encode())
-        cached = os.path.abspath(os.path.join(SparkFiles.getRootDirectory(), name))
-        if not os.path.exists(cached):
-            unfinished = f"{cached}.{uuid.uuid4().hex}"
+        cache = Path(SparkFiles.getRootDirectory()).absolute() / "hash-arrays"
+        cached = cache / xxhash.xxh128_hexdigest(f"{self.uri} {path}".encode())
+        if not cached.exists():
+            cache.mkdir(exist_ok=True)
+            if sum(file.stat().st_size for file in cache.iterdir()) >= CACHE_BYTES:
+                return None
+            unfinished = f"{cache}.{uuid.uuid4().hex}"
             pafs.copy_files(path, unfinished, source_filesystem=file_system)
             os.replace(unfinished, cached)
-        return cached
+        return str(cached)
 
 
 def extend_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:

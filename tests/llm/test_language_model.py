@@ -8,7 +8,7 @@ import pyarrow.fs as pafs
 import pytest
 from pyspark import SparkFiles
 
-from creditroll.llm import batches, queries
+from creditroll.llm import batches, hash_arrays, queries
 from creditroll.llm.hash_arrays import HashArrays
 from creditroll.llm.language_model import FALLBACK_DISCOUNTS, LanguageModel, estimate_discounts
 from tests.llm.checks import write_corpus
@@ -122,3 +122,21 @@ def test_shards_in_a_remote_store_are_fetched_before_they_are_mapped(tmp_path, m
     for _attempt in range(2):
         table.write(0, hashes[:2], np.array([[7], [8]]), share_rows=True)
     assert table.reader()(hashes).tolist() == [[7], [8], [0]]
+
+
+@pytest.mark.parametrize("cache_bytes, copies", [(0, 0), (1, 1), (2**20, 4)])
+def test_a_full_cache_takes_no_more_shards(tmp_path, monkeypatch, cache_bytes, copies):
+    store = pafs.SubTreeFileSystem(str(tmp_path), pafs.LocalFileSystem())
+    monkeypatch.setattr(HashArrays, "_locate", lambda _, number: (store, f"remote/{number}"))
+    monkeypatch.setattr(SparkFiles, "getRootDirectory", lambda: str(tmp_path))
+    monkeypatch.setattr(hash_arrays, "CACHE_BYTES", cache_bytes)
+    table, rows = HashArrays("remote", 4, 1), np.arange(1, 101)[:, None]
+    hashes = hash_arrays.hash_rows(rows)
+    for number in range(table.shards):
+        own = table.shard_of(hashes) == number
+        table.write(number, hashes[own], rows[own], share_rows=False)
+
+    look_up = table.reader()
+    for _sweep in range(2):
+        assert np.array_equal(look_up(hashes), rows)
+        assert len(list(tmp_path.glob("hash-arrays/*"))) == copies
