@@ -148,11 +148,13 @@ def select_model(spark: SparkSession, args: argparse.Namespace) -> None:
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export any Parquet table as a sparse design matrix, with a new encoder or a saved one."""
     table, target = spark.read.parquet(args.table), args.target
+    if args.like and args.all_levels:
+        raise ValueError("An earlier export's encoder has its own levels; leave out --all-levels")
     if args.like:
         print(feature_export.export_delivery(table, target, args.like, args.out, args.format))
     else:
         export = feature_export.export_feature_matrix
-        print(export(table, target, args.out, args.leave_out, args.format))
+        print(export(table, target, args.out, args.leave_out, args.format, args.all_levels))
 
 
 def learning_curve(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -318,6 +320,7 @@ def build_parser() -> argparse.ArgumentParser:
     encoder = sub.add_mutually_exclusive_group()
     encoder.add_argument("--leave-out", nargs="+", default=[], help="columns that predict nothing")
     encoder.add_argument("--like", help="an earlier export, whose encoder is used as it is")
+    sub.add_argument("--all-levels", action="store_true", help="one-hot: no level is the baseline")
     sub.add_argument("--format", choices=feature_export.FORMATS, default=feature_export.PARQUET)
 
     sub = extract_command(learning_curve, "folder of the curve")

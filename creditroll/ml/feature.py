@@ -47,7 +47,8 @@ class _DesignParams(Stage):
     inputCols = parameter("inputCols", "numbers and categories", TypeConverters.toListString)
     outputCol = parameter("outputCol", "the sparse vector", TypeConverters.toString)
     unseenCol = parameter("unseenCol", "the categories with a new value", TypeConverters.toString)
-    DEFAULTS = {"outputCol": "features", "unseenCol": "unseen_columns"}
+    allLevels = parameter("allLevels", "one-hot, without a baseline", TypeConverters.toBoolean)
+    DEFAULTS = {"outputCol": "features", "unseenCol": "unseen_columns", "allLevels": False}
 
 
 class DesignMatrix(_DesignParams, Estimator):
@@ -55,7 +56,7 @@ class DesignMatrix(_DesignParams, Estimator):
 
     def _fit(self, dataset: DataFrame) -> DesignMatrixModel:
         model = self._copyValues(DesignMatrixModel())
-        model.encoder = DesignEncoder.fit(dataset, self["inputCols"])
+        model.encoder = DesignEncoder.fit(dataset, self["inputCols"], self["allLevels"])
         return model
 
 

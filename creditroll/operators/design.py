@@ -2,7 +2,7 @@
 
 A row has one entry per predictor at most, however many levels there are. The levels stay a table
 that is joined on, so nothing that grows with them is collected. Rows come out as the vectors of
-`pyspark.ml`, which are built in the JVM.
+`pyspark.ml`, which are built and decoded in the JVM.
 """
 
 from __future__ import annotations
@@ -47,6 +47,10 @@ class Predictor(NamedTuple):
     n_positions: int
     level_bytes: int
 
+    def owns(self, pair: Column) -> Column:
+        """Whether the `position` of a vector's entry is one of this predictor's."""
+        return (pair["position"] - F.lit(self.first_position)).between(0, self.n_positions - 1)
+
 
 @dataclass(frozen=True)
 class DesignEncoder:
@@ -54,17 +58,19 @@ class DesignEncoder:
     `column_no, column_name, is_number, level_value, position`.
 
     Positions count from 0 through the predictors, and within a category through its levels by code
-    point. The first level is the baseline and has a null position.
+    point. A baseline level has a null position.
     """
 
     positions: DataFrame
     predictors: Sequence[Predictor]
 
     @classmethod
-    def fit(cls, df: DataFrame, names: Sequence[str]) -> DesignEncoder:
+    def fit(cls, df: DataFrame, names: Sequence[str], all_levels: bool = False) -> DesignEncoder:
         """Take the levels from the rows that have every predictor.
 
-        Any column that is not numeric is a category of its values as text.
+        Any column that is not numeric is a category of its values as text. Its first level is the
+        baseline, as a regression needs. With `all_levels` there is none: that is one-hot encoding,
+        under which any two levels are equally far apart, as clustering needs.
         """
         require_columns(df, names)
         types = {name: df.schema[name].dataType for name in names}
@@ -83,15 +89,16 @@ class DesignEncoder:
 
         counts = dict(levels.groupBy("column_no").count().collect())
         n_levels = [counts.get(at, 0) for at in range(len(names))]
-        widths = [1 if is_number[at] else max(n - 1, 0) for at, n in enumerate(n_levels)]
+        left_out = 0 if all_levels else 1
+        widths = [1 if is_number[at] else max(n - left_out, 0) for at, n in enumerate(n_levels)]
         if sum(widths) >= 2**31:
             raise ValueError(f"A vector cannot have {sum(widths)} positions; lump rare levels")
         start, levels_before = (
             constant([0, *accumulate(sizes)], "array<long>")[F.col("column_no")]
             for sizes in (widths, n_levels)
         )
-        rank = F.col("place") - levels_before
-        position = F.when(F.col("is_number"), start).when(rank > 1, start + rank - 2).cast("int")
+        rank = F.col("place") - levels_before - left_out
+        position = F.when(F.col("is_number"), start).when(rank > 0, start + rank - 1).cast("int")
         table = levels.join(F.broadcast(described), "column_no").unionByName(
             described.filter(~F.col("column_no").isin(list(counts))), allowMissingColumns=True
         )
@@ -134,11 +141,8 @@ class DesignEncoder:
                 own = self.positions.filter(F.col("column_name") == name)
                 own = own.select("level_value", F.struct("position")).toDF(text, level)
                 rows = rows.withColumn(text, column(name).cast("string"))
-                if level_bytes <= broadcast_bytes:
-                    rows = null_safe_join(rows, F.broadcast(own), [text], "left")
-                else:
-                    rows = lookup_join(rows, own, [text], "left", broadcast_bytes)
-                rows, position, entry = rows.drop(text), F.col(level)["position"], F.lit(1.0)
+                rows = _with_levels(rows, own, text, level_bytes, broadcast_bytes)
+                position, entry = F.col(level)["position"], F.lit(1.0)
                 strangers.append(F.when(F.isnull(level), name))
             pair = F.struct(position.alias("position"), entry.alias("entry"))
             pairs.append(F.when(position.isNotNull() & (entry != 0), pair))
@@ -153,6 +157,60 @@ class DesignEncoder:
             F.when(has_all, new_values).alias(unseen),
         )
 
+    def decode(
+        self, df: DataFrame, features: str = "features", broadcast_bytes: int = BROADCAST_BYTES
+    ) -> DataFrame:
+        """Add the predictors that sparse or dense vectors stand for, as doubles and as text.
+
+        A category takes the level of its largest positive entry, the first among equals, so scores
+        and cluster centres decode like indicators. Without any it takes its baseline, or else null.
+        A null vector gives nulls, and one of another size than `n_features` is an error.
+        """
+        name, has_vector = unused_name(df, "_pairs"), column(features).isNotNull()
+        rows, decoded = df.withColumn(name, _pairs(column(features), self.n_features)), {}
+        for predictor in self.predictors:
+            own = F.filter(name, predictor.owns)
+            if predictor.is_number:
+                value = F.coalesce(F.get(own, 0)["entry"], F.lit(0.0))
+            else:
+                key, text = unused_name(rows, "_place"), unused_name(rows, f"_text_{len(decoded)}")
+                levels = self.positions.filter(F.col("column_name") == predictor.name)
+                levels = levels.select("position", "level_value").toDF(key, text)
+                rows = rows.withColumn(key, _position_of_largest(own))
+                rows = _with_levels(rows, levels, key, predictor.level_bytes, broadcast_bytes)
+                value = F.col(text)
+            decoded[predictor.name] = F.when(has_vector, value).alias(predictor.name)
+        kept = columns(own for own in df.columns if own not in decoded)
+        return rows.select(*kept, *decoded.values())
+
+
+def _with_levels(
+    rows: DataFrame, levels: DataFrame, key: str, level_bytes: int, broadcast_bytes: int
+) -> DataFrame:
+    """Replace the rows' `key` by the other columns of its level, or by nulls if it has none."""
+    if level_bytes <= broadcast_bytes:
+        return null_safe_join(rows, F.broadcast(levels), [key], "left").drop(key)
+    return lookup_join(rows, levels, [key], "left", broadcast_bytes).drop(key)
+
+
+def _pairs(vector: Column, size: int) -> Column:
+    """The `position` and `entry` of all that a vector of this size stores."""
+    fields = F.unwrap_udt(vector)
+
+    def pair(entry: Column, index: Column) -> Column:
+        position = F.coalesce(F.get(fields["indices"], index), index)
+        return F.struct(position.alias("position"), entry.alias("entry"))
+
+    is_misfit = F.coalesce(fields["size"], F.array_size(fields["values"])) != size
+    refusal = F.raise_error(f"The encoder's vectors have {size} positions")
+    return F.when(is_misfit, refusal).otherwise(F.transform(fields["values"], pair))
+
+
+def _position_of_largest(pairs: Column) -> Column:
+    positive = F.filter(pairs, lambda pair: F.nanvl(pair["entry"], F.lit(0.0)) > 0)
+    ranks = F.transform(positive, lambda pair: F.array(-pair["entry"], pair["position"]))
+    return F.array_min(ranks)[1].cast("int")
+
 
 def _numbered_levels(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
     """`column_no, level_value, place` for the distinct values that are not null, in that order."""

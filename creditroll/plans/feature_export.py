@@ -26,15 +26,18 @@ def export_feature_matrix(
     path: str,
     leave_out: Sequence[str] = (),
     file_format: str = PARQUET,
+    all_levels: bool = False,
 ) -> str:
     """Fit an encoder and export the rows that have the target and all predictors.
 
     Every column but `target` and those to `leave_out` is a predictor. Parquet rows hold those
-    others as they are, then `features` and `unseen_columns`. Returns the export's folder.
+    others as they are, then `features` and `unseen_columns`. With `all_levels`, categories are
+    one-hot encoded and have no baseline. Returns the export's folder.
     """
     predictors = drop_columns(table, [target, *leave_out]).columns
     rows = complete_rows(table, [target, *predictors])
-    return _export(rows, DesignEncoder.fit(rows, predictors), target, path, file_format)
+    encoder = DesignEncoder.fit(rows, predictors, all_levels)
+    return _export(rows, encoder, target, path, file_format)
 
 
 def export_delivery(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditroll.operators.design import DesignEncoder
 from creditroll.operators.encoding import level_table, with_indicator_array, with_indicator_names
 from creditroll.plans import recommendations, segments
 from creditroll.plans.segment_counts import choose_segment_count
@@ -89,6 +91,34 @@ SEGMENT_ONE_HOT_SQL = f"""
 """
 
 
+def sparse_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each credit's unlumped country, genre and director as a sparse vector, and decoded from it.
+
+    Every director keeps a position of their own, and a row still stores only three entries.
+    """
+    rows = _source(spark, data_dir).unlumped.select("row_id", *CATEGORIES)
+    encoder = DesignEncoder.fit(rows, CATEGORIES, all_levels=True)
+    vector = F.unwrap_udt(F.col("features"))
+    return encoder.decode(encoder.encode(rows).select("row_id", "features")).select(
+        "row_id",
+        vector["size"].alias("n_features"),
+        vector["indices"].alias("positions"),
+        *CATEGORIES,
+    )
+
+
+SPARSE_ONE_HOT_SQL = f"""
+    WITH {_FEATURES},
+    stacked AS (
+        SELECT *, unnest([1, 2, 3]) AS column_no, unnest([country, genre, director_name]) AS level
+        FROM directed),
+    placed AS (SELECT *, dense_rank() OVER (ORDER BY column_no, level)::INT AS place FROM stacked)
+    SELECT row_id, max(max(place)) OVER () AS n_features,
+        list(place - 1 ORDER BY place) AS positions, country, genre, director_name
+    FROM placed GROUP BY row_id, country, genre, director_name
+"""
+
+
 def nearest_centre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credit's nearest among the ten commonest combinations: a yardstick for the segments."""
     labelled = segments.label_by_commonest(_source(spark, data_dir))

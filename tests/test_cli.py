@@ -125,6 +125,13 @@ def test_reconciling_selecting_and_exporting_features(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/again/current/rows").count() == 3
 
 
+def test_features_can_keep_every_level(spark, tmp_path):
+    spark.range(3).selectExpr("id AS y", "string(id) AS x").write.parquet(str(tmp_path / "any"))
+    options = [f"--table={tmp_path}/any", "--target=y", f"--out={tmp_path}/matrix"]
+    run("features", "--all-levels", *options)
+    assert spark.read.parquet(f"{tmp_path}/matrix/current/rows").first().features.size == 3
+
+
 def test_merging_keeps_the_film_table_current(spark, small_dir, tmp_path):
     feed = f"{small_dir}/credit_feed.parquet"
     run("merge", credits=f"{small_dir}/credits.parquet", feed=feed, out=tmp_path)

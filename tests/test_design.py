@@ -2,11 +2,16 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from creditroll.frames import local_frame
+from creditroll.ml.feature import DesignMatrix
 from creditroll.operators.design import DesignEncoder
+from creditroll.operators.encoding import with_indicator_array
 from creditroll.plans import feature_export, rating_model
 from creditroll.plans.rating_model import SPEC
 from creditroll.sources.tables import read_model_credits
@@ -73,3 +78,44 @@ def test_a_stop_leaves_the_earlier_rows_with_their_own_encoder(spark, tmp_path):
 def test_unusable_predictors_are_refused(spark, names, error):
     with pytest.raises(ValueError, match=error):
         DesignEncoder.fit(local_frame(spark, [], "list array<int>"), names)
+
+
+def test_vectors_of_all_levels_equal_the_dense_indicators(spark):
+    names = ["the.kind", "flag"]
+    rows = local_frame(spark, ROWS, SCHEMA).withColumn("flag", F.col("flag").cast("string"))
+    dense = with_indicator_array(rows, names, "indicators")
+    found = DesignMatrix(inputCols=names, allLevels=True).fit(rows).transform(dense).collect()
+    assert len(found) == len(ROWS)
+    assert all(row.features.toArray().tolist() == row.indicators for row in found)
+
+
+@pytest.mark.parametrize("all_levels, broadcast_bytes", [(True, 2**20), (False, 0)])
+def test_decoding_undoes_encoding(spark, all_levels, broadcast_bytes):
+    rows = local_frame(spark, [*ROWS, (50, 1.0, 1.0, None, True)], SCHEMA)
+    encoder = DesignEncoder.fit(rows, ["x", "the.kind"], all_levels)
+    vectors = encoder.encode(rows).select("id", "features", F.col("id").alias("_pairs"))
+    decoded = encoder.decode(vectors, broadcast_bytes=broadcast_bytes).drop("features")
+    expected = [(n, n, x, kind) for n, _, x, kind, _ in ROWS]
+    assert_same_rows(decoded, [*expected, (50, 50, None, None)])
+
+
+def test_scores_decode_to_their_first_largest_positive_entry(spark):
+    encoder = DesignEncoder.fit(local_frame(spark, ROWS, SCHEMA), ["the.kind"], all_levels=True)
+    cases = {(0.2, 0.4, 0.4): "b", (math.nan, -1, 0.1): "c", (0, -1, 0): None, (9, 9, 9): "a"}
+    scores = [(Vectors.dense(entries), level) for entries, level in cases.items()]
+    decoded = encoder.decode(spark.createDataFrame(scores, ["features", "expected"]).coalesce(1))
+    assert_same_rows(decoded.drop("features"), [(level, level) for level in cases.values()])
+
+    too_short = spark.createDataFrame([(Vectors.dense([1, 0]),)], ["features"]).coalesce(1)
+    with pytest.raises(PySparkException, match="have 3 positions"):
+        encoder.decode(too_short).collect()
+
+
+def test_mllib_clusters_a_one_hot_export_and_its_centres_decode_to_levels(spark, tmp_path):
+    table = local_frame(spark, ROWS, SCHEMA).drop("id", "x", "flag")
+    feature_export.export_feature_matrix(table, "y", tmp_path, all_levels=True)
+    model = KMeans(k=3, seed=1).fit(feature_export.read_feature_matrix(spark, tmp_path))
+    centres = [(Vectors.dense(centre),) for centre in model.clusterCenters()]
+    vectors = spark.createDataFrame(centres, ["features"]).coalesce(1)
+    decoded = feature_export.load_encoder(spark, tmp_path).decode(vectors)
+    assert_same_rows(decoded.drop("features"), [("a",), ("b",), ("c",)])
