@@ -27,6 +27,9 @@ TIED_DISTANCE = 1e-9
 # A column with at least this many levels is wide.
 WIDE_LEVELS = 1_000
 
+# The code for more centres than this would be too long for the JVM to compile well.
+MOST_COMPILED_CENTRES = 12
+
 # A row per level, with that level's coordinate in each centre.
 SHARES_SCHEMA = "column_name string, level_value string, shares array<double>"
 
@@ -62,17 +65,46 @@ def with_shares(
     return df
 
 
-def with_nearest(df: DataFrame, distances: Column) -> DataFrame:
-    """Add `cluster_id` and `squared_distance`, given the array of distances to all centres."""
-    is_nearest = f"transform(_distances, distance -> distance <= _least + {TIED_DISTANCE})"
+def with_distances(df: DataFrame, starts: Sequence[Centres], start: Column) -> DataFrame:
+    """Add to rows with slots and shares their squared `_distances` to the centres of their `start`.
+
+    The array is as long as the largest start, and null beyond the row's own centres.
+    """
+    lengths = constant([centres.squared_lengths for centres in starts], "array<array<double>>")
+    terms, offset = {"_lengths": F.coalesce(lengths[start], F.array())}, 0
+    for index, values in enumerate(starts[0].levels.values()):
+        own = slice(offset, offset + len(values))
+        table = [row for centres in starts for row in centres.distance_terms(own)]
+        row = start * (len(values) + 1) + F.greatest(F.col(f"_slot_{index}") - offset, F.lit(0))
+        terms[f"_terms_{index}"], offset = constant(table, "array<array<double>>")[row], own.stop
+    narrow = [f"get({name}, {{centre}})" for name in terms]
+    wide = [f"nvl(1 - 2 * get({name}, {{centre}}), 0)" for name in starts[0].share_names]
+    distances = F.expr(_per_centre(" + ".join(narrow + wide), max(map(len, starts))))
+    measured = df.withColumns(terms).withColumn("_distances", distances.cast("array<double>"))
+    return measured.drop(*terms)
+
+
+def with_nearest(df: DataFrame, k: int) -> DataFrame:
+    """Replace the `_distances` to at most `k` centres by `cluster_id` and `squared_distance`."""
+    is_close = f"get(_distances, {{centre}}) <= _least + {TIED_DISTANCE}"
+    is_nearest = _per_centre(is_close, max(k, 1))
     cluster_id = f"if(_least IS NULL, NULL, int(array_position({is_nearest}, true)))"
     # A generator keeps a later filter on `cluster_id` from copying the distances into itself.
     nearest = f"inline(array(struct({cluster_id} AS cluster_id, _least AS squared_distance)))"
-    measured = df.withColumn("_distances", distances)
-    compared = measured.withColumn("_least", F.array_min("_distances"))
+    compared = df.withColumn("_least", F.array_min("_distances"))
     return compared.selectExpr("*", nearest).drop("_distances", "_least")
 
 
+def _per_centre(template: str, k: int) -> str:
+    """SQL for the array of an expression at each `{centre}`. Spark compiles it if it is spelt out.
+
+    For many centres it is a loop, so that the size of the plan does not depend on their number.
+    """
+    if k > MOST_COMPILED_CENTRES:
+        return f"transform(sequence(0, {k - 1}), _centre -> {template.format(centre='_centre')})"
+    return f"array({', '.join(template.format(centre=centre) for centre in range(k))})"
+
+
 @dataclass(frozen=True, eq=False)
 class WideCoordinates:
     """A `table` of `SHARES_SCHEMA` for the wide columns, and each centre's sum of squares in it."""
@@ -107,26 +139,15 @@ class Centres:
             wide = WideCoordinates(wide.names, table, wide.squared_lengths[indices])
         return Centres(self.levels, self.coordinates[indices], wide)
 
-    def distance_table(self) -> list[list[float]]:
-        """Per centre: 0, what a one in each slot adds to the squared distance, and the squared
-        distance of a point without any ones."""
+    @property
+    def squared_lengths(self) -> list[float]:
+        """Each centre's squared distance to a point without any ones."""
         lengths = np.ascontiguousarray(self.coordinates**2).sum(axis=1)
-        if self.wide:
-            lengths += self.wide.squared_lengths
-        return np.column_stack([np.zeros(len(self)), 1 - 2 * self.coordinates, lengths]).tolist()
-
-    def distances(self, table: Column) -> Column:
-        """The squared distances of a row with slots and shares, given a `distance_table`.
-
-        Being one array, they leave the size of the plan independent of the number of centres.
-        """
-
-        def distance(centre: Column, index: Column) -> Column:
-            narrow = [centre[F.col(f"_slot_{number}")] for number in range(len(self.levels))]
-            wide = [F.coalesce(1 - 2 * F.col(name)[index], F.lit(0.0)) for name in self.share_names]
-            return sum([*narrow, *wide], F.element_at(centre, -1))
+        return (lengths + self.wide.squared_lengths if self.wide else lengths).tolist()
 
-        return F.transform(table, distance)
+    def distance_terms(self, column_slots: slice) -> list[list[float]]:
+        """What a column adds to each squared distance: without a level, and then for each level."""
+        return [[0.0] * len(self), *(1 - 2 * self.coordinates[:, column_slots].T).tolist()]
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the nearest centre's `cluster_id`, from 1, and the `squared_distance` to it.
@@ -136,9 +157,8 @@ class Centres:
         if self.wide:
             df = with_shares(df, self.wide.table, self.wide.names)
         row_slots = slot_columns(self.levels)
-        distances = self.distances(constant(self.distance_table(), "array<array<double>>"))
-        assigned = with_nearest(df.withColumns(row_slots), distances)
-        return assigned.drop(*row_slots, *self.share_names)
+        measured = with_distances(df.withColumns(row_slots), [self], F.lit(0))
+        return with_nearest(measured, len(self)).drop(*row_slots, *self.share_names)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """All coordinates as a table of `SHARES_SCHEMA`."""

@@ -27,6 +27,7 @@ from creditroll.models.centres import (
     WideCoordinates,
     collect_narrow,
     slot_columns,
+    with_distances,
     with_nearest,
     with_shares,
 )
@@ -170,15 +171,14 @@ class Points:
         """Per `clustering_no`, from 0, and point: its values, `n_rows`, `cluster_id` and
         `to_means`, an array that starts with its squared distance to each cluster's mean."""
         centres = [clustering.centres for clustering in clusterings]
-        assigned = with_nearest(*self._measure(self._once_per_start(len(centres)), centres))
-        members = assigned.drop(*centres[0].share_names)
-        measured, distances = self._measure(members, [found.means for found in clusterings])
+        members = self._nearest(centres).drop(*centres[0].share_names)
+        measured = self._measure(members, [found.means for found in clusterings])
         return measured.select(
             F.col("_start").alias("clustering_no"),
             *columns(self.names),
             F.col("_n").alias("n_rows"),
             "cluster_id",
-            distances.alias("to_means"),
+            F.col("_distances").alias("to_means"),
         )
 
     @cached_property
@@ -206,20 +206,23 @@ class Points:
         lengths = np.full(len(points), float(len(self._wide_names)))
         return Centres(self.levels, coordinates, WideCoordinates(self._wide_names, table, lengths))
 
-    def _measure(self, entries: DataFrame, starts: Sequence[Centres]) -> tuple[DataFrame, Column]:
-        """The entries with any wide shares, and their distances to the centres of `_start`."""
+    def _measure(self, entries: DataFrame, starts: Sequence[Centres]) -> DataFrame:
+        """The entries with any wide shares, and their `_distances` to the centres of `_start`."""
         if self._wide_names:
             shares = union_all(
                 start.wide.table.withColumn("_start", F.lit(index))
                 for index, start in enumerate(starts)
             )
             entries = with_shares(entries, shares, self._wide_names, by=["_start"])
-        tables = [start.distance_table() for start in starts]
-        own_table = constant(tables, "array<array<array<double>>>")[F.col("_start")]
-        return entries, starts[0].distances(own_table)
+        return with_distances(entries, starts, F.col("_start"))
+
+    def _nearest(self, starts: Sequence[Centres]) -> DataFrame:
+        """Every point once per start, with the nearest of that start's centres."""
+        measured = self._measure(self._once_per_start(len(starts)), starts)
+        return with_nearest(measured, max(map(len, starts)))
 
     def _iterate(self, starts: Sequence[Centres], iteration: int) -> list[Clustering]:
-        assigned = with_nearest(*self._measure(self._once_per_start(len(starts)), starts))
+        assigned = self._nearest(starts)
         if self._wide_names:
             assigned = materialize(assigned)
         counts, first_row_ids = self._count_slots(assigned, starts)
