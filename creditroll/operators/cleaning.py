@@ -61,6 +61,11 @@ def first_per_key(
     return numbered.filter(F.col("_arrival") == 1).drop("_arrival")
 
 
+def lowest(value: Column) -> Column:
+    """The value that sorts first in its group. Unlike for `min`, that is null if any is."""
+    return F.when(~F.bool_or(value.isNull()), F.min(value))
+
+
 def is_complete(df: DataFrame, names: Sequence[str]) -> Column:
     """Whether a row of `df` has neither null nor NaN in the named columns."""
     types = dict(df.dtypes)

@@ -2,8 +2,10 @@
 
 A file's *layout* says which of the stored columns it has. A *probe* is a row's values under a
 layout, with the other columns blanked. Each record makes two, of all its columns and of its keys,
-and each stored row makes one for every layout that occurs. The stored table is thus scanned once
-however many layouts there are, and of its rows with equal probes a task passes on only the first.
+and each stored row makes one for every layout that occurs, so more layouts take no more scans.
+
+Only the hashes of probes are shuffled. They name one stored row as a record's *candidate*, whose
+values are then fetched and compared. The rare record that it does not fit is matched by values.
 """
 
 from __future__ import annotations
@@ -24,10 +26,12 @@ from creditroll.functions.csv_fields import (
     typed_value,
     value_problem,
 )
-from creditroll.operators.cleaning import first_per_key
+from creditroll.functions.fingerprints import fingerprint
+from creditroll.operators.bitmaps import id_number, sieve
+from creditroll.operators.cleaning import first_per_key, lowest
 from creditroll.operators.joins import lookup_join, possible_matches
 from creditroll.schema import CREDIT_SCHEMA
-from creditroll.scratch import materialize, write_scratch
+from creditroll.scratch import materialize, releasing_shuffles, write_scratch
 from creditroll.sources.commits import Table
 from creditroll.sources.csv_files import file_names, read_records
 from creditroll.sources.csv_records import data_records, file_headers, header_of, with_headers
@@ -40,6 +44,9 @@ STATUSES = MALFORMED, NO_KEY, SAME, CHANGED, NEW = "malformed", "no_key", "same"
 
 _TABLES = ("statuses", "malformed", "files")
 
+# The layout under which a record has to equal a stored row for each status, the better first.
+_MATCHED_ON = {SAME: "layout", CHANGED: "key_layout"}
+
 
 @dataclass(frozen=True)
 class Reconciliation:
@@ -111,8 +118,10 @@ def reconcile_records(
         Table(stored.sparkSession, f"{out_dir}/{name}") for name in _TABLES
     ]
     number = max(table.next_number() for table in tables)
-    firsts = _first_matches(parsed, files, stored, fields, row_id)
-    statuses.commit(_statuses(parsed, firsts, fields), number)
+    values = F.struct(*map(_as_delivered, fields))
+    known = stored.select(column(row_id).alias("row_id"), values.alias("values"))
+    with releasing_shuffles(stored.sparkSession):
+        statuses.commit(_statuses(parsed, known, _occurring_layouts(files), fields), number)
     flawed = parsed.filter(F.size("reasons") > 0)
     malformed.commit(flawed.select("line_id", "file_name", "reasons", "line_text"), number)
     if expected_files is not None:
@@ -158,15 +167,20 @@ def _parsed(records: DataFrame, files: DataFrame, fields: StructType) -> DataFra
     )
 
 
-def _probe(layout: str, fields: StructType) -> Column:
+def _masked(layout: str, fields: StructType, values: str = "values") -> list[Column]:
+    return [F.when(F.col(layout)[at], F.col(values)[name]) for at, name in enumerate(fields.names)]
+
+
+def _probe(layout: str, fields: StructType, values: str = "values") -> Column:
     """The probe of the column `values`. That of a null layout matches no stored row."""
-    masked = [
-        F.when(F.col(layout)[index], F.col("values")[name]).alias(f"value_{index}")
-        for index, name in enumerate(fields.names)
-    ]
+    masked = [own.alias(f"value_{at}") for at, own in enumerate(_masked(layout, fields, values))]
     return F.struct(*masked, F.col(layout).alias("layout"))
 
 
+def _probe_hash(layout: str, fields: StructType) -> Column:
+    return fingerprint([*_masked(layout, fields), F.col(layout)])[0]
+
+
 def _as_delivered(field: StructField) -> Column:
     """A stored column as it would be read from a file."""
     value = column(field.name)
@@ -177,32 +191,82 @@ def _as_delivered(field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def _first_matches(
-    parsed: DataFrame, files: DataFrame, stored: DataFrame, fields: StructType, row_id: str
-) -> DataFrame:
-    """`probe, match`: the id and values of the first stored row for each probe that has any."""
+def _occurring_layouts(files: DataFrame) -> Column:
     both = F.array("layout", "key_layout")
     occurring = files.filter(F.array_contains("key_layout", True)).select(F.explode(both))
     # These are subsets of the fields, however many files there are.
-    layouts = constant([row[0] for row in occurring.distinct().collect()], "array<array<boolean>>")
+    return constant([row[0] for row in occurring.distinct().collect()], "array<array<boolean>>")
 
-    values = F.struct(*map(_as_delivered, fields))
-    offered = stored.select(column(row_id).alias("row_id"), values.alias("values"))
-    offered = offered.withColumn("layout", F.explode(layouts))
+
+def _statuses(
+    parsed: DataFrame, known: DataFrame, layouts: Column, fields: StructType
+) -> DataFrame:
+    """Judge each record by its candidate among the `known` rows, or by all if that is no match."""
+    hashes = {f"{status}_hash": _probe_hash(on, fields) for status, on in _MATCHED_ON.items()}
+    compared = parsed.filter(F.col("layout").isNotNull()).withColumns(hashes)
+    offered = known.withColumn("layout", F.explode(layouts))
+    asked = write_scratch(compared.select(*hashes).distinct())
+    candidates = _with_values(_candidate_ids(asked, offered, fields), known)
+
+    rows = compared.join(candidates.hint("merge"), list(hashes), "left")
+    rows = rows.unionByName(parsed.filter(F.col("layout").isNull()), allowMissingColumns=True)
+    is_sure = F.col("presumed").isNull()
+    for status, layout in _MATCHED_ON.items():
+        rows = rows.withColumn(status, F.when(F.col("presumed") == status, F.col("match")))
+        is_equal = _probe(layout, fields) == _probe(layout, fields, "match.values")
+        is_sure |= F.col(status).isNotNull() & is_equal
+    doubt = F.when(~is_sure, F.struct(*parsed.columns)).alias("doubt")
+    judged = write_scratch(rows.select(*_verdict(fields), doubt))
+
+    sure = judged.filter(F.col("doubt").isNull()).drop("doubt")
+    doubtful = judged.filter(F.col("doubt").isNotNull()).select("doubt.*")
+    if doubtful.isEmpty():
+        return sure
+    return sure.unionByName(_matched_by_values(doubtful, offered, fields).select(*_verdict(fields)))
+
+
+def _candidate_ids(asked: DataFrame, offered: DataFrame, fields: StructType) -> DataFrame:
+    """The asked pairs of hashes that stored rows have, with the `presumed` status and `row_id`."""
+    hashed = offered.select(_probe_hash("layout", fields).alias("hash"), "row_id")
+    possible, _ = sieve(hashed, F.col("hash"), asked.select(F.explode(F.array(*asked.columns))))
+    firsts = write_scratch(possible.groupBy("hash").agg(lowest(F.col("row_id")).alias("row_id")))
+    found = asked
+    for status in _MATCHED_ON:
+        own = firsts.select(F.col("hash").alias(f"{status}_hash"), F.struct("row_id").alias(status))
+        found = found.join(own.hint("merge"), f"{status}_hash", "left")
+    match = F.coalesce(SAME, CHANGED)
+    presumed = F.when(F.col(SAME).isNotNull(), SAME).otherwise(CHANGED).alias("presumed")
+    found = found.filter(match.isNotNull())
+    return write_scratch(found.select(*asked.columns, presumed, match["row_id"].alias("row_id")))
+
+
+def _with_values(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Replace `row_id` by the stored row as `match`, which is null unless the id names just one."""
+    number = id_number(known, "row_id")
+    rows, _ = sieve(known, number, candidates.select(number))
+    rows = write_scratch(rows)
+    repeated = rows.groupBy("row_id").count().filter(F.col("count") > 1)
+    _, single = sieve(rows, number, repeated.select(number))
+    matches = single.select("row_id", F.struct("row_id", "values").alias("match"))
+    return write_scratch(candidates.join(matches.hint("merge"), "row_id", "left").drop("row_id"))
+
+
+def _matched_by_values(rows: DataFrame, offered: DataFrame, fields: StructType) -> DataFrame:
+    """Add as `same` and `changed` the id and values of the first stored row with each probe."""
     offered = offered.select(_probe("layout", fields).alias("probe"), "row_id", "values")
     probes = F.explode(F.array(_probe("layout", fields), _probe("key_layout", fields)))
-    wanted = parsed.filter(F.col("layout").isNotNull()).select(probes.alias("probe"))
+    wanted = rows.select(probes.alias("probe"))
     firsts = first_per_key(possible_matches(offered, wanted, ["probe"]), ["probe"])
-    return write_scratch(firsts.select("probe", F.struct("row_id", "values").alias("match")))
-
-
-def _statuses(parsed: DataFrame, firsts: DataFrame, fields: StructType) -> DataFrame:
-    rows = parsed.drop("line_text")
-    for layout, status in (("layout", SAME), ("key_layout", CHANGED)):
+    firsts = write_scratch(firsts.select("probe", F.struct("row_id", "values").alias("match")))
+    for status, layout in _MATCHED_ON.items():
         probing = rows.withColumn("own_probe", _probe(layout, fields))
         matches = firsts.withColumnRenamed("match", status)
         rows = lookup_join(probing, matches, {"own_probe": "probe"}, "left").drop("own_probe")
+    return rows
+
 
+def _verdict(fields: StructType) -> list[Column]:
+    """The columns of `statuses`, for a record with its matches as `same` and `changed`."""
     match = F.coalesce(SAME, CHANGED)
     differing = [
         F.when(F.col("layout")[at] & ~F.col("values")[name].eqNullSafe(match["values"][name]), name)
@@ -215,13 +279,13 @@ def _statuses(parsed: DataFrame, firsts: DataFrame, fields: StructType) -> DataF
         .when(F.col(CHANGED).isNotNull(), CHANGED)
         .otherwise(NEW)
     )
-    return rows.select(
-        "line_id",
-        "file_name",
+    return [
+        F.col("line_id"),
+        F.col("file_name"),
         status.alias("status"),
         match["row_id"].alias("match_row_id"),
         F.when(match.isNotNull(), F.array_compact(F.array(*differing))).alias("changed_columns"),
-    )
+    ]
 
 
 def _file_counts(files: DataFrame, statuses: DataFrame, malformed: DataFrame) -> DataFrame:

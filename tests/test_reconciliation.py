@@ -3,13 +3,16 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditroll.frames import local_frame
+from creditroll.plans import reconciliation
 from creditroll.plans.reconciliation import Reconciliation, reconcile_files, reconcile_records
 from creditroll.schema import RECORD_SCHEMA
 from tests.support.catalogues import credit, frame, records
 from tests.support.compare import assert_same_rows
 from tests.support.stops import stopped_while_writing
+from tests.support.traffic import noise, shuffled_bytes
 
 FILES = {
     "a full.csv": 'Score,Note,Film,Film\n7.50,x,A,ignored\n8,x," A",B\nNA,x,,B\n1,x,a,B\n-0,x,Z,B',
@@ -73,3 +76,35 @@ def test_keys_must_be_among_the_paired_columns(spark, tmp_path):
     lines = frame(spark, [], RECORD_SCHEMA)
     with pytest.raises(ValueError, match="no header: person_name, credit_role"):
         reconcile_records(lines, frame(spark, []), tmp_path, {"title": "T"})
+
+
+def test_unmatched_stored_rows_are_not_shuffled_for_a_large_delivery(spark, tmp_path, monkeypatch):
+    # This is what `possible_matches` does once a delivery is too large to broadcast.
+    monkeypatch.setattr(reconciliation, "possible_matches", lambda stored, *_: stored)
+    title = F.col("id").cast("string").alias("title")
+    stored = spark.range(2000).select("id", title, noise(F.col("id")).alias("company"))
+    lines = frame(spark, records(delivery=["T,C", "7,Other", "Unknown,Other"]), RECORD_SCHEMA)
+    pairs = {"title": "T", "company": "C"}
+    moved = shuffled_bytes(
+        spark, lambda: reconcile_records(lines, stored, tmp_path, pairs, ["title"], "id")
+    )
+    assert 0 < moved < 100_000
+    statuses = Reconciliation.load(spark, tmp_path).statuses.drop("line_id", "file_name")
+    assert_same_rows(statuses, [("changed", 7, ["company"]), ("new", None, None)])
+
+
+@pytest.mark.parametrize("ids, collide", [((1, 2, 3, 4), True), ((1, 1, 3, None), False)])
+def test_values_decide_where_hashes_or_ids_do_not(spark, tmp_path, monkeypatch, ids, collide):
+    if collide:
+        monkeypatch.setattr(reconciliation, "fingerprint", lambda _: [F.lit(0).cast("long")])
+    rows = zip(ids, "ABCC", [5.0, 6.0, 7.0, 8.0], strict=True)
+    stored = local_frame(spark, rows, "row_id long, title string, rating double")
+    lines = frame(spark, records(sent=["T,R", "A,5", "B,6", "B,7", "C,9", "D,5"]), RECORD_SCHEMA)
+    run = reconcile_records(lines, stored, tmp_path, {"title": "T", "rating": "R"}, ["title"])
+    assert [tuple(row)[2:] for row in sorted(run.statuses.collect())] == [
+        ("same", ids[0], []),
+        ("same", ids[1], []),
+        ("changed", ids[1], ["rating"]),
+        ("changed", 3 if collide else None, ["rating"]),
+        ("new", None, None),
+    ]
