@@ -47,6 +47,11 @@ def bitmap(numbers: DataFrame) -> DataFrame:
     return bits.groupBy("block").agg(F.expr(f"array({words})").alias("words"))
 
 
+def table_bytes(blocks: DataFrame) -> int:
+    """About how much memory a `bitmap` takes as a join's hash table."""
+    return blocks.count() * (48 + 8 * _WORDS)
+
+
 def has_bit(words: Column, number: Column) -> Column:
     """Whether the `words` of the number's block hold the number."""
     word, bit = _word_and_bit(number)

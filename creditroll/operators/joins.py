@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from creditroll.frames import column, columns, require_columns, unused_name
-from creditroll.scratch import materialize
+from creditroll.operators.bitmaps import bitmap, block_of, has_bit, is_whole, table_bytes
+from creditroll.scratch import materialize, write_scratch
 
 log = logging.getLogger(__name__)
 
@@ -150,9 +152,31 @@ def possible_matches(
     return stored.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
 
 
-def complement(df: DataFrame, chosen: DataFrame, row_id: str = "row_id") -> DataFrame:
-    """The rows that were not chosen, by identity: an equal row with another id stays."""
-    return df.join(chosen.select(column(row_id)), row_id, "left_anti").select(*columns(df.columns))
+def complement(
+    df: DataFrame,
+    chosen: DataFrame,
+    row_id: str = "row_id",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """The rows that were not chosen, by identity: an equal row with another id stays.
+
+    Ids that are whole numbers are packed into a bitmap, which is measured. If it can be broadcast,
+    the rows stay where they are. If not, they are shuffled once to its pieces, and never sorted.
+    """
+    ids = chosen.select(column(row_id))
+    if not (is_whole(df, row_id) and is_whole(ids, row_id)):
+        return df.join(ids, row_id, "left_anti").select(*columns(df.columns))
+    block, words = (unused_name(df, name) for name in ("_block", "_words"))
+    blocks, own_block = write_scratch(bitmap(ids)).toDF(block, words), block_of(column(row_id))
+    if (size := table_bytes(blocks)) <= broadcast_bytes:
+        blocks = F.broadcast(blocks)
+    else:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(tasks, math.ceil(size / BROADCAST_BYTES))
+        blocks = blocks.repartition(tasks, block).hint("shuffle_hash")
+        df = df.repartition(tasks, own_block)
+    is_chosen = (own_block == F.col(block)) & has_bit(F.col(words), column(row_id))
+    return df.join(blocks, is_chosen, "left_anti")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from creditroll.frames import local_frame
 from creditroll.operators import joins
 from tests.support.compare import assert_same_rows, largest_partition, physical_plan
+from tests.support.traffic import noise, shuffled_bytes
 
 
 @pytest.fixture
@@ -63,3 +64,24 @@ def test_possible_matches_narrow_a_table_only_for_a_small_batch(sides):
 def test_the_complement_goes_by_identity(spark):
     df = local_frame(spark, [("a", 1), ("a", 2), ("b", 3)], "x string, row_id long")
     assert_same_rows(joins.complement(df, df.filter("row_id = 1")), [("a", 2), ("b", 3)])
+
+
+def test_the_complement_of_many_ids_leaves_the_rows_where_they_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    df, rest = session.range(2000).withColumn("text", noise(F.col("id"))), []
+    chosen = df.filter("id % 500 > 0")
+    moved = shuffled_bytes(spark, lambda: rest.extend(joins.complement(df, chosen, "id").collect()))
+    assert moved < 100_000
+    assert sorted(row.id for row in rest) == [0, 500, 1000, 1500]
+
+
+@pytest.mark.parametrize("id_type, limit", [("long", 2**20), ("long", 0), ("string", 0)])
+def test_the_complement_is_exact_for_any_ids(spark, id_type, limit):
+    ids = [None, None, -(2**63), -1025, -1024, -1, 0, 63, 64, 1023, 1024, 2**40, 2**63 - 1]
+    df, chosen = (
+        local_frame(spark, zip(own * 2), "n long").select(F.col("n").cast(id_type))
+        for own in (ids, ids[::2])
+    )
+    rest = joins.complement(df, chosen, "n", broadcast_bytes=limit)
+    assert_same_rows(rest.select(F.col("n").cast("long")), zip([None, *ids[1::2]] * 2))
