@@ -17,6 +17,7 @@ from creditroll.frames import (
 )
 from creditroll.functions.fingerprints import fingerprint
 from creditroll.functions.labels import regular_name
+from creditroll.operators.bitmaps import sieve
 from creditroll.operators.joins import null_safe_join
 
 
@@ -33,6 +34,20 @@ def distinct_rows(df: DataFrame, row_id: str = "row_id") -> DataFrame:
     return firsts.select(*columns(df.columns))
 
 
+def distinct_wide_rows(df: DataFrame, row_id: str = "row_id") -> DataFrame:
+    """`distinct_rows` for a stored table, which is read three times so that little is shuffled.
+
+    A row whose hash no other row has is no repeat and stays where it is. The rest are compared.
+    """
+    row_hash = fingerprint(columns(name for name in df.columns if name != row_id))[0]
+    shared = df.groupBy(row_hash).count().filter(F.col("count") > 1).drop("count")
+    possible, single = sieve(df, row_hash, shared)
+    # Grouping turns -0.0 into 0.0, and so does adding zero.
+    floats = {name: kind for name, kind in df.dtypes if kind in ("double", "float")}
+    unsigned = {name: column(name) + F.lit(0).cast(kind) for name, kind in floats.items()}
+    return distinct_rows(possible, row_id).union(single.withColumns(unsigned))
+
+
 def distinct_rows_narrowed(
     df: DataFrame, selected: Sequence[Column | str], row_id: str = "row_id"
 ) -> DataFrame:

@@ -46,6 +46,11 @@ def _under_left_names(right: DataFrame, keys: Keys) -> tuple[DataFrame, list[str
 
 def size_in_bytes(df: DataFrame) -> int:
     """Measure, by reading all of `df`, about how much memory it takes as a join's hash table."""
+    return df.agg(F.sum(row_bytes(df))).first()[0] or 0
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """A row's part of `size_in_bytes`."""
     size = F.lit(32 + 8 * len(df.columns)).cast("long")
     for field in df.schema:
         value = column(field.name)
@@ -54,7 +59,7 @@ def size_in_bytes(df: DataFrame) -> int:
         elif not isinstance(field.dataType, (StringType, BinaryType)):
             continue
         size += F.coalesce(F.octet_length(value), F.lit(0))
-    return df.agg(F.sum(size)).first()[0] or 0
+    return size
 
 
 def lookup_join(

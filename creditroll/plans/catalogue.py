@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from creditroll.operators.cleaning import distinct_rows, distinct_rows_narrowed, first_per_key
+from creditroll.operators.cleaning import distinct_rows_narrowed, distinct_wide_rows, first_per_key
 from creditroll.operators.sampling import SEED, sample_fraction
 
 SAMPLED_SHARE = 0.01
@@ -23,7 +23,7 @@ SAMPLED_SHARE = 0.01
 
 def distinct_credits(credits: DataFrame) -> DataFrame:
     """Each credit's first occurrence."""
-    return distinct_rows(credits)
+    return distinct_wide_rows(credits)
 
 
 def distinct_credit_values(credits: DataFrame, *selected: Column | str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keeping the stored distinct credits and the stored film table current from daily deliveries.
 
-Both tables are bucketed, the credits by all their values and the films by title. A delivery is
+Both tables are bucketed, the credits by their film's values and the films by title. A delivery is
 dealt into the same buckets and the stored rows stream past it, so only the delivery is shuffled,
 however large either is. It writes only what it changes.
 """
@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.operators.cleaning import first_per_key
+from creditroll.operators.joins import union_all
 from creditroll.plans.catalogue import distinct_credits
 from creditroll.schema import CREDIT_COLUMNS
 from creditroll.sources.bucketed_table import KEY_HASH, BucketedTable
 
 FILM_ATTRIBUTES = ("origin", "release_year", "rating", "genre", "company")
 
+# The values that the credits of one film have in common.
+FILM_COLUMNS = ("title", "release_year", "rating", "runtime", "genre", "company")
+
 # Every delivery scans the stored table, so a backlog of many days is applied in few deliveries.
 DELIVERIES_PER_RUN = 2
 
@@ -53,7 +57,9 @@ class CreditStore:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         """A new store gets this many `buckets` for good; an existing one keeps its own."""
-        self._credits = BucketedTable(spark, f"{folder}/credits", CREDIT_COLUMNS, buckets)
+        self._credits = BucketedTable(
+            spark, f"{folder}/credits", CREDIT_COLUMNS, buckets, together=FILM_COLUMNS
+        )
         self._films = BucketedTable(spark, f"{folder}/films", ["title"], self._credits.buckets)
 
     def credits(self) -> DataFrame:
@@ -64,8 +70,15 @@ class CreditStore:
         newest = first_per_key(self._films.by_bucket(), [KEY_HASH, "title"], [F.desc("commit_no")])
         return newest.select("title", *FILM_ATTRIBUTES, "n_credits")
 
-    def start(self, credits: DataFrame) -> None:
-        """Write the starting table, unless it is stored already."""
+    def start(self, credits: DataFrame, feed: DataFrame | None = None) -> None:
+        """Write the starting table, unless it is stored already.
+
+        Films that would crowd a bucket, here or with the `feed` to come, are spread over all.
+        """
+        if self._credits.has(0):
+            return
+        expected = [rows.select(*FILM_COLUMNS) for rows in (credits, feed) if rows is not None]
+        self._credits.prepare(union_all(expected))
         rows = distinct_credits(credits).select(
             F.lit("extract").alias("origin"),
             F.col("row_id").alias("first_id"),
@@ -131,6 +144,6 @@ def merge_deliveries(
     Give `buckets` for a store that will grow far beyond the extract.
     """
     store = CreditStore(credits.sparkSession, out_dir, buckets or buckets_for(credits))
-    store.start(credits)
+    store.start(credits, feed)
     store.merge_feed(feed, deliveries)
     return store

@@ -8,16 +8,17 @@ table. The folders alone hold all that is needed, and any later session enters t
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.frames import columns, sql_name, sql_text
 from creditroll.functions.fingerprints import fingerprint
 from creditroll.operators import joins
-from creditroll.scratch import materialize
+from creditroll.scratch import materialize, with_setting
 from creditroll.sources import storage
 from creditroll.sources.commits import Table
 
@@ -26,6 +27,15 @@ KEY_HASH = "key_hash"
 # The most that a task holds of arriving rows as a hash table. More are sorted, which can spill.
 HASHED_BYTES_PER_BUCKET = 64 * 2**20
 
+# A task sorts the rows that it writes, so a bucket with more of them is written by several.
+ROWS_PER_WRITER = 500_000
+
+# A group is crowded if it has more rows than this, and more than this share of a bucket's.
+CROWDED_ROWS, CROWDED_SHARE = 1000, 1 / 16
+
+# Unless this setting is off, Spark ignores the buckets in a join that has further keys.
+_BUCKETS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 # Unless this option is off, Spark takes the location of a table for a pattern.
 _PATHS_ARE_PATTERNS = "__globPaths__"
 
@@ -34,18 +44,41 @@ class BucketedTable(Table):
     """The first commit fixes the columns and the number of `buckets` in a table without rows.
 
     No commit may hold many rows with the same keys, since those share a bucket.
+
+    Rows that agree in the keys named in `together` are a *group* and share a bucket too, unless
+    `prepare` found the group crowded. Side by side, their common values take next to no room in
+    shuffles and files. The first commit fixes the groups as well.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        buckets: int = 1,
+        together: Sequence[str] = (),
+    ):
         super().__init__(spark, path)
-        self.keys, self.buckets = list(keys), buckets
+        self.keys, self.buckets, self.together = list(keys), buckets, list(together)
+        self._crowded, self._writers_per_bucket = [], 1
         self._layout = Table(spark, f"{self.path}/layout")
         if self._layout.has(0):
             self.schema = self._layout.read(0).schema
-            self.buckets = self.schema[KEY_HASH].metadata["buckets"]
+            layout = self.schema[KEY_HASH].metadata
+            self.buckets = layout["buckets"]
+            self.together, self._crowded = layout.get("together", []), layout.get("crowded", [])
         elif self.commits():
             raise ValueError(f"{self.path} is not bucketed; start anew in another folder")
 
+    def prepare(self, expected: DataFrame) -> None:
+        """Size the next commit for the expected rows. A new table learns their crowded groups."""
+        per_bucket = expected.count() / self.buckets
+        self._writers_per_bucket = max(math.ceil(per_bucket / ROWS_PER_WRITER), 1)
+        if self.together and not self.schema:
+            groups = expected.groupBy(_hash_of(self.together)).count()
+            crowded = groups.filter(F.col("count") > max(CROWDED_ROWS, per_bucket * CROWDED_SHARE))
+            self._crowded = [row[0] for row in crowded.collect()]
+
     def by_bucket(self) -> DataFrame:
         """The rows of all commits with `KEY_HASH` and `commit_no`, one partition per bucket."""
         if not (commits := self.commits()):
@@ -68,7 +101,9 @@ class BucketedTable(Table):
         with null equal to null.
         """
         arriving = materialize(arriving)
-        fits = joins.size_in_bytes(arriving) <= self.buckets * HASHED_BYTES_PER_BUCKET
+        bucket = F.pmod(F.hash(self._key_hash()), F.lit(self.buckets))
+        sizes = arriving.groupBy(bucket).agg(F.sum(joins.row_bytes(arriving)).alias("size"))
+        fits = sizes.filter(F.col("size") > HASHED_BYTES_PER_BUCKET).isEmpty()
         dealt = self._dealt(arriving).hint("shuffle_hash" if fits else "merge")
         keys = F.struct(*columns(self.keys))
         stored = self.by_bucket().select(
@@ -79,22 +114,39 @@ class BucketedTable(Table):
         # Were this an equality, Spark would shuffle both sides on the keys.
         has_same_keys = keys.between(F.col("_stored_keys"), F.col("_stored_keys"))
         matches = (F.col(KEY_HASH) == F.col("_stored_hash")) & has_same_keys
+        if self.together:
+            # Without this, every row of a group would be compared with every other.
+            stored_keys = [F.col("_stored_keys")[key] for key in self.keys]
+            matches &= _hash_of(self.keys) == fingerprint(stored_keys)[0]
         return dealt.join(stored, matches, "left").drop("_stored_hash", "_stored_keys")
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn(KEY_HASH, fingerprint(columns(self.keys))[0])
-        return hashed.repartition(self.buckets, KEY_HASH)
+    def _key_hash(self) -> Column:
+        if not self.together:
+            return _hash_of(self.keys)
+        group = _hash_of(self.together)
+        return F.when(group.isin(self._crowded), _hash_of(self.keys)).otherwise(group)
+
+    def _dealt(self, rows: DataFrame, tasks_per_bucket: int = 1) -> DataFrame:
+        hashed = rows.withColumn(KEY_HASH, self._key_hash())
+        return hashed.repartition(self.buckets * tasks_per_bucket, KEY_HASH)
 
     def _save(self, df: DataFrame, folder: str) -> None:
-        rows, name = self._dealt(df), f"creditroll_{uuid.uuid4().hex}"
+        rows, name = self._dealt(df, self._writers_per_bucket), f"creditroll_{uuid.uuid4().hex}"
         if not self.schema:
-            self._layout.commit(rows.limit(0).withMetadata(KEY_HASH, {"buckets": self.buckets}), 0)
+            layout = {"buckets": self.buckets, "together": self.together, "crowded": self._crowded}
+            self._layout.commit(rows.limit(0).withMetadata(KEY_HASH, layout), 0)
             self.schema = rows.schema
         writer = self._marked_writer(rows).bucketBy(self.buckets, KEY_HASH)
-        writer = writer.option(_PATHS_ARE_PATTERNS, False)
-        writer.saveAsTable(name, path=storage.absolute(self.spark, folder))
+        writer = writer.option(_PATHS_ARE_PATTERNS, False).option("compression", "zstd")
+        with with_setting(df.sparkSession, _BUCKETS_NEED_ALL_KEYS, "false"):
+            writer.saveAsTable(name, path=storage.absolute(self.spark, folder))
+        self._writers_per_bucket = 1
         # The table is external, so only its name goes.
         self.spark.sql(f"DROP TABLE {name}")
 
     def _location(self, folder: str) -> str:
         return f"LOCATION {sql_text(storage.absolute(self.spark, folder))}"
+
+
+def _hash_of(names: Sequence[str]) -> Column:
+    return fingerprint(columns(names))[0]

@@ -4,6 +4,7 @@ from itertools import product
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from creditroll.frames import distinct_names, local_frame
 from creditroll.operators import cleaning
@@ -18,6 +19,17 @@ def test_distinct_rows_keep_the_first_id_and_are_idempotent(spark):
     assert_same_rows(cleaning.distinct_rows(distinct), distinct)
 
 
+@pytest.mark.parametrize("collide", [False, True])
+def test_wide_rows_are_told_apart_by_their_values(spark, monkeypatch, collide):
+    if collide:
+        monkeypatch.setattr(cleaning, "fingerprint", lambda _: [F.lit(0).cast("long")])
+    values = [*product([None, "", "a"], [None, 0.0, -0.0, 1.0]), (None, None), ("b", -0.0)]
+    rows = [(*row, row_id) for row_id, row in enumerate(values)]
+    df = local_frame(spark, rows, "`a.b` string, count double, row_id long")
+    wide, plain = cleaning.distinct_wide_rows(df), cleaning.distinct_rows(df)
+    assert sorted(map(repr, wide.collect())) == sorted(map(repr, plain.collect()))
+
+
 def test_fingerprints_tell_apart_rows_that_differ_in_where_nulls_and_text_fall(spark):
     texts, numbers = [None, "", "a", "aa"], [None, 0.0, -0.0, 1.0]
     values = list(product(texts, texts, numbers, numbers)) * 2

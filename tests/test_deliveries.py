@@ -11,9 +11,10 @@ from creditroll.schema import FEED_SCHEMA
 from creditroll.sources import bucketed_table
 from creditroll.sources.bucketed_table import BucketedTable
 from creditroll.sources.tables import read_credit_feed, read_credits
-from tests.support.catalogues import frame, message
-from tests.support.compare import assert_same_rows, physical_plan, sql_rows
+from tests.support.catalogues import credit, frame, message
+from tests.support.compare import assert_same_rows, largest_partition, physical_plan, sql_rows
 from tests.support.stops import stopped_while_writing
+from tests.support.traffic import noise, shuffled_bytes
 
 
 @pytest.fixture
@@ -101,3 +102,38 @@ def test_the_film_table_is_read_without_a_shuffle(spark, tmp_path):
     films = CreditStore(spark, tmp_path).films()
     assert "Exchange" not in physical_plan(films)
     assert_same_rows(films.select("title", "rating", "n_credits"), [("A", 6.0, 2)])
+
+
+def long_titled_credits(spark, films=20, people=100):
+    title, person = noise(F.floor(F.col("id") / people)), F.col("id").cast("string")
+    rows = spark.range(films * people).crossJoin(frame(spark, [credit(0)]))
+    return rows.withColumns({"row_id": rows.id, "title": title, "person_name": person}).drop("id")
+
+
+def test_the_values_that_credits_share_are_shuffled_about_once_per_film(spark, tmp_path):
+    store, credits = CreditStore(spark, tmp_path, buckets=16), long_titled_credits(spark, 200, 10)
+    assert shuffled_bytes(spark, lambda: store.start(credits)) < 3 * 200 * 1024
+    delivery = frame(spark, [message(1, 1)], FEED_SCHEMA)
+    assert shuffled_bytes(spark, lambda: store.merge(delivery)) < 20_000
+    assert store.credits().count() == 2001
+
+
+def test_a_crowded_group_is_spread_over_buckets_and_found_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed_table, "ROWS_PER_WRITER", 500)
+    rows = spark.range(4000).withColumn("film", F.when(F.col("id") < 500, F.col("id") % 100))
+    table = BucketedTable(spark, tmp_path, ["film", "id"], buckets=4, together=["film"])
+    table.prepare(rows)
+    table.commit(rows.filter("id % 1000 > 0"))
+    assert len(list(tmp_path.glob("commit-*/*.parquet"))) == 8
+
+    table = BucketedTable(spark, tmp_path, ["film", "id"])
+    assert largest_partition(table.by_bucket().repartition(4, bucketed_table.KEY_HASH)) < 1500
+    missing = table.look_up(rows).filter("stored IS NULL").select("id")
+    assert_same_rows(missing, zip(range(0, 4000, 1000)))
+
+
+def test_a_table_that_was_started_without_groups_keeps_its_buckets(spark, tmp_path):
+    rows = spark.range(20).withColumn("film", F.col("id") % 3)
+    BucketedTable(spark, tmp_path, ["film", "id"], buckets=4).commit(rows)
+    table = BucketedTable(spark, tmp_path, ["film", "id"], together=["film"])
+    assert table.look_up(rows).filter("stored IS NULL").isEmpty()
