@@ -14,7 +14,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditroll.operators.cleaning import first_per_key
+from creditroll.operators.cleaning import first_per_key, lowest
 from creditroll.operators.joins import union_all
 from creditroll.plans.catalogue import distinct_credits
 from creditroll.schema import CREDIT_COLUMNS
@@ -109,10 +109,20 @@ class CreditStore:
             if number not in done:
                 self._films.commit(self._changed_films(number), number)
 
+    def _film_versions(self, number: int) -> DataFrame:
+        """A merge's credits, counted within their buckets wherever they say the same of a film.
+
+        Choosing a title's first row takes a sort, which this spares most of the rows.
+        """
+        merged = self._credits.by_bucket().filter(F.col("commit_no") == number)
+        return merged.groupBy(KEY_HASH, "title", *FILM_ATTRIBUTES, "received_at").agg(
+            lowest(F.col("first_id")).alias("first_id"), F.count("*").alias("n_credits")
+        )
+
     def _changed_films(self, number: int) -> DataFrame:
         first = F.min_by(F.struct(*FILM_ATTRIBUTES), F.struct("received_at", "first_id"))
-        by_title = self._credits.read(number).groupBy("title")
-        changes = by_title.agg(first.alias("film"), F.count("*").alias("n_credits"))
+        by_title = self._film_versions(number).groupBy("title")
+        changes = by_title.agg(first.alias("film"), F.sum("n_credits").alias("n_credits"))
         if number > 0:
             versions, stored = self._films.look_up(changes), F.col("stored")
             stored_film = F.struct(*[stored[name].alias(name) for name in FILM_ATTRIBUTES])

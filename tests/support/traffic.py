@@ -1,4 +1,4 @@
-"""Measuring how much a job shuffles."""
+"""Measuring how much a job shuffles and sorts."""
 
 from pyspark.sql import functions as F
 
@@ -17,6 +17,22 @@ def shuffled_bytes(spark, job):
     return so_far() - before
 
 
+def sorted_rows(df):
+    """Run `df` and return the number of rows that went into each of its sorts."""
+    df.collect()
+    counts, nodes = [], [(df._jdf.queryExecution().executedPlan().executedPlan(), False)]
+    while nodes:
+        node, is_sorted = nodes.pop()
+        metric = "shuffleRecordsWritten" if node.nodeName() == "Exchange" else "numOutputRows"
+        if is_sorted and node.metrics().contains(metric):
+            counts.append(node.metrics().apply(metric).value())
+            is_sorted = False
+        below = [node.children().apply(index) for index in range(node.children().size())]
+        below += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+        nodes += [(child, is_sorted or node.nodeName() == "Sort") for child in below]
+    return counts
+
+
 def noise(seed):
     """A made-up text of 1,024 bytes for each seed, which shuffles cannot compress."""
     return F.concat(*[F.sha2(F.concat(seed.cast("string"), F.lit(f"-{n}")), 512) for n in range(8)])

@@ -14,7 +14,7 @@ from creditroll.sources.tables import read_credit_feed, read_credits
 from tests.support.catalogues import credit, frame, message
 from tests.support.compare import assert_same_rows, largest_partition, physical_plan, sql_rows
 from tests.support.stops import stopped_while_writing
-from tests.support.traffic import noise, shuffled_bytes
+from tests.support.traffic import noise, shuffled_bytes, sorted_rows
 
 
 @pytest.fixture
@@ -137,3 +137,11 @@ def test_a_table_that_was_started_without_groups_keeps_its_buckets(spark, tmp_pa
     BucketedTable(spark, tmp_path, ["film", "id"], buckets=4).commit(rows)
     table = BucketedTable(spark, tmp_path, ["film", "id"], together=["film"])
     assert table.look_up(rows).filter("stored IS NULL").isEmpty()
+
+
+def test_films_are_sorted_rather_than_their_credits(spark, tmp_path):
+    store = CreditStore(spark, tmp_path, buckets=4)
+    store.start(long_titled_credits(spark))
+    assert max(sorted_rows(store._changed_films(0))) == 20
+    store.update_films()
+    assert_same_rows(store.films().select("n_credits"), [(100,)] * 20)
