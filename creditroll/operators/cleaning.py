@@ -17,7 +17,7 @@ from creditroll.frames import (
 )
 from creditroll.functions.fingerprints import fingerprint
 from creditroll.functions.labels import regular_name
-from creditroll.operators.bitmaps import sieve
+from creditroll.operators.bitmaps import id_number, sieve
 from creditroll.operators.joins import null_safe_join
 
 
@@ -76,6 +76,18 @@ def first_per_key(
     return numbered.filter(F.col("_arrival") == 1).drop("_arrival")
 
 
+def first_wide_per_key(df: DataFrame, keys: Sequence[str], row_id: str = "row_id") -> DataFrame:
+    """`first_per_key` by `row_id` for a stored table, which is read twice so that little is sorted.
+
+    A task of `first_per_key` sorts all that it reads. Here each key's lowest id is found first,
+    from the keys and ids alone, and other rows are sieved out as they are read.
+    """
+    firsts = df.groupBy(*columns(keys)).agg(lowest(column(row_id)).alias(row_id))
+    number = id_number(df, row_id)
+    possible, _ = sieve(df, number, firsts.select(number))
+    return first_per_key(possible, keys, [column(row_id)])
+
+
 def lowest(value: Column) -> Column:
     """The value that sorts first in its group. Unlike for `min`, that is null if any is."""
     return F.when(~F.bool_or(value.isNull()), F.min(value))

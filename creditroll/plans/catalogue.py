@@ -15,7 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from creditroll.operators.cleaning import distinct_rows_narrowed, distinct_wide_rows, first_per_key
+from creditroll.operators.cleaning import (
+    distinct_rows_narrowed,
+    distinct_wide_rows,
+    first_wide_per_key,
+)
 from creditroll.operators.sampling import SEED, sample_fraction
 
 SAMPLED_SHARE = 0.01
@@ -40,4 +44,4 @@ def sample_credits(
 
 def film_table(credits: DataFrame) -> DataFrame:
     """Each title's first whole row. Repeats cannot change it, so they need not be removed first."""
-    return first_per_key(credits, ["title"])
+    return first_wide_per_key(credits, ["title"])

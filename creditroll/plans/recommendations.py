@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.operators.cleaning import complete_rows, first_per_key
+from creditroll.operators.cleaning import complete_rows, first_wide_per_key
 from creditroll.operators.ordering import sort_order
 from creditroll.operators.similarity import with_most_similar
 from creditroll.plans.segments import CATEGORIES, FIRST_YEAR, director_credits
@@ -25,7 +25,7 @@ def similar_titles(
     """
     described = ("row_id", "title", "rating")
     titled = complete_rows(director_credits(credits, first_year), ["title"])
-    films = write_scratch(first_per_key(titled, ["title"]).select(*described, *CATEGORIES))
+    films = write_scratch(first_wide_per_key(titled, ["title"]).select(*described, *CATEGORIES))
     matches = with_most_similar(films, CATEGORIES, sort_order("-rating", "row_id"), k)
     similar = [F.col("similar")[name].alias(f"similar_{name}") for name in described]
     return matches.select("row_id", "title", "place", *similar, "n_shared")

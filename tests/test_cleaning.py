@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from creditroll.frames import distinct_names, local_frame
-from creditroll.operators import cleaning
+from creditroll.operators import bitmaps, cleaning
 from creditroll.operators.profiling import distinct_counts, null_counts
 from tests.support.compare import assert_same_rows
 
@@ -48,6 +48,16 @@ def test_filtering_before_and_after_choosing_first_rows_differs(spark):
     assert_same_rows(cleaning.first_per_key(df.filter(is_director), ["title"]), rows[1:])
 
 
+@pytest.mark.parametrize("id_type, bits", [("long", 1009), ("long", 2), ("string", 1009)])
+def test_sieving_changes_no_first_row(spark, monkeypatch, id_type, bits):
+    monkeypatch.setattr(bitmaps, "SIEVE_BITS", bits)
+    rows = [(3, "A"), (3, "A"), (5, "A"), (5, None), (6, None), (1, "B"), (None, "B"), (-4, "C")]
+    df = local_frame(spark, rows, "row_id long, title string")
+    df = df.withColumn("row_id", F.col("row_id").cast(id_type))
+    expected = cleaning.first_per_key(df, ["title"])
+    assert_same_rows(cleaning.first_wide_per_key(df, ["title"]), expected)
+
+
 def test_complete_rows_have_neither_null_nor_nan(spark):
     df = local_frame(spark, [(1.0, ""), (math.nan, "a"), (2.0, None)], "x double, y string")
     assert_same_rows(cleaning.complete_rows(df), [(1.0, "")])

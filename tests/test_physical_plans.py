@@ -13,6 +13,7 @@ from creditroll.scratch import materialize
 from creditroll.sources.tables import read_credits
 from tests.support.catalogues import credit
 from tests.support.compare import physical_plan
+from tests.support.traffic import sorted_rows
 
 ROWS = 30_000
 
@@ -89,6 +90,13 @@ def test_copies_and_hot_titles_are_reduced_before_the_shuffle(spark, analysis):
     assert max(shuffled_rows(analysis(copies_of_one_credit(spark)))) == 4
 
 
+def test_the_film_table_sorts_one_row_per_title(spark):
+    title = (F.col("row_id") % 100).cast("string")
+    films = film_table(copies_of_one_credit(spark).withColumn("title", title))
+    assert max(sorted_rows(films)) == 100
+    assert sorted(row.row_id for row in films.collect()) == list(range(100))
+
+
 def test_a_hot_persons_titles_are_cut_before_they_meet_in_one_task(spark):
     credits = copies_of_one_credit(spark).withColumn("title", F.col("row_id").cast("string"))
     by_person, by_person_and_title = shuffled_rows(rankings.top_titles_per_person(credits))
